@@ -1,0 +1,717 @@
+"""Row-by-row statements of the queries that SQL cannot state. Each takes a folder of tables and returns plain rows."""
+
+import calendar
+import datetime
+import functools
+import itertools
+import json
+import re
+import unicodedata
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+from urllib.parse import unquote_plus
+
+from tests.support import table_rows
+from wattledger.schemas import NUMBER_FIELDS, RECORD_TYPES, TEXT_FIELDS
+
+BLANKS = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
+INVALID = object()
+MONTHS = {name.lower()[:length]: number for number, name in enumerate(calendar.month_name) for length in (3, 9)}
+PARTS = {"Y": "[0-9]{4}", "y": "[0-9]{2}", "M": "[0-9]{1,2}", "D": "[0-9]{1,2}", "N": "[A-Za-z]+"}
+
+
+def pick(row: dict, *columns: str, **renamed: str) -> dict:
+    return {column: row[column] for column in columns} | {new: row[old] for new, old in renamed.items()}
+
+
+def grouped(rows, *keys: str) -> dict:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def newest(rows, *order: str) -> dict | None:
+    return max(rows, key=lambda row: [row[column] for column in order], default=None)
+
+
+def once(rows, id_column: str) -> list[dict]:
+    return list({row[id_column]: row for row in rows}.values())
+
+
+def exact(number: float) -> Decimal:
+    return Decimal(repr(number))
+
+
+def rounded(number: Decimal, digits: int = 2) -> float:
+    return float(Decimal(number).quantize(Decimal(10) ** -digits, ROUND_HALF_UP))
+
+
+def strict(text: str | None):
+    try:
+        return json.loads(text, parse_constant=int)
+    except (TypeError, ValueError):
+        return INVALID
+
+
+def strict_object(text: str | None) -> dict | None:
+    value = strict(text)
+    return value if type(value) is dict else None
+
+
+def of_type(value, *types: type):
+    return value if type(value) in types else None
+
+
+def json_number(value, quoted: bool = False) -> float | None:
+    is_plain = quoted and type(value) is str and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value)
+    return float(value) if is_plain or type(value) in (int, float) else None
+
+
+def trimmed(value) -> str | None:
+    return None if value is None else str(value).strip(BLANKS) or None
+
+
+def printed_number(text: str) -> float | None:
+    point = "," if re.search("[0-9][.][0-9]{3},[0-9]{2}", text) else "."
+    digits = "".join("." if char == point else char for char in text if char in f"0123456789-{point}")
+    return float(digits) if re.fullmatch(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)", digits) else None
+
+
+def possible(field: str, number: float | None) -> float | None:
+    return number if number is not None and number >= (1 if "pue" in field else 0) else None
+
+
+def spelled_day(text: str, *layouts: str) -> datetime.date | None:
+    for layout in layouts:
+        pieces = [f"(?P<{char}>{PARTS[char]})" if char in PARTS else re.escape(char) for char in layout]
+        if found := re.fullmatch("".join(pieces).replace("\\ ", f"[{BLANKS}]+"), text):
+            part = found.groupdict()
+            year = int(part["Y"]) if "Y" in part else 1969 + (int(part["y"]) - 69) % 100
+            month = int(part["M"]) if "M" in part else MONTHS.get(part["N"].lower(), 0)
+            day = int(part.get("D", 1))
+            if year and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]:
+                return datetime.date(year, month, day)
+    return None
+
+
+def real_day(text: str | None) -> datetime.date | None:
+    return spelled_day(text, "Y-M-D") if text and len(text) == 10 else None
+
+
+def date_text(text: str | None) -> tuple[str | None, bool]:
+    """The text to keep and whether it was unreadable."""
+    if text is None or re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return text, False
+    day = spelled_day(text, "Y-M-D", "D/M/Y", "M/D/Y", "D-M-Y", "D.M.Y", "N D, Y", "D N Y", "Y/M/D", "D/M/y", "M/D/y")
+    return (str(day), False) if day else (text, True)
+
+
+def period_text(text: str | None) -> tuple[str | None, bool]:
+    if text is None or re.fullmatch("[0-9]{4}(-[0-9]{2}){1,2}", text):
+        return text and text[:7], False
+    day = spelled_day(text, "Y-M", "N Y", "M/Y", "M-Y")
+    return (str(day)[:7], False) if day else (text, True)
+
+
+def key_of(number: str) -> str:
+    return number.translate(str.maketrans("/ ", "-_"))
+
+
+def is_readable(object_key: str) -> bool:
+    return object_key.startswith("raw/invoices/") and object_key.lower().endswith((".pdf", ".png", ".jpg", ".jpeg"))
+
+
+@functools.cache
+def deployments(data_dir: str) -> list[dict]:
+    configs = []
+    for row in sorted(table_rows(data_dir, "config_versions"), key=lambda row: (row["deployed_at"], row["config_id"])):
+        document = strict_object(row["content"])
+        entries = of_type((document or {}).get("usd_exchange_rates"), dict) or {}
+        rates = {code: rate for code, value in entries.items() if (rate := json_number(value, True)) is not None}
+        model_id = of_type((document or {}).get("bedrock_model_id"), str)
+        configs.append(row | {"document": document, "rates": rates, "model_id": model_id})
+    return configs
+
+
+def in_force(data_dir: str, moment: datetime.datetime) -> dict:
+    earlier = [config for config in deployments(data_dir) if config["deployed_at"] <= moment]
+    return earlier[-1] if earlier else {"config_id": None, "document": None, "rates": {}, "model_id": None}
+
+
+def load_exchange_rates(data_dir):
+    configs = deployments(data_dir)
+    ends = [config["deployed_at"] for config in configs[1:]] + [None]
+    return [
+        pick(config, "config_id", valid_from="deployed_at")
+        | {"currency": code, "usd_rate": rate, "usable": rate > 0, "valid_to": end}
+        for config, end in zip(configs, ends)
+        for code, rate in config["rates"].items()
+    ]
+
+
+def _isolated(text: str | None) -> dict:
+    if text is None:
+        return {"json_text": None, "status": "no_response", "answer": {}}
+    if len(fenced := text.split("```")) > 2:
+        text = fenced[1].removeprefix("json")
+    elif 0 <= text.find("{") < text.rfind("}"):
+        text = text[text.find("{") : text.rfind("}") + 1]
+    value = strict(text.strip(BLANKS))
+    status = "invalid_json" if value is INVALID else "ok" if type(value) is dict else "not_object"
+    return {"json_text": text.strip(BLANKS), "status": status, "answer": of_type(value, dict) or {}}
+
+
+def _normalised(answer: dict) -> dict:
+    row = {field: trimmed(answer.get(field)) for field in TEXT_FIELDS}
+    row["currency"] = row["currency"] and row["currency"].upper()
+    row["country_code"] = row["country_code"] and row["country_code"].upper()[:2]
+    row["invoice_date_text"], row["bad_date"] = date_text(trimmed(answer.get("invoice_date")))
+    row["invoice_date"] = real_day(row["invoice_date_text"])
+    row["period"], row["bad_period"] = period_text(trimmed(answer.get("period")))
+    doubts = []
+    for field in NUMBER_FIELDS:
+        value = answer.get(field)
+        number = printed_number(value) if type(value) is str else json_number(value)
+        row[field] = possible(field, number)
+        if value is not None and row[field] is None:
+            doubts.append(f"{'unreadable' if number is None else 'negative' if number < 0 else 'below_one'}:{field}")
+    return row | {"warnings": sorted(doubts, key=lambda doubt: doubt.startswith("below_one"))}
+
+
+def _converted(row: dict, rates: dict) -> dict:
+    rate = rates.get(row["currency"])
+    obstacles = {
+        "usd_no_currency": row["currency"] is None,
+        "usd_no_rates": not rates,
+        "usd_unsupported": rate is None,
+        "usd_bad_rate": (rate or 0) <= 0,
+    }
+    if obstacle := next((name for name, applies in obstacles.items() if applies), None):
+        stated = {name: json_number(row["answer"].get(name)) for name in ("usd_rate", "total_amount_usd")}
+        return {"usd_status": obstacle, **stated}
+    dollars = rounded(exact(row["total_amount"]) / exact(rate))
+    return {"usd_status": "converted", "usd_rate": rate, "total_amount_usd": dollars}
+
+
+def _all_warnings(row: dict) -> list[str]:
+    total, tax, kwh, rate, pue = (row[field] for field in NUMBER_FIELDS[:5])
+    mismatch = False
+    if None not in (tax, kwh, rate, pue):
+        net = exact(total) - exact(tax)
+        mismatch = abs(exact(rounded(exact(kwh) * exact(rate) * exact(pue))) - net) > max(Decimal("0.5"), net / 20)
+    checks = {
+        "bad_date": row["bad_date"],
+        "bad_period": row["bad_period"],
+        row["usd_status"]: row["usd_status"] != "converted",
+        "tax_exceeds_total": tax is not None and tax > total,
+        "energy_mismatch": mismatch,
+        "period_year": row["period"] and not row["period"].startswith(row["invoice_date_text"][:4]),
+    }
+    return row["warnings"] + [name for name, applies in checks.items() if applies]
+
+
+@functools.cache
+def judged_answers(data_dir: str) -> list[dict]:
+    """Each distinct response with everything that can be said about it."""
+    judged = []
+    for response in once(table_rows(data_dir, "model_responses"), "response_id"):
+        row = response | _isolated(response["raw_response"])
+        row |= _normalised(row["answer"])
+        required = ("vendor", "invoice_number", "invoice_date_text", "total_amount") if row["status"] == "ok" else ()
+        row["missing_fields"] = [field.removesuffix("_text") for field in required if row[field] is None]
+        row["reason"] = row["status"] if row["status"] != "ok" else "missing_fields" if row["missing_fields"] else None
+        row["source_file"] = f"s3://{row['bucket_name']}/{row['object_key']}"
+        config = in_force(data_dir, row["started_at"])
+        row["config_id"] = config["config_id"]
+        row["bedrock_model_used"] = "unknown" if config["model_id"] is None else config["model_id"]
+        if row["reason"] is None:
+            row |= _converted(row, config["rates"])
+            row["data_quality_warnings"] = _all_warnings(row)
+            row["record_key"] = key_of(row["invoice_number"])
+            row["processed_at"] = row["responded_at"].isoformat(timespec="microseconds") + "+00:00"
+            row |= {"pipeline_version": "3.0", "processing_duration_ms": row["duration_ms"]}
+        judged.append(row)
+    return judged
+
+
+def _usable(data_dir):
+    return [row for row in judged_answers(data_dir) if row["status"] == "ok"]
+
+
+def _accepted(data_dir):
+    return [row for row in judged_answers(data_dir) if row["reason"] is None]
+
+
+def _last_answer(rows):
+    return newest(rows, "responded_at", "response_id")
+
+
+def isolate_response_json(data_dir):
+    return [pick(row, "response_id", "json_text", "status") for row in judged_answers(data_dir)]
+
+
+def audit_response_keys(data_dir):
+    expected = {*TEXT_FIELDS, *NUMBER_FIELDS, "invoice_date", "period", "usd_rate", "total_amount_usd"}
+    return [
+        {
+            "response_id": row["response_id"],
+            "absent_keys": sorted(expected - row["answer"].keys()),
+            "null_keys": sorted(key for key in expected if row["answer"].get(key, 0) is None),
+            "extra_keys": sorted(row["answer"].keys() - expected),
+        }
+        for row in _usable(data_dir)
+    ]
+
+
+def normalize_numbers(data_dir):
+    return [pick(row, "response_id", *NUMBER_FIELDS, "warnings") for row in _usable(data_dir)]
+
+
+def normalize_dates(data_dir):
+    return [pick(row, "response_id", "invoice_date_text", "invoice_date", "bad_date") for row in _usable(data_dir)]
+
+
+def normalize_periods(data_dir):
+    return [pick(row, "response_id", "period", "bad_period") for row in _usable(data_dir)]
+
+
+def normalize_text_fields(data_dir):
+    return [pick(row, "response_id", *TEXT_FIELDS) for row in _usable(data_dir)]
+
+
+def quarantine_responses(data_dir):
+    columns = ("response_id", "source_file", "reason", "missing_fields")
+    return [pick(row, *columns) for row in judged_answers(data_dir) if row["reason"]]
+
+
+def convert_to_usd(data_dir):
+    columns = ("response_id", "config_id", "currency", "total_amount", "usd_rate", "total_amount_usd")
+    return [pick(row, *columns, status="usd_status") for row in _accepted(data_dir)]
+
+
+def collect_warnings(data_dir):
+    return [
+        pick(row, "response_id", "data_quality_warnings") | {"warning_count": len(row["data_quality_warnings"])}
+        for row in _accepted(data_dir)
+    ]
+
+
+def curate_invoices(data_dir):
+    winners = map(_last_answer, grouped(_accepted(data_dir), "record_key").values())
+    return [pick(row, "record_key", "response_id", *RECORD_TYPES, "invoice_date_text") for row in winners]
+
+
+def stream_curate_invoices(data_dir):
+    columns = ("record_key", "response_id", "config_id", "vendor", "invoice_number", "period", "currency")
+    columns += ("total_amount", "usd_rate", "total_amount_usd", "data_quality_warnings")
+    keys = grouped(_accepted(data_dir), "record_key").values()
+    return [pick(_last_answer(rows), *columns) | {"version_count": len(rows)} for rows in keys]
+
+
+def extraction_quality_by_model(data_dir):
+    answers = [row | {"month": f"{row['responded_at']:%Y-%m}"} for row in judged_answers(data_dir)]
+    results = []
+    for (model_id, month), rows in grouped(answers, "bedrock_model_used", "month").items():
+        kinds = Counter("rejected" if row["reason"] else "warned" if row["data_quality_warnings"] else "clean" for row in rows)
+        results.append(
+            {"model_id": model_id, "response_month": month, "answers": len(rows)}
+            | pick(kinds, "rejected", "warned", "clean")
+            | {"reject_rate": kinds["rejected"] / len(rows)}
+            | {"avg_duration_ms": sum(row["duration_ms"] for row in rows) / len(rows)}
+        )
+    return results
+
+
+def stream_daily_outcomes(data_dir):
+    durations = defaultdict(list)
+    for row in judged_answers(data_dir):
+        durations[row["responded_at"].date(), row["reason"] or "accepted"].append(row["duration_ms"])
+    return [
+        {"response_date": day, "outcome": outcome, "answers": len(times)}
+        | {"total_duration_ms": sum(times), "max_duration_ms": max(times)}
+        for (day, outcome), times in durations.items()
+    ]
+
+
+def land_uploads(data_dir):
+    results, used = [], set()
+    for request in sorted(table_rows(data_dir, "api_requests"), key=lambda row: (row["requested_at"], row["request_id"])):
+        if (request["http_method"], request["url_path"]) != ("POST", "/upload"):
+            continue
+        body = strict_object(request["body"] or "{}")
+        name = None if body is None else of_type(body.get("filename", "upload.pdf"), str)
+        row = dict.fromkeys(["object_key", "content_type", "expires_at", "supported", "reuses_key"])
+        if name is not None:
+            key = "raw/invoices/" + "".join(c for c in name if unicodedata.category(c)[0] in "LN" or c in "._-")
+            row = {
+                "object_key": key,
+                "content_type": of_type(body.get("content_type", "application/pdf"), str),
+                "expires_at": request["requested_at"] + datetime.timedelta(minutes=5),
+                "supported": is_readable(key),
+                "reuses_key": key in used,
+            }
+            used.add(key)
+        results.append({"request_id": request["request_id"], "accepted": name is not None, **row})
+    return results
+
+
+def _string_at(value, *path: str) -> str | None:
+    return of_type(functools.reduce(lambda inner, key: (of_type(inner, dict) or {}).get(key), path, value), str)
+
+
+def decode_arrivals(data_dir):
+    results = []
+    for event in once(table_rows(data_dir, "arrival_events"), "event_id"):
+        for index, entry in enumerate(of_type((strict_object(event["payload"]) or {}).get("Records"), list) or []):
+            bucket, key = _string_at(entry, "s3", "bucket", "name"), _string_at(entry, "s3", "object", "key")
+            if bucket is not None and unquote_plus(key or "").startswith("raw/invoices/"):
+                file = {"record_index": index, "bucket_name": bucket, "object_key": unquote_plus(key)}
+                results.append(pick(event, "event_id", "sent_at") | file)
+    return results
+
+
+def stream_arrivals(data_dir):
+    return [
+        {"bucket_name": bucket, "object_key": key, "arrivals": len(rows)}
+        | {"first_sent_at": min(row["sent_at"] for row in rows), "last_sent_at": max(row["sent_at"] for row in rows)}
+        for (bucket, key), rows in grouped(decode_arrivals(data_dir), "bucket_name", "object_key").items()
+    ]
+
+
+def arrival_attempts(data_dir):
+    versions = grouped(table_rows(data_dir, "raw_documents"), "bucket_name", "object_key")
+    answers = grouped(judged_answers(data_dir), "document_id")
+    for arrival in decode_arrivals(data_dir):
+        key = arrival["object_key"]
+        landed = [row for row in versions[arrival["bucket_name"], key] if row["uploaded_at"] <= arrival["sent_at"]]
+        document_id = (newest(landed, "uploaded_at", "document_id") or {}).get("document_id")
+        answer = _last_answer(answers[(document_id,)])
+        if not is_readable(key):
+            error = "unsupported_type" if "." in key else "no_extension"
+        else:
+            error = "not_found" if document_id is None else answer["reason"] if answer else "no_response"
+        output_key = None if error else f"processed/invoices/{answer['record_key']}.json"
+        outcome = {"document_id": document_id, "success": not error, "output_key": output_key, "error": error}
+        yield pick(arrival, "event_id", "record_index", "object_key") | outcome, answer
+
+
+def process_arrivals(data_dir):
+    return [outcome for outcome, _ in arrival_attempts(data_dir)]
+
+
+def batch_outcome_report(data_dir):
+    batches, results = grouped(process_arrivals(data_dir), "event_id"), []
+    for event_id in {event["event_id"] for event in table_rows(data_dir, "arrival_events")}:
+        records = batches[(event_id,)]
+        errors = [record["error"] for record in records if record["error"]]
+        status = "failed" if errors else "ok" if records else "empty"
+        message = {
+            "failed": f"{len(errors)} of {len(records)} record(s) failed",
+            "ok": f"Successfully processed {len(records)} invoice(s)",
+            "empty": "No records to process",
+        }[status]
+        counts = {"event_id": event_id, "record_count": len(records), "failed_count": len(errors)}
+        results.append(counts | {"status": status, "message": message, "errors": errors})
+    return results
+
+
+def retry_backlog(data_dir):
+    answers, results = grouped(judged_answers(data_dir), "document_id"), []
+    for versions in grouped(table_rows(data_dir, "raw_documents"), "bucket_name", "object_key").values():
+        document = newest(versions, "uploaded_at", "document_id")
+        tried = answers[(document["document_id"],)]
+        if is_readable(document["object_key"]) and all(answer["reason"] for answer in tried):
+            last = _last_answer(tried) or {"responded_at": None, "reason": "never_tried"}
+            results.append(
+                pick(document, "document_id", "bucket_name", "object_key", "uploaded_at")
+                | {"attempts": len(tried), **pick(last, last_attempt_at="responded_at", last_reason="reason")}
+            )
+    return results
+
+
+def build_model_requests(data_dir):
+    results = []
+    for document in table_rows(data_dir, "raw_documents"):
+        if not is_readable(document["object_key"]):
+            continue
+        config = in_force(data_dir, document["uploaded_at"])
+        content = config["document"]
+        status = "no_config" if content is None else "no_model" if config["model_id"] is None else "ready"
+        row = dict.fromkeys(["temperature", "max_tokens", "prompt_version"])
+        if status == "ready":
+            given = {
+                "temperature": json_number(content.get("temperature")),
+                "max_tokens": of_type(content.get("max_tokens"), int),
+                "prompt_version": next((name for name in ("v2", "v3") if content.get("prompt_version") == name), None),
+            }
+            row = {"temperature": 0.1, "max_tokens": 2000, "prompt_version": "v1"}
+            row |= {name: value for name, value in given.items() if value is not None}
+        subtype = document["object_key"].lower().rpartition(".")[2].replace("jpg", "jpeg")
+        row |= {"document_id": document["document_id"], "media_subtype": subtype, "status": status}
+        results.append(row | pick(config, "config_id", "model_id"))
+    return results
+
+
+def _page_lines(document: dict) -> list[str]:
+    return list(filter(None, map(trimmed, re.split("[\r\n]", document["page_text"] or ""))))
+
+
+def _marked_currency(text: str) -> str | None:
+    markers = {"€": "EUR", "$": "USD", "£": "GBP", "¥": "JPY", "CHF": "CHF", "Fr": "CHF"}
+    for is_word, run in itertools.groupby(text, str.isalpha):
+        for token in ["".join(run)] if is_word else run:
+            if token in markers:
+                return markers[token]
+    return None
+
+
+def infer_document_origin(data_dir):
+    countries = sorted(table_rows(data_dir, "country_names"), key=lambda row: row["printed_name"], reverse=True)
+    known, results = {row["printed_name"].lower(): row for row in countries}, []
+    for document in table_rows(data_dir, "raw_documents"):
+        *_, town, land = ["", *"".join(_page_lines(document)[1:2]).split(",")]
+        place = known.get(land.strip(BLANKS).lower(), {})
+        marked = _marked_currency(document["page_text"] or "")
+        results.append(
+            {
+                "document_id": document["document_id"],
+                "city": trimmed(re.sub("[0-9]", "", town)) if place else None,
+                "country": place.get("country"),
+                "country_code": place.get("country_code"),
+                "currency": marked or place.get("currency"),
+                "currency_source": "symbol" if marked else "country" if place else None,
+            }
+        )
+    return results
+
+
+def _captioned(document: dict, labels: dict) -> dict:
+    matches = []
+    for place, segment in enumerate(re.split("[\r\n|]", document["page_text"] or "")):
+        caption, _, value = segment.partition(":")
+        for label in labels.get((caption.partition("(")[0].strip(BLANKS).lower(),), []) if trimmed(value) else []:
+            matches.append((label["priority"], place, label["field_name"], trimmed(value)))
+    return {field: value for _, _, field, value in sorted(matches, reverse=True)}
+
+
+def extract_invoices_by_rules(data_dir):
+    labels = grouped([row | {"lower": row["caption"].lower()} for row in table_rows(data_dir, "field_labels")], "lower")
+    results = []
+    for document, origin in zip(table_rows(data_dir, "raw_documents"), infer_document_origin(data_dir)):
+        printed = _captioned(document, labels)
+        row = {field: possible(field, printed_number(printed.get(field, ""))) for field in ("subtotal", *NUMBER_FIELDS)}
+        if None not in (row.pop("subtotal"), row["total_amount"]) and "tax_amount" not in printed:
+            row["tax_amount"] = 0.0
+        start, *rest = re.split(" – | [Tt][Oo] ", printed.get("period", ""))
+        first_day = rest and real_day(date_text(trimmed(start))[0])
+        row |= pick(origin, "document_id", "currency", "country_code") | {
+            "vendor": printed.get("vendor") or next(iter(_page_lines(document)), None),
+            "invoice_number": printed.get("invoice_number"),
+            "invoice_date_text": date_text(printed.get("invoice_date"))[0],
+            "period": str(first_day)[:7] if first_day else period_text(printed.get("period"))[0],
+        }
+        required = pick(row, "vendor", "invoice_number", "invoice_date_text", "total_amount")
+        results.append(row | {"complete": None not in required.values()})
+    return results
+
+
+def compare_rules_with_model(data_dir):
+    fields = ("vendor", "invoice_number", "invoice_date_text", "period", "currency", "country_code", *NUMBER_FIELDS)
+    answers, counts = grouped(_accepted(data_dir), "document_id"), {field: Counter() for field in fields}
+    for by_rules in extract_invoices_by_rules(data_dir):
+        by_model = _last_answer(answers[(by_rules["document_id"],)])
+        for field in fields if by_model else ():
+            rules, model = by_rules[field], by_model[field]
+            if None in (rules, model):
+                counts[field]["neither" if rules is model else "rules_only" if model is None else "model_only"] += 1
+            else:
+                close = field in NUMBER_FIELDS and abs(exact(rules) - exact(model)) <= Decimal("0.000001")
+                counts[field]["agree" if close or rules == model else "differ"] += 1
+    outcomes = ("agree", "differ", "rules_only", "model_only", "neither")
+    return [{"field_name": field, **pick(tally, *outcomes)} for field, tally in counts.items()]
+
+
+def _typed(value, sql_type: str):
+    if sql_type == "double":
+        return json_number(value, quoted=True)
+    if sql_type == "int":
+        return value if type(value) is int and -(2**31) <= value < 2**31 else None
+    if sql_type == "array<string>":
+        return value if type(value) is list and all(type(entry) is str for entry in value) else None
+    return of_type(value, str)
+
+
+def _listed_files(data_dir):
+    records = []
+    for file in sorted(table_rows(data_dir, "stored_files"), key=lambda row: row["object_key"]):
+        name, body = re.fullmatch(r"(?s)processed/invoices/(.*)\.json", file["object_key"]), strict_object(file["body"])
+        if name and body is not None:
+            values = {column: _typed(body.get(column), sql_type) for column, sql_type in RECORD_TYPES.items()}
+            records.append({"object_key": file["object_key"], "record_key": name[1], **values})
+    return sorted(records, key=lambda row: [row[column] or "" for column in ("period", "invoice_date")], reverse=True)
+
+
+def list_stored_invoices(data_dir):
+    records = _listed_files(data_dir)
+    columns = ("vendor", "invoice_number", "invoice_date", "period", "currency", "total_amount", "total_amount_usd")
+    return [
+        pick(row, "object_key", *columns) | {"list_position": position, "invoice_count": len(records)}
+        for position, row in enumerate(records, 1)
+    ]
+
+
+def compact_stored_files(data_dir):
+    return [
+        pick(row, "record_key", *RECORD_TYPES) | {"invoice_date": real_day(row["invoice_date"])}
+        for row in _listed_files(data_dir)
+    ]
+
+
+def stats_document(data_dir):
+    dimensions = ("vendor", "period", "currency")
+    records = [row | {name: row[name] or "Unknown" for name in dimensions} for row in _listed_files(data_dir)]
+
+    def total(rows, column):
+        return sum(exact(row[column] or 0) for row in rows)
+
+    def entries(dimension, details=lambda rows: {}):
+        return [
+            {dimension: value, "invoice_count": len(rows), "total_usd": float(total(rows, "total_amount_usd"))} | details(rows)
+            for (value,), rows in grouped(records, dimension).items()
+        ]
+
+    def vendor_details(rows):
+        return {"total_kwh": float(total(rows, "total_volume_kwh")), **pick(rows[0], "city", "country", "country_code")}
+
+    def by_spend(entry):
+        return -rounded(exact(entry["total_usd"]))
+
+    usd, kwh = total(records, "total_amount_usd"), total(records, "total_volume_kwh")
+    measured = [row for row in records if row["current_pue"]]
+    document = {
+        "total_invoices": len(records),
+        "total_spend_usd": rounded(usd),
+        "avg_pue": rounded(total(measured, "current_pue") / len(measured), 4) if measured else None,
+        "total_kwh": rounded(kwh),
+        "effective_usd_per_kwh": rounded(usd / kwh, 6) if kwh > 0 else None,
+        "vendors": [entry["vendor"] for entry in entries("vendor")],
+        "currencies": [entry["currency"] for entry in entries("currency")],
+        "by_vendor": sorted(entries("vendor", vendor_details), key=by_spend),
+        "by_period": sorted(entries("period"), key=lambda entry: entry["period"]),
+        "by_currency": sorted(entries("currency"), key=by_spend),
+    }
+    return [document]
+
+
+def audit_stored_files(data_dir):
+    results = []
+    for file in table_rows(data_dir, "stored_files"):
+        body = strict_object(file["body"])
+        checks = {"wrong_suffix": not file["object_key"].endswith(".json"), "unreadable": body is None}
+        if body is not None:
+            date = body.get("invoice_date")
+            numbers = [body.get(column) for column, sql_type in RECORD_TYPES.items() if sql_type == "double"]
+            checks |= {
+                "multi_line": re.search("[\r\n]", file["body"].strip()),
+                "old_layout": body.keys() & {"invoice_id", "vendor_name"},
+                "bad_date": date is not None and not real_day(of_type(date, str)),
+                "bad_number": any(value is not None and json_number(value) is None for value in numbers),
+            }
+        problems = [name for name, applies in checks.items() if applies]
+        if problems and file["object_key"].startswith("processed/invoices/"):
+            results.append(pick(file, "object_key", "modified_at") | {"problems": problems})
+    return results
+
+
+def _at_rate(total: float | None, rate: float | None) -> dict:
+    if total is None or (rate or 0) <= 0:
+        return {}
+    return {"usd_rate": rate, "total_amount_usd": rounded(exact(total) / exact(rate))}
+
+
+def revalue_usd(data_dir):
+    rates, results = in_force(data_dir, datetime.datetime.max)["rates"], []
+    for row in table_rows(data_dir, "invoices"):
+        restated = _at_rate(row["total_amount"], rates.get(row["currency"]))
+        status = "kept" if not restated else "filled" if row["total_amount_usd"] is None else "revalued"
+        stored = pick(row, "record_key", "currency", "usd_rate", "total_amount_usd", old_amount_usd="total_amount_usd")
+        results.append(stored | restated | {"status": status})
+    return results
+
+
+def migrate_itemized_invoices(data_dir):
+    store = {}
+    for old in sorted(table_rows(data_dir, "itemized_invoices"), key=lambda row: (row["extracted_at"], row["extraction_id"])):
+        number, currency = trimmed(old["invoice_id"]), trimmed(old["currency"] and old["currency"].upper())
+        row = pick(old, "extraction_id", "invoice_date") | {
+            "record_key": key_of(number) if number else f"unknown_{old['extracted_at']:%Y%m%dT%H%M%SZ}",
+            "vendor": trimmed(old["vendor_name"]),
+            "invoice_number": number,
+            "currency": currency,
+            **{amount: possible(amount, old[amount]) for amount in ("total_amount", "tax_amount")},
+            **dict.fromkeys(["usd_rate", "total_amount_usd"]),
+        }
+        row |= _at_rate(row["total_amount"], in_force(data_dir, old["extracted_at"])["rates"].get(currency))
+        row["complete"] = None not in pick(row, "vendor", "invoice_number", "invoice_date", "total_amount").values()
+        store[row["record_key"]] = row
+    return list(store.values())
+
+
+def connected(items: list, linked) -> list[list]:
+    """The groups that comparing every item with every other gives."""
+    groups = []
+    for item in items:
+        touches = [any(linked(item, other) for other in group) for group in groups]
+        merged = [item, *itertools.chain(*itertools.compress(groups, touches))]
+        groups = [group for group, touched in zip(groups, touches) if not touched] + [merged]
+    return groups
+
+
+def reissue_chains(data_dir):
+    def linked(left, right):
+        charge = pick(left, "period", "currency", "total_amount")
+        reissued = charge == pick(right, *charge) and None not in charge.values() and left["total_amount"] > 0
+        return reissued or left["invoice_number"] == right["invoice_number"]
+
+    results = []
+    for writes in grouped(once(table_rows(data_dir, "invoice_writes"), "write_id"), "vendor").values():
+        for chain in connected(writes, linked):
+            shared = {
+                "chain_id": min(write["write_id"] for write in chain),
+                "chain_writes": len(chain),
+                "chain_numbers": len({write["invoice_number"] for write in chain}),
+            }
+            last = newest(chain, "processed_at", "write_id")
+            results += [{"write_id": write["write_id"], "is_latest": write is last, **shared} for write in chain]
+    return results
+
+
+def _one_edit_apart(left: str, right: str) -> bool:
+    shared = len(list(itertools.takewhile(lambda pair: pair[0] == pair[1], zip(left, right))))
+    left, right = left[shared:], right[shared:]
+    return left[1:] == right[1:] or left == right[1:] or left[1:] == right
+
+
+def vendor_name_groups(data_dir):
+    legal_forms = "gmbh ltd inc sas bv ag corp pty pte ab as sa ltda".split()
+    bills = {name: rows for (name,), rows in grouped(table_rows(data_dir, "invoices"), "vendor").items() if name is not None}
+
+    @functools.cache
+    def text(name):
+        words = ["".join(c for c in word if c.isalpha() or c.isdecimal()) for word in name.lower().split()]
+        return "".join(word for word in words if word not in legal_forms)
+
+    def linked(left, right):
+        left, right = text(left), text(right)
+        return left == right != "" or (min(len(left), len(right)) >= 8 and _one_edit_apart(left, right))
+
+    results = []
+    for group in connected(list(bills), linked):
+        shared = {
+            "group_vendor": min(group, key=lambda name: (-len(bills[name]), name)),
+            "group_size": len(group),
+            "group_usd": sum(row["total_amount_usd"] or 0.0 for name in group for row in bills[name]),
+        }
+        results += [{"vendor": name, "invoice_count": len(bills[name]), **shared} for name in group]
+    return results

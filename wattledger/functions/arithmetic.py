@@ -1,8 +1,7 @@
 """Arithmetic on doubles that gives the results of the decimal figures printed on a bill.
 
 Plain double sums depend on row order, and a true half such as 0.285 is stored just below itself and would round
-down. DECIMAL columns avoid both but are slower and can overflow. Here each figure is split into a whole number of
-ten-thousandths, which doubles add exactly, and a rest that is zero for ordinary amounts.
+down. DECIMAL columns avoid both but take twice as long and can overflow.
 """
 
 import functools
@@ -15,21 +14,21 @@ from wattledger.functions.columns import ColumnOrName, as_column
 
 _UNITS = 1e4
 _MOST_UNITS = float(2**53)
+_SIGNIFICANT_DIGITS = 15
 
 # A few units in the last place: more than a short calculation loses, less than the gap between distinct results.
 _NUDGE = 1 + 2**-50
 _NUDGE_LIMIT = 1e13
 
 
-def _split(value: Column) -> tuple[Column, Column]:
-    units = F.when(F.abs(value) < _MOST_UNITS / _UNITS, F.rint(value * _UNITS)).otherwise(0.0)
-    return units, value - units / _UNITS
-
-
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null values, the same in any row order; null without any."""
-    units, rest = _split(as_column(value))
-    return F.sum(units) / _UNITS + F.sum(rest)
+    """Aggregate: the sum of the non-null values, the same in any row order; null without any.
+
+    Each value is split into whole ten-thousandths, which doubles add exactly, and a rest that is usually zero.
+    """
+    value = as_column(value)
+    units = F.when(F.abs(value) < _MOST_UNITS / _UNITS, F.rint(value * _UNITS)).otherwise(0.0)
+    return F.sum(units) / _UNITS + F.sum(value - units / _UNITS)
 
 
 def sum_or_zero(value: ColumnOrName) -> Column:
@@ -43,9 +42,13 @@ def exact_mean(value: ColumnOrName) -> Column:
 
 
 def exact_add(*terms: ColumnOrName) -> Column:
-    """The sum of a row's terms without cancellation error; null if any term is."""
-    units, rests = zip(*(_split(as_column(term)) for term in terms))
-    return functools.reduce(operator.add, units) / _UNITS + functools.reduce(operator.add, rests)
+    """The sum of a row's few terms, cut to the digits that the largest of them really has; null if any term is.
+
+    Without the cut, a small difference of large figures would consist partly of their binary error.
+    """
+    largest = F.greatest(F.lit(1.0), *[F.abs(term) for term in terms])
+    scale = F.pow(10.0, _SIGNIFICANT_DIGITS - F.least(F.ceil(F.log10(largest)), F.lit(_SIGNIFICANT_DIGITS)))
+    return F.rint(functools.reduce(operator.add, map(as_column, terms)) * scale) / scale
 
 
 def round_half_up(value: ColumnOrName, digits: int) -> Column:

@@ -1,5 +1,6 @@
 """Reading written dates and billing periods. Nothing here depends on the session's time zone."""
 
+import datetime
 import re
 
 from pyspark.sql import Column
@@ -28,6 +29,7 @@ PERIOD_FORMS = ("yyyy-M", "MMMM yyyy", "MMM yyyy", "M/yyyy", "M-yyyy")
 # Two-digit years run from 1969 to this year.
 LAST_SHORT_YEAR = 2068
 
+_MICROSECOND = datetime.timedelta(microseconds=1)
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIELD_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",
@@ -113,4 +115,14 @@ def compact_time(moment: ColumnOrName) -> Column:
 
 def utc_time(instant: ColumnOrName) -> Column:
     """An instant as a UTC timestamp without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * F.lit(_MICROSECOND)
+
+
+def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time between two timestamps without zone. ``timestamp_diff`` would count the session's clock changes."""
+    return ((as_column(end) - as_column(start)).cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+
+
+def milliseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The whole milliseconds of :func:`microseconds_between`."""
+    return F.floor(microseconds_between(start, end) / 1000)

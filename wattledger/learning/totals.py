@@ -15,8 +15,10 @@ from wattledger.operators.answers import accepted, latest_per_document
 from wattledger.operators.joins import lookup_join
 from wattledger.scratch import materialize
 
+_BLANKS = " \N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}"
+
 # A number with blanks between its thousands, or with any mix of dots, commas and apostrophes.
-AMOUNT = "[0-9]{1,3}(?:[   ][0-9]{3}(?![0-9]))++(?:[.,][0-9]++)?|[0-9]++(?:[.,'’][0-9]++)*+"
+AMOUNT = "[0-9]{1,3}(?:[" + _BLANKS + "][0-9]{3}(?![0-9]))++(?:[.,][0-9]++)?|[0-9]++(?:[.,'’][0-9]++)*+"
 
 # The text from the start of a segment, or from the number before, up to an amount.
 CANDIDATE = rf"(?<![^\r\n|0-9])([^\r\n|0-9]*+)({AMOUNT})"
@@ -34,7 +36,7 @@ def amount_value(amount: Column) -> Column:
     """The value of a printed amount. A last separator is the decimal mark unless it starts a group of thousands."""
     marked = F.regexp_replace(amount, r"[.,](?=(?:[0-9]{1,2}|[0-9]{4,})\z)|(?<=\A0)[.,]", "d")
     marked = F.regexp_replace(marked, r"(?<=[^0-9.d][0-9]{3})\.|(?<=[^0-9,d][0-9]{3}),", "d")
-    return F.translate(marked, "d.,'’   ", ".").try_cast("double")
+    return F.translate(marked, f"d.,'’{_BLANKS}", ".").try_cast("double")
 
 
 def candidates(pages: DataFrame) -> DataFrame:

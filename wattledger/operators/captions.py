@@ -64,12 +64,12 @@ def infer_origin(documents: DataFrame, countries: DataFrame) -> DataFrame:
 def _labelled_segments(documents: DataFrame, labels: DataFrame, how: str) -> DataFrame:
     """One row per segment of a page, with the label of its caption and a ``match`` that sorts best first."""
     captions = labels.select(F.lower("caption").alias("_caption"), "field_name", "priority")
-    segment = F.col("_segment")
+    segments, segment = F.split(F.coalesce("page_text", F.lit("")), r"[\n\r|]"), F.col("_segment")
     caption = F.lower(strip(F.substring_index(F.substring_index(segment, ":", 1), "(", 1)))
     value = strip(F.substr(segment, F.instr(segment, ":") + 1))
     match = F.struct("priority", "_position", F.col("_value").alias("raw_value"))
     return (
-        documents.select("*", F.posexplode_outer(F.split("page_text", r"[\n\r|]")).alias("_position", "_segment"))
+        documents.select("*", F.posexplode(segments).alias("_position", "_segment"))
         .withColumn("_caption", evaluated_once(F.when(segment.contains(":"), caption)))
         .join(captions, "_caption", how)
         .withColumn("_value", F.when(F.isnotnull("field_name"), value))
@@ -148,7 +148,7 @@ def _verdict(field: str) -> Column:
     rules, model = F.col(f"rules.{field}"), F.col(f"model.{field}")
     same = rules == model
     if field in NUMBER_FIELDS:
-        same = same | (F.round(F.abs(exact_add(rules, -model)), 9) <= AGREEMENT_TOLERANCE)
+        same = same | (F.abs(exact_add(rules, -model)) <= AGREEMENT_TOLERANCE)
     return (
         F.when(same, "agree")
         .when(present(rules, model), "differ")

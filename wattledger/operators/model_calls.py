@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wattledger import models
 from wattledger.functions.columns import holds
+from wattledger.functions.dates import milliseconds_between
 from wattledger.functions.keys import is_processable, media_type
 from wattledger.operators.configuration import with_settings
 from wattledger.schemas import EXTRACTED_FIELDS, RECORD_LAYOUT
@@ -76,6 +77,6 @@ def call_model(
         "started_at timestamp_ntz, responded_at timestamp_ntz, raw_response string, error string, "
         f"document {work.schema['document'].dataType.simpleString()}",
     )
-    duration = F.timestamp_diff("MILLISECOND", "started_at", "responded_at").cast("int")
+    duration = milliseconds_between("started_at", "responded_at").cast("int")
     flat = answers.select("document.*", "started_at", "responded_at", "raw_response", "error")
     return flat.withColumns({"response_id": F.col("document_id"), "duration_ms": duration})

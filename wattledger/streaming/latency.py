@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.columns import present
+from wattledger.functions.dates import microseconds_between, milliseconds_between
 from wattledger.functions.keys import is_processable
 from wattledger.operators.joins import lookup_join
 from wattledger.scratch import cached
@@ -48,7 +49,7 @@ def match_answers(
 def _earliest(answers: DataFrame) -> DataFrame:
     after_upload = F.when(F.col("responded_at") >= F.col("uploaded_at"), F.col("responded_at"))
     firsts = answers.groupBy("document_id", "uploaded_at").agg(F.min(after_upload).alias("first_answer_at"))
-    return firsts.withColumn("promptness", F.timestamp_diff("MICROSECOND", "first_answer_at", "uploaded_at"))
+    return firsts.withColumn("promptness", microseconds_between("first_answer_at", "uploaded_at"))
 
 
 def read_latencies(spark: SparkSession, output: str) -> DataFrame:
@@ -61,5 +62,5 @@ def read_latencies(spark: SparkSession, output: str) -> DataFrame:
         .otherwise("late")
     )
     waits = output_table(spark, output, "first_answers").read()
-    waits = waits.withColumn("latency_ms", F.timestamp_diff("MILLISECOND", "uploaded_at", "first_answer_at"))
+    waits = waits.withColumn("latency_ms", milliseconds_between("uploaded_at", "first_answer_at"))
     return waits.select("document_id", "first_answer_at", "latency_ms", speed.alias("speed"))
