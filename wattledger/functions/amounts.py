@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions import strict_json
 from wattledger.functions.columns import ColumnOrName, as_column
 from wattledger.schemas import PUE_FIELDS
 
@@ -25,11 +24,6 @@ def read_amount(text: ColumnOrName) -> Column:
     return F.regexp_replace(dotted, r"[^0-9.\-]+", "").try_cast("double")
 
 
-def read_json_amount(value: ColumnOrName) -> Column:
-    """A JSON number as it is, a JSON string as :func:`read_amount` reads it, and null for anything else."""
-    return F.coalesce(strict_json.as_number(value), read_amount(strict_json.as_string(value)))
-
-
 def is_finite(number: ColumnOrName) -> Column:
     """Whether a number stayed within the range of doubles."""
     return F.abs(number) < float("inf")

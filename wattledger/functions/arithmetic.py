@@ -17,8 +17,8 @@ _MOST_UNITS = float(2**53)
 _SIGNIFICANT_DIGITS = 15
 
 # A few units in the last place: more than a short calculation loses, less than the gap between distinct results.
-_NUDGE = 1 + 2**-50
-_NUDGE_LIMIT = 1e13
+_NUDGE = 2**-50
+_LARGEST_NUDGE = 0.01
 
 
 def exact_sum(value: ColumnOrName) -> Column:
@@ -52,10 +52,11 @@ def exact_add(*terms: ColumnOrName) -> Column:
 
 
 def round_half_up(value: ColumnOrName, digits: int) -> Column:
-    """The value to ``digits`` decimals, with decimal halves going away from zero."""
-    value, scale = as_column(value), 10.0**digits
-    rounded = F.rint(value * (scale * _NUDGE)) / scale + 0.0
-    return F.when(F.abs(value) < _NUDGE_LIMIT / scale, rounded).otherwise(F.round(value, digits))
+    """The value to ``digits`` decimals, with decimal halves going away from zero. The result is never -0.0."""
+    scale = 10.0**digits
+    scaled = as_column(value) * scale
+    nudge = F.greatest(F.least(scaled * _NUDGE, F.lit(_LARGEST_NUDGE)), F.lit(-_LARGEST_NUDGE))
+    return F.rint(scaled + nudge) / scale + 0.0
 
 
 def cents(value: ColumnOrName) -> Column:

@@ -2,12 +2,23 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from typing import TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Decorator: keep the columns that a function builds for as long as the Spark context lives.
+
+    Each operation on a column is a call into the JVM, and a stream would repeat hundreds of them for every batch.
+    """
+    per_context = functools.lru_cache(maxsize=1)(lambda _context: build())
+    return functools.wraps(build)(lambda: per_context(SparkSession.active().sparkContext))
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -36,8 +47,9 @@ def holds(condition: Column) -> Column:
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the labels whose condition is true, in the order given; empty rather than null."""
-    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))
+    """An array of the non-empty labels whose condition is true, in the order given; empty rather than null."""
+    # array_compact would do, but Spark cannot compile it and would interpret every condition as well.
+    return F.array_remove(F.array(*[F.when(holding, label).otherwise("") for label, holding in conditions.items()]), "")
 
 
 def evaluated_once(value: Column) -> Column:

@@ -20,7 +20,8 @@ NO_LETTER_AFTER = r"(?!\p{L})"
 
 def whole_phrase(*phrases: str) -> str:
     """A regular expression for any of the phrases where no letter touches it, so 'paid' is not found in 'unpaid'."""
-    return f"{NO_LETTER_BEFORE}(?:{'|'.join(phrases)}){NO_LETTER_AFTER}"
+    initials = "".join(phrase[0] for phrase in phrases)
+    return f"(?=[{initials}]){NO_LETTER_BEFORE}(?:{'|'.join(phrases)}){NO_LETTER_AFTER}"
 
 
 def strip(text: ColumnOrName) -> Column:

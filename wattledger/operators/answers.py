@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import strict_json
-from wattledger.functions.amounts import is_finite, plausible, read_json_amount
-from wattledger.functions.columns import evaluated_once, holds, labels_where
+from wattledger.functions.amounts import is_finite, plausible, read_amount
+from wattledger.functions.columns import built_once, evaluated_once, holds, labels_where
 from wattledger.functions.dates import read_date, read_period, real_date
 from wattledger.functions.keys import source_file
 from wattledger.functions.text import clean, strip
@@ -75,25 +75,36 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     - ``number_warnings``, ``bad_date`` and ``bad_period``: what could not be read or had to be dropped;
     - ``reason``: why the answer is rejected, null if it is accepted, and the ``missing_fields`` behind that.
     """
-    members = {field: strict_json.member("answer", field) for field in EXTRACTED_FIELDS}
-    return (
-        isolate_json(responses)
-        .withColumns(members)
-        .transform(_read_values)
-        .transform(_check_values)
-        .transform(_judge)
-        .transform(_read_calendar)
-    )
+    answers = isolate_json(responses)
+    # Each step is its own projection, so that a value which the next step reads many times is computed once.
+    for step in (_members, _split_by_type, _read_values, _check_values, _find_missing, _judge, _read_calendar, _settle):
+        answers = answers.withColumns(step())
+    return answers.drop(*[column for column in answers.columns if column.startswith("_")])
+
+
+@built_once
+def _members() -> dict[str, Column]:
+    return {field: strict_json.member("answer", field) for field in EXTRACTED_FIELDS}
+
+
+@built_once
+def _split_by_type() -> dict[str, Column]:
+    columns = {}
+    for field in NUMBER_FIELDS:
+        columns[field] = strict_json.as_number(field)
+        columns[f"_printed_{field}"] = strict_json.as_string(field)
+        columns[f"_given_{field}"] = strict_json.is_given(field)
+    return columns
 
 
-def _read_values(answers: DataFrame) -> DataFrame:
+@built_once
+def _read_values() -> dict[str, Column]:
     texts = {field: clean(strict_json.as_text(field)) for field in (*TEXT_FIELDS, "invoice_date", "period")}
-    numbers = {field: read_json_amount(field) for field in NUMBER_FIELDS}
-    given = {f"_given_{field}": strict_json.is_given(field) for field in NUMBER_FIELDS}
-    return answers.withColumns(texts | numbers | given)
+    return texts | {field: F.coalesce(field, read_amount(f"_printed_{field}")) for field in NUMBER_FIELDS}
 
 
-def _check_values(answers: DataFrame) -> DataFrame:
+@built_once
+def _check_values() -> dict[str, Column]:
     doubts = {}
     for field in NUMBER_FIELDS:
         readable = holds(is_finite(field))
@@ -101,32 +112,40 @@ def _check_values(answers: DataFrame) -> DataFrame:
         doubts[f"negative:{field}"] = readable & (F.col(field) < 0)
     for field in PUE_FIELDS:
         doubts[f"below_one:{field}"] = (F.col(field) >= 0) & (F.col(field) < 1)
-    checked = {field: plausible(field, field) for field in NUMBER_FIELDS} | {
+    return {field: plausible(field, field) for field in NUMBER_FIELDS} | {
         "number_warnings": labels_where(doubts),
         "currency": F.upper("currency"),
         "country_code": F.substring(F.upper("country_code"), 1, 2),
     }
-    return answers.withColumns(checked).drop(*[f"_given_{field}" for field in NUMBER_FIELDS])
 
 
-def _judge(answers: DataFrame) -> DataFrame:
+@built_once
+def _find_missing() -> dict[str, Column]:
     usable = F.col("status") == "ok"
-    missing = labels_where({field: usable & F.isnull(field) for field in REQUIRED_FIELDS})
-    reason = F.when(~usable, F.col("status")).when(F.size("missing_fields") > 0, "missing_fields")
-    return answers.withColumn("missing_fields", missing).withColumn("reason", evaluated_once(reason))
-
-
-def _read_calendar(answers: DataFrame) -> DataFrame:
-    read = answers.withColumns({"_day": read_date("invoice_date"), "_month": read_period("period")})
-    return read.withColumns(
-        {
-            "invoice_date_text": F.coalesce("_day", "invoice_date"),
-            "invoice_date": real_date("_day"),
-            "bad_date": F.isnotnull("invoice_date") & F.isnull("_day"),
-            "period": F.coalesce("_month", "period"),
-            "bad_period": F.isnotnull("period") & F.isnull("_month"),
-        }
-    ).drop("_day", "_month")
+    return {"missing_fields": labels_where({field: usable & F.isnull(field) for field in REQUIRED_FIELDS})}
+
+
+@built_once
+def _judge() -> dict[str, Column]:
+    status = F.col("status")
+    reason = F.when(status != "ok", status).when(F.size("missing_fields") > 0, "missing_fields")
+    return {"reason": evaluated_once(reason)}
+
+
+@built_once
+def _read_calendar() -> dict[str, Column]:
+    return {"_day": read_date("invoice_date"), "_month": read_period("period")}
+
+
+@built_once
+def _settle() -> dict[str, Column]:
+    return {
+        "invoice_date_text": F.coalesce("_day", "invoice_date"),
+        "invoice_date": real_date("_day"),
+        "bad_date": F.isnotnull("invoice_date") & F.isnull("_day"),
+        "period": F.coalesce("_month", "period"),
+        "bad_period": F.isnotnull("period") & F.isnull("_month"),
+    }
 
 
 def verdicts(answers: DataFrame, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.amounts import plain_decimal
-from wattledger.functions.columns import any_of, holds, labels_where
+from wattledger.functions.columns import any_of, holds
 from wattledger.functions.text import empty_to_null, reverse_order
 from wattledger.operators.ordering import with_position
 
@@ -77,8 +77,9 @@ def matches(term: str) -> Column:
 
 def search(invoices: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per term and invoice that :func:`matches` it; all terms share one scan."""
+    matched = F.array_compact(F.array(*[F.when(matches(term), term) for term in dict.fromkeys(terms)]))
     return invoices.select(
-        F.explode(labels_where({term: matches(term) for term in terms})).alias("term"),
+        F.explode(matched).alias("term"),
         "record_key",
         "vendor",
         "invoice_number",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.amounts import plausible, read_amount
 from wattledger.functions.arithmetic import exact_add
-from wattledger.functions.columns import evaluated_once, present
+from wattledger.functions.columns import built_once, present
 from wattledger.functions.dates import month_of, read_date, read_period, real_date
 from wattledger.functions.text import SPACE, clean, strip, whole_phrase
 from wattledger.operators.answers import accepted, latest_per_document
@@ -67,12 +67,13 @@ def _labelled_segments(documents: DataFrame, labels: DataFrame, how: str) -> Dat
     segments, segment = F.split(F.coalesce("page_text", F.lit("")), r"[\n\r|]"), F.col("_segment")
     caption = F.lower(strip(F.substring_index(F.substring_index(segment, ":", 1), "(", 1)))
     value = strip(F.substr(segment, F.instr(segment, ":") + 1))
-    match = F.struct("priority", "_position", F.col("_value").alias("raw_value"))
+    match = F.struct("priority", "_position", "field_name", F.col("_value").alias("raw_value"))
     return (
         documents.select("*", F.posexplode(segments).alias("_position", "_segment"))
-        .withColumn("_caption", evaluated_once(F.when(segment.contains(":"), caption)))
+        .where(segment.contains(":") | (F.col("_position") == 0))
+        .withColumn("_caption", caption)
         .join(captions, "_caption", how)
-        .withColumn("_value", F.when(F.isnotnull("field_name"), value))
+        .withColumn("_value", F.when(F.isnotnull("field_name") & segment.contains(":"), value))
         .withColumn("match", F.when(F.col("_value") != "", match))
     )
 
@@ -88,14 +89,34 @@ def _printed_values(documents: DataFrame, labels: DataFrame, countries: DataFram
     """One row per document with its letterhead and a column of raw text per field, from a single pass over the text."""
     letterhead = F.struct(_line(1).alias("first_line"), "currency", "country_code")
     pages = _with_origin(documents, countries).select("document_id", "page_text", letterhead.alias("letterhead"))
-    # The first segment is always kept, so that a page without any known caption still has a row.
+    # The first segment carries the letterhead, so that a page without any known caption still has a row.
     segments = _labelled_segments(pages, labels, "left").where("field_name IS NOT NULL OR _position = 0")
-    values = [
-        F.min(F.when(F.col("field_name") == field, F.col("match")))["raw_value"].alias(field)
-        for field in CAPTIONED_FIELDS
+    # A page's matches are parts of its text, so their list is never larger than the page was.
+    grouped = segments.groupBy("document_id").agg(
+        F.collect_list(F.when(F.col("_position") == 0, F.col("letterhead")))[0].alias("letterhead"),
+        F.sort_array(F.collect_list("match")).alias("matches"),
+    )
+    places = {field: F.array_position("matches.field_name", field).cast("int") - 1 for field in CAPTIONED_FIELDS}
+    values = [F.get("matches", place)["raw_value"].alias(field) for field, place in places.items()]
+    return grouped.select("document_id", "letterhead.*", *values)
+
+
+@built_once
+def _reading_steps() -> list[dict[str, Column]]:
+    amounts = ("subtotal", *NUMBER_FIELDS)
+    range_start = clean(F.regexp_extract("period", rf"(?s)\A(.*?)(?:{RANGE_SEPARATOR})", 1))
+    untaxed = F.col("_no_tax_line") & present("total_amount", "subtotal")
+    return [
+        {"_no_tax_line": F.isnull("tax_amount"), **{field: read_amount(field) for field in amounts}},
+        {field: plausible(field, field) for field in amounts},
+        {"invoice_date_text": F.coalesce(read_date("invoice_date"), "invoice_date"), "_start": range_start},
+        {"_start": read_date("_start")},
+        {
+            "period": F.coalesce(month_of(real_date("_start")), read_period("period"), "period"),
+            "tax_amount": F.when(untaxed, 0.0).otherwise(F.col("tax_amount")),
+            "vendor": F.coalesce("vendor", "first_line"),
+        },
     ]
-    grouped = segments.groupBy("document_id").agg(F.first("letterhead").alias("letterhead"), *values)
-    return grouped.select("document_id", "letterhead.*", *CAPTIONED_FIELDS)
 
 
 def invoices_by_rules(documents: DataFrame, labels: DataFrame, countries: DataFrame) -> DataFrame:
@@ -104,29 +125,11 @@ def invoices_by_rules(documents: DataFrame, labels: DataFrame, countries: DataFr
     The vendor defaults to the page's first line, a range of days gives the month of its start, and a bill that shows
     a total and a subtotal but no tax line has a tax of zero.
     """
-    amounts = ("subtotal", *NUMBER_FIELDS)
-    range_start = clean(F.regexp_extract("period", rf"(?s)\A(.*?)(?:{RANGE_SEPARATOR})", 1))
-    untaxed = F.col("_no_tax_line") & present("total_amount", "subtotal")
-    return (
-        _printed_values(documents, labels, countries)
-        .withColumns({"_no_tax_line": F.isnull("tax_amount"), "_start": range_start})
-        .withColumns({field: read_amount(field) for field in amounts} | {"_start": read_date("_start")})
-        .withColumns({field: plausible(field, field) for field in amounts})
-        .withColumns(
-            {
-                "vendor": F.coalesce("vendor", "first_line"),
-                "invoice_date_text": F.coalesce(read_date("invoice_date"), "invoice_date"),
-                "period": F.coalesce(month_of(real_date("_start")), read_period("period"), "period"),
-                "tax_amount": F.when(untaxed, 0.0).otherwise(F.col("tax_amount")),
-            }
-        )
-        .select(
-            "document_id",
-            *COMPARED_TEXTS,
-            *NUMBER_FIELDS,
-            present("vendor", "invoice_number", "invoice_date_text", "total_amount").alias("complete"),
-        )
-    )
+    records = _printed_values(documents, labels, countries)
+    for step in _reading_steps():
+        records = records.withColumns(step)
+    complete = present("vendor", "invoice_number", "invoice_date_text", "total_amount")
+    return records.select("document_id", *COMPARED_TEXTS, *NUMBER_FIELDS, complete.alias("complete"))
 
 
 def compare_with_model(by_rules: DataFrame, answers: DataFrame) -> DataFrame:

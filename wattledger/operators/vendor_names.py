@@ -53,11 +53,11 @@ def name_groups(invoices: DataFrame) -> DataFrame:
         .withColumns({"text": match_text(F.col("vendor")), "node": F.monotonically_increasing_id()})
     )
     spellings = materialize(spellings, "spellings")
-    matchable = spellings.where("text <> ''").select("text", "node")
-    texts = matchable.groupBy("text").agg(F.min("node").alias("node"))
-    components = connected_components(star_edges(matchable, ["text"]).unionByName(_typo_edges(texts)))
-
-    members = spellings.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    texts = spellings.where("text <> ''").groupBy("text").agg(F.min("node").alias("node"))
+    linked = texts.join(connected_components(_typo_edges(texts)), "node", "left")
+    labels = linked.select("text", F.coalesce("component", "node").alias("group"))
+    members = lookup_join(spellings, labels, "text", "left").withColumn("group", F.coalesce("group", "node"))
+    members = materialize(members.drop("text", "node"), "vendor-groups")
     groups = members.groupBy("group").agg(
         F.min_by("vendor", F.struct(-F.col("invoice_count"), "vendor")).alias("group_vendor"),
         F.count("*").alias("group_size"),

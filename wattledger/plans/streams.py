@@ -36,7 +36,7 @@ def stream_curate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _drain(spark, data_dir, intake.curate, "model_responses", "config_versions")
     return intake.read_curated(spark, output).select(
         "record_key",
-        F.col("write_id").alias("response_id"),
+        "response_id",
         "config_id",
         "vendor",
         "invoice_number",

@@ -9,6 +9,8 @@ REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot never optimises a method above this size, so wider stages run faster compiled operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams accept rows however late they are, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,6 +16,10 @@ class Location:
     def is_file(self) -> bool:
         return self._filesystem.isFile(self._path)
 
+    def entry_count(self) -> int:
+        """The number of entries directly in the folder; 1 for a file."""
+        return len(self._filesystem.listStatus(self._path))
+
     def size_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""
         return self._filesystem.getContentSummary(self._path).getLength()

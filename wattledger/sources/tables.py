@@ -12,6 +12,11 @@ from wattledger.sources.store import OUTPUT_TABLES, open_table
 
 _BUCKET_READERS = {"raw_documents": folders.read_landed_files, "stored_files": folders.read_stored_files}
 
+# The tables whose text is costly to parse, with their ids. Grouping by the id reuses the shuffle that spreads them.
+_TEXT_TABLE_IDS = {"model_responses": "response_id", "raw_documents": "document_id", "stored_files": "object_key"}
+_SMALL_TABLE_BYTES = 256 * 2**20
+_MOST_SHARES = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -28,7 +33,15 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         return open_table(spark, path, name).read()
     if name in _BUCKET_READERS and folders.is_bucket(spark, path):
         return _BUCKET_READERS[name](spark, path)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return _spread(rows, Location(spark, path), _TEXT_TABLE_IDS[name]) if name in _TEXT_TABLE_IDS else rows
+
+
+def _spread(rows: DataFrame, location: Location, id_column: str) -> DataFrame:
+    """Share a small table of few files among all cores. Spark sizes tasks by compressed bytes, not by parsing effort."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = location.exists() and location.entry_count() < cores and location.size_bytes() < _SMALL_TABLE_BYTES
+    return rows.repartition(min(cores, _MOST_SHARES), id_column) if is_narrow else rows
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -66,10 +66,9 @@ def curate(spark: SparkSession, responses: str, configs: str, output: str, pace:
 
 def read_curated(spark: SparkSession, output: str) -> DataFrame:
     """The store that :func:`curate` keeps, with each key's number of accepted answers as ``version_count``."""
+    store = output_table(spark, output, "invoices").read().withColumnRenamed("write_id", "response_id")
     counts = output_table(spark, output, "version_counts").read().groupBy("record_key")
-    return output_table(spark, output, "invoices").read().join(
-        counts.agg(F.sum("versions").alias("version_count")), "record_key"
-    )
+    return store.join(counts.agg(F.sum("versions").alias("version_count")), "record_key", "left")
 
 
 def count_outcomes(spark: SparkSession, responses: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
