@@ -9,31 +9,30 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName, as_column
 from wattledger.functions.text import SPACE, squeeze
 
-# Written forms of a date and of a month, in the order in which they are tried: day before month.
+# Written forms of a date and of a month. No text fits two forms of one list.
 DATE_FORMS = (
     "yyyy-M-d",
+    "yyyy/M/d",
     "d/M/yyyy",
-    "M/d/yyyy",
     "d-M-yyyy",
     "d.M.yyyy",
-    "MMMM d, yyyy",
     "d MMMM yyyy",
-    "MMM d, yyyy",
     "d MMM yyyy",
-    "yyyy/M/d",
-    "d/M/yy",
-    "M/d/yy",
+    "MMMM d, yyyy",
+    "MMM d, yyyy",
 )
 PERIOD_FORMS = ("yyyy-M", "MMMM yyyy", "MMM yyyy", "M/yyyy", "M-yyyy")
 
-# Two-digit years run from 1969 to this year.
-LAST_SHORT_YEAR = 2068
+# Tried only where reading the day first gives no date.
+MONTH_FIRST_FORMS = ("M/d/yyyy",)
+
+# A date with slashes may end in a two-digit year. From this one on it means 19yy, below it 20yy.
+FIRST_SHORT_YEAR = "69"
 
 _MICROSECOND = datetime.timedelta(microseconds=1)
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIELD_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",
-    "yy": r"\d{2}",
     "MMMM": f"(?i:{'|'.join(_MONTHS)})",
     "MMM": f"(?i:{'|'.join(month[:3] for month in _MONTHS)})",
     "M": "(?:0?[1-9]|1[0-2])",
@@ -43,23 +42,23 @@ _FIELD_SHAPES = {
 }
 
 
-def _read_form(text: Column, form: str) -> Column:
-    """The date that ``text`` spells in ``form``. Its shape is checked first, because a failed parse is slow."""
-    shape = re.sub("y+|M+|.", lambda field: _FIELD_SHAPES.get(field[0], field[0]), form)
-    day = F.try_to_date(squeeze(text) if " " in form else text, form)
-    if "yyyy" not in form:
-        day = F.when(F.year(day) > LAST_SHORT_YEAR, F.add_months(day, -1200)).otherwise(day)
-    return F.when(text.rlike(rf"\A{shape}\z"), day)
+def _read_forms(text: Column, forms: tuple[str, ...]) -> Column:
+    """The yyyy-MM-dd that ``text`` spells in one of the forms. Its shape is checked first, as a failed parse is slow."""
+    shapes = re.sub("y+|M+|.", lambda field: _FIELD_SHAPES.get(field[0], field[0]), "|".join(forms))
+    day = F.try_to_date(squeeze(text), "".join(f"[{form}]" for form in forms))
+    return F.when(text.rlike(rf"\A(?:{shapes})\z"), day.cast("string"))
 
 
-def _read_forms(text: Column, forms: tuple[str, ...]) -> Column:
-    return F.coalesce(*[_read_form(text, form) for form in forms]).cast("string")
+def _with_century(text: Column) -> Column:
+    century = F.when(F.substring(text, -2, 2) >= FIRST_SHORT_YEAR, "${start}19").otherwise("${start}20")
+    return F.regexp_replace(text, r"\A(?<start>\d{1,2}/\d{1,2}/)(?=\d{2}\z)", century)
 
 
 def read_date(text: ColumnOrName) -> Column:
     """Stripped text as yyyy-MM-dd, or null if no form fits. Text that already looks like that passes unchecked."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), text).otherwise(_read_forms(text, DATE_FORMS))
+    iso, in_full = F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), text), _with_century(text)
+    return F.coalesce(iso, _read_forms(in_full, DATE_FORMS), _read_forms(in_full, MONTH_FIRST_FORMS))
 
 
 def read_period(text: ColumnOrName) -> Column:
