@@ -10,6 +10,7 @@ from urllib.parse import quote_plus
 
 # In New York the clocks skip the hour that begins here.
 START = datetime.datetime(2025, 3, 9, 2)
+NEW_YEAR = datetime.date(2026, 1, 1)
 
 VENDORS = [
     *["Northwind Power GmbH"] * 6,
@@ -23,7 +24,7 @@ PERIODS = [
     *["2025-01", "2025-02", "2025-06", "2025-07", "2024-13", "0000-00", "0000-01", "2024-07\n", "Q3 2024", "", None],
 ]
 CURRENCIES = ["EUR", "EUR", "EUR", "USD", "NOK", "GBP", "JPY", "eur", "€", "", None]
-DATES = [datetime.date(2024, 7, 31), datetime.date(2025, 8, 1), datetime.date(2025, 12, 2), datetime.date(1500, 1, 1), None]
+DATES = [*map(datetime.date.fromisoformat, ["2024-07-31", "2025-08-01", "2025-12-02", "1500-01-01"]), None]
 AMOUNTS = [100.0, 100.0, 100.0, 0.0, 0.285, 1.005, 2.675, 0.1, 0.2, 49999.99, 50000.0, 1234567.89, -12.5, None]
 PUES = [1.2, 1.3, 1.30005, 1.5, 1.5001, 1.0, 0.9, 0.0, None]
 FILES = [
@@ -53,17 +54,21 @@ ENVELOPES = [
     *["```json\n@\n```", "Here: ```@``` and ```[]```", "```JSON @```", "Sure! @ Done.", "\u3000@\u00a0", "``` @"],
     *["@ @", "@,@", "```@] x```", "```@,1```", "```[@]```", "[@]", "``````", "} no {", "42", "null", ""],
 ]
-BROKEN_JSON = ['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": "x\ny"}', '{"a": 01}', '{"a": 1', '{/**/}', "\ufeff{}", "[]", ""]
+BROKEN_JSON = [
+    *['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": "x\ny"}', '{"a": 01}', '{"a": 1'],
+    *["{/**/}", "\ufeff{}", "[]", ""],
+]
 NOTES = [
-    *["Net 30", "net45", "NET\u00a0 7 days", "Cabinet 12, Net 60", "Net 1250", "𝐀net 5", "Net 0", "Net 31", "Not  yet\npaid"],
-    *["Prepaid", "PAID", "Was overdue, now paid in full", "Balance due: 0.00", "Balance: 0.50, please pay", "", None],
+    *["Net 30", "net45", "NET\u00a0 7 days", "Cabinet 12, Net 60", "Net 1250", "𝐀net 5", "Net 0", "Net 31"],
+    *["Not  yet\npaid", "Prepaid", "PAID"],
+    *["Was overdue, now paid in full", "Balance due: 0.00", "Balance: 0.50, please pay", "", None],
     *["Balance: 0,00.", "unpaid and overdue", "épaid", "Payment received. Net 90"],
 ]
 PAGE_LINES = [
     *["Main St 1, 8000 Zürich, Schweiz", "x, 123 , UK", "uk", "Road 2, Oslo, Nowhere", "", " \u00a0", "From: Acme"],
-    *["Total: €1.250,00", "TOTAL (incl. tax): $99", "Total:", "Total Due\u00a0: Fr 12.50", "Total Due: -4", "Subtotal: 80"],
-    *["VAT (19%): n/a", "VAT: 19", "Due Date: 1/1/2025", "PUE: 0.9 | PUE Cap: 1.4", "Ref: A: 1", "Ref (a:b): c", "Frühling"],
-    *["xCHF 5", "¥ or £", "Usage: 1,000 kWh", "Rate: 0.125", "no caption", "𝐀Fr"],
+    *["Total: €1.250,00", "TOTAL (incl. tax): $99", "Total:", "Total Due\u00a0: Fr 12.50", "Total Due: -4"],
+    *["Subtotal: 80", "VAT (19%): n/a", "VAT: 19", "Due Date: 1/1/2025", "PUE: 0.9 | PUE Cap: 1.4", "Ref: A: 1"],
+    *["Ref (a:b): c", "Frühling", "xCHF 5", "¥ or £", "Usage: 1,000 kWh", "Rate: 0.125", "no caption", "𝐀Fr"],
 ]
 
 
@@ -187,7 +192,8 @@ def tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
     def extraction(number: int) -> dict:
         def line() -> dict | None:
             figures = {name: pick(AMOUNTS) for name in ("quantity", "unit_price", "line_total")}
-            return pick([figures | {"description": pick(["Rack  Rent", " rack\u00a0rent", "Kühlung", "", None])}] * 5 + [None])
+            description = pick(["Rack  Rent", " rack\xa0rent", "Kühlung", "", None])
+            return pick([figures | {"description": description}] * 5 + [None])
 
         return {
             "extraction_id": number,
@@ -195,7 +201,7 @@ def tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
             "invoice_id": pick([*NUMBERS, "", " ", None]),
             "vendor_name": pick([*VENDORS, None]),
             "invoice_date": pick(DATES),
-            "due_date": pick([None, None, datetime.date(2026, 1, 1) - datetime.timedelta(pick([0, 1, 30, 31, 60, 90, 91]))]),
+            "due_date": pick([None, None, NEW_YEAR - datetime.timedelta(pick([0, 1, 30, 31, 60, 90, 91]))]),
             "currency": pick([*CURRENCIES, " usd "]),
             **{name: pick([*AMOUNTS, 100.5, 100.505, None]) for name in ("subtotal", "tax_amount", "total_amount")},
             "payment_status": pick([None, None, None, " paid\t", "UNPAID", "Overdue", "pending"]),
@@ -226,15 +232,18 @@ def tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
 
 
 def _configs() -> list[dict]:
-    rates = '{"_comment": "per dollar", "EUR": 9, "EUR": 0.8, "USD": "1.0", "NOK": 0, "JPY": -1, "GBP": "1e2", "eur": null}'
+    def document(rates: str, **settings) -> str:
+        return json.dumps(settings | {"usd_exchange_rates": "@"}).replace('"@"', rates)
+
+    rates = '{"_comment": "x", "EUR": 9, "EUR": 0.8, "USD": "1.0", "NOK": 0, "JPY": -1, "GBP": "1e2", "eur": null}'
     deployments = [
-        (0, '{"bedrock_model_id": "overtaken", "usd_exchange_rates": {"EUR": 5}}'),
-        (0, f'{{"bedrock_model_id": "reader-1", "max_tokens": 9, "prompt_version": "v3", "usd_exchange_rates": {rates}}}'),
+        (0, document('{"EUR": 5}', bedrock_model_id="overtaken")),
+        (0, document(rates, bedrock_model_id="reader-1", max_tokens=9, prompt_version="v3")),
         (300, '{"bedrock_model_id": "cut'),
-        (301, '{"bedrock_model_id": 7, "usd_exchange_rates": {"_comment": "none yet"}}'),
-        (1800, '{"bedrock_model_id": "", "temperature": "1", "max_tokens": 9.0, "usd_exchange_rates": [1]}'),
-        (86400, '{"bedrock_model_id": "reader-2", "temperature": 0, "prompt_version": "v9", "usd_exchange_rates": {"EUR": 2}}'),
-        (86400 * 36500, '{"usd_exchange_rates": {"EUR": 0.4, "USD": "1", "NOK": 0}}'),
+        (301, document('{"_comment": "none yet"}', bedrock_model_id=7)),
+        (1800, document("[1]", bedrock_model_id="", temperature="1", max_tokens=9.0)),
+        (86400, document('{"EUR": 2}', bedrock_model_id="reader-2", temperature=0, prompt_version="v9")),
+        (86400 * 36500, document('{"EUR": 0.4, "USD": "1", "NOK": 0}')),
     ]
     return [
         {"config_id": number, "deployed_at": START + datetime.timedelta(seconds=seconds), "content": content}

@@ -32,7 +32,8 @@ def test_distinct_counts(spark, data_dir):
 
 
 def test_distinct_counts_of_many_values(spark):
-    invoices = spark.range(400_000).selectExpr("string(id % 2) period", "string(id % 99999) vendor", "string(id) source_file")
+    columns = ["string(id % 2) AS period", "string(id % 99999) AS vendor", "string(id) AS source_file"]
+    invoices = spark.range(400_000).selectExpr(*columns)
     total = estimates.distinct_counts(invoices).where("scope = 'total'").first()
     assert abs(total.approx_vendors / 99_999 - 1) < 0.03 and abs(total.approx_source_files / 400_000 - 1) < 0.03
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import exact, rounded
+from tests.brute_force.values import exact, rounded
 from tests.support import frame
 from wattledger.functions import amounts, arithmetic, dates, keys, strict_json, text
 
@@ -43,7 +43,8 @@ CASES = {
         **dict.fromkeys(["31/02/2024", "Sept 5, 2024", "30 septembre 2024", "2024-11-25T10:00", "", None]),
     },
     dates.read_period: {
-        **dict.fromkeys(["2024-09", "2024-09-31", "2024-9", "September 2024", "SEP 2024", "9/2024", "09-2024"], "2024-09"),
+        **dict.fromkeys(["2024-09", "2024-09-31", "2024-9", "9/2024", "09-2024"], "2024-09"),
+        **dict.fromkeys(["September 2024", "SEP 2024"], "2024-09"),
         "2024-13": "2024-13",
         **dict.fromkeys(["13/2024", "Oktober 2024", "Q3 2024", None]),
     },
@@ -52,7 +53,7 @@ CASES = {
     keys.record_key: {"A/B C": "A-B_C", " a ": "_a_"},
     keys.landing_key: {"../März (1).PDF": "raw/invoices/..März1.PDF", "?": "raw/invoices/"},
     keys.extension: {"a.tar.GZ": "gz", "a.": "", "v1.2/scan": "2/scan", "plain": None},
-    keys.decode_key: {"a+b%2Bc": "a b+c", "%c3%A4%2541": "ä%41", "100%": "100%", "%zz%E4": "%zz\N{REPLACEMENT CHARACTER}"},
+    keys.decode_key: {"a+b%2Bc": "a b+c", "%c3%A4%2541": "ä%41", "100%": "100%", "%zz%E4": "%zz\ufffd"},
 }
 
 

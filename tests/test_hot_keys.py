@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.brute_force import connected, grouped, newest
+from tests.brute_force.groups import connected
+from tests.brute_force.values import grouped, newest
 from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 from wattledger.operators import ordering
 from wattledger.operators.components import connected_components, star_edges

@@ -10,8 +10,9 @@ from pathlib import Path
 
 import pytest
 
-from tests import brute_force
-from tests.brute_force import grouped, newest, pick
+from tests.brute_force.intake import arrival_attempts
+from tests.brute_force.store import revalue_usd
+from tests.brute_force.values import grouped, newest, pick
 from tests.support import assert_same_rows, rows_of, table_rows, write_table
 from wattledger import cli
 from wattledger.jobs import delivery, intake, maintenance
@@ -54,9 +55,10 @@ def test_one_answer_becomes_one_complete_record(spark, tmp_path, configs, output
     answer |= {"currency": "eur", "total_amount": "1.190,10 €", "tax_amount": 190.1, "meter": {"id": 7}}
     answer |= {"total_volume_kwh": "10,000 kWh", "base_rate": 0.1, "current_pue": 1.25, "pue_cap": 0.9}
     response = {"response_id": 5, "document_id": 1, "bucket_name": "bills", "object_key": "raw/invoices/a.pdf"}
-    response |= {"started_at": NOON, "responded_at": NOON, "duration_ms": 9, "raw_response": f"Sure: {json.dumps(answer)}"}
+    response |= {"started_at": NOON, "responded_at": NOON, "raw_response": f"Sure: {json.dumps(answer)}"}
     refusal = response | {"response_id": 6, "raw_response": "I cannot read this."}
-    intake.curate(spark, write_table(tmp_path / "answers.parquet", "model_responses", [response, refusal]), configs, output)
+    responses = write_table(tmp_path / "answers.parquet", "model_responses", [response, refusal])
+    intake.curate(spark, responses, configs, output)
 
     [record] = stored("invoices")
     expected = {
@@ -73,7 +75,8 @@ def test_one_answer_becomes_one_complete_record(spark, tmp_path, configs, output
         "extra_fields": '{"meter":{"id":7}}',
     }
     assert pick(record, *expected) == expected
-    assert stored("quarantine", "reason", "raw_response") == [{"reason": "invalid_json", **pick(refusal, "raw_response")}]
+    [rejected] = stored("quarantine", "reason", "raw_response")
+    assert rejected == {"reason": "invalid_json", "raw_response": "I cannot read this."}
 
 
 def test_curating_again_leaves_the_same_tables(spark, inputs, output, stored):
@@ -88,7 +91,7 @@ def test_curating_again_leaves_the_same_tables(spark, inputs, output, stored):
 def test_failed_arrivals_fail_the_command_and_successes_stay_stored(spark, awkward_dir, inputs, output, stored, capsys):
     paths = inputs("arrival_events", "raw_documents", "model_responses", "config_versions")
     options = [f"--{name}={path}" for name, path in zip(("events", "documents", "responses", "configs"), paths)]
-    attempts = list(brute_force.arrival_attempts(awkward_dir))
+    attempts = list(arrival_attempts(awkward_dir))
     successes = [answer for outcome, answer in attempts if outcome["success"]]
     winners = [newest(rows, "responded_at", "response_id") for rows in grouped(successes, "record_key").values()]
     assert winners
@@ -164,7 +167,7 @@ def test_a_merge_that_stopped_halfway_can_be_run_again(spark, inputs, output, st
 
 def test_revaluing_changes_only_the_conversion_and_only_once(spark, awkward_dir, inputs, output, stored):
     invoices, configs = inputs("invoices", "config_versions")
-    restated = zip(table_rows(awkward_dir, "invoices"), brute_force.revalue_usd(awkward_dir))
+    restated = zip(table_rows(awkward_dir, "invoices"), revalue_usd(awkward_dir))
     expected = [old | pick(new, "usd_rate", "total_amount_usd") for old, new in restated]
     for source in (invoices, f"{output}/invoices"):
         maintenance.revalue(spark, source, configs, output)
@@ -183,7 +186,8 @@ def test_a_real_folder_is_loaded_listed_and_summed_without_its_broken_files(spar
     bucket = str(tmp_path / "bills")
     folder = Path(bucket, "processed/invoices")
     folder.mkdir(parents=True)
-    bodies = {"A 1.json": b'{\n"total_amount_usd": "2.50"\n}', "cut.json": b'{"ven', "bytes.json": b"\xff", "x.txt": b"{}"}
+    bodies = {"A 1.json": b'{\n"total_amount_usd": "2.50"\n}', "notes.txt": b"{}"}
+    bodies |= {"cut.json": b'{"ven', "bytes.json": b"\xff"}
     for name, body in bodies.items():
         (folder / name).write_bytes(body)
     unreadable = [{"object_key": f"processed/invoices/{name}.json"} for name in ("cut", "bytes")]
@@ -195,7 +199,8 @@ def test_a_real_folder_is_loaded_listed_and_summed_without_its_broken_files(spar
         assert stored("invoices", "record_key", "total_amount_usd") == [{"record_key": "A 1", "total_amount_usd": 2.5}]
         assert_same_rows(stored("unreadable_files", "object_key"), unreadable)
     [document] = Path(delivery.export_stats(spark, bucket, output).path).glob("*.json")
-    assert json.loads(document.read_text())["by_period"] == [{"period": "Unknown", "total_usd": 2.5, "invoice_count": 1}]
+    [period] = json.loads(document.read_text())["by_period"]
+    assert period == {"period": "Unknown", "total_usd": 2.5, "invoice_count": 1}
 
 
 def test_the_published_table_returns_every_record_unchanged(spark, data_dir):

@@ -7,7 +7,7 @@ from statistics import mean, median
 
 from pyspark.sql import functions as F
 
-from tests.brute_force import grouped
+from tests.brute_force.values import grouped
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 from wattledger.learning import consumption, forecast, payment_status, totals
 from wattledger.operators.payments import STATUSES
@@ -34,18 +34,21 @@ def test_every_held_out_invoice_gets_a_positive_kwh_estimate(spark, data_dir):
 
 
 def test_kwh_estimates_are_far_better_than_a_flat_price(spark, sample_dir):
-    invoices = {invoice["record_key"]: invoice for invoice in priced_invoices(sample_dir)}
-    flat = median(row["total_volume_kwh"] / row["total_amount_usd"] for row in filter(is_kwh_training_row, invoices.values()))
+    invoices = priced_invoices(sample_dir)
+    dollars = {invoice["record_key"]: invoice["total_amount_usd"] for invoice in invoices}
+    flat = median(row["total_volume_kwh"] / row["total_amount_usd"] for row in filter(is_kwh_training_row, invoices))
     tests = rows_of(predictions.estimate_missing_kwh(spark, sample_dir).where("role = 'test'"))
     error = median(abs(row["estimated_kwh"] / row["actual_kwh"] - 1) for row in tests)
-    flat_error = median(abs(invoices[row["record_key"]]["total_amount_usd"] * flat / row["actual_kwh"] - 1) for row in tests)
+    flat_error = median(abs(dollars[row["record_key"]] * flat / row["actual_kwh"] - 1) for row in tests)
     assert error < flat_error / 10
 
 
 def test_kwh_estimates_ignore_the_held_out_kwh(spark, awkward_dir):
     invoices = load(spark, awkward_dir, "invoices")
     hidden = invoices.withColumn("total_volume_kwh", F.when(F.col("invoice_date") < CUT_OFF, F.col("total_volume_kwh")))
-    seeing, blind = (consumption.estimate_missing_kwh(rows, CUT_OFF).drop("role", "actual_kwh") for rows in (invoices, hidden))
+    seeing, blind = (
+        consumption.estimate_missing_kwh(rows, CUT_OFF).drop("role", "actual_kwh") for rows in (invoices, hidden)
+    )
     assert_same_rows(seeing, rows_of(blind))
 
 
@@ -57,7 +60,8 @@ def test_kwh_are_estimated_without_any_training(spark):
 def test_forecasts_beat_each_vendors_mean(spark, sample_dir):
     months = rows_of(vendor_months(load(spark, sample_dir, "invoices")))
     billed = {(row["vendor"], row["period"]): row["total_usd"] for row in months}
-    history = {vendor: rows for (vendor,), rows in grouped([row for row in months if row["period"] <= "2025-09"], "vendor").items()}
+    past = [row for row in months if row["period"] <= "2025-09"]
+    history = {vendor: rows for (vendor,), rows in grouped(past, "vendor").items()}
     results = rows_of(predictions.forecast_vendor_spend(spark, sample_dir))
     assert sorted(tuple(row.values())[:4] for row in results) == sorted(
         (vendor, period, len(rows), billed.get((vendor, period), 0))
@@ -109,9 +113,11 @@ def test_every_recent_page_with_a_digit_gets_a_row(spark, data_dir):
     pages = [
         document["document_id"]
         for document in table_rows(data_dir, "raw_documents")
-        if document["uploaded_at"].date() >= predictions.LAST_QUARTER and set(document["page_text"] or "") & set("0123456789")
+        if document["uploaded_at"].date() >= predictions.LAST_QUARTER
+        and set(document["page_text"] or "") & set("0123456789")
     ]
-    assert sorted(row.document_id for row in predictions.learn_total_extractor(spark, data_dir).collect()) == sorted(pages)
+    results = predictions.learn_total_extractor(spark, data_dir).collect()
+    assert sorted(row.document_id for row in results) == sorted(pages)
 
 
 def test_learned_totals_agree_with_the_model(spark, sample_dir):

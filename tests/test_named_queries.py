@@ -2,13 +2,12 @@
 
 import pytest
 
-from tests import brute_force
+from tests.brute_force import BRUTE_FORCE
 from tests.support import assert_same_rows, run_sql
 from wattledger.plans.catalog import named_queries, sql_statements
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
-BRUTE_FORCE = {name: getattr(brute_force, name) for name in QUERIES if hasattr(brute_force, name)}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -13,7 +13,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import brute_force
+from tests.brute_force import BRUTE_FORCE
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_table
 from wattledger.models import offline_model
 from wattledger.plans import intake as intake_queries
@@ -43,7 +43,9 @@ STREAMS = {
     "stream_curate_invoices": Stream(intake.curate, ["model_responses"], intake.read_curated),
     "stream_daily_outcomes": Stream(intake.count_outcomes, ["model_responses"], table("daily_outcomes")),
     "stream_arrivals": Stream(intake.register_arrivals, ["arrival_events"], table("arrival_register")),
-    "stream_upload_latency": Stream(latency.match_answers, ["raw_documents", "model_responses"], latency.read_latencies),
+    "stream_upload_latency": Stream(
+        latency.match_answers, ["raw_documents", "model_responses"], latency.read_latencies
+    ),
     "stream_upsert_invoice_store": Stream(records.upsert, ["invoice_writes"], table("invoices")),
     "stream_stats": Stream(records.keep_figures, ["invoice_writes"], records.read_figures),
     "stream_pue_breaches": Stream(records.alert_on_pue, ["invoice_writes"], table("pue_alerts")),
@@ -88,10 +90,10 @@ def test_stream_survives_restarts_replays_and_crashes(spark, awkward_dir, tmp_pa
     deliver_and_run(3)
 
     statement = sql_statements().get(name)
-    expected = run_sql(awkward_dir, statement) if statement else getattr(brute_force, name)(awkward_dir)
+    expected = run_sql(awkward_dir, statement) if statement else BRUTE_FORCE[name](awkward_dir)
     assert_same_rows(stream.read(spark, output).select(*expected[0]), expected)
     if stream.inputs == ["model_responses"]:
-        rejected = brute_force.quarantine_responses(awkward_dir)
+        rejected = BRUTE_FORCE["quarantine_responses"](awkward_dir)
         assert_same_rows(table("quarantine")(spark, output).select(*rejected[0]), rejected)
     if stream.start is intake.count_outcomes:
         reports = rows_of(table("batch_reports")(spark, output))
@@ -111,8 +113,9 @@ def test_a_running_stream_picks_up_new_rates(spark, tmp_path):
     def deploy_and_answer(number: int, euro_rate: float) -> None:
         moment = NOON + datetime.timedelta(hours=number)
         deploy(configs, number, moment, euro_rate)
-        fields = {"vendor": "A", "invoice_number": number, "invoice_date": "1/5/25", "currency": "EUR", "total_amount": 8}
-        response = {"response_id": number, "started_at": moment, "responded_at": moment, "raw_response": json.dumps(fields)}
+        fields = {"vendor": "A", "invoice_date": "1/5/25", "currency": "EUR", "total_amount": 8}
+        text = json.dumps(fields | {"invoice_number": number})
+        response = {"response_id": number, "started_at": moment, "responded_at": moment, "raw_response": text}
         hidden = Path(write_table(answers / f".{number}", "model_responses", [response]))
         hidden.rename(answers / f"{number}.parquet")
 
@@ -124,7 +127,8 @@ def test_a_running_stream_picks_up_new_rates(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert dict(intake.read_curated(spark, output).select("record_key", "total_amount_usd").collect()) == {"1": 10, "2": 16}
+    amounts = intake.read_curated(spark, output).select("record_key", "total_amount_usd")
+    assert dict(amounts.collect()) == {"1": 10, "2": 16}
 
 
 def test_uploads_are_ingested_and_a_replay_calls_no_model(spark, tmp_path):
@@ -145,12 +149,13 @@ def test_uploads_are_ingested_and_a_replay_calls_no_model(spark, tmp_path):
     run(lambda: lambda request: "called again")
 
     assert [row.total_amount for row in table("invoices")(spark, output).collect()] == [12]
-    assert [row.source_file for row in table("quarantine")(spark, output).collect()] == ["s3://bills/raw/invoices/letter.pdf"]
+    [rejected] = table("quarantine")(spark, output).collect()
+    assert rejected.source_file == "s3://bills/raw/invoices/letter.pdf"
 
 
 def test_stream_and_batch_send_the_same_documents_to_the_model(spark, data_dir):
     batch = rows_of(intake_queries.extract_with_model(spark, data_dir).select("document_id", "model_id", "error"))
-    requests = brute_force.build_model_requests(data_dir)
+    requests = BRUTE_FORCE["build_model_requests"](data_dir)
     assert sorted(row["document_id"] for row in batch) == sorted(request["document_id"] for request in requests)
     assert_same_rows(streams.stream_ingest(spark, data_dir).select("document_id", "model_id", "error"), batch)
 

@@ -97,6 +97,7 @@ OPTIONS = {
     "reports": {"help": "reports to export; all by default", "nargs": "+", "choices": list(STANDARD_REPORTS)},
     "statement": {"help": "a SQL query on the view 'invoices'"},
     "connect": {"help": "function that returns the model", "metavar": "MODULE:FUNCTION", "type": pkgutil.resolve_name},
+    "documents_per_task": {"help": "about how many documents one task sends to the model", "type": int},
     "concurrency": {"help": "model calls that each task keeps open", "type": int},
     "attempts": {"help": "tries per document", "type": int},
     "first_wait_seconds": {"help": "pause before the second try; it doubles with each further one", "type": float},

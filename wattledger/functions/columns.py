@@ -46,6 +46,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def mapped(key: ColumnOrName, table: Mapping[str, Column | str]) -> Column:
+    """The entry of a short, fixed table under ``key``; null if it has none."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in table.items() for part in entry]), key)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the non-empty labels whose condition is true, in the order given; empty rather than null."""
     # array_compact would do, but Spark cannot compile it and would interpret every condition as well.

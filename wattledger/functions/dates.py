@@ -43,7 +43,7 @@ _FIELD_SHAPES = {
 
 
 def _read_forms(text: Column, forms: tuple[str, ...]) -> Column:
-    """The yyyy-MM-dd that ``text`` spells in one of the forms. Its shape is checked first, as a failed parse is slow."""
+    """The yyyy-MM-dd that ``text`` spells in one of the forms. A failed parse is slow, hence the check of shapes."""
     shapes = re.sub("y+|M+|.", lambda field: _FIELD_SHAPES.get(field[0], field[0]), "|".join(forms))
     day = F.try_to_date(squeeze(text), "".join(f"[{form}]" for form in forms))
     return F.when(text.rlike(rf"\A(?:{shapes})\z"), day.cast("string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, as_column
+from wattledger.functions.columns import ColumnOrName, as_column, mapped
 from wattledger.functions.dates import compact_time
 from wattledger.functions.text import empty_to_null
 
@@ -73,10 +73,11 @@ def is_processable(object_key: ColumnOrName) -> Column:
 
 def media_type(object_key: ColumnOrName) -> Column:
     """A struct of ``block_type`` and ``media_subtype``; null for a file that cannot be read."""
-    entries = []
-    for ending, (block_type, subtype) in MEDIA_TYPES.items():
-        entries += [F.lit(ending), F.struct(F.lit(block_type).alias("block_type"), F.lit(subtype).alias("media_subtype"))]
-    return F.try_element_at(F.create_map(*entries), extension(object_key))
+    kinds = [
+        F.struct(F.lit(block_type).alias("block_type"), F.lit(subtype).alias("media_subtype"))
+        for block_type, subtype in MEDIA_TYPES.values()
+    ]
+    return mapped(extension(object_key), dict(zip(MEDIA_TYPES, kinds)))
 
 
 def decode_key(encoded: ColumnOrName) -> Column:

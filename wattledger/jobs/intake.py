@@ -3,12 +3,10 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from wattledger.functions.keys import output_key
 from wattledger.models import CallPolicy, Connect
 from wattledger.operators import answers, curation, intake, model_calls
-from wattledger.scratch import cached
+from wattledger.scratch import cached, materialize
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import read_table
 
@@ -62,21 +60,11 @@ def process_arrivals(
 
     All files are tried and the successes are stored, however many others fail.
     """
-    assessed = curation.assess(
-        read_table(spark, responses, "model_responses"), read_table(spark, configs, "config_versions")
-    )
-    attempts = intake.arrival_attempts(
-        read_table(spark, events, "arrival_events"), read_table(spark, documents, "raw_documents"), assessed
-    )
+    announced = read_table(spark, events, "arrival_events"), read_table(spark, documents, "raw_documents")
+    answered = read_table(spark, responses, "model_responses"), read_table(spark, configs, "config_versions")
+    with cached(curation.assess(*answered)) as assessed:
+        attempts = materialize(intake.arrival_attempts(*announced, assessed), "attempts")
+        output_table(spark, output, "invoices").add(intake.announced_records(attempts, assessed))
     tally = Observation()
-    tried, failed = F.count("record_index"), F.count("error")
-    with cached(attempts):
-        output_table(spark, output, "invoices").add(curation.current_records(attempts.where("success")))
-        outcomes = attempts.withColumn("output_key", F.when(F.col("success"), output_key("record_key"))).observe(
-            tally,
-            tried.alias("record_count"),
-            failed.alias("failed_count"),
-            intake.batch_message(tried, failed).alias("message"),
-        )
-        output_table(spark, output, "outcomes").add(outcomes)
+    output_table(spark, output, "outcomes").add(attempts.observe(tally, *intake.batch_report("error")))
     return BatchReport(**tally.get)

@@ -14,9 +14,11 @@ from wattledger.functions.amounts import is_finite
 from wattledger.functions.arithmetic import per
 from wattledger.functions.columns import holds
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.medians import binned_median
 from wattledger.operators.spend import SITE
 
-MEDIAN_ACCURACY = 200
+# Usual values are learned to this relative precision.
+PRECISION = 0.001
 
 # An estimate this many times above or below the site's usual consumption comes from a misread amount.
 IMPLAUSIBLE_FACTOR = 30
@@ -48,7 +50,7 @@ def _profiles(training: DataFrame, keys: list[str]) -> DataFrame:
     observed = _with_factors(training).withColumns(
         {"energy_share": F.try_divide(kwh, implied), "kwh": kwh, "kwh_per_usd": per(kwh, "total_amount_usd")}
     )
-    medians = [F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).alias(name) for name in _PROFILE]
+    medians = [F.exp(binned_median(F.log(name), PRECISION)).alias(name) for name in _PROFILE]
     return observed.groupBy(*keys).agg(F.struct(*medians).alias("profile"))
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import month_number, period_of
+from wattledger.operators.medians import binned_median
 from wattledger.operators.spend import vendor_months
 from wattledger.scratch import materialize
 
 LEVEL_MONTHS = 3
+STEP_PRECISION = 0.001
 
 # A vendor that sent no bill for this many months is expected to send none.
 DORMANT_MONTHS = 3
@@ -26,7 +28,7 @@ def seasonal_steps(history: DataFrame) -> list[float]:
     """The median logarithmic change of a vendor's spend into January, February and so on; zero where none was seen."""
     month_before = Window.partitionBy("vendor").orderBy("month").rangeBetween(-1, -1)
     changes = history.withColumn("step", F.log("total_usd") - F.log(F.max("total_usd").over(month_before)))
-    twelve = changes.groupBy(F.col("month") % 12).agg(F.percentile_approx("step", 0.5))
+    twelve = changes.groupBy(F.col("month") % 12).agg(binned_median("step", STEP_PRECISION))
     steps = dict(twelve.collect())
     return [steps.get(month) or 0.0 for month in range(12)]
 

@@ -53,7 +53,7 @@ def predict(training: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def classify_payment_status(extractions: DataFrame, train_before: datetime.date) -> DataFrame:
-    """Learn from extractions before a day, and classify the others: a ``test`` if a status is stated, else a ``fill``."""
+    """Learn from extractions before a day, and classify the others: a ``test`` if stated, else a ``fill``."""
     noted = extractions.where(present("payment_note")).withColumn("stated_status", stated_status())
     is_training = present("stated_status") & (F.col("extracted_at").cast("date") < train_before)
     return predict(noted.where(is_training), noted.where(~is_training)).select(

@@ -10,7 +10,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import present
+from wattledger.functions.columns import holds, present
 from wattledger.operators.answers import accepted, latest_per_document
 from wattledger.operators.joins import lookup_join
 from wattledger.scratch import materialize
@@ -23,6 +23,13 @@ AMOUNT = "[0-9]{1,3}(?:[" + _BLANKS + "][0-9]{3}(?![0-9]))++(?:[.,][0-9]++)?|[0-
 # The text from the start of a segment, or from the number before, up to an amount.
 CANDIDATE = rf"(?<![^\r\n|0-9])([^\r\n|0-9]*+)({AMOUNT})"
 
+# A rate such as "19%" would cut a caption off from its amount.
+PERCENTAGE = r"[0-9](?<![0-9.,].)[0-9.,]*+ ?%"
+
+# In amounts between semicolons, a dot or comma is the decimal mark if the last digits after it aren't three, if only a
+# zero precedes it, or if another character has already separated the thousands.
+DECIMAL_MARK = r"[.,](?:(?![0-9]{3};)(?=[0-9]+;)|(?<=;0.)|(?<=[^0-9.;][0-9]{3}\.)|(?<=[^0-9,;][0-9]{3},))"
+
 # How many sightings of a caption weigh as much as the traits.
 TRAIT_WEIGHT = 2.0
 
@@ -32,41 +39,39 @@ MIN_SCORE = 0.05
 MATCH_TOLERANCE = 0.005
 
 
-def amount_value(amount: Column) -> Column:
-    """The value of a printed amount. A last separator is the decimal mark unless it starts a group of thousands."""
-    marked = F.regexp_replace(amount, r"[.,](?=(?:[0-9]{1,2}|[0-9]{4,})\z)|(?<=\A0)[.,]", "d")
-    marked = F.regexp_replace(marked, r"(?<=[^0-9.d][0-9]{3})\.|(?<=[^0-9,d][0-9]{3}),", "d")
-    return F.translate(marked, f"d.,'’{_BLANKS}", ".").try_cast("double")
+def amount_values(amounts: str) -> Column:
+    """The values of an array of printed amounts, which are rewritten together as one text."""
+    marked = F.regexp_replace(F.concat(F.lit(";"), F.array_join(amounts, ";"), F.lit(";")), DECIMAL_MARK, "d")
+    plain = F.replace(F.regexp_replace(marked, "[^0-9d;]", ""), F.lit("d"), F.lit("."))
+    return F.split(F.btrim(plain, F.lit(";")), ";").try_cast("array<double>")
 
 
 def candidates(pages: DataFrame) -> DataFrame:
     """One row per number in ``page_text`` with its ``value``, ``caption`` and ``traits``, beside the other columns."""
     pattern = F.lit(CANDIDATE)
-    # Percentages such as a tax rate would cut a caption off from its amount.
-    text = F.regexp_replace("page_text", r"(?<![0-9.,])[0-9][0-9.,]*+ ?%", "%")
-    in_cents = F.transform("values", lambda value: F.rint(value * 100))
-    neighbour_sums = F.zip_with("cents", F.slice("cents", 2, F.size("cents")), lambda first, second: first + second)
+    following = F.slice("values", 2, F.size("values"))
+    neighbour_sums = F.zip_with("values", following, lambda first, second: F.rint((first + second) * 100) / 100)
     numbers = (
-        pages.withColumn("page_text", text)
+        pages.withColumn("page_text", F.regexp_replace("page_text", PERCENTAGE, "%"))
         .withColumn("leads", F.regexp_extract_all("page_text", pattern, 1))
         .withColumn("amounts", F.regexp_extract_all("page_text", pattern, 2))
-        .withColumn("values", F.transform("amounts", amount_value))
-        .withColumn("cents", in_cents)
-        .withColumns({"sums": F.array_intersect("cents", neighbour_sums), "largest": F.array_max("values")})
+        .withColumn("values", amount_values("amounts"))
+        .withColumns({"sums": F.array_intersect("values", neighbour_sums), "largest": F.array_max("values")})
     )
-    kept = pages.drop("page_text").columns
+    lead, amount, value = F.col("number.leads"), F.col("number.amounts"), F.col("number.values")
     traits = F.concat_ws(
         " ",
-        F.when(F.col("number.amounts").rlike(r"[.,][0-9]{2}\z"), "cents"),
-        F.when(F.col("number.amounts").rlike("[^0-9][0-9]{3}(?![0-9])"), "thousands"),
-        F.when(F.col("number.leads").contains(":"), "captioned"),
-        F.when(F.col("number.values") == F.col("largest"), "largest"),
-        F.when(F.array_contains("sums", F.rint(F.col("number.values") * 100)), "sum"),
+        F.when(amount.rlike(r"[.,][0-9]{2}\z"), "cents"),
+        F.when(amount.rlike("[^0-9][0-9]{3}(?![0-9])"), "thousands"),
+        F.when(lead.contains(":"), "captioned"),
+        F.when(value == F.col("largest"), "largest"),
+        F.when(F.array_contains("sums", value), "sum"),
     )
-    caption = F.lower(F.regexp_replace(F.substring_index("number.leads", ":", 1), r"\P{L}+", ""))
+    caption = F.lower(F.regexp_replace(F.substring_index(lead, ":", 1), r"\P{L}+", ""))
+    kept = pages.drop("page_text").columns
     each = F.posexplode_outer(F.arrays_zip("leads", "amounts", "values")).alias("position", "number")
     return numbers.select(*kept, "sums", "largest", each).select(
-        *kept, "position", F.col("number.values").alias("value"), caption.alias("caption"), traits.alias("traits")
+        *kept, "position", value.alias("value"), caption.alias("caption"), traits.alias("traits")
     )
 
 
@@ -85,12 +90,15 @@ def predict(counts: DataFrame, pages: DataFrame) -> DataFrame:
     # Five traits make 32 combinations at most.
     known = known.join(F.broadcast(by_traits), "traits", "left").fillna(0, ["hits", "seen", "prior"])
     score = (F.col("hits") + TRAIT_WEIGHT * F.col("prior")) / (F.col("seen") + TRAIT_WEIGHT)
-    best = F.max_by("value", F.when(present("value") & (score >= MIN_SCORE), F.struct(score, "position")))
-    return known.groupBy("document_id").agg(best.alias("predicted_total"))
+    likely = present("value") & (score >= MIN_SCORE)
+    best = F.max_by("value", F.when(likely, F.struct(score, "position")))
+    # The first candidate is kept in any case, so that every page has a row.
+    contenders = known.where(likely | ~holds(F.col("position") > 0))
+    return contenders.groupBy("document_id").agg(best.alias("predicted_total"))
 
 
 def learn_total_extractor(documents: DataFrame, answers: DataFrame, train_before: datetime.date) -> DataFrame:
-    """Learn from documents uploaded before a day, and read the total of later ones, beside the model's if it gave one."""
+    """Learn from documents uploaded before a day, and read the total of later ones, beside the model's if any."""
     labels = latest_per_document(accepted(answers)).select("document_id", F.col("total_amount").alias("model_total"))
     labels = materialize(labels, "model-totals")
     pages = documents.where(F.col("page_text").rlike("[0-9]"))

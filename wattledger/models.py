@@ -28,8 +28,12 @@ class ModelRequest(NamedTuple):
 
 
 class CallPolicy(NamedTuple):
-    """How many calls a task keeps open at once, and how often and how patiently it tries each."""
+    """How the calls are shared out, and how often and how patiently each is tried.
 
+    A call takes seconds and costs money, so a task gets few documents: its loss then wastes few answers.
+    """
+
+    documents_per_task: int = 1000
     concurrency: int = 4
     attempts: int = 3
     first_wait_seconds: float = 1.0
@@ -57,7 +61,9 @@ def answer_batches(
     def answer(request: dict) -> dict:
         status, prompt = request.pop("status"), prompts.get(request.pop("prompt_version"))
         started_at = _now()
-        outcome = _call(model, ModelRequest(prompt=prompt, **request), policy) if status == "ready" else {"error": status}
+        outcome = {"error": status}
+        if status == "ready":
+            outcome = _call(model, ModelRequest(prompt=prompt, **request), policy)
         return {"started_at": started_at, "responded_at": _now(), **outcome}
 
     with ThreadPoolExecutor(policy.concurrency) as pool:
@@ -99,6 +105,9 @@ _OFFLINE_CAPTIONS = {
     "total_amount": "(?:grand )?total(?: due| ttc)?|amount due|gesamtbetrag|te betalen",
 }
 
+# The offline model answers at once and for free.
+OFFLINE_POLICY = CallPolicy(documents_per_task=200_000, concurrency=1)
+
 
 def offline_model() -> Model:
     """A stand-in that needs no service: it quotes a few captioned lines of page text. For trial runs and tests."""

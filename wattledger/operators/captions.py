@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.amounts import plausible, read_amount
 from wattledger.functions.arithmetic import exact_add
-from wattledger.functions.columns import built_once, present
+from wattledger.functions.columns import built_once, mapped, present
 from wattledger.functions.dates import month_of, read_date, read_period, real_date
 from wattledger.functions.text import SPACE, clean, strip, whole_phrase
 from wattledger.operators.answers import accepted, latest_per_document
@@ -33,9 +33,8 @@ def _with_origin(documents: DataFrame, countries: DataFrame) -> DataFrame:
     known = countries.groupBy(F.lower("printed_name").alias("_printed")).agg(
         F.min_by(F.struct("country", "country_code", "currency"), "printed_name").alias("_place")
     )
-    markers = CURRENCY_SYMBOLS | CURRENCY_WORDS
     marker = F.regexp_extract("page_text", f"[{''.join(CURRENCY_SYMBOLS)}]|{whole_phrase(*CURRENCY_WORDS)}", 0)
-    marked = F.try_element_at(F.map_from_arrays(F.lit(list(markers)), F.lit(list(markers.values()))), marker)
+    marked = mapped(marker, CURRENCY_SYMBOLS | CURRENCY_WORDS)
     town = F.translate(F.try_element_at("_address", F.lit(-2)), "0123456789", "")
     origin = {
         "city": F.when(F.isnotnull("_place"), clean(town)),
@@ -137,7 +136,8 @@ def compare_with_model(by_rules: DataFrame, answers: DataFrame) -> DataFrame:
     fields = (*COMPARED_TEXTS, *NUMBER_FIELDS)
     pairs = by_rules.alias("rules").join(latest_per_document(accepted(answers)).alias("model"), "document_id")
     outcomes = ("agree", "differ", "rules_only", "model_only", "neither")
-    verdicts = pairs.select(*[_verdict(field).alias(field) for field in fields]).unpivot([], None, "field_name", "verdict")
+    per_document = pairs.select(*[_verdict(field).alias(field) for field in fields])
+    verdicts = per_document.unpivot([], None, "field_name", "verdict")
     # Every field is reported, even when there is no document to compare.
     every_field = by_rules.sparkSession.range(1).select(F.explode(F.lit(list(fields))).alias("field_name"))
     return (

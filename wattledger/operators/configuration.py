@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import strict_json
+from wattledger.functions.columns import built_once
 
 # What a model is called with where the configuration says nothing usable.
 DEFAULT_TEMPERATURE = 0.1
@@ -24,26 +25,28 @@ def read_settings(configs: DataFrame) -> DataFrame:
     A document that isn't one strict JSON object is not ``readable``. It has no settings, but still ends the time of
     the deployment before it.
     """
+    # The window is over the deployment log, whose size doesn't depend on the number of bills.
+    next_deployment = F.lead("deployed_at").over(Window.orderBy("deployed_at", "config_id"))
+    parsed = strict_json.with_parsed(configs.withColumn("valid_to", next_deployment), "document", "content")
+    return parsed.select("config_id", F.col("deployed_at").alias("valid_from"), "valid_to", *_settings())
+
 
+@built_once
+def _settings() -> list[Column]:
     def setting(name: str) -> Column:
         return strict_json.member("document", name)
 
     prompt = strict_json.as_string(setting("prompt_version"))
     entries = strict_json.members(setting("usd_exchange_rates"))
     rates = F.transform_values(entries, lambda _, value: strict_json.as_quoted_number(value))
-    # The window is over the deployment log, whose size doesn't depend on the number of bills.
-    next_deployment = F.lead("deployed_at").over(Window.orderBy("deployed_at", "config_id"))
-    return strict_json.with_parsed(configs.withColumn("valid_to", next_deployment), "document", "content").select(
-        "config_id",
-        F.col("deployed_at").alias("valid_from"),
-        "valid_to",
+    return [
         strict_json.is_object("document").alias("readable"),
         strict_json.as_string(setting("bedrock_model_id")).alias("model_id"),
         F.coalesce(strict_json.as_number(setting("temperature")), F.lit(DEFAULT_TEMPERATURE)).alias("temperature"),
         F.coalesce(strict_json.as_int(setting("max_tokens")), F.lit(DEFAULT_MAX_TOKENS)).alias("max_tokens"),
         F.when(prompt.isin(*PROMPT_VERSIONS), prompt).otherwise(DEFAULT_PROMPT_VERSION).alias("prompt_version"),
         F.map_filter(rates, lambda _, rate: F.isnotnull(rate)).alias("rates"),
-    )
+    ]
 
 
 def exchange_rates(configs: DataFrame) -> DataFrame:

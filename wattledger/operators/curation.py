@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import strict_json
 from wattledger.functions.arithmetic import cents, exact_add, to_usd
-from wattledger.functions.columns import labels_where
+from wattledger.functions.columns import built_once, labels_where
 from wattledger.functions.dates import iso_time, month_of
 from wattledger.functions.keys import record_key, source_file
 from wattledger.operators.answers import accepted, extra_fields, parse_answers, verdicts
@@ -24,6 +24,12 @@ def convert_to_usd(answers: DataFrame, configs: DataFrame) -> DataFrame:
 
     Where no conversion is possible the status says why, and numbers that the answer itself states are kept.
     """
+    rated = with_settings(answers, configs, "started_at").withColumn("_rate", configured_rate())
+    return rated.withColumns(_conversion()).drop("_rate", "rates")
+
+
+@built_once
+def _conversion() -> dict[str, Column]:
     rate = F.col("_rate")
     status = (
         F.when(F.isnull("currency"), "usd_no_currency")
@@ -32,13 +38,10 @@ def convert_to_usd(answers: DataFrame, configs: DataFrame) -> DataFrame:
         .when(rate <= 0, "usd_bad_rate")
         .otherwise("converted")
     )
-    converted = {"usd_rate": rate, "total_amount_usd": to_usd("total_amount", rate)}
-    figures = {
-        name: F.when(rate > 0, value).otherwise(strict_json.as_number(strict_json.member("answer", name)))
-        for name, value in converted.items()
-    }
-    rated = with_settings(answers, configs, "started_at").withColumn("_rate", configured_rate())
-    return rated.withColumns(figures | {"usd_status": status}).drop("_rate", "rates")
+    columns = {"usd_status": status}
+    for name, converted in {"usd_rate": rate, "total_amount_usd": to_usd("total_amount", rate)}.items():
+        columns[name] = F.when(rate > 0, converted).otherwise(strict_json.as_number(strict_json.member("answer", name)))
+    return columns
 
 
 def energy_mismatch() -> Column:
@@ -46,12 +49,17 @@ def energy_mismatch() -> Column:
     charge = cents(F.col("total_volume_kwh") * F.col("base_rate") * F.col("current_pue"))
     net = exact_add("total_amount", -F.col("tax_amount"))
     tolerance = F.greatest(F.lit(ENERGY_TOLERANCE), net * ENERGY_TOLERANCE_PERCENT / 100)
-    # The margin is far below a cent; it keeps a gap that equals the tolerance from exceeding it by a last binary digit.
+    # The margin is far below a cent. It keeps a gap that equals the tolerance from exceeding it by a binary digit.
     return F.abs(charge - net) > tolerance * (1 + 1e-13)
 
 
 def collect_warnings(converted: DataFrame) -> DataFrame:
     """Add ``data_quality_warnings``: doubts from reading, then from conversion, then from checks across fields."""
+    return converted.withColumn("data_quality_warnings", _warnings())
+
+
+@built_once
+def _warnings() -> Column:
     reading = labels_where({"bad_date": F.col("bad_date"), "bad_period": F.col("bad_period")})
     conversion = F.array_remove(F.array("usd_status"), "converted")
     cross_checks = labels_where(
@@ -61,29 +69,33 @@ def collect_warnings(converted: DataFrame) -> DataFrame:
             "period_year": ~F.startswith("period", F.substring("invoice_date_text", 1, 4)),
         }
     )
-    return converted.withColumn("data_quality_warnings", F.concat("number_warnings", reading, conversion, cross_checks))
+    return F.concat("number_warnings", reading, conversion, cross_checks)
 
 
 def stamp(checked: DataFrame) -> DataFrame:
     """Add the record's key and provenance. All of it comes from the response, so a rerun stamps the same values."""
-    return checked.withColumns(
-        {
-            "record_key": record_key("invoice_number"),
-            "write_id": F.col("response_id"),
-            "processed_at": iso_time("responded_at"),
-            "source_file": source_file("bucket_name", "object_key"),
-            "pipeline_version": F.lit(PIPELINE_VERSION),
-            "processing_duration_ms": F.col("duration_ms"),
-            "bedrock_model_used": F.coalesce("model_id", F.lit(UNKNOWN_MODEL)),
-            "extra_fields": extra_fields("answer"),
-        }
-    )
+    return checked.withColumns(_provenance())
+
+
+@built_once
+def _provenance() -> dict[str, Column]:
+    return {
+        "record_key": record_key("invoice_number"),
+        "write_id": F.col("response_id"),
+        "processed_at": iso_time("responded_at"),
+        "source_file": source_file("bucket_name", "object_key"),
+        "pipeline_version": F.lit(PIPELINE_VERSION),
+        "processing_duration_ms": F.col("duration_ms"),
+        "bedrock_model_used": F.coalesce("model_id", F.lit(UNKNOWN_MODEL)),
+        "extra_fields": extra_fields("answer"),
+    }
 
 
 def assess(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """Every response with the record it gives and the ``reason`` for which it is rejected, if it is."""
     records = stamp(collect_warnings(convert_to_usd(parse_answers(responses), configs)))
-    return verdicts(records, "record_key", "write_id", *RECORD_COLUMNS, "invoice_date_text", "extra_fields", "config_id")
+    stored = ("record_key", "write_id", *RECORD_COLUMNS, "invoice_date_text", "extra_fields", "config_id")
+    return verdicts(records, *stored)
 
 
 def current_records(assessed: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def _groups(invoices: DataFrame) -> DataFrame:
 
 
 def filter_choices(invoices: DataFrame) -> DataFrame:
-    """The distinct vendors, periods and currencies, each kind in the order in which the invoice list first shows them."""
+    """The distinct vendors, periods and currencies, each in the order in which the list first shows them."""
     dimension = F.coalesce(*[F.when(F.isnotnull(name), name) for name in DIMENSIONS])
     choices = _groups(invoices).withColumns({"dimension": dimension, "choice": F.coalesce(*DIMENSIONS)})
     return choices.orderBy("dimension", F.desc("rank")).select("dimension", "choice", "invoice_count")

@@ -74,4 +74,5 @@ def pue_direction(invoices: DataFrame, min_months: int = 3) -> DataFrame:
         *[(F.col("level") + F.col("slope") * (F.col(end) - F.col("centre"))).alias(f"fitted_{end}") for end in ends],
     )
     change = round_half_up(F.col("fitted_last") - F.col("fitted_first"), 6)
-    return fitted.withColumn("direction", F.when(change < 0, "improving").when(change > 0, "worsening").otherwise("flat"))
+    direction = F.when(change < 0, "improving").when(change > 0, "worsening").otherwise("flat")
+    return fitted.withColumn("direction", direction)

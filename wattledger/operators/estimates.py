@@ -33,7 +33,8 @@ def distinct_counts(invoices: DataFrame) -> DataFrame:
         *[F.hll_union_agg(name).alias(name) for name in counted],
     )
     both = periods.withColumn("scope", F.lit("period")).unionByName(overall.withColumn("scope", F.lit("total")))
-    return both.select("scope", "period", "invoice_count", *[F.hll_sketch_estimate(name).alias(name) for name in counted])
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in counted]
+    return both.select("scope", "period", "invoice_count", *estimates)
 
 
 def _percentiles(value: Column, fractions: dict[str, float]) -> list[Column]:

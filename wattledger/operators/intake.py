@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import keys, strict_json
-from wattledger.functions.columns import as_column, evaluated_once
+from wattledger.functions.columns import evaluated_once
 from wattledger.functions.text import empty_to_null
 from wattledger.operators.answers import ANSWER_ORDER, latest_per_document
 from wattledger.operators.joins import asof_join, lookup_join
@@ -97,50 +97,61 @@ def decode_arrivals(events: DataFrame) -> DataFrame:
 def arrival_attempts(events: DataFrame, documents: DataFrame, answers: DataFrame) -> DataFrame:
     """Follow each announced file to the version it meant and to that version's newest answer.
 
-    ``answers`` needs ``document_id``, ``response_id``, ``responded_at`` and ``reason``; its other columns are passed
-    on. ``error`` names the first step that failed and is null for a ``success``.
+    ``error`` names the first step that failed. A ``success`` has none, but the ``output_key`` of its record. Of the
+    parsed ``answers`` only ids, times, numbers and verdicts are shuffled.
     """
     landed = documents.where(keys.is_landed("object_key"))
     located = asof_join(decode_arrivals(events), landed, FILE_KEYS, "sent_at", "uploaded_at", "document_id")
-    answered = lookup_join(located, latest_per_document(answers).drop(*FILE_KEYS), "document_id", "left")
+    verdicts = latest_per_document(answers).select("document_id", *ANSWER_ORDER, "reason", "invoice_number")
     error = F.coalesce(
         keys.file_error("object_key"),
         F.when(F.isnull("document_id"), "not_found").when(F.isnull("response_id"), "no_response"),
         "reason",
     )
-    return answered.withColumn("error", error).withColumn("success", F.isnull("error"))
+    success = F.isnull("error")
+    output_key = F.when(success, keys.output_key(keys.record_key("invoice_number")))
+    return (
+        lookup_join(located, verdicts, "document_id", "left")
+        .withColumn("error", error)
+        .withColumns({"success": success, "output_key": output_key})
+        .drop("reason", "invoice_number")
+    )
+
+
+def announced_records(attempts: DataFrame, assessed: DataFrame) -> DataFrame:
+    """The ``assessed`` answers that the store keeps: for each output key, the newest that an attempt succeeded with."""
+    winners = latest_per_key(attempts.where("success"), ["output_key"], ANSWER_ORDER)
+    return latest_per_key(assessed, ["response_id"], ANSWER_ORDER).join(winners, "response_id", "left_semi")
 
 
-def batch_message(record_count: Column | str, failed_count: Column | str) -> Column:
-    """The one-line verdict on a batch of records."""
+def batch_report(error: str) -> list[Column]:
+    """Aggregates: a batch's ``record_count``, the ``failed_count`` of those with an ``error``, and its ``message``."""
+    records, failed = F.count(F.lit(1)), F.count(error)
+    return [records.alias("record_count"), failed.alias("failed_count"), _message(records, failed)]
+
+
+def _message(records: Column, failed: Column) -> Column:
     return (
-        F.when(as_column(record_count) == 0, "No records to process")
-        .when(as_column(failed_count) > 0, F.format_string("%d of %d record(s) failed", failed_count, record_count))
-        .otherwise(F.format_string("Successfully processed %d invoice(s)", record_count))
+        F.when(records == 0, "No records to process")
+        .when(failed > 0, F.format_string("%d of %d record(s) failed", failed, records))
+        .otherwise(F.format_string("Successfully processed %d invoice(s)", records))
+        .alias("message")
     )
 
 
 def batch_outcomes(events: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per notification, empty ones included, whether its records all succeeded and with which errors they didn't."""
-    # A notification's errors are fewer than the entries of its payload, which arrived as one value.
-    failures = F.collect_list(F.when(~F.col("success"), F.struct("record_index", "error")))
-    notified = events.select("event_id").unionByName(
-        attempts.select("event_id", "record_index", "success", "error"), allowMissingColumns=True
-    )
-    tallies = notified.groupBy("event_id").agg(
-        F.count("record_index").alias("record_count"),
-        F.count("error").alias("failed_count"),
+    # A notification has no more errors than entries in its payload, which arrived as one value.
+    failures = F.collect_list(F.when(F.isnotnull("error"), F.struct("record_index", "error")))
+    notified = events.select("event_id").unionByName(attempts, allowMissingColumns=True)
+    records, failed = F.count("record_index"), F.count("error")
+    return notified.groupBy("event_id").agg(
+        records.alias("record_count"),
+        failed.alias("failed_count"),
+        F.when(records == 0, "empty").when(failed > 0, "failed").otherwise("ok").alias("status"),
+        _message(records, failed),
         F.sort_array(failures)["error"].alias("errors"),
     )
-    status = F.when(F.col("record_count") == 0, "empty").when(F.col("failed_count") > 0, "failed").otherwise("ok")
-    return tallies.select(
-        "event_id",
-        "record_count",
-        "failed_count",
-        status.alias("status"),
-        batch_message("record_count", "failed_count").alias("message"),
-        "errors",
-    )
 
 
 def retry_backlog(documents: DataFrame, answers: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def _filled_lines(extractions: DataFrame) -> DataFrame:
         F.col("total_amount").alias("unit_price"),
         F.col("total_amount").alias("line_total"),
     )
-    items = F.when(~F.col("from_total"), F.col("line_items")).when(strip("service_description") != "", F.array(whole_bill))
+    described = strip("service_description") != ""
+    items = F.when(~F.col("from_total"), F.col("line_items")).when(described, F.array(whole_bill))
     return (
         _lines(extractions.withColumn("from_total", ~has_lines).withColumn("line_items", items))
         .withColumn("quantity", F.coalesce("quantity", F.lit(1.0)))
@@ -68,8 +69,11 @@ def reconcile(extractions: DataFrame, tolerance: float = RECONCILE_TOLERANCE) ->
     A bill with a total and no tax is taken as untaxed, and its subtotal, if missing, as the total.
     """
     untaxed = F.isnotnull("total_amount") & F.isnull("tax_amount")
-    no_sum = F.lit(None).cast("double")
-    line_sum = F.aggregate("line_items.line_total", no_sum, lambda so_far, line: F.coalesce(exact_add(so_far, line), so_far, line))
+    line_sum = F.aggregate(
+        "line_items.line_total",
+        F.lit(None).cast("double"),
+        lambda so_far, amount: F.coalesce(exact_add(so_far, amount), so_far, amount),
+    )
     completed = {
         "subtotal": F.coalesce("subtotal", F.when(untaxed, F.col("total_amount"))),
         "tax_amount": F.when(untaxed, 0.0).otherwise(F.col("tax_amount")),

@@ -1,12 +1,20 @@
-"""Exact medians of groups of any size."""
+"""Medians of groups of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import present
+from wattledger.functions.columns import ColumnOrName, as_column, present
 from wattledger.operators.ordering import with_position
 
 
+def binned_median(value: ColumnOrName, bin_width: float) -> Column:
+    """Aggregate: the median to within half a bin, for values of limited range such as logarithms.
+
+    A group's state is one count per bin, however many rows it has. Unlike a sketch, it is the same in any row order.
+    """
+    return F.median(F.rint(as_column(value) / bin_width) + 0.0) * bin_width
+
+
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The ``count`` and the ``median`` of each key's non-null values; of an even count, the mean of the middle two.
 

@@ -1,5 +1,7 @@
 """Preparing extraction requests and sending them to a caller-supplied model from within Spark's tasks."""
 
+import math
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +69,12 @@ def call_model(
     The model gets a document's ``content`` if there is such a column, else its ``page_text``. Every action on the
     result calls the model again, so write it to a table before using it.
     """
+    tasks = math.ceil(requests.count() / policy.documents_per_task)
+    shares = requests.repartition(max(tasks, requests.sparkSession.sparkContext.defaultParallelism), "document_id")
     content = F.col("content" if "content" in requests.columns else "page_text").alias("content")
-    work = requests.select(
-        F.struct("document_id", "bucket_name", "object_key", "config_id", "model_id", "prompt_version").alias("document"),
-        F.struct(content, "block_type", "media_subtype", "status", *MODEL_SETTINGS).alias("request"),
-    )
+    document = F.struct("document_id", "bucket_name", "object_key", "config_id", "model_id", "prompt_version")
+    request = F.struct(content, "block_type", "media_subtype", "status", *MODEL_SETTINGS)
+    work = shares.select(document.alias("document"), request.alias("request"))
     answers = work.mapInArrow(
         lambda batches: models.answer_batches(batches, connect, prompts, policy),
         "started_at timestamp_ntz, responded_at timestamp_ntz, raw_response string, error string, "

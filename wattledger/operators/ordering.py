@@ -34,8 +34,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     shuffle partition, so a table with one row per slice is always small. The cuts come from a sample; storing the
     result makes every reader, and every retry of a lost task, see the same ones.
     """
-    numbered = rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()})
-    return materialize(numbered, "sorted")
+    numbers = {SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(numbers), "sorted")
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, total: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 They follow SQL's rules for nulls: sums and means skip them, and rows without the grouping value are left out. The
 figures in :mod:`wattledger.operators.dashboard` count such rows instead.
 
-Listings break ties by record key. That makes them repeatable, and lets the sort cut a frequent value into several tasks.
+Listings break ties by record key. That makes them repeatable, and lets the sort share a frequent value among tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import per, sum_or_zero
-from wattledger.functions.columns import holds, present
+from wattledger.functions.columns import holds, mapped, present
 from wattledger.functions.text import or_unknown
 from wattledger.operators.configuration import UNKNOWN_MODEL
 from wattledger.operators.joins import lookup_join
@@ -51,8 +51,7 @@ def explain_warnings(invoices: DataFrame) -> DataFrame:
     """One row per stored warning with its kind, its field and a sentence; unknown kinds are repeated as stored."""
     entries = invoices.select("record_key", F.posexplode("data_quality_warnings").alias("index", "warning"))
     code = F.split(F.substring_index("warning", " ", 1), ":", 2)
-    messages = F.map_from_arrays(F.lit(list(WARNING_MESSAGES)), F.lit(list(WARNING_MESSAGES.values())))
-    message = F.replace(F.try_element_at(messages, "kind"), F.lit("{}"), F.coalesce("field_name", F.lit("a field")))
+    message = F.replace(mapped("kind", WARNING_MESSAGES), F.lit("{}"), F.coalesce("field_name", F.lit("a field")))
     return (
         entries.where(present("warning"))
         .withColumns({"warning_number": F.col("index") + 1, "kind": F.get(code, 0), "field_name": F.get(code, 1)})
@@ -62,10 +61,8 @@ def explain_warnings(invoices: DataFrame) -> DataFrame:
 
 def warning_counts(invoices: DataFrame) -> DataFrame:
     """Per vendor and warning code, the number of warnings, of invoices with one, and their share of the vendor's."""
-    warned = invoices.select(
-        or_unknown("vendor").alias("vendor"),
-        F.transform(F.array_compact("data_quality_warnings"), lambda text: F.substring_index(text, " ", 1)).alias("codes"),
-    )
+    codes = F.transform(F.array_compact("data_quality_warnings"), lambda text: F.substring_index(text, " ", 1))
+    warned = invoices.select(or_unknown("vendor").alias("vendor"), codes.alias("codes"))
     sizes = warned.groupBy("vendor").agg(F.count("*").alias("vendor_invoices"))
     # Counting only a code's first mention in each invoice saves a shuffle for distinct invoices.
     first_mention = F.array_position("codes", F.col("code")) == F.col("index") + 1

@@ -88,7 +88,7 @@ def audit(files: DataFrame) -> DataFrame:
         "multi_line": F.col("readable") & (body.contains("\n") | body.contains("\r")),
         "old_layout": any_of(F.isnotnull(value(key)) for key in OLD_LAYOUT_KEYS),
         "bad_date": strict_json.is_given(date) & F.isnull(real_date(strict_json.as_string(date))),
-        "bad_number": any_of(strict_json.is_given(number) & F.isnull(strict_json.as_number(number)) for number in numbers),
+        "bad_number": any_of(strict_json.is_given(each) & F.isnull(strict_json.as_number(each)) for each in numbers),
     }
-    checked = _opened(files).select("object_key", "modified_at", evaluated_once(labels_where(problems)).alias("problems"))
-    return checked.where(F.size("problems") > 0)
+    checked = _opened(files).withColumn("problems", evaluated_once(labels_where(problems)))
+    return checked.where(F.size("problems") > 0).select("object_key", "modified_at", "problems")

@@ -53,7 +53,8 @@ def plan_merge(stored: DataFrame, writes: DataFrame) -> DataFrame:
     Only the key and version of the ``stored`` records are read.
     """
     versions = stored.select("record_key", write_version().alias("_stored"))
-    action = F.when(F.isnull("_stored"), "inserted").when(F.col("_stored") > write_version(), "stale").otherwise("replaced")
+    too_late = F.col("_stored") > write_version()
+    action = F.when(F.isnull("_stored"), "inserted").when(too_late, "stale").otherwise("replaced")
     candidates = latest_per_record_key(writes).join(versions, "record_key", "left")
     return candidates.withColumn("merge_action", action).drop("_stored")
 
@@ -95,9 +96,8 @@ def key_collisions(writes: DataFrame) -> DataFrame:
 def version_history(writes: DataFrame) -> DataFrame:
     """Every write as a numbered version of its key, with the time it was current and the fields it changed."""
     versions = keyed(writes).select("record_key", *WRITE_ORDER, *TRACKED_FIELDS).distinct()
-    changes = {
-        field: F.isnotnull("previous") & ~F.col(field).eqNullSafe(F.col(f"previous.{field}")) for field in TRACKED_FIELDS
-    }
+    is_rewrite = F.isnotnull("previous")
+    changes = {field: is_rewrite & ~F.equal_null(field, f"previous.{field}") for field in TRACKED_FIELDS}
     return with_neighbours(versions, "record_key", WRITE_ORDER, ["processed_at", *TRACKED_FIELDS]).select(
         "write_id",
         "record_key",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import intake as jobs
-from wattledger.models import CallPolicy, Connect, offline_model
+from wattledger.models import OFFLINE_POLICY, offline_model
 from wattledger.operators import answers, captions, intake, model_calls
 from wattledger.scratch import scratch_folder
 from wattledger.sources.store import output_table
@@ -31,17 +31,19 @@ def decode_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model settings with which each readable document is to be extracted."""
-    requests = model_calls.build_requests(load(spark, data_dir, "raw_documents"), load(spark, data_dir, "config_versions"))
+    documents, configs = load(spark, data_dir, "raw_documents"), load(spark, data_dir, "config_versions")
+    requests = model_calls.build_requests(documents, configs)
     return requests.select("document_id", "media_subtype", "config_id", "status", *model_calls.MODEL_SETTINGS)
 
 
-def extract_with_model(spark: SparkSession, data_dir: str, connect: Connect = offline_model) -> DataFrame:
-    """Send every readable document to a model, by default the offline stand-in, and return the stored answers."""
+def extract_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every readable document to the offline stand-in for a model, and return the stored answers."""
     output = scratch_folder(spark, "extracted")
     inputs = [table_path(data_dir, name) for name in ("raw_documents", "config_versions")]
-    jobs.extract(spark, *inputs, output, connect, CallPolicy(concurrency=1))
+    jobs.extract(spark, *inputs, output, offline_model, OFFLINE_POLICY)
     responses = output_table(spark, output, "model_responses").read()
-    return responses.select("document_id", "object_key", "config_id", "model_id", "prompt_version", "raw_response", "error")
+    settings = ("config_id", "model_id", "prompt_version")
+    return responses.select("document_id", "object_key", *settings, "raw_response", "error")
 
 
 def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +57,8 @@ def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each notification, how many of its files failed and why."""
     events = load(spark, data_dir, "arrival_events")
-    verdicts = _answers(spark, data_dir).select("document_id", *answers.ANSWER_ORDER, "reason")
-    return intake.batch_outcomes(events, intake.arrival_attempts(events, load(spark, data_dir, "raw_documents"), verdicts))
+    attempts = intake.arrival_attempts(events, load(spark, data_dir, "raw_documents"), _answers(spark, data_dir))
+    return intake.batch_outcomes(events, attempts)
 
 
 def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

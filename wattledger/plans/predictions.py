@@ -12,7 +12,9 @@ SECOND_HALF_YEAR = datetime.date(2025, 7, 1)
 LAST_QUARTER = datetime.date(2025, 10, 1)
 
 
-def estimate_missing_kwh(spark: SparkSession, data_dir: str, train_before: datetime.date = SECOND_HALF_YEAR) -> DataFrame:
+def estimate_missing_kwh(
+    spark: SparkSession, data_dir: str, train_before: datetime.date = SECOND_HALF_YEAR
+) -> DataFrame:
     """The kWh that each invoice's amounts imply, to fill in or to test against."""
     return consumption.estimate_missing_kwh(load(spark, data_dir, "invoices"), train_before)
 

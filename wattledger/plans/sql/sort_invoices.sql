@@ -6,6 +6,7 @@ SELECT
 FROM (
     SELECT
         *,
-        row_number() OVER (ORDER BY coalesce(period, '') DESC, invoice_date DESC NULLS LAST, record_key) AS period_position
+        row_number() OVER (ORDER BY coalesce(period, '') DESC, invoice_date DESC NULLS LAST, record_key)
+            AS period_position
     FROM invoices
 )

@@ -13,7 +13,8 @@ FROM (
             WHEN regexp_matches(note, '(^|\PL)paid in full(\PL|$)') THEN 'PAID'
             WHEN regexp_matches(note, 'balance( due)?: 0[0.,]*([^0-9.,]|$)') THEN 'PAID'
             WHEN regexp_matches(note, '(^|\PL)(overdue|past due)(\PL|$)') THEN 'OVERDUE'
-            WHEN regexp_matches(note, '(^|\PL)(unpaid|not paid|not yet paid|outstanding|please pay)(\PL|$)') THEN 'UNPAID'
+            WHEN regexp_matches(note, '(^|\PL)(unpaid|not paid|not yet paid|outstanding|please pay)(\PL|$)')
+                THEN 'UNPAID'
             WHEN regexp_matches(note, '(^|\PL)(paid|settled|payment received)(\PL|$)') THEN 'PAID'
         END AS noted
     FROM itemized_invoices

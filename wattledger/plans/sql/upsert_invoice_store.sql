@@ -15,13 +15,15 @@ FROM (
     FROM (
         SELECT
             record_key,
-            struct_pack(vendor, invoice_number, period, total_amount, total_amount_usd, current_pue, processed_at) AS held
+            struct_pack(vendor, invoice_number, period, total_amount, total_amount_usd, current_pue, processed_at)
+                AS held
         FROM invoices
     ) FULL JOIN (
         SELECT
             record_key,
             write_id,
-            struct_pack(vendor, invoice_number, period, total_amount, total_amount_usd, current_pue, processed_at) AS written
+            struct_pack(vendor, invoice_number, period, total_amount, total_amount_usd, current_pue, processed_at)
+                AS written
         FROM winning_writes
     ) USING (record_key)
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.models import CallPolicy, Connect, offline_model
+from wattledger.models import OFFLINE_POLICY, offline_model
 from wattledger.schemas import RECORD_COLUMNS
 from wattledger.scratch import scratch_folder
 from wattledger.sources.store import output_table
@@ -21,10 +21,10 @@ def _drain(spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQu
     return output
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, connect: Connect = offline_model) -> DataFrame:
-    """Stream documents through a model, by default the offline stand-in, into the store; return each one's outcome."""
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream documents through the offline stand-in for a model into the store; return each one's outcome."""
     tables = ("raw_documents", "config_versions")
-    output = _drain(spark, data_dir, intake.ingest, *tables, connect=connect, policy=CallPolicy(concurrency=1))
+    output = _drain(spark, data_dir, intake.ingest, *tables, connect=offline_model, policy=OFFLINE_POLICY)
     reasons = output_table(spark, output, "quarantine").read().select("response_id", "reason")
     calls = output_table(spark, output, "model_responses").read().join(reasons, "response_id", "left")
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")

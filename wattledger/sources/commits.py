@@ -117,13 +117,9 @@ class Table(CommitFolder):
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The rows in the declared columns and types, with nulls for columns that they lack."""
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.schema
-            ]
-        )
+        sources = dict.fromkeys(self.schema.names, "NULL") | {name: name for name in rows.columns}
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        return rows.selectExpr(*[f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in types.items()])
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:

@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, location: Location, id_column: str) -> DataFrame:
-    """Share a small table of few files among all cores. Spark sizes tasks by compressed bytes, not by parsing effort."""
+    """Share a small table of few files among all cores. Spark sizes tasks by bytes, not by parsing effort."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_narrow = location.exists() and location.entry_count() < cores and location.size_bytes() < _SMALL_TABLE_BYTES
     return rows.repartition(min(cores, _MOST_SHARES), id_column) if is_narrow else rows

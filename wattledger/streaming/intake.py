@@ -29,7 +29,7 @@ def ingest(
     policy: CallPolicy = CallPolicy(),
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Take each new document through the model to ``model_responses``, and from there to ``invoices`` or ``quarantine``.
+    """Take each new document through the model to ``model_responses``, and on to ``invoices`` or ``quarantine``.
 
     ``documents`` is a table of documents or the top of a bucket. Answers are stored before they are used, so a
     replayed batch doesn't pay for its model calls again.
@@ -78,17 +78,13 @@ def count_outcomes(spark: SparkSession, responses: str, output: str, pace: Pace
     def handle(batch: Batch) -> None:
         with cached(answers.verdicts(answers.parse_answers(batch.rows))) as verdicts:
             output_table(spark, output, "quarantine").add(answers.rejected(verdicts))
-            output_table(spark, output, "batch_reports").add(_batch_report(verdicts, batch.number), batch.label)
+            report = verdicts.agg(F.lit(batch.number).alias("batch_id"), *intake.batch_report("reason"))
+            output_table(spark, output, "batch_reports").add(report, batch.label)
             days.replace(_counted_in(verdicts, days.read()), batch.label)
 
     return start(_new_responses(spark, responses, output, pace), handle, "outcomes", output, pace)
 
 
-def _batch_report(verdicts: DataFrame, batch_id: int) -> DataFrame:
-    counts = verdicts.agg(F.count("*").alias("record_count"), F.count("reason").alias("failed_count"))
-    return counts.withColumns({"batch_id": F.lit(batch_id), "message": intake.batch_message(*counts.columns)})
-
-
 def _counted_in(verdicts: DataFrame, days: DataFrame) -> DataFrame:
     singles = verdicts.select(
         F.col("responded_at").cast("date").alias("response_date"),

@@ -28,7 +28,9 @@ def match_answers(
     upload_stream = open_stream(spark, documents, "raw_documents", output, pace).where(is_processable("object_key"))
     answer_stream = open_stream(spark, responses, "model_responses", output, pace).where(present("raw_response"))
     upload_columns, answer_columns = ["document_id", "uploaded_at"], ["document_id", "responded_at"]
-    both = upload_stream.select(upload_columns).unionByName(answer_stream.select(answer_columns), allowMissingColumns=True)
+    both = upload_stream.select(upload_columns).unionByName(
+        answer_stream.select(answer_columns), allowMissingColumns=True
+    )
     first_answers = output_table(spark, output, "first_answers")
     early_answers = output_table(spark, output, "early_answers")
 

@@ -63,7 +63,8 @@ def start(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, f"{stream_id or name}-{number}"))
 
-    trigger = {"processingTime": f"{pace.interval_seconds} seconds"} if pace.interval_seconds else {"availableNow": True}
+    interval = pace.interval_seconds
+    trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(mode)
