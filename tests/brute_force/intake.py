@@ -65,6 +65,16 @@ def stream_arrivals(data_dir):
     ]
 
 
+def unannounced_documents(data_dir):
+    arrivals, results = grouped(decode_arrivals(data_dir), "bucket_name", "object_key"), []
+    for file, versions in grouped(table_rows(data_dir, "raw_documents"), "bucket_name", "object_key").items():
+        document, times = newest(versions, "uploaded_at", "document_id"), [row["sent_at"] for row in arrivals[file]]
+        if is_readable(document["object_key"]) and all(time < document["uploaded_at"] for time in times):
+            row = pick(document, "document_id", "bucket_name", "object_key", "uploaded_at")
+            results.append(row | {"last_announced_at": max(times, default=None)})
+    return results
+
+
 def arrival_attempts(data_dir):
     versions = grouped(table_rows(data_dir, "raw_documents"), "bucket_name", "object_key")
     answers = grouped(judged_answers(data_dir), "document_id")

@@ -20,9 +20,8 @@ from wattledger.models import CallPolicy
 from wattledger.operators.reports import STANDARD_REPORTS
 from wattledger.plans import analysis, reports
 from wattledger.schemas import RECORD_COLUMNS
-from wattledger.sources import exports
 from wattledger.sources.store import output_table
-from wattledger.sources.tables import load, table_path
+from wattledger.sources.tables import load, read_table, table_path
 
 NOON = datetime.datetime(2025, 5, 1, 12)
 BILL = "Acme Power\nInvoice No: A/1\nDate: 3 May 2025\nTotal: $1,250.00"
@@ -215,10 +214,15 @@ def test_publishing_again_doubles_nothing_and_columns_are_described(spark, awkwa
     assert all(column.description for column in spark.catalog.listColumns(names[-1]))
 
 
-def test_reading_records_strictly_fails_on_a_broken_line(spark, tmp_path):
-    (tmp_path / "records.json").write_text('{"vendor": "Acme"}\n{"vendor"\n')
+def test_a_bucket_is_queried_in_place_until_a_file_breaks(spark, tmp_path):
+    folder = tmp_path / "processed/invoices"
+    folder.mkdir(parents=True)
+    (folder / "A 1+%ä.json").write_text('{"vendor": "Acme", "meter": 7}')
+    [record] = read_table(spark, str(tmp_path), "invoices").collect()
+    assert (record.record_key, record.vendor, record.period) == ("A 1+%ä", "Acme", None)
+    (folder / "cut.json").write_text('{"vendor"')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
-        exports.read_records(spark, str(tmp_path)).collect()
+        read_table(spark, str(tmp_path), "invoices").collect()
 
 
 def test_every_exported_report_reads_back_with_all_its_rows(spark, data_dir):

@@ -22,9 +22,10 @@ _LARGEST_NUDGE = 0.01
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null values, the same in any row order; null without any.
+    """Aggregate: the sum of the non-null values; null without any.
 
-    Each value is split into whole ten-thousandths, which doubles add exactly, and a rest that is usually zero.
+    Each value is split into whole ten-thousandths and a rest that is usually zero. Doubles add the former exactly, and
+    so in any row order alike, up to a total of 900 billion; beyond it the sum is as precise as a plain one.
     """
     value = as_column(value)
     units = F.when(F.abs(value) < _MOST_UNITS / _UNITS, F.rint(value * _UNITS)).otherwise(0.0)

@@ -13,7 +13,7 @@ from wattledger.functions.dates import read_date, read_period, real_date
 from wattledger.functions.keys import source_file
 from wattledger.functions.text import clean, strip
 from wattledger.operators.ordering import latest_per_key
-from wattledger.schemas import EXTRACTED_FIELDS, NUMBER_FIELDS, PUE_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS
+from wattledger.schemas import EXTRACTED_FIELDS, NUMBER_FIELDS, PUE_FIELDS, REQUIRED_FIELDS
 
 # Answers supersede each other in this order.
 ANSWER_ORDER = ("responded_at", "response_id")
@@ -77,30 +77,28 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     """
     answers = isolate_json(responses)
     # Each step is its own projection, so that a value which the next step reads many times is computed once.
-    for step in (_members, _split_by_type, _read_values, _check_values, _find_missing, _judge, _read_calendar, _settle):
+    for step in (_read_members, _read_amounts, _check_values, _find_missing, _judge, _read_calendar, _settle):
         answers = answers.withColumns(step())
     return answers.drop(*[column for column in answers.columns if column.startswith("_")])
 
 
 @built_once
-def _members() -> dict[str, Column]:
-    return {field: strict_json.member("answer", field) for field in EXTRACTED_FIELDS}
-
-
-@built_once
-def _split_by_type() -> dict[str, Column]:
+def _read_members() -> dict[str, Column]:
     columns = {}
-    for field in NUMBER_FIELDS:
-        columns[field] = strict_json.as_number(field)
-        columns[f"_printed_{field}"] = strict_json.as_string(field)
-        columns[f"_given_{field}"] = strict_json.is_given(field)
+    for field in EXTRACTED_FIELDS:
+        value = strict_json.member("answer", field)
+        if field in NUMBER_FIELDS:
+            columns[field] = strict_json.as_number(value)
+            columns[f"_printed_{field}"] = strict_json.as_string(value)
+            columns[f"_given_{field}"] = strict_json.is_given(value)
+        else:
+            columns[field] = clean(strict_json.as_text(value))
     return columns
 
 
 @built_once
-def _read_values() -> dict[str, Column]:
-    texts = {field: clean(strict_json.as_text(field)) for field in (*TEXT_FIELDS, "invoice_date", "period")}
-    return texts | {field: F.coalesce(field, read_amount(f"_printed_{field}")) for field in NUMBER_FIELDS}
+def _read_amounts() -> dict[str, Column]:
+    return {field: F.coalesce(field, read_amount(f"_printed_{field}")) for field in NUMBER_FIELDS}
 
 
 @built_once

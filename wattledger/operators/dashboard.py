@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import cents, exact_sum, per, round_half_up, sum_or_zero
-from wattledger.functions.columns import holds
+from wattledger.functions.columns import built_once, holds
 from wattledger.functions.text import or_unknown
 from wattledger.operators.browsing import listing_rank
 from wattledger.operators.review import PUE_WARNING_THRESHOLD
@@ -22,6 +22,7 @@ def _ranked(invoices: DataFrame) -> DataFrame:
     return labelled(invoices.withColumn("rank", listing_rank()))
 
 
+@built_once
 def _sums() -> list[Column]:
     """Aggregates that can be added up again across groups. A PUE of zero means that none was measured."""
     measured_pue = F.nullif("current_pue", F.lit(0.0))

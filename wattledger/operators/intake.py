@@ -94,6 +94,17 @@ def decode_arrivals(events: DataFrame) -> DataFrame:
     return announced_files(events.distinct())
 
 
+def unannounced_documents(documents: DataFrame, events: DataFrame) -> DataFrame:
+    """Current, readable documents that no notification has named since their upload, so nothing will process them."""
+    announced = announced_files(events).groupBy(*FILE_KEYS).agg(F.max("sent_at").alias("last_announced_at"))
+    return (
+        current_documents(documents.where(keys.is_processable("object_key")))
+        .join(announced, list(FILE_KEYS), "left")
+        .where("last_announced_at IS NULL OR last_announced_at < uploaded_at")
+        .select("document_id", "bucket_name", "object_key", "uploaded_at", "last_announced_at")
+    )
+
+
 def arrival_attempts(events: DataFrame, documents: DataFrame, answers: DataFrame) -> DataFrame:
     """Follow each announced file to the version it meant and to that version's newest answer.
 

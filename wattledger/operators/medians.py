@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName, as_column, present
 from wattledger.operators.ordering import with_position
 
+_TIE_SALTS = 4096
+
 
 def binned_median(value: ColumnOrName, bin_width: float) -> Column:
     """Aggregate: the median to within half a bin, for values of limited range such as logarithms.
@@ -21,7 +23,9 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     Spark's own ``median`` holds all of a group's values in one task's memory. Here the values are sorted across the
     cluster, and each key picks those at the middle of its range of positions.
     """
-    ranked = with_position(rows.where(present(value)).select(key, value), [key, value], "position")
+    # The hash of the whole row lets the sort share even a single repeated value among tasks.
+    values = rows.where(present(value)).select(key, value, F.pmod(F.hash(*rows.columns), _TIE_SALTS).alias("salt"))
+    ranked = with_position(values, [key, value, "salt"], "position")
     spans = ranked.groupBy(key).agg(F.count("*").alias("count"), (F.min("position") + F.max("position")).alias("ends"))
     middle = F.array(F.shiftright("ends", 1), F.shiftright(F.col("ends") + 1, 1))
     wanted = spans.select(key, "count", F.explode(middle).alias("position"))

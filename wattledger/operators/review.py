@@ -97,17 +97,21 @@ def records_by_version(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _numbers_of_repeated_charges(invoices: DataFrame) -> DataFrame:
+    """Each number, with its least key, of the charges that are stored more than once. A cheap count finds those few."""
+    billed = invoices.where(present(*CHARGE, "invoice_number") & (F.col("total_amount") > 0))
+    repeated = billed.groupBy(*CHARGE).count().where("count > 1")
+    numbers = lookup_join(billed, repeated, CHARGE, "left_semi").groupBy(*CHARGE, "invoice_number")
+    return numbers.agg(F.min("record_key").alias("record_key"))
+
+
 def double_billing(invoices: DataFrame) -> DataFrame:
     """Charges that a vendor billed under more than one invoice number, and the amount billed too much.
 
-    Copies of a number are merged first, so a charge gathers only the distinct numbers that its result row lists.
+    A charge's row lists all its distinct numbers. Where one charge may have millions, use :func:`rebilled_invoices`.
     """
-    numbers = (
-        invoices.where(present(*CHARGE, "invoice_number") & (F.col("total_amount") > 0))
-        .groupBy(*CHARGE, "invoice_number")
-        .agg(F.min("record_key").alias("record_key"))
-    )
-    charges = numbers.groupBy(*CHARGE).agg(
+    charges = _numbers_of_repeated_charges(invoices).groupBy(*CHARGE)
+    charges = charges.agg(
         F.min("record_key").alias("first_record_key"),
         F.sort_array(F.collect_list("invoice_number")).alias("invoice_numbers"),
         F.count("*").alias("number_count"),
@@ -118,6 +122,14 @@ def double_billing(invoices: DataFrame) -> DataFrame:
     )
 
 
+def rebilled_invoices(invoices: DataFrame) -> DataFrame:
+    """The invoices to hold back from payment: every number of a double-billed charge but the least, one row each."""
+    numbers = _numbers_of_repeated_charges(invoices)
+    originals = numbers.groupBy(*CHARGE).agg(F.min("invoice_number").alias("original_number"))
+    rebilled = lookup_join(numbers, originals, CHARGE).where("invoice_number <> original_number")
+    return rebilled.select("record_key", "invoice_number", "original_number", *CHARGE)
+
+
 def cost_outliers(invoices: DataFrame, factor: float = 3, min_invoices: int = 5) -> DataFrame:
     """Invoices whose dollars per kWh lie more than ``factor`` times above or below their vendor's exact median."""
     priced = invoices.where("vendor IS NOT NULL AND total_amount_usd > 0 AND total_volume_kwh > 0").select(

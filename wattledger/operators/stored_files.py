@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import strict_json
-from wattledger.functions.columns import any_of, evaluated_once, labels_where
+from wattledger.functions.columns import any_of, built_once, evaluated_once, labels_where
 from wattledger.functions.dates import real_date
 from wattledger.functions.keys import RECORD_SUFFIX, STORE_PREFIX
 from wattledger.functions.text import empty_to_null, strip
@@ -40,10 +40,13 @@ def read_files(files: DataFrame) -> DataFrame:
 
     A value of the wrong JSON type makes just its own column null.
     """
-    members = {column: strict_json.member("record", column) for column in RECORD_COLUMNS}
-    values = [_READERS[sql_type](column).alias(column) for column, sql_type in RECORD_TYPES.items()]
     opened = _opened(files.where(_has_record_suffix()))
-    return opened.withColumns(members).select("object_key", "modified_at", "readable", *values)
+    return opened.select("object_key", "modified_at", "readable", *_record_columns())
+
+
+@built_once
+def _record_columns() -> list[Column]:
+    return [_READERS[kind](strict_json.member("record", name)).alias(name) for name, kind in RECORD_TYPES.items()]
 
 
 def unreadable(contents: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.double_billing(load(spark, data_dir, "invoices"))
 
 
+def rebilled_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that bill a charge again under another number, as a list of payments to hold."""
+    return review.rebilled_invoices(load(spark, data_dir, "invoices"))
+
+
 def cost_per_kwh_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose cost per kWh is over three times, or under a third of, their vendor's median."""
     return review.cost_outliers(load(spark, data_dir, "invoices"))

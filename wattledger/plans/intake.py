@@ -29,6 +29,11 @@ def decode_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.decode_arrivals(load(spark, data_dir, "arrival_events"))
 
 
+def unannounced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files whose notification was lost."""
+    return intake.unannounced_documents(load(spark, data_dir, "raw_documents"), load(spark, data_dir, "arrival_events"))
+
+
 def build_model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model settings with which each readable document is to be extracted."""
     documents, configs = load(spark, data_dir, "raw_documents"), load(spark, data_dir, "config_versions")

@@ -44,7 +44,7 @@ class CommitFolder:
 
     def commit(self, writer: DataFrameWriter, kind: str = FULL, label: str = "") -> str:
         """Save ``writer`` as the next commit and return its path."""
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        number = self._last_number() + 1
         path = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f"-{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
@@ -68,17 +68,18 @@ class CommitFolder:
         older = [attempt for attempt in self._attempts() if live and attempt.number < live[-1].number]
         return sorted({attempt.path for attempt in older} - {commit.path for commit in live})
 
-    def _attempts(self) -> list[Commit]:
-        attempts = []
-        for name in Location(self.spark, self.path).names(f"{'[0-9]' * _DIGITS}-{{{FULL},{ADDED}}}*"):
+    def _attempts(self) -> Iterator[Commit]:
+        """All writes, finished or not, newest first."""
+        for name in Location(self.spark, self.path).names_descending("[0-9]" * _DIGITS + "-*"):
             number, kind, *label = name.split("-", 2)
-            attempts.append(Commit(f"{self.path}/{name}", int(number), kind, "".join(label)))
-        return attempts
+            if kind in (FULL, ADDED):
+                yield Commit(f"{self.path}/{name}", int(number), kind, "".join(label))
+
+    def _last_number(self) -> int:
+        return next((attempt.number for attempt in self._attempts()), 0)
 
     def _newest_first(self) -> Iterator[Commit]:
-        for attempt in reversed(self._attempts()):
-            if Location(self.spark, f"{attempt.path}/_SUCCESS").exists():
-                yield attempt
+        return (attempt for attempt in self._attempts() if Location(self.spark, f"{attempt.path}/_SUCCESS").exists())
 
 
 class Table(CommitFolder):
@@ -127,7 +128,7 @@ class Table(CommitFolder):
         return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
 
     def _worth_compacting(self) -> bool:
-        if len(self._attempts()) % COMPACTION_INTERVAL:
+        if self._last_number() % COMPACTION_INTERVAL:
             return False
         first, *added = [Location(self.spark, commit.path).size_bytes() for commit in self.live()]
         return sum(added) > COMPACTION_SHARE * first

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattledger.schemas import RECORD_COLUMNS, RECORD_LAYOUT, RECORD_SCHEMA
+from wattledger.schemas import RECORD_COLUMNS, RECORD_LAYOUT
 from wattledger.sources.commits import CommitFolder
 
 # RFC 4180 quoting, with values left exactly as they are.
@@ -26,11 +26,6 @@ def write_records(invoices: DataFrame, folder: str) -> str:
     return write_json(invoices.select(*RECORD_COLUMNS), folder)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read newline-delimited invoice records, failing on the first line that doesn't fit the layout."""
-    return spark.read.schema(RECORD_SCHEMA).json(path, mode="FAILFAST")
-
-
 def write_csv(rows: DataFrame, folder: str) -> str:
     """Write CSV as the folder's next version and return its path. Sorted rows keep their order across the parts."""
     return CommitFolder(rows.sparkSession, folder).commit(rows.write.format("csv").options(**CSV_OPTIONS))

@@ -1,5 +1,7 @@
 """Read-only questions about a path, answered by the file system that Spark uses for it."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,13 @@ class Location:
         """The size of the file, or of all files below the folder."""
         return self._filesystem.getContentSummary(self._path).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the folder's entries that match a glob pattern; none if it doesn't exist."""
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The folder's entries that match a glob pattern, last name first; none if the folder doesn't exist.
+
+        The file system sorts them, so a caller that needs only the last few doesn't fetch the others.
+        """
         matches = self._filesystem.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""

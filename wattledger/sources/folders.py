@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wattledger.functions.dates import utc_time
 from wattledger.functions.keys import LANDING_PREFIX, STORE_PREFIX
+from wattledger.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from wattledger.sources.filesystem import Location
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -65,6 +66,13 @@ def read_stored_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """The folder of record files in the layout of ``invoices``, failing on the first line that doesn't fit it."""
+    records = spark.read.schema(RECORD_SCHEMA).options(**_OPTIONS).json(f"{root}/{STORE_PREFIX}", mode="FAILFAST")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return records.select(F.regexp_replace(name, r"\.json\z", "").alias("record_key"), *RECORD_COLUMNS)
+
+
 def is_bucket(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is the top of a bucket rather than a Parquet table."""
     return any(Location(spark, f"{path}/{prefix}").exists() for prefix in (LANDING_PREFIX, STORE_PREFIX))

@@ -10,7 +10,11 @@ from wattledger.sources.commits import CommitFolder
 from wattledger.sources.filesystem import Location
 from wattledger.sources.store import OUTPUT_TABLES, open_table
 
-_BUCKET_READERS = {"raw_documents": folders.read_landed_files, "stored_files": folders.read_stored_files}
+_BUCKET_READERS = {
+    "raw_documents": folders.read_landed_files,
+    "stored_files": folders.read_stored_files,
+    "invoices": folders.read_records,
+}
 
 # The tables whose text is costly to parse, with their ids. Grouping by the id reuses the shuffle that spreads them.
 _TEXT_TABLE_IDS = {"model_responses": "response_id", "raw_documents": "document_id", "stored_files": "object_key"}
@@ -26,8 +30,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``path`` in the layout called ``name``.
 
-    The path may be a Parquet file or folder, a table written by one of the jobs or, for documents and stored files,
-    the top of a bucket that holds the files themselves.
+    The path may be a Parquet file or folder, a table written by one of the jobs or, for documents and records, the top
+    of a bucket that holds the files themselves.
     """
     if name in OUTPUT_TABLES and CommitFolder(spark, path).live():
         return open_table(spark, path, name).read()
