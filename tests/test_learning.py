@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from statistics import mean, median
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.brute_force.values import grouped
@@ -109,6 +110,13 @@ def test_a_single_known_status_is_always_predicted(spark):
         assert {row.predicted_status for row in predicted.collect()} == {status}
 
 
+def test_two_known_statuses_are_told_apart_in_a_session_that_observes_metrics(spark):
+    # Such a session cannot be sent to tasks, and Spark's two-class models hold on to their session.
+    spark.range(1).observe(Observation(), F.max("id")).collect()
+    notes = spark.sql("VALUES ('Danke', 'PAID'), ('Mahnung', 'OVERDUE')").toDF("payment_note", "stated_status")
+    assert all(row.predicted_status == row.stated_status for row in payment_status.predict(notes, notes).collect())
+
+
 def test_every_recent_page_with_a_digit_gets_a_row(spark, data_dir):
     pages = [
         document["document_id"]

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.models import CallPolicy, Connect
 from wattledger.operators import answers, curation, intake, model_calls
@@ -65,6 +65,5 @@ def process_arrivals(
     with cached(curation.assess(*answered)) as assessed:
         attempts = materialize(intake.arrival_attempts(*announced, assessed), "attempts")
         output_table(spark, output, "invoices").add(intake.announced_records(attempts, assessed))
-    tally = Observation()
-    output_table(spark, output, "outcomes").add(attempts.observe(tally, *intake.batch_report("error")))
-    return BatchReport(**tally.get)
+    output_table(spark, output, "outcomes").add(attempts)
+    return BatchReport(*attempts.agg(*intake.batch_report("error")).first())

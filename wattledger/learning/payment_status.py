@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import present
 from wattledger.operators.payments import STATUSES, stated_status
-from wattledger.scratch import materialize_and_count
+from wattledger.scratch import materialize
 
 FEATURE_SLOTS = 2**14
 ITERATIONS = 15
@@ -42,8 +42,10 @@ def predict(training: DataFrame, notes: DataFrame) -> DataFrame:
     statuses = F.lit(list(STATUSES))
     label = F.array_position(statuses, F.col("stated_status")) - 1
     wordings = _with_words(training).groupBy("words", label.alias("label")).agg(F.count("*").alias("weight"))
-    wordings, count = materialize_and_count(wordings, "wordings")
-    if not count:
+    # Naming all classes keeps the model's shape the same when the training rows lack one of them.
+    classes = {"ml_attr": {"type": "nominal", "vals": STATUSES}}
+    wordings = materialize(wordings, "wordings").withMetadata("label", classes)
+    if wordings.isEmpty():
         return notes.withColumn("predicted_status", F.lit(DEFAULT_STATUS))
     regression = LogisticRegression(
         family="multinomial", weightCol="weight", maxIter=ITERATIONS, regParam=REGULARISATION, standardization=False

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import lookup_join
-from wattledger.scratch import materialize, materialize_and_count
+from wattledger.scratch import materialize
 
 
 def star_edges(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vanish. A constant share of the nodes disappears per pass whatever the graph's shape, so long chains need only
     logarithmically many passes, each over fewer edges. All steps are aggregations and lookups, which hubs don't slow.
     """
-    edges, remaining = materialize_and_count(_simplified(edges), "edges")
+    edges = materialize(_simplified(edges), "edges")
     moves = []
-    while remaining:
+    while not edges.isEmpty():
         moves.append(materialize(_moves(edges, seed=len(moves)), "moves"))
-        edges, remaining = materialize_and_count(_simplified(_contracted(edges, moves[-1])), "edges")
+        edges = materialize(_simplified(_contracted(edges, moves[-1])), "edges")
     if not moves:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
