@@ -14,6 +14,7 @@ from wattledger.operators import ordering
 from wattledger.operators.components import connected_components, star_edges
 from wattledger.operators.joins import asof_join, lookup_join
 from wattledger.operators.medians import exact_medians
+from wattledger.operators.vendor_names import name_groups
 
 SCHEMA = "id bigint, name string, moment int, amount double"
 
@@ -97,6 +98,16 @@ def test_a_group_becomes_a_star_and_not_all_pairs(spark):
     assert star_edges(members, ["shared"]).count() == 997
 
 
+def test_long_names_are_linked_by_one_edit_anywhere_but_not_by_two(spark):
+    name = "".join(random.Random(4).choices("abcdéfgh", k=384))
+    edits = [(spot, new, cut) for spot in (0, 127, 128, 255, 256, 383) for new, cut in (("x", 0), ("y", 1), ("", 1))]
+    close = {name, name + "z", *[name[:spot] + new + name[spot + cut :] for spot, new, cut in edits]}
+    far = {"qq" + name, name[:127] + "qq" + name[129:], name[::-1]}
+    groups = name_groups(frame(spark, "invoices", [{"vendor": vendor} for vendor in close | far]))
+    expected = dict.fromkeys(close, len(close)) | dict.fromkeys(far, 1)
+    assert dict(groups.select("vendor", "group_size").collect()) == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     draw = random.Random(3)
     pairs = [(node, node + 1) for node in range(200)] + [(1000, node) for node in range(1001, 1200)]

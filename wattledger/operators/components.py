@@ -47,7 +47,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    # The first pass goes by the nodes themselves, which folds each of the star_edges onto its hub at once.
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 

@@ -16,6 +16,8 @@ LEGAL_FORMS = ("gmbh", "ltd", "inc", "sas", "bv", "ag", "corp", "pty", "pte", "a
 # Shorter names that differ in one character are more likely two companies than a typing error.
 MIN_LENGTH_FOR_TYPOS = 8
 
+_BLOCK_LENGTH = 128
+
 
 def match_text(name: Column) -> Column:
     """A name reduced to its lower-cased letters and digits, without legal forms."""
@@ -23,20 +25,40 @@ def match_text(name: Column) -> Column:
     return F.array_join(F.filter(words, lambda word: ~word.isin(*LEGAL_FORMS)), "")
 
 
+def _in_blocks(text: Column) -> Column:
+    """The text cut into blocks, each with a hash of all the text before it."""
+    return F.transform(
+        F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK_LENGTH)),
+        lambda start: F.struct(
+            F.xxhash64(F.left(text, start)).alias("before"),
+            F.substring(text, start + 1, _BLOCK_LENGTH).alias("text"),
+        ),
+    )
+
+
+def _opening(blocks: str, length: Column) -> list[Column]:
+    """Two short values that stand for the first ``length`` characters of a text :func:`_in_blocks`."""
+    block = F.get(blocks, (length / _BLOCK_LENGTH).cast("int"))
+    return [block["before"], F.left(block["text"], length % _BLOCK_LENGTH)]
+
+
 def _typo_edges(texts: DataFrame) -> DataFrame:
     """Edges that connect all texts one insertion, deletion or replacement apart.
 
     Each text yields its patterns with one wildcard, put in place of a character or between two. Two texts share a
-    pattern exactly if they are one edit apart, so nothing is compared pairwise. Patterns travel as 128-bit hashes.
+    pattern exactly if they are one edit apart, so nothing is compared pairwise. A pattern is never spelled out, which
+    would be quadratic in a name's length; it is a 128-bit hash of what stands before and after the wildcard.
     """
-    length = F.length("text")
+    text, spot = F.col("text"), F.col("spot")
+    kept = F.col("length") - F.col("replaced")
     spots = (
-        texts.where(length >= MIN_LENGTH_FOR_TYPOS)
+        texts.where(F.length(text) >= MIN_LENGTH_FOR_TYPOS)
+        .withColumns({"length": F.length(text), "forwards": _in_blocks(text), "backwards": _in_blocks(F.reverse(text))})
         .withColumn("replaced", F.explode(F.lit([0, 1])))
-        .withColumn("spot", F.explode(F.sequence(F.lit(1), length + 1 - F.col("replaced"))))
-        .withColumn("pattern", F.overlay("text", F.lit("*"), "spot", "replaced"))
+        .withColumn("spot", F.explode(F.sequence(F.lit(0), kept)))
     )
-    hashes = spots.select("node", F.xxhash64("pattern").alias("low"), F.xxhash64("spot", "pattern").alias("high"))
+    before, after = _opening("forwards", spot), _opening("backwards", kept - spot)
+    hashes = spots.select("node", F.xxhash64(*before, *after).alias("low"), F.xxhash64(*after, *before).alias("high"))
     return star_edges(hashes, ["low", "high"])
 
 
