@@ -6,6 +6,7 @@ The bills, model answers and corrupted files here are made up for the tests.
 import csv
 import datetime
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -208,12 +209,19 @@ def test_the_published_table_returns_every_record_unchanged(spark, data_dir):
 
 
 def test_publishing_again_doubles_nothing_and_columns_are_described(spark, awkward_dir, inputs, output):
-    names = [delivery.publish(spark, *inputs("invoices"), output) for _ in range(2)]
+    names = [delivery.publish(spark, *inputs("invoices"), folder) for folder in (output, os.path.relpath(output))]
     assert spark.table(names[-1]).count() == len(table_rows(awkward_dir, "invoices"))
     assert spark.catalog.getTable(names[-1]).tableType == "EXTERNAL"
     assert all(column.description for column in spark.catalog.listColumns(names[-1]))
 
 
+def test_publishing_leaves_a_foreign_table_alone(spark, tmp_path, inputs, output):
+    spark.range(3).write.saveAsTable("default.accounts", path=str(tmp_path / "accounts"))
+    with pytest.raises(ValueError, match="holds something else"):
+        delivery.publish(spark, *inputs("invoices"), output, "default", "accounts")
+    assert spark.table("default.accounts").count() == 3
+
+
 def test_a_bucket_is_queried_in_place_until_a_file_breaks(spark, tmp_path):
     folder = tmp_path / "processed/invoices"
     folder.mkdir(parents=True)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -144,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function).replace("``", "")
+        description = inspect.getdoc(function).replace("``", "'")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), function)
     return parser
 
@@ -173,5 +174,7 @@ def _conclude(result: object) -> int:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     given = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wattledger").setLevel(logging.INFO)
     command = COMMANDS[given["command"]]
     return _conclude(command(build_session(given["master"]), **_arguments(command, given)))

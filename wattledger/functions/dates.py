@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,24 +10,24 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName, as_column
 from wattledger.functions.text import SPACE, squeeze
 
-# Written forms of a date and of a month. No text fits two forms of one list.
+# Written forms of a date and of a month. Where two fit a text, the earlier counts: day before month.
 DATE_FORMS = (
     "yyyy-M-d",
-    "yyyy/M/d",
     "d/M/yyyy",
+    "M/d/yyyy",
     "d-M-yyyy",
     "d.M.yyyy",
-    "d MMMM yyyy",
-    "d MMM yyyy",
     "MMMM d, yyyy",
+    "d MMMM yyyy",
     "MMM d, yyyy",
+    "d MMM yyyy",
+    "yyyy/M/d",
+    "d/M/yy",
+    "M/d/yy",
 )
 PERIOD_FORMS = ("yyyy-M", "MMMM yyyy", "MMM yyyy", "M/yyyy", "M-yyyy")
 
-# Tried only where reading the day first gives no date.
-MONTH_FIRST_FORMS = ("M/d/yyyy",)
-
-# A date with slashes may end in a two-digit year. From this one on it means 19yy, below it 20yy.
+# From this two-digit year on the century is 19, below it 20.
 FIRST_SHORT_YEAR = "69"
 
 _MICROSECOND = datetime.timedelta(microseconds=1)
@@ -42,23 +43,35 @@ _FIELD_SHAPES = {
 }
 
 
-def _read_forms(text: Column, forms: tuple[str, ...]) -> Column:
-    """The yyyy-MM-dd that ``text`` spells in one of the forms. A failed parse is slow, hence the check of shapes."""
+def _shape(forms: Sequence[str]) -> str:
+    """A regular expression for the texts that look like one of the forms."""
     shapes = re.sub("y+|M+|.", lambda field: _FIELD_SHAPES.get(field[0], field[0]), "|".join(forms))
+    return rf"\A(?:{shapes})\z"
+
+
+def _read_forms(text: Column, forms: Sequence[str]) -> Column:
+    """The yyyy-MM-dd that ``text`` spells in one of several forms, no two of which fit the same text.
+
+    The forms share one parser, and it is tried only on text of the right shape, because a failed parse is slow.
+    """
     day = F.try_to_date(squeeze(text), "".join(f"[{form}]" for form in forms))
-    return F.when(text.rlike(rf"\A(?:{shapes})\z"), day.cast("string"))
+    return F.when(text.rlike(_shape(forms)), day.cast("string"))
 
 
 def _with_century(text: Column) -> Column:
+    short_year = _shape([form for form in DATE_FORMS if "yyyy" not in form])
     century = F.when(F.substring(text, -2, 2) >= FIRST_SHORT_YEAR, "${start}19").otherwise("${start}20")
-    return F.regexp_replace(text, r"\A(?<start>\d{1,2}/\d{1,2}/)(?=\d{2}\z)", century)
+    return F.regexp_replace(text, f"(?={short_year})(?<start>.*/)", century)
 
 
 def read_date(text: ColumnOrName) -> Column:
     """Stripped text as yyyy-MM-dd, or null if no form fits. Text that already looks like that passes unchecked."""
     text = as_column(text)
+    forms = [form for form in DATE_FORMS if "yyyy" in form]
+    month_first = [form for form in forms if form.startswith("M/")]
+    others = [form for form in forms if form not in month_first]
     iso, in_full = F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), text), _with_century(text)
-    return F.coalesce(iso, _read_forms(in_full, DATE_FORMS), _read_forms(in_full, MONTH_FIRST_FORMS))
+    return F.coalesce(iso, _read_forms(in_full, others), _read_forms(in_full, month_first))
 
 
 def read_period(text: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ def merge_writes(spark: SparkSession, writes: str, output: str, start_from: str
 
 
 def revalue(spark: SparkSession, invoices: str, configs: str, output: str) -> DataFrame:
-    """Write all invoices to ``invoices`` at the newest exchange rates; return them with their old amounts.
+    """Restate all records at the newest exchange rates in ``invoices``; return them with their old amounts.
 
     The input may be that very store.
     """

@@ -74,9 +74,11 @@ def latest_per_vendor_invoice(writes: DataFrame) -> DataFrame:
 def key_collisions(writes: DataFrame) -> DataFrame:
     """Invoices that the store loses because a different invoice was written later under the same key."""
     invoices = keyed(latest_per_key(writes, INVOICE, WRITE_ORDER))
+    # Both sides of the join carry the same columns, so Spark scans and shuffles the log once for the two.
+    carried = ["write_id", *INVOICE, "total_amount_usd"]
     shared_keys = (
         invoices.groupBy("record_key")
-        .agg(latest(["write_id", *INVOICE], WRITE_ORDER).alias("kept"), F.count("*").alias("invoices_on_key"))
+        .agg(latest(carried, WRITE_ORDER).alias("kept"), F.count("*").alias("invoices_on_key"))
         .where("invoices_on_key > 1")
     )
     return (

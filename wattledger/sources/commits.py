@@ -5,6 +5,7 @@ never see half a write, a failed job can simply be run again, and nothing is ove
 writer at a time.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from wattledger.operators.ordering import latest_per_key
 from wattledger.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 FULL, ADDED = "full", "added"
 
 # Every so many additions a table is rewritten in one piece, provided they have grown to this share of its size.
@@ -47,6 +50,7 @@ class CommitFolder:
         number = self._last_number() + 1
         path = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f"-{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        log.info("Wrote %s", path)
         return path
 
     def live(self) -> list[Commit]:
@@ -110,10 +114,15 @@ class Table(CommitFolder):
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it merges nothing."""
-        self.commit(self.read().hint("rebalance").write.format("parquet"), FULL, self.last_label() or "")
+        self.commit(self._arranged().write.format("parquet"), FULL, self.last_label() or "")
+
+    def _arranged(self) -> DataFrame:
+        return self.read().hint("rebalance")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not label or label != self.last_label():
+        if label and label == self.last_label():
+            log.info("%s already holds %s", self.path, label)
+        else:
             self.commit(self._conformed(rows).write.format("parquet"), kind, label)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -165,6 +174,10 @@ class KeyedTable(Table):
         keys = wanted.select(*self.keys).distinct()
         return self._winners(self._numbered(commits).join(keys, self.keys, "left_semi"))
 
+    def _arranged(self) -> DataFrame:
+        # Each file then covers its own range of keys, so Parquet's statistics lead a key filter to one row group.
+        return self.read().orderBy(*self.keys)
+
     def _numbered(self, commits: Sequence[Commit]) -> DataFrame:
         # Paths differ first in the zero-padded commit number, so they sort in the order of writing.
         return self._scan(commits).withColumn("_commit", F.col("_metadata.file_path"))

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from wattledger.schemas import RECORD_COLUMNS, RECORD_LAYOUT
 from wattledger.sources.commits import CommitFolder
+from wattledger.sources.filesystem import Location
+
+TABLE_COMMENT = "Curated energy and data-centre invoices"
 
 # RFC 4180 quoting, with values left exactly as they are.
 CSV_OPTIONS = {
@@ -40,13 +43,17 @@ def register_records(spark: SparkSession, path: str, database: str, table: str,
     """Point an external catalog table at a folder of records, creating it on first use; return its SQL name."""
     database_name = _quoted_name(database)
     name = f"{database_name}.{_quoted_name(table)}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != TABLE_COMMENT:
+        raise ValueError(f"The table {name} exists and holds something else; publish under another name.")
+    # The catalog would take a relative path as lying in its warehouse.
+    location, database_location = (_quoted_text(Location(spark, each).address()) for each in (path, database_folder))
     columns = ", ".join(f"{column} {kind} COMMENT {_quoted_text(comment)}" for column, kind, comment in RECORD_LAYOUT)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_name} LOCATION {_quoted_text(database_folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_name} LOCATION {database_location}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING json OPTIONS (mode 'FAILFAST') "
-        f"COMMENT 'Curated energy and data-centre invoices' LOCATION {_quoted_text(path)}"
+        f"COMMENT {_quoted_text(TABLE_COMMENT)} LOCATION {location}"
     )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted_text(path)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     spark.catalog.refreshTable(name)
     return name
 
