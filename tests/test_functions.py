@@ -3,11 +3,12 @@
 import datetime
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force.values import exact, rounded
+from tests.brute_force.values import date_text, exact, period_text, rounded
 from tests.support import frame
 from wattledger.functions import amounts, arithmetic, dates, keys, strict_json, text
 
@@ -62,6 +63,16 @@ def test_function_gives_the_listed_values(spark, function):
     assert results(spark, function, CASES[function]) == CASES[function]
 
 
+def test_dates_and_periods_agree_with_brute_force_on_all_mixes_of_parts(spark):
+    parts = ["0", "2", "02", "12", "13", "29", "31", "69", "123", "0000", "0099", "2024", "May", "feb", "JUNE", "Sept"]
+    separators = ["-", "/", ".", " ", ",\t"]
+    pairs = [first + separator + second for first, separator, second in product(parts, separators, parts)]
+    triples = [pair + separator + third for pair, separator, third in product(pairs, separators, parts)]
+    for function, expect, texts in ((dates.read_period, period_text, pairs), (dates.read_date, date_text, triples)):
+        readings = {each: expect(each) for each in texts}
+        assert results(spark, function, texts) == {each: None if bad else iso for each, (iso, bad) in readings.items()}
+
+
 def test_only_one_strict_json_value_is_parsed(spark):
     valid = ['{"a": 1, "a": {"b": 1, "b": 2}}', " [1]\n", "null", '"]"']
     invalid = ['{"a": 1} x', "{}{}", "1,2", "1,2]", "{}]", "{'a': 1}", "[1,]", "NaN", '"a\nb"', "", None]

@@ -34,6 +34,7 @@ _MICROSECOND = datetime.timedelta(microseconds=1)
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIELD_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",
+    "yy": r"\d{2}",
     "MMMM": f"(?i:{'|'.join(_MONTHS)})",
     "MMM": f"(?i:{'|'.join(month[:3] for month in _MONTHS)})",
     "M": "(?:0?[1-9]|1[0-2])",
