@@ -9,6 +9,7 @@ from wattledger.functions.columns import built_once, mapped, present
 from wattledger.functions.dates import month_of, read_date, read_period, real_date
 from wattledger.functions.text import SPACE, clean, strip, whole_phrase
 from wattledger.operators.answers import accepted, latest_per_document
+from wattledger.operators.joins import lookup_join
 from wattledger.schemas import NUMBER_FIELDS
 
 # Printed currency markers and the currency each stands for. Words count only where no letter touches them.
@@ -46,7 +47,7 @@ def _with_origin(documents: DataFrame, countries: DataFrame) -> DataFrame:
     return (
         documents.withColumns({"_address": F.split(_line(2), ","), "_marked": marked})
         .withColumn("_printed", F.lower(strip(F.try_element_at("_address", F.lit(-1)))))
-        .join(known, "_printed", "left")
+        .transform(lookup_join, known, "_printed", "left")
         .withColumns(origin)
     )
 

@@ -19,16 +19,21 @@ UNKNOWN_MODEL = "unknown"
 _FIRST_DAY = datetime.date(2000, 1, 1)
 
 
-def read_settings(configs: DataFrame) -> DataFrame:
-    """One row per deployment: when it held, its model settings and its ``rates`` as a map from currency to rate.
+def timeline(configs: DataFrame) -> DataFrame:
+    """When each deployment held: until the next, readable or not. ``valid_to`` is null for the last.
 
-    A document that isn't one strict JSON object is not ``readable``. It has no settings, but still ends the time of
-    the deployment before it.
+    The window is over the ids and times of the deployments, whose number doesn't depend on that of the bills.
     """
-    # The window is over the deployment log, whose size doesn't depend on the number of bills.
     next_deployment = F.lead("deployed_at").over(Window.orderBy("deployed_at", "config_id"))
-    parsed = strict_json.with_parsed(configs.withColumn("valid_to", next_deployment), "document", "content")
-    return parsed.select("config_id", F.col("deployed_at").alias("valid_from"), "valid_to", *_settings())
+    return configs.select("config_id", F.col("deployed_at").alias("valid_from"), next_deployment.alias("valid_to"))
+
+
+def read_settings(configs: DataFrame) -> DataFrame:
+    """Each deployment's model settings, and its ``rates`` as a map from currency to units per dollar.
+
+    A document that isn't one strict JSON object is not ``readable`` and has neither a model nor rates.
+    """
+    return strict_json.with_parsed(configs, "document", "content").select("config_id", *_settings())
 
 
 @built_once
@@ -51,9 +56,8 @@ def _settings() -> list[Column]:
 
 def exchange_rates(configs: DataFrame) -> DataFrame:
     """One row per deployment and numeric rate. Remarks among the rates give none; only positive rates are usable."""
-    rates = read_settings(configs).select("*", F.explode("rates").alias("currency", "usd_rate"))
-    usable = F.col("usd_rate") > 0
-    return rates.select("config_id", "currency", "usd_rate", usable.alias("usable"), "valid_from", "valid_to")
+    rates = read_settings(configs).select("config_id", F.explode("rates").alias("currency", "usd_rate"))
+    return rates.withColumn("usable", F.col("usd_rate") > 0).join(timeline(configs), "config_id")
 
 
 def newest_rates(configs: DataFrame) -> DataFrame:
@@ -65,7 +69,8 @@ def with_settings(rows: DataFrame, configs: DataFrame, at: str) -> DataFrame:
     """Add the :func:`read_settings` columns of the deployment in force at each row's time ``at``; nulls if none was.
 
     Each deployment is listed under every day on which it held, which turns the range lookup into an equi-join on the
-    day. That calendar has one row per day and deployment, so Spark broadcasts it and ``rows`` is not shuffled.
+    day. That calendar has at most one short row for each day since 2000 plus one for each deployment. Spark broadcasts
+    it and the settings while they are under its size limit, so ``rows`` is not shuffled.
     """
     today = datetime.date.today()
 
@@ -73,13 +78,15 @@ def with_settings(rows: DataFrame, configs: DataFrame, at: str) -> DataFrame:
         # Times beyond the calendar share its first or last day; a null, the open end of the last deployment, is last.
         return F.greatest(F.least(F.col(moment).cast("date"), F.lit(today)), F.lit(_FIRST_DAY))
 
-    calendar = read_settings(configs).withColumn("_day", F.explode(F.sequence(day("valid_from"), day("valid_to"))))
+    calendar = timeline(configs).withColumn("_day", F.explode(F.sequence(day("valid_from"), day("valid_to"))))
     in_force = (
         (day(at) == F.col("_day"))
         & (F.col(at) >= F.col("valid_from"))
         & (F.isnull("valid_to") | (F.col(at) < F.col("valid_to")))
     )
-    return rows.drop(*calendar.columns).join(calendar, in_force, "left").drop("_day", "valid_from", "valid_to")
+    settings = read_settings(configs)
+    dated = rows.drop(*settings.columns).join(calendar, in_force, "left").drop("_day", "valid_from", "valid_to")
+    return dated.join(settings, "config_id", "left")
 
 
 def configured_rate(currency: str = "currency") -> Column:

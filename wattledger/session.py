@@ -47,6 +47,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.sql.session.timeZone", "UTC")
         # Recording a Python call site for every column expression makes wide plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One micro-batch can compile more classes than the default 100, and would then compile them all again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     if master:

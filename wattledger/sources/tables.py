@@ -17,7 +17,12 @@ _BUCKET_READERS = {
 }
 
 # The tables whose text is costly to parse, with their ids. Grouping by the id reuses the shuffle that spreads them.
-_TEXT_TABLE_IDS = {"model_responses": "response_id", "raw_documents": "document_id", "stored_files": "object_key"}
+_TEXT_TABLE_IDS = {
+    "arrival_events": "event_id",
+    "model_responses": "response_id",
+    "raw_documents": "document_id",
+    "stored_files": "object_key",
+}
 _SMALL_TABLE_BYTES = 256 * 2**20
 _MOST_SHARES = 64
 
