@@ -28,10 +28,10 @@ def json_candidate(text: Column) -> Column:
     """Where the JSON should be: in the first code fence, else between the outermost braces, else the whole text."""
     first_brace = F.instr(text, "{")
     last_brace = F.length(text) - F.length(F.substring_index(text, "}", -1))
-    return strip(
-        F.when(text.contains("```") & text.rlike(CODE_FENCE), F.regexp_extract(text, CODE_FENCE, 1))
+    return (
+        F.when(text.contains("```") & text.rlike(CODE_FENCE), strip(F.regexp_extract(text, CODE_FENCE, 1)))
         .when(first_brace.between(1, last_brace), text.substr(first_brace, last_brace - first_brace + 1))
-        .otherwise(text)
+        .otherwise(strip(text))
     )
 
 

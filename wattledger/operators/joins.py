@@ -25,8 +25,9 @@ def asof_join(
 ) -> DataFrame:
     """Give each event the ``version_id`` of its key's newest version that is not later than the event, or null.
 
-    Versions of the same instant are ranked by id. Events and versions are never paired: both are sorted into one
-    sequence, and each event takes the last version before it, from its own slice or else from an earlier one.
+    Keys and times must not be null. Versions of the same instant are ranked by id. Events and versions are never
+    paired: both are sorted into one sequence, and each event takes the last version before it, from its own slice or
+    else from an earlier one.
     """
     event_rows = events.select(
         F.struct(*keys).alias("key"),

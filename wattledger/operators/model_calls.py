@@ -67,7 +67,8 @@ def call_model(
     """Answer each of :func:`build_requests` in the layout of ``model_responses``; a failed call has an ``error``.
 
     The model gets a document's ``content`` if there is such a column, else its ``page_text``. Every action on the
-    result calls the model again, so write it to a table before using it.
+    result calls the model again, so write it to a table before using it. The requests are counted at once, to size
+    the tasks.
     """
     tasks = math.ceil(requests.count() / policy.documents_per_task)
     shares = requests.repartition(max(tasks, requests.sparkSession.sparkContext.defaultParallelism), "document_id")
@@ -82,4 +83,6 @@ def call_model(
     )
     duration = milliseconds_between("started_at", "responded_at").cast("int")
     flat = answers.select("document.*", "started_at", "responded_at", "raw_response", "error")
-    return flat.withColumns({"response_id": F.col("document_id"), "duration_ms": duration})
+    # A document is answered once, so its id can be the answer's. Failed calls get ids of their own.
+    response_id = F.when(F.isnull("error"), F.col("document_id")).otherwise(F.xxhash64("document_id", "responded_at"))
+    return flat.withColumns({"response_id": response_id, "duration_ms": duration})

@@ -6,6 +6,7 @@ writer at a time.
 """
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
@@ -19,24 +20,29 @@ from wattledger.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
-FULL, ADDED = "full", "added"
+FULL, ADDED, MERGED = "full", "added", "from"
 
-# Every so many additions a table is rewritten in one piece, provided they have grown to this share of its size.
-# That keeps the cost of rewriting proportional to the rows added, however large the table is.
+# Every so many commits the newest are merged, back to the oldest one whose successors add up to this share of its
+# size. A table thus has few live commits, and a large one is rewritten only when a comparable amount has been added.
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
-_DIGITS = 9
+_NAME = re.compile(rf"(\d{{9}})-({FULL}|{ADDED}|{MERGED}\d+)-?(.*)")
 
 
 class Commit(NamedTuple):
-    """One write: a ``full`` one supersedes all before it, an ``added`` one builds on them."""
+    """One write. An ``added`` one builds on those before it, ``from7`` stands for those from 7 on, ``full`` for all."""
 
     path: str
     number: int
     kind: str
     label: str
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the first commit that this one stands for."""
+        return {FULL: 1, ADDED: self.number}.get(self.kind) or int(self.kind.removeprefix(MERGED))
+
 
 class CommitFolder:
     """The numbered writes in one output folder, in any file format."""
@@ -48,18 +54,19 @@ class CommitFolder:
     def commit(self, writer: DataFrameWriter, kind: str = FULL, label: str = "") -> str:
         """Save ``writer`` as the next commit and return its path."""
         number = self._last_number() + 1
-        path = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + (f"-{label}" if label else "")
+        path = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         log.info("Wrote %s", path)
         return path
 
     def live(self) -> list[Commit]:
-        """The newest full commit and the additions after it, oldest first."""
+        """The commits that no later one stands for, oldest first."""
         commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.kind == FULL:
-                break
+        for attempt in self._attempts():
+            if (not commits or attempt.number < commits[-1].covers_from) and self._is_finished(attempt):
+                commits.append(attempt)
+                if attempt.kind == FULL:
+                    break
         return commits[::-1]
 
     def last_label(self) -> str | None:
@@ -74,16 +81,18 @@ class CommitFolder:
 
     def _attempts(self) -> Iterator[Commit]:
         """All writes, finished or not, newest first."""
-        for name in Location(self.spark, self.path).names_descending("[0-9]" * _DIGITS + "-*"):
-            number, kind, *label = name.split("-", 2)
-            if kind in (FULL, ADDED):
-                yield Commit(f"{self.path}/{name}", int(number), kind, "".join(label))
+        for name in Location(self.spark, self.path).names_descending("[0-9]*-*"):
+            if parts := _NAME.fullmatch(name):
+                yield Commit(f"{self.path}/{name}", int(parts[1]), kind=parts[2], label=parts[3])
 
     def _last_number(self) -> int:
         return next((attempt.number for attempt in self._attempts()), 0)
 
+    def _is_finished(self, attempt: Commit) -> bool:
+        return Location(self.spark, f"{attempt.path}/_SUCCESS").exists()
+
     def _newest_first(self) -> Iterator[Commit]:
-        return (attempt for attempt in self._attempts() if Location(self.spark, f"{attempt.path}/_SUCCESS").exists())
+        return filter(self._is_finished, self._attempts())
 
 
 class Table(CommitFolder):
@@ -95,7 +104,7 @@ class Table(CommitFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned rows."""
-        return self._scan(self.live())
+        return self._content(self.live())
 
     def read_added(self, label: str) -> DataFrame:
         """The rows that were added under ``label``."""
@@ -109,15 +118,29 @@ class Table(CommitFolder):
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` without touching stored ones. A write that repeats the last ``label`` is skipped."""
         self._write(rows, ADDED, label)
-        if self._worth_compacting():
-            self.compact()
+        if self._last_number() % COMPACTION_INTERVAL == 0:
+            self._merge_newest()
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it merges nothing."""
-        self.commit(self._arranged().write.format("parquet"), FULL, self.last_label() or "")
+        self._merge(self.live(), FULL)
+
+    def _merge_newest(self) -> None:
+        live = self.live()
+        sizes = [Location(self.spark, commit.path).size_bytes() for commit in live]
+        for index, size in enumerate(sizes):
+            if sum(sizes[index + 1 :]) > COMPACTION_SHARE * size:
+                self._merge(live[index:], f"{MERGED}{live[index].covers_from}" if index else FULL)
+                break
+
+    def _merge(self, commits: Sequence[Commit], kind: str) -> None:
+        self.commit(self._arranged(self._content(commits)).write.format("parquet"), kind, self.last_label() or "")
 
-    def _arranged(self) -> DataFrame:
-        return self.read().hint("rebalance")
+    def _content(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if label and label == self.last_label():
@@ -136,12 +159,6 @@ class Table(CommitFolder):
             return self._conformed(self.spark.range(0).limit(0))
         return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
 
-    def _worth_compacting(self) -> bool:
-        if self._last_number() % COMPACTION_INTERVAL:
-            return False
-        first, *added = [Location(self.spark, commit.path).size_bytes() for commit in self.live()]
-        return sum(added) > COMPACTION_SHARE * first
-
 
 class KeyedTable(Table):
     """A table with one row per key, on which :meth:`add` is an upsert.
@@ -155,9 +172,16 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.order = list(order)
 
-    def read(self) -> DataFrame:
-        """The winning row of every key. Only keys written since the first live commit are sorted out."""
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The winning rows of just the keys in ``wanted``."""
         commits = self.live()
+        if not commits:
+            return self._scan(commits)
+        keys = wanted.select(*self.keys).distinct()
+        return self._winners(self._numbered(commits).join(keys, self.keys, "left_semi"))
+
+    def _content(self, commits: Sequence[Commit]) -> DataFrame:
+        """The winning row of every key. Only keys written after the first commit are sorted out."""
         if len(commits) < 2:
             return self._scan(commits)
         base, changes = self._numbered(commits[:1]), self._numbered(commits[1:])
@@ -166,17 +190,9 @@ class KeyedTable(Table):
         settled = base.join(changed, self.keys, "left_anti").select(*self.schema.names)
         return settled.unionByName(self._winners(contested))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The winning rows of just the keys in ``wanted``."""
-        commits = self.live()
-        if not commits:
-            return self._scan(commits)
-        keys = wanted.select(*self.keys).distinct()
-        return self._winners(self._numbered(commits).join(keys, self.keys, "left_semi"))
-
-    def _arranged(self) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Each file then covers its own range of keys, so Parquet's statistics lead a key filter to one row group.
-        return self.read().orderBy(*self.keys)
+        return rows.orderBy(*self.keys)
 
     def _numbered(self, commits: Sequence[Commit]) -> DataFrame:
         # Paths differ first in the zero-padded commit number, so they sort in the order of writing.
