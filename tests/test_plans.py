@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, rows_of
-from wattledger.operators import answers, browsing, curation
+from wattledger.operators import answers, browsing, captions, curation, model_calls
 from wattledger.plans.catalog import named_queries
 from wattledger.sources.tables import load
 
@@ -29,6 +29,10 @@ ORDERS = {
 }
 
 
+def shuffle_keys(result) -> list[str]:
+    return re.findall(r"hashpartitioning\((\w+)", plan_of(result))
+
+
 @pytest.mark.parametrize("name", ORDERS)
 def test_result_is_sorted(spark, awkward_dir, name):
     columns, descending = ORDERS[name]
@@ -47,6 +51,16 @@ def test_the_top_invoices_need_no_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(QUERIES["top_invoices"](spark, sample_dir))
 
 
+def test_small_lookup_tables_cause_no_shuffle_of_the_large_ones(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/raw_documents.parquet")
+    names = ("invoices", "config_versions", "field_labels", "country_names")
+    invoices, configs, labels, countries = (load(spark, sample_dir, name) for name in names)
+    assert shuffle_keys(curation.revalue(invoices, configs)) == []
+    assert shuffle_keys(model_calls.build_requests(documents, configs)) == []
+    # The second shuffle only groups the country names.
+    assert shuffle_keys(captions.invoices_by_rules(documents, labels, countries))[:-1] == ["document_id"]
+
+
 def test_a_key_lookup_reaches_the_scan(spark, awkward_dir):
     found = browsing.get_invoice(load(spark, awkward_dir, "invoices"), "N-A")
     assert "EqualTo(record_key,N-A)" in plan_of(found)
@@ -56,9 +70,9 @@ def test_a_key_lookup_reaches_the_scan(spark, awkward_dir):
 def test_answers_are_parsed_once_and_shuffled_once(spark, sample_dir):
     responses = spark.read.parquet(f"{sample_dir}/model_responses.parquet")
     assert plan_of(answers.accepted(answers.parse_answers(responses))).count("parseJson") == 1
-    plan = plan_of(curation.current_records(curation.assess(responses, load(spark, sample_dir, "config_versions"))))
-    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["record_key"]
-    assert not re.search("NestedLoop|Cartesian|Python", plan)
+    records = curation.current_records(curation.assess(responses, load(spark, sample_dir, "config_versions")))
+    assert shuffle_keys(records) == ["record_key"]
+    assert not re.search("NestedLoop|Cartesian|Python", plan_of(records))
 
 
 @pytest.mark.parametrize("order", [browsing.SortOrder("currency", True), browsing.SortOrder("current_pue", False)])

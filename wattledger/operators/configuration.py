@@ -54,15 +54,20 @@ def _settings() -> list[Column]:
     ]
 
 
+def _rates(configs: DataFrame) -> DataFrame:
+    rates = read_settings(configs).select("config_id", F.explode("rates").alias("currency", "usd_rate"))
+    return rates.withColumn("usable", F.col("usd_rate") > 0)
+
+
 def exchange_rates(configs: DataFrame) -> DataFrame:
     """One row per deployment and numeric rate. Remarks among the rates give none; only positive rates are usable."""
-    rates = read_settings(configs).select("config_id", F.explode("rates").alias("currency", "usd_rate"))
-    return rates.withColumn("usable", F.col("usd_rate") > 0).join(timeline(configs), "config_id")
+    return _rates(configs).join(timeline(configs), "config_id")
 
 
 def newest_rates(configs: DataFrame) -> DataFrame:
-    """The usable rates of the last deployment."""
-    return exchange_rates(configs).where("valid_to IS NULL AND usable").select("currency", "usd_rate")
+    """The usable rates of the last deployment, which are never more than fit in one document."""
+    last = configs.orderBy(F.desc("deployed_at"), F.desc("config_id")).limit(1)
+    return _rates(last).where("usable").select("currency", "usd_rate")
 
 
 def with_settings(rows: DataFrame, configs: DataFrame, at: str) -> DataFrame:

@@ -91,7 +91,7 @@ def announced_files(events: DataFrame) -> DataFrame:
 
 def decode_arrivals(events: DataFrame) -> DataFrame:
     """The :func:`announced_files`, with redelivered notifications counted once."""
-    return announced_files(events.distinct())
+    return announced_files(events).distinct()
 
 
 def unannounced_documents(documents: DataFrame, events: DataFrame) -> DataFrame:
