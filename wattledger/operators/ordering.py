@@ -34,13 +34,22 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     shuffle partition, so a table with one row per slice is always small. The cuts come from a sample; storing the
     result makes every reader, and every retry of a lost task, see the same ones.
     """
+    return as_slices(rows.orderBy(*order))
+
+
+def as_slices(ordered: DataFrame) -> DataFrame:
+    """Like :func:`sorted_slices`, for rows that are already in order within and across their partitions."""
     numbers = {SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(numbers), "sorted")
+    return materialize(ordered.withColumns(numbers), "sorted")
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, total: str | None = None) -> DataFrame:
     """Number all rows from 1 in ``order`` as column ``name``, and put the row count in column ``total`` if given."""
-    sliced = sorted_slices(rows, order)
+    return number_slices(sorted_slices(rows, order), name, total)
+
+
+def number_slices(sliced: DataFrame, name: str, total: str | None = None) -> DataFrame:
+    """Replace the slice and serial of sliced rows by their position from 1, and their count if ``total`` is given."""
     in_order = Window.orderBy(SLICE)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shifts = (
@@ -53,7 +62,20 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, tot
         )
     )
     added = [(F.col(SERIAL) + F.col("_shift")).alias(name)] + ([F.col("_total").alias(total)] if total else [])
-    return sliced.join(F.broadcast(shifts), SLICE).select(*rows.columns, *added)
+    return sliced.join(F.broadcast(shifts), SLICE).select(*sliced.drop(SLICE, SERIAL).columns, *added)
+
+
+def with_sum_before(rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``amount`` over all rows that come earlier in ``order``."""
+    sliced = sorted_slices(rows, order)
+    earlier_slices = (
+        sliced.groupBy(SLICE)
+        .agg(F.sum(amount).alias("own"))
+        .select(SLICE, (F.sum("own").over(Window.orderBy(SLICE)) - F.col("own")).alias("_before"))
+    )
+    so_far = Window.partitionBy(SLICE).orderBy(SERIAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_before") + F.sum(amount).over(so_far) - F.col(amount)
+    return sliced.join(F.broadcast(earlier_slices), SLICE).select(*rows.columns, before.alias(name))
 
 
 def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:

@@ -5,13 +5,17 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.session import is_local
 
+Store = Callable[[DataFrame], DataFrame]
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may fall back to a temporary one."""
@@ -37,9 +41,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts lineage and fixes generated values."""
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like :func:`materialize` for the steps of one job, whose new folder is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    # Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    setting = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
