@@ -99,6 +99,15 @@ def test_sums_are_exact_in_any_order(spark):
     assert sums == {float(sum(map(exact, values), Decimal()))}
 
 
+def test_a_sum_of_many_trillions_keeps_its_cents(spark):
+    draw = random.Random(3)
+    values = [draw.randrange(10**11) / 100 for _ in range(100_000)]
+    rows = frame(spark, "value double", [{"value": value} for value in values])
+    total = arithmetic.exact_sum("value")
+    sums = {each for parts in (1, 3, 7) for each in rows.repartition(parts).agg(total, arithmetic.cents(total)).first()}
+    assert sums == {float(sum(map(exact, values), Decimal()))}
+
+
 def test_differences_keep_no_binary_error(spark):
     def less_a_million(value):
         return arithmetic.exact_add(value, F.lit(-1000000.1))

@@ -24,12 +24,18 @@ _LARGEST_NUDGE = 0.01
 def exact_sum(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values; null without any.
 
-    Each value is split into whole ten-thousandths and a rest that is usually zero. Doubles add the former exactly, and
-    so in any row order alike, up to a total of 900 billion; beyond it the sum is as precise as a plain one.
+    Each value is split into a whole number, whole ten-thousandths and a rest that is usually zero. Doubles add the
+    first two exactly, and so in any row order alike, up to a total of 9 quadrillion. The result keeps its cents for as
+    long as a double has digits for them, which is up to 70 trillion.
     """
     value = as_column(value)
     units = F.when(F.abs(value) < _MOST_UNITS / _UNITS, F.rint(value * _UNITS)).otherwise(0.0)
-    return F.sum(units) / _UNITS + F.sum(value - units / _UNITS)
+    whole = F.rint(units / _UNITS)
+    wholes, fractions = F.sum(whole), F.sum(units - whole * _UNITS)
+    # One division gives the double nearest to the decimal total, as long as the dividend is exact.
+    fits = F.abs(wholes) < _MOST_UNITS / _UNITS / 2
+    total = F.when(fits, (wholes * _UNITS + fractions) / _UNITS).otherwise(wholes + fractions / _UNITS)
+    return total + F.sum(value - units / _UNITS)
 
 
 def sum_or_zero(value: ColumnOrName) -> Column:

@@ -3,6 +3,8 @@
 A typed ``from_json`` cannot tell the number ``1e4`` from the string ``"1e4"``; a VARIANT can.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def with_parsed(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     return rows.withColumn(name, sealed).withColumn(name, evaluated_once(value))
 
 
+def quote_long_integers(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """JSON text in which integers of over 38 digits under the ``keys`` are strings; a VARIANT would round them."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)(-?[1-9]\d{{38,}}+)(?![.eE])', '$1"$2"')
+
+
 def member(document: ColumnOrName, path: str) -> Column:
     """The VARIANT under a key or dotted path of keys; null if there is none."""
     return F.variant_get(document, f"$.{path}", "variant")

@@ -44,7 +44,9 @@ def isolate_json(responses: DataFrame) -> DataFrame:
         .when(strict_json.is_object("answer"), "ok")
         .otherwise("not_object")
     )
-    return strict_json.with_parsed(candidates, "answer", "json_text").withColumn("status", status)
+    worded = [field for field in EXTRACTED_FIELDS if field not in NUMBER_FIELDS]
+    candidates = candidates.withColumn("_json", strict_json.quote_long_integers("json_text", worded))
+    return strict_json.with_parsed(candidates, "answer", "_json").withColumn("status", status).drop("_json")
 
 
 def audit_keys(responses: DataFrame) -> DataFrame:
