@@ -66,8 +66,20 @@ def exchange_rates(configs: DataFrame) -> DataFrame:
 
 def newest_rates(configs: DataFrame) -> DataFrame:
     """The usable rates of the last deployment, which are never more than fit in one document."""
-    last = configs.orderBy(F.desc("deployed_at"), F.desc("config_id")).limit(1)
-    return _rates(last).where("usable").select("currency", "usd_rate")
+    return _rates(_newest(configs)).where("usable").select("currency", "usd_rate")
+
+
+def newest_thresholds(configs: DataFrame) -> dict[str, float]:
+    """``high_value_usd`` and ``pue_threshold``, as far as the last deployment states them as numbers."""
+    settings = {"high_value_usd": "high_value_invoice_usd", "pue_threshold": "pue_warning_threshold"}
+    values = [strict_json.member("document", f"business_thresholds.{setting}") for setting in settings.values()]
+    document = strict_json.with_parsed(_newest(configs), "document", "content")
+    stated = document.select(*map(strict_json.as_number, values)).first() or ()
+    return {name: value for name, value in zip(settings, stated) if value is not None}
+
+
+def _newest(configs: DataFrame) -> DataFrame:
+    return configs.orderBy(F.desc("deployed_at"), F.desc("config_id")).limit(1)
 
 
 def with_settings(rows: DataFrame, configs: DataFrame, at: str) -> DataFrame:
@@ -94,6 +106,15 @@ def with_settings(rows: DataFrame, configs: DataFrame, at: str) -> DataFrame:
     return dated.join(settings, "config_id", "left")
 
 
+def with_named_settings(rows: DataFrame, configs: DataFrame) -> DataFrame:
+    """Add the :func:`read_settings` columns of the deployment that each row names by ``config_id``.
+
+    A setting that the rows already carry, such as the model that was called, stays as it is.
+    """
+    carried = [name for name in rows.columns if name != "config_id"]
+    return rows.join(read_settings(configs).drop(*carried), "config_id", "left")
+
+
 def configured_rate(currency: str = "currency") -> Column:
     """After :func:`with_settings`: the rate listed under exactly that currency, or null."""
     return F.try_element_at("rates", currency)

@@ -9,10 +9,15 @@ from wattledger.functions.columns import built_once, labels_where
 from wattledger.functions.dates import iso_time, month_of
 from wattledger.functions.keys import record_key, source_file
 from wattledger.operators.answers import accepted, extra_fields, parse_answers, verdicts
-from wattledger.operators.configuration import UNKNOWN_MODEL, configured_rate, newest_rates, with_settings
+from wattledger.operators.configuration import (
+    UNKNOWN_MODEL,
+    configured_rate,
+    newest_rates,
+    with_named_settings,
+    with_settings,
+)
 from wattledger.operators.ordering import latest_per_key
-from wattledger.operators.versions import WRITE_ORDER
-from wattledger.schemas import PIPELINE_VERSION, RECORD_COLUMNS
+from wattledger.schemas import INVOICE_TIME, PIPELINE_VERSION, RECORD_COLUMNS
 
 # The energy charge may miss the net amount by this much or by this percentage, as other fees are billed with it.
 ENERGY_TOLERANCE = 0.50
@@ -20,12 +25,14 @@ ENERGY_TOLERANCE_PERCENT = 5
 
 
 def convert_to_usd(answers: DataFrame, configs: DataFrame) -> DataFrame:
-    """Add ``usd_rate``, ``total_amount_usd`` and ``usd_status``, at the rates in force when the answer's batch began.
+    """Add ``usd_rate``, ``total_amount_usd`` and ``usd_status``, under the configuration that chose the answer's model.
 
-    Where no conversion is possible the status says why, and numbers that the answer itself states are kept.
+    That is the one named by the answer's ``config_id`` or, in a log without that column, the one in force when its
+    batch began. Where no conversion is possible the status says why, and numbers that the answer states are kept.
     """
-    rated = with_settings(answers, configs, "started_at").withColumn("_rate", configured_rate())
-    return rated.withColumns(_conversion()).drop("_rate", "rates")
+    is_named = "config_id" in answers.columns
+    configured = with_named_settings(answers, configs) if is_named else with_settings(answers, configs, "started_at")
+    return configured.withColumn("_rate", configured_rate()).withColumns(_conversion()).drop("_rate")
 
 
 @built_once
@@ -44,10 +51,19 @@ def _conversion() -> dict[str, Column]:
     return columns
 
 
+def energy_charge() -> Column:
+    """What the energy should cost: kWh × rate × PUE."""
+    return cents(F.col("total_volume_kwh") * F.col("base_rate") * F.col("current_pue"))
+
+
+def net_amount() -> Column:
+    """The total net of tax."""
+    return exact_add("total_amount", -F.col("tax_amount"))
+
+
 def energy_mismatch() -> Column:
-    """Whether kWh × rate × PUE is too far from the total net of tax; null if a figure is missing."""
-    charge = cents(F.col("total_volume_kwh") * F.col("base_rate") * F.col("current_pue"))
-    net = exact_add("total_amount", -F.col("tax_amount"))
+    """Whether the energy charge is too far from the net amount; null if a figure is missing."""
+    charge, net = energy_charge(), net_amount()
     tolerance = F.greatest(F.lit(ENERGY_TOLERANCE), net * ENERGY_TOLERANCE_PERCENT / 100)
     # The margin is far below a cent. It keeps a gap that equals the tolerance from exceeding it by a binary digit.
     return F.abs(charge - net) > tolerance * (1 + 1e-13)
@@ -73,8 +89,13 @@ def _warnings() -> Column:
 
 
 def stamp(checked: DataFrame) -> DataFrame:
-    """Add the record's key and provenance. All of it comes from the response, so a rerun stamps the same values."""
-    return checked.withColumns(_provenance())
+    """Add the record's key and provenance. All of it comes from the response, so a rerun stamps the same values.
+
+    A response that knows its document's ``uploaded_at`` passes it on as ``version_time``, so that the newest upload
+    wins its key in whatever order the model happened to answer.
+    """
+    version_time = iso_time("uploaded_at") if "uploaded_at" in checked.columns else F.lit(None).cast("string")
+    return checked.withColumns(_provenance() | {"version_time": version_time})
 
 
 @built_once
@@ -94,13 +115,13 @@ def _provenance() -> dict[str, Column]:
 def assess(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """Every response with the record it gives and the ``reason`` for which it is rejected, if it is."""
     records = stamp(collect_warnings(convert_to_usd(parse_answers(responses), configs)))
-    stored = ("record_key", "write_id", *RECORD_COLUMNS, "invoice_date_text", "extra_fields", "config_id")
-    return verdicts(records, *stored)
+    notes = ("invoice_date_text", "extra_fields", "config_id", "version_time")
+    return verdicts(records, "record_key", "write_id", *RECORD_COLUMNS, *notes)
 
 
 def current_records(assessed: DataFrame) -> DataFrame:
     """The newest accepted record of each key; a rejected answer never displaces one."""
-    return latest_per_key(accepted(assessed), ["record_key"], WRITE_ORDER)
+    return latest_per_key(accepted(assessed), ["record_key"], [F.expr(INVOICE_TIME), "write_id"])
 
 
 def quality_by_model(assessed: DataFrame) -> DataFrame:

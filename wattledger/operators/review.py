@@ -1,10 +1,10 @@
 """Stored invoices that a person should look at, and how trustworthy the store is as a whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import per, sum_or_zero
-from wattledger.functions.columns import holds, mapped, present
+from wattledger.functions.columns import holds, present
 from wattledger.functions.text import or_unknown
 from wattledger.operators.configuration import UNKNOWN_MODEL
 from wattledger.operators.joins import lookup_join
@@ -18,22 +18,6 @@ PUE_WARNING_THRESHOLD = 1.5
 # Invoices that agree in all of these bill the same charge.
 CHARGE = ["vendor", "period", "currency", "total_amount"]
 
-# What each kind of warning means to a reader; {} stands for the field that the code names.
-WARNING_MESSAGES = {
-    "unreadable": "The value of {} could not be read as a number and was dropped.",
-    "negative": "The value of {} was negative and was dropped.",
-    "below_one": "The value of {} was under 1, which no facility can reach, and was dropped.",
-    "bad_date": "The invoice date is in no known form and was kept as written.",
-    "bad_period": "The billing period is in no known form and was kept as written.",
-    "usd_no_currency": "The total was not converted, because the invoice names no currency.",
-    "usd_no_rates": "The total was not converted, because no exchange rates were configured.",
-    "usd_unsupported": "The total was not converted, because its currency has no exchange rate.",
-    "usd_bad_rate": "The total was not converted, because the configured rate is not positive.",
-    "tax_exceeds_total": "The tax is greater than the total.",
-    "energy_mismatch": "Energy times price times PUE is far from the total net of tax.",
-    "period_year": "The billing period and the invoice date lie in different years.",
-}
-
 
 def threshold_flags(
     invoices: DataFrame, high_value_usd: float = HIGH_VALUE_USD, pue_threshold: float = PUE_WARNING_THRESHOLD
@@ -47,18 +31,6 @@ def threshold_flags(
     )
 
 
-def explain_warnings(invoices: DataFrame) -> DataFrame:
-    """One row per stored warning with its kind, its field and a sentence; unknown kinds are repeated as stored."""
-    entries = invoices.select("record_key", F.posexplode("data_quality_warnings").alias("index", "warning"))
-    code = F.split(F.substring_index("warning", " ", 1), ":", 2)
-    message = F.replace(mapped("kind", WARNING_MESSAGES), F.lit("{}"), F.coalesce("field_name", F.lit("a field")))
-    return (
-        entries.where(present("warning"))
-        .withColumns({"warning_number": F.col("index") + 1, "kind": F.get(code, 0), "field_name": F.get(code, 1)})
-        .select("record_key", "warning_number", "kind", "field_name", F.coalesce(message, "warning").alias("message"))
-    )
-
-
 def warning_counts(invoices: DataFrame) -> DataFrame:
     """Per vendor and warning code, the number of warnings, of invoices with one, and their share of the vendor's."""
     codes = F.transform(F.array_compact("data_quality_warnings"), lambda text: F.substring_index(text, " ", 1))
@@ -97,12 +69,18 @@ def records_by_version(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _billing_order() -> Column:
+    """A value that is least for the first bill: by its date, then by when it was processed. Unknown comes last."""
+    times = [part for name in ("invoice_date", "processed_at") for part in (F.isnull(name), name)]
+    return F.struct(*times, "invoice_number")
+
+
 def _numbers_of_repeated_charges(invoices: DataFrame) -> DataFrame:
     """Each number, with its least key, of the charges that are stored more than once. A cheap count finds those few."""
     billed = invoices.where(present(*CHARGE, "invoice_number") & (F.col("total_amount") > 0))
     repeated = billed.groupBy(*CHARGE).count().where("count > 1")
     numbers = lookup_join(billed, repeated, CHARGE, "left_semi").groupBy(*CHARGE, "invoice_number")
-    return numbers.agg(F.min("record_key").alias("record_key"))
+    return numbers.agg(F.min("record_key").alias("record_key"), F.min(_billing_order()).alias("billed"))
 
 
 def double_billing(invoices: DataFrame) -> DataFrame:
@@ -123,11 +101,18 @@ def double_billing(invoices: DataFrame) -> DataFrame:
 
 
 def rebilled_invoices(invoices: DataFrame) -> DataFrame:
-    """The invoices to hold back from payment: every number of a double-billed charge but the least, one row each."""
+    """The invoices to hold back from payment: every number of a double-billed charge but the one billed first."""
     numbers = _numbers_of_repeated_charges(invoices)
-    originals = numbers.groupBy(*CHARGE).agg(F.min("invoice_number").alias("original_number"))
-    rebilled = lookup_join(numbers, originals, CHARGE).where("invoice_number <> original_number")
-    return rebilled.select("record_key", "invoice_number", "original_number", *CHARGE)
+    originals = numbers.groupBy(*CHARGE).agg(F.min("billed").alias("original"))
+    rebilled = lookup_join(numbers, originals, CHARGE).where("invoice_number <> original.invoice_number")
+    return rebilled.select(
+        "record_key",
+        "invoice_number",
+        F.col("original.invoice_number").alias("original_number"),
+        *CHARGE,
+        "billed.invoice_date",
+        F.col("original.invoice_date").alias("original_date"),
+    )
 
 
 def cost_outliers(invoices: DataFrame, factor: float = 3, min_invoices: int = 5) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import efficiency, estimates, review, spend, vendor_names
+from wattledger.operators import doubts, efficiency, estimates, review, spend, vendor_names
 from wattledger.sources.tables import load
 
 
@@ -17,8 +17,8 @@ def warning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored warning as a sentence for the person who checks the bill."""
-    return review.explain_warnings(load(spark, data_dir, "invoices"))
+    """Every stored warning, with its details, as a sentence for the person who checks the bill."""
+    return doubts.explain_warnings(load(spark, data_dir, "invoices"))
 
 
 def double_billing(spark: SparkSession, data_dir: str) -> DataFrame:

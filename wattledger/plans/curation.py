@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import intake
-from wattledger.operators import answers, configuration, curation
+from wattledger.operators import answers, configuration, curation, doubts
 from wattledger.schemas import NUMBER_FIELDS, RECORD_COLUMNS, TEXT_FIELDS
 from wattledger.scratch import scratch_folder
 from wattledger.sources.store import output_table
@@ -80,6 +80,11 @@ def collect_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_answer(checked, "data_quality_warnings", F.size("data_quality_warnings").alias("warning_count"))
 
 
+def warning_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every warning of every accepted answer with the value that raised it and, for a cross-check, the gap."""
+    return doubts.warning_values(curation.collect_warnings(_converted(spark, data_dir)))
+
+
 def curate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate all answers into an invoice store and a quarantine, and return the store."""
     output = scratch_folder(spark, "curated")

@@ -31,6 +31,10 @@ RECORD_TYPES = {name: sql_type for name, sql_type, _ in RECORD_LAYOUT}
 RECORD_COLUMNS = tuple(RECORD_TYPES)
 RECORD_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in RECORD_TYPES.items())
 
+# The time by which the records of one key are ranked: the upload of a record's document or the writing of its file
+# where the store knows that, else the time that the record itself states.
+INVOICE_TIME = "coalesce(version_time, processed_at)"
+
 # What is read from a bill, by kind of value. Numbers are listed in the order in which their warnings appear.
 TEXT_FIELDS = ("vendor", "invoice_number", "currency", "city", "country", "country_code")
 PUE_FIELDS = ("current_pue", "pue_cap")
