@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.amounts import plausible, read_amount
 from wattledger.functions.arithmetic import exact_add
-from wattledger.functions.columns import built_once, mapped, present
+from wattledger.functions.columns import built_once, evaluated_once, mapped, present
 from wattledger.functions.dates import month_of, read_date, read_period, real_date
 from wattledger.functions.text import SPACE, clean, strip, whole_phrase
 from wattledger.operators.answers import accepted, latest_per_document
@@ -61,44 +61,46 @@ def infer_origin(documents: DataFrame, countries: DataFrame) -> DataFrame:
     return located.select("document_id", "city", "country", "country_code", "currency", "currency_source")
 
 
-def _labelled_segments(documents: DataFrame, labels: DataFrame, how: str) -> DataFrame:
-    """One row per segment of a page, with the label of its caption and a ``match`` that sorts best first."""
-    captions = labels.select(F.lower("caption").alias("_caption"), "field_name", "priority")
-    segments, segment = F.split(F.coalesce("page_text", F.lit("")), r"[\n\r|]"), F.col("_segment")
-    caption = F.lower(strip(F.substring_index(F.substring_index(segment, ":", 1), "(", 1)))
-    value = strip(F.substr(segment, F.instr(segment, ":") + 1))
-    match = F.struct("priority", "_position", "field_name", F.col("_value").alias("raw_value"))
-    return (
-        documents.select("*", F.posexplode(segments).alias("_position", "_segment"))
-        .where(segment.contains(":") | (F.col("_position") == 0))
-        .withColumn("_caption", caption)
-        .join(captions, "_caption", how)
-        .withColumn("_value", F.when(F.isnotnull("field_name") & segment.contains(":"), value))
-        .withColumn("match", F.when(F.col("_value") != "", match))
-    )
+def _with_matches(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``matches``: every labelled value on the page, best first. The work stays within the row.
+
+    The captions, a short list kept by hand, are gathered into one map that all tasks get.
+    """
+    meanings = F.collect_list(F.struct("priority", "field_name"))
+    by_caption = labels.groupBy(F.lower("caption").alias("caption")).agg(meanings.alias("meanings"))
+    known = by_caption.agg(F.map_from_entries(F.collect_list(F.struct("caption", "meanings")))).scalar()
+
+    def matches_of(segment: Column, position: Column) -> Column:
+        caption = F.lower(strip(F.substring_index(F.substring_index(segment, ":", 1), "(", 1)))
+        value = strip(F.substr(segment, F.instr(segment, ":") + 1))
+
+        def match(label: Column) -> Column:
+            parts = {"priority": label["priority"], "position": position, "field_name": label["field_name"]}
+            return F.struct(*[part.alias(name) for name, part in parts.items()], value.alias("raw_value"))
+
+        return F.transform(F.coalesce(F.try_element_at("_captions", caption), F.array()), match)
+
+    segments = F.filter(F.split(F.coalesce("page_text", F.lit("")), r"[\n\r|]"), lambda segment: segment.contains(":"))
+    matches = F.filter(F.flatten(F.transform(segments, matches_of)), lambda match: match["raw_value"] != "")
+    return documents.withColumn("_captions", known).withColumn("matches", evaluated_once(F.sort_array(matches)))
 
 
 def labelled_fields(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The value printed behind each field's best caption: the one of lowest priority, then the first on the page."""
-    matches = _labelled_segments(documents, labels, "inner")
-    best = matches.groupBy("document_id", "field_name").agg(F.min("match").alias("best"))
-    return best.where(F.isnotnull("best")).select("document_id", "field_name", "best.raw_value", "best.priority")
+    best = F.transform(F.array_distinct("matches.field_name"), _best_match)
+    found = _with_matches(documents, labels).select("document_id", F.inline(best))
+    return found.select("document_id", "field_name", "raw_value", "priority")
+
+
+def _best_match(field: Column) -> Column:
+    return F.get("matches", F.array_position("matches.field_name", field).cast("int") - 1)
 
 
 def _printed_values(documents: DataFrame, labels: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per document with its letterhead and a column of raw text per field, from a single pass over the text."""
-    letterhead = F.struct(_line(1).alias("first_line"), "currency", "country_code")
-    pages = _with_origin(documents, countries).select("document_id", "page_text", letterhead.alias("letterhead"))
-    # The first segment carries the letterhead, so that a page without any known caption still has a row.
-    segments = _labelled_segments(pages, labels, "left").where("field_name IS NOT NULL OR _position = 0")
-    # A page's matches are parts of its text, so their list is never larger than the page was.
-    grouped = segments.groupBy("document_id").agg(
-        F.collect_list(F.when(F.col("_position") == 0, F.col("letterhead")))[0].alias("letterhead"),
-        F.sort_array(F.collect_list("match")).alias("matches"),
-    )
-    places = {field: F.array_position("matches.field_name", field).cast("int") - 1 for field in CAPTIONED_FIELDS}
-    values = [F.get("matches", place)["raw_value"].alias(field) for field, place in places.items()]
-    return grouped.select("document_id", "letterhead.*", *values)
+    """One row per document with its letterhead and a column of raw text per field."""
+    values = [_best_match(F.lit(field))["raw_value"].alias(field) for field in CAPTIONED_FIELDS]
+    pages = _with_matches(_with_origin(documents, countries), labels)
+    return pages.select("document_id", _line(1).alias("first_line"), "currency", "country_code", *values)
 
 
 @built_once

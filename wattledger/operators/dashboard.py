@@ -7,6 +7,7 @@ from wattledger.functions.arithmetic import cents, exact_sum, per, round_half_up
 from wattledger.functions.columns import built_once, holds
 from wattledger.functions.text import or_unknown
 from wattledger.operators.browsing import listing_rank
+from wattledger.operators.ordering import with_position
 from wattledger.operators.review import PUE_WARNING_THRESHOLD
 
 DIMENSIONS = ("vendor", "period", "currency")
@@ -109,10 +110,13 @@ def _groups(invoices: DataFrame) -> DataFrame:
 
 
 def filter_choices(invoices: DataFrame) -> DataFrame:
-    """The distinct vendors, periods and currencies, each in the order in which the list first shows them."""
-    dimension = F.coalesce(*[F.when(F.isnotnull(name), name) for name in DIMENSIONS])
-    choices = _groups(invoices).withColumns({"dimension": dimension, "choice": F.coalesce(*DIMENSIONS)})
-    return choices.orderBy("dimension", F.desc("rank")).select("dimension", "choice", "invoice_count")
+    """The distinct currencies, periods and vendors, each in the order in which the list first shows them.
+
+    ``position`` numbers all rows in that order.
+    """
+    dimension = F.coalesce(*[F.when(F.isnotnull(name), name) for name in DIMENSIONS]).alias("dimension")
+    choices = _groups(invoices).select(dimension, F.coalesce(*DIMENSIONS).alias("choice"), "invoice_count", "rank")
+    return with_position(choices, ["dimension", F.desc("rank")], "position").drop("rank").orderBy("position")
 
 
 def stats_document(invoices: DataFrame) -> DataFrame:
