@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.schemas import TABLE_SCHEMAS
+from wattledger.sources.commits import CommitFolder
 
 _DUCKDB_TYPES = {
     "timestamp_ntz": "timestamp",
@@ -109,6 +111,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def crash_after_writes(count: int):
+    """A context in which a job or stream fails as soon as so many writes to output tables have been finished."""
+    commit, written = CommitFolder.commit, []
+
+    def commit_and_crash(*arguments):
+        written.append(commit(*arguments))
+        if len(written) == count:
+            raise OSError("simulated crash")
+        return written[-1]
+
+    return mock.patch.object(CommitFolder, "commit", commit_and_crash)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()

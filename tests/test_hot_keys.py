@@ -52,6 +52,18 @@ def test_positions_equal_a_single_row_numbering(rows):
     assert_same_rows(ordering.with_position(rows, order, "position", "total"), rows_of(expected))
 
 
+def test_running_sums_equal_a_single_window(rows):
+    expected = rows.withColumn("before", F.sum("moment").over(Window.orderBy("name", "id")) - F.col("moment"))
+    assert_same_rows(ordering.with_sum_before(rows, ["name", "id"], "moment", "before"), rows_of(expected))
+
+
+def test_shares_hold_all_rows_once_and_in_order(rows):
+    expected = [row["id"] for row in sorted(skewed_rows(1), key=lambda row: (row["name"], row["id"]))]
+    shares = ordering.in_shares(rows, ["name", "id"], 400)
+    found = [({row.id for row in share.collect()}, count) for share, count in shares]
+    assert found == [(set(expected[:400]), 400), (set(expected[400:800]), 400), (set(expected[800:]), 100)]
+
+
 def test_neighbours_equal_a_window_over_the_whole_key(rows):
     window, carried = Window.partitionBy("name").orderBy("moment", "id"), F.struct("id", "amount")
     naive = {"place": F.row_number(), "previous": F.lag(carried), "following": F.lead(carried)}

@@ -14,12 +14,13 @@ import pytest
 from tests.brute_force.intake import arrival_attempts
 from tests.brute_force.store import revalue_usd
 from tests.brute_force.values import grouped, newest, pick
-from tests.support import assert_same_rows, rows_of, table_rows, write_table
+from tests.support import assert_same_rows, crash_after_writes, rows_of, table_rows, write_table
 from wattledger import cli
 from wattledger.jobs import delivery, intake, maintenance
 from wattledger.models import CallPolicy
+from wattledger.operators.intake import scan_documents
 from wattledger.operators.reports import STANDARD_REPORTS
-from wattledger.plans import analysis, reports
+from wattledger.plans import reports
 from wattledger.schemas import RECORD_COLUMNS
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import load, read_table, table_path
@@ -99,14 +100,15 @@ def test_failed_arrivals_fail_the_command_and_successes_stay_stored(spark, awkwa
         assert cli.main(["process-arrivals", *options, "--output", output]) == 1
         assert capsys.readouterr().out == f"{len(attempts) - len(successes)} of {len(attempts)} record(s) failed\n"
         assert_same_rows(stored("invoices", *RECORD_COLUMNS), [pick(winner, *RECORD_COLUMNS) for winner in winners])
-        assert_same_rows(stored("outcomes"), [outcome for outcome, _ in attempts])
+        timed = [outcome | {"duration_ms": answer and answer["duration_ms"]} for outcome, answer in attempts]
+        assert_same_rows(stored("outcomes"), timed)
 
 
 def test_extraction_retries_keeps_errors_and_resumes(spark, tmp_path, configs, output, stored):
     pages = {"fine.pdf": "fine", "flaky.png": "flaky", "down.jpg": "down", "sheet.xlsx": "unsupported"}
     rows = [
         {"document_id": number, "bucket_name": "bills", "object_key": f"raw/invoices/{name}", "uploaded_at": NOON}
-        | {"page_text": text}
+        | {"page_text": text, "size_bytes": len(text)}
         for number, (name, text) in enumerate(pages.items())
     ]
     rows.append(rows[0] | {"document_id": 9, "uploaded_at": datetime.datetime(1990, 1, 1)})
@@ -133,6 +135,36 @@ def test_extraction_retries_keeps_errors_and_resumes(spark, tmp_path, configs, o
     assert answers() == first | {2: "second run"}
 
 
+def test_an_extraction_that_stops_halfway_keeps_its_shares(spark, tmp_path, configs, output, stored):
+    upload = {"bucket_name": "bills", "object_key": "raw/invoices/a.pdf", "uploaded_at": NOON, "size_bytes": 1}
+    for part, name in enumerate(["a b", "c%", "d"]):
+        rows = [upload | {"document_id": number, "page_text": str(number)} for number in range(part, 10, 3)]
+        write_table(tmp_path / f"documents/{name}.parquet", "raw_documents", rows)
+
+    def extract(run: str) -> None:
+        def connect():
+            return lambda request: f"{run} {request.content}"
+
+        intake.extract(spark, f"{tmp_path}/documents", configs, output, connect, CallPolicy(documents_per_commit=3))
+
+    with crash_after_writes(2), pytest.raises(OSError, match="simulated crash"):
+        extract("first")
+    extract("second")
+    runs = dict.fromkeys([0, 3, 6, 9, 1, 4], "first") | dict.fromkeys([7, 2, 5, 8], "second")
+    expected = [{"document_id": number, "raw_response": f"{run} {number}"} for number, run in runs.items()]
+    assert_same_rows(stored("model_responses", "document_id", "raw_response"), expected)
+
+
+def test_every_landed_file_is_a_document_whatever_its_name_and_size(spark, tmp_path):
+    texts = {"_scan.pdf": "a", ".a.pdf": "b", "empty.pdf": "", "_old/[1] x=y:z/.b.gz": "c", "a.pdf._COPYING_": "d"}
+    for name, text in texts.items():
+        (tmp_path / "raw/invoices" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw/invoices" / name).write_text(text)
+    documents = read_table(spark, str(tmp_path), "raw_documents")
+    assert {row.object_key.removeprefix("raw/invoices/"): row.page_text for row in documents.collect()} == texts
+    assert dict(scan_documents(documents).groupBy("error").count().collect()) == {None: 3, "unsupported_type": 2}
+
+
 def test_files_in_a_bucket_reach_a_report_through_the_command_line(spark, tmp_path, configs, output, capsys):
     landing = tmp_path / "bills/raw/invoices"
     landing.mkdir(parents=True)
@@ -158,7 +190,8 @@ def test_a_merge_that_stopped_halfway_can_be_run_again(spark, inputs, output, st
     writes, invoices = inputs("invoice_writes", "invoices")
     maintenance.merge_writes(spark, writes, output, invoices)
     complete = stored("invoices")
-    Path(output_table(spark, output, "invoices").live()[-1].path, "_SUCCESS").unlink()
+    for marker in sorted(Path(output).glob("invoices/*/_SUCCESS"))[1:]:
+        marker.unlink()
     assert len(stored("invoices")) < len(complete)
     for _ in range(2):
         maintenance.merge_writes(spark, writes, output, invoices)
@@ -187,20 +220,30 @@ def test_a_real_folder_is_loaded_listed_and_summed_without_its_broken_files(spar
     folder = Path(bucket, "processed/invoices")
     folder.mkdir(parents=True)
     bodies = {"A 1.json": b'{\n"total_amount_usd": "2.50"\n}', "notes.txt": b"{}"}
-    bodies |= {"cut.json": b'{"ven', "bytes.json": b"\xff"}
+    bodies |= {"cut.json": b'{"ven', "bytes.json": b"\xff", "E.json": b"", "_B.json": b"{}"}
     for name, body in bodies.items():
         (folder / name).write_bytes(body)
-    unreadable = [{"object_key": f"processed/invoices/{name}.json"} for name in ("cut", "bytes")]
+    unreadable = [{"object_key": f"processed/invoices/{name}.json"} for name in ("cut", "bytes", "E")]
+    records = [{"record_key": "A 1", "total_amount_usd": 2.5}, {"record_key": "_B", "total_amount_usd": None}]
 
-    assert [row.list_position for row in delivery.list_files(spark, bucket, output).collect()] == [1]
+    assert sorted(row.list_position for row in delivery.list_files(spark, bucket, output).collect()) == [1, 2]
     assert_same_rows(stored("unreadable_files", "object_key"), unreadable)
     for _ in range(2):
         maintenance.load_stored_files(spark, bucket, output)
-        assert stored("invoices", "record_key", "total_amount_usd") == [{"record_key": "A 1", "total_amount_usd": 2.5}]
+        assert_same_rows(stored("invoices", "record_key", "total_amount_usd"), records)
         assert_same_rows(stored("unreadable_files", "object_key"), unreadable)
     [document] = Path(delivery.export_stats(spark, bucket, output).path).glob("*.json")
     [period] = json.loads(document.read_text())["by_period"]
-    assert period == {"period": "Unknown", "total_usd": 2.5, "invoice_count": 1}
+    assert period == {"period": "Unknown", "total_usd": 2.5, "invoice_count": 2}
+
+
+def test_a_rewritten_file_replaces_its_earlier_load(spark, tmp_path, output, stored):
+    file = tmp_path / "bills/processed/invoices/A.json"
+    file.parent.mkdir(parents=True)
+    for record in ({"vendor": "Old", "processed_at": "2099-01-01T00:00:00+00:00"}, {"vendor": "New"}):
+        file.write_text(json.dumps(record))
+        maintenance.load_stored_files(spark, f"{tmp_path}/bills", output)
+        assert stored("invoices", "vendor", "processed_at") == [{"processed_at": None} | record]
 
 
 def test_the_published_table_returns_every_record_unchanged(spark, data_dir):
@@ -225,9 +268,10 @@ def test_publishing_leaves_a_foreign_table_alone(spark, tmp_path, inputs, output
 def test_a_bucket_is_queried_in_place_until_a_file_breaks(spark, tmp_path):
     folder = tmp_path / "processed/invoices"
     folder.mkdir(parents=True)
-    (folder / "A 1+%ä.json").write_text('{"vendor": "Acme", "meter": 7}')
+    (folder / "_SUCCESS").write_text("done")
+    (folder / "_A 1+%ä.json").write_text('{"vendor": "Acme", "meter": 7}')
     [record] = read_table(spark, str(tmp_path), "invoices").collect()
-    assert (record.record_key, record.vendor, record.period) == ("A 1+%ä", "Acme", None)
+    assert (record.record_key, record.vendor, record.period) == ("_A 1+%ä", "Acme", None)
     (folder / "cut.json").write_text('{"vendor"')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         read_table(spark, str(tmp_path), "invoices").collect()
@@ -256,13 +300,16 @@ def test_an_unknown_report_is_refused(spark, inputs, output):
         delivery.export_reports(spark, *inputs("invoices"), output, ["profit"])
 
 
-def test_every_warning_is_explained(spark, tmp_path):
-    warnings = ["negative:tax_amount -3", None, "hand_checked twice"]
-    write_table(tmp_path / "invoices.parquet", "invoices", [{"record_key": "A", "data_quality_warnings": warnings}])
-    assert sorted(map(tuple, analysis.explain_warnings(spark, str(tmp_path)).collect())) == [
-        ("A", 1, "negative", "tax_amount", "The value of tax_amount was negative and was dropped."),
-        ("A", 3, "hand_checked", None, "hand_checked twice"),
-    ]
+@pytest.mark.parametrize(
+    "thresholds, flagged", [({"high_value_invoice_usd": 100}, "AB"), ({"pue_warning_threshold": 2}, "")]
+)
+def test_the_newest_configuration_sets_the_thresholds(spark, tmp_path, thresholds, flagged):
+    rows = [{"record_key": "A", "total_amount_usd": 100.0}, {"record_key": "B", "current_pue": 1.6}]
+    contents = [json.dumps({"business_thresholds": own}) for own in ({"high_value_invoice_usd": 1}, thresholds)]
+    deployments = [{"config_id": number, "deployed_at": NOON, "content": own} for number, own in enumerate(contents)]
+    invoices = write_table(tmp_path / "invoices.parquet", "invoices", rows)
+    configs = write_table(tmp_path / "configs.parquet", "config_versions", deployments)
+    assert {row.record_key for row in cli.flag_for_review(spark, invoices, configs).collect()} == set(flagged)
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)

@@ -26,6 +26,7 @@ ORDERS = {
     "stats_by_period": (["period"], False),
     "stats_by_currency": (["total_usd"], True),
     "currency_share": (["total_usd"], True),
+    "filter_choices": (["position"], False),
 }
 
 
@@ -52,13 +53,13 @@ def test_the_top_invoices_need_no_shuffle(spark, sample_dir):
 
 
 def test_small_lookup_tables_cause_no_shuffle_of_the_large_ones(spark, sample_dir):
-    documents = spark.read.parquet(f"{sample_dir}/raw_documents.parquet")
-    names = ("invoices", "config_versions", "field_labels", "country_names")
-    invoices, configs, labels, countries = (load(spark, sample_dir, name) for name in names)
+    names = ("raw_documents", "invoices", "config_versions", "field_labels", "country_names")
+    documents, invoices, configs, labels, countries = (load(spark, sample_dir, name) for name in names)
     assert shuffle_keys(curation.revalue(invoices, configs)) == []
     assert shuffle_keys(model_calls.build_requests(documents, configs)) == []
-    # The second shuffle only groups the country names.
-    assert shuffle_keys(captions.invoices_by_rules(documents, labels, countries))[:-1] == ["document_id"]
+    # What is left only groups the captions and the country names by their lower-cased spelling.
+    assert set(shuffle_keys(captions.labelled_fields(documents, labels))) == {"_groupingexpression"}
+    assert set(shuffle_keys(captions.invoices_by_rules(documents, labels, countries))) == {"_groupingexpression"}
 
 
 def test_a_key_lookup_reaches_the_scan(spark, awkward_dir):
@@ -68,7 +69,7 @@ def test_a_key_lookup_reaches_the_scan(spark, awkward_dir):
 
 
 def test_answers_are_parsed_once_and_shuffled_once(spark, sample_dir):
-    responses = spark.read.parquet(f"{sample_dir}/model_responses.parquet")
+    responses = load(spark, sample_dir, "model_responses")
     assert plan_of(answers.accepted(answers.parse_answers(responses))).count("parseJson") == 1
     records = curation.current_records(curation.assess(responses, load(spark, sample_dir, "config_versions")))
     assert shuffle_keys(records) == ["record_key"]

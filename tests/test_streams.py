@@ -12,14 +12,16 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.brute_force import BRUTE_FORCE
-from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_table
+from tests.brute_force.curation import in_force
+from tests.brute_force.values import oldest_first
+from tests.support import assert_same_rows, crash_after_writes, rows_of, run_sql, table_rows, write_table
 from wattledger.models import offline_model
 from wattledger.plans import intake as intake_queries
 from wattledger.plans import streams
 from wattledger.plans.catalog import sql_statements
-from wattledger.sources.commits import CommitFolder
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import table_path
 from wattledger.streaming import intake, latency, records
@@ -59,16 +61,6 @@ def forget_last_batch(output: str) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def crash_after_first_write():
-    commit = CommitFolder.commit
-
-    def commit_and_crash(*arguments):
-        commit(*arguments)
-        raise OSError("simulated crash")
-
-    return mock.patch.object(CommitFolder, "commit", commit_and_crash)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_restarts_replays_and_crashes(spark, awkward_dir, tmp_path, name):
     stream, output = STREAMS[name], str(tmp_path / "output")
@@ -83,7 +75,7 @@ def test_stream_survives_restarts_replays_and_crashes(spark, awkward_dir, tmp_pa
         stream.start(spark, *locations, output, pace=Pace(files_per_batch=1)).awaitTermination()
 
     deliver_and_run(0, 1)
-    with crash_after_first_write(), pytest.raises(StreamingQueryException, match="simulated crash"):
+    with crash_after_writes(1), pytest.raises(StreamingQueryException, match="simulated crash"):
         deliver_and_run(2)
     deliver_and_run()
     forget_last_batch(output)
@@ -131,26 +123,107 @@ def test_a_running_stream_picks_up_new_rates(spark, tmp_path):
     assert dict(amounts.collect()) == {"1": 10, "2": 16}
 
 
-def test_uploads_are_ingested_and_a_replay_calls_no_model(spark, tmp_path):
-    bucket, configs = tmp_path / "bills", tmp_path / "configs"
-    landing, output = bucket / "raw/invoices", str(bucket / "ledger")
-    landing.mkdir(parents=True)
-    deploy(configs, 1, datetime.datetime(2001, 1, 1), 0.8)
+def bill(number: object, total: float) -> str:
+    return f"Acme\nInvoice No: {number}\nDate: 1/5/25\nTotal: {total}"
+
+
+def totals(spark, output: str) -> dict[str, float]:
+    return dict(table("invoices")(spark, output).select("record_key", "total_amount").collect())
+
+
+@pytest.fixture
+def landing(tmp_path):
+    deploy(tmp_path / "configs", 1, datetime.datetime(2001, 1, 1), 0.8)
+    (tmp_path / "bills/raw/invoices").mkdir(parents=True)
+    return tmp_path / "bills/raw/invoices"
+
+
+def test_every_upload_is_ingested_and_a_replay_calls_no_model(spark, tmp_path, landing):
+    output = f"{tmp_path}/bills/ledger"
 
     def run(connect) -> None:
-        intake.ingest(spark, str(bucket), str(configs), output, connect).awaitTermination()
+        intake.ingest(spark, f"{tmp_path}/bills", f"{tmp_path}/configs", output, connect).awaitTermination()
 
-    (landing / "first.pdf").write_text("Acme\nInvoice No: 1\nDate: 1/5/25\nTotal: 10")
-    (landing / "letter.pdf").write_text("Dear customer")
+    uploads = {"invoice.pdf": bill(1, 10), "_scan.pdf": bill(2, 20), ".a.pdf": bill(3, 30)}
+    for name, text in (uploads | {"letter.pdf": "Dear customer", "empty.pdf": ""}).items():
+        (landing / name).write_text(text)
     run(offline_model)
-    (landing / "corrected.pdf").write_text("Acme\nInvoice No: 1\nDate: 1/5/25\nTotal: 12")
-    with crash_after_first_write(), pytest.raises(StreamingQueryException, match="simulated crash"):
+    (landing / "corrected.pdf").write_text(bill(1, 12))
+    (landing / "invoice.pdf").write_text(bill(4, 40))
+    with crash_after_writes(1), pytest.raises(StreamingQueryException, match="simulated crash"):
         run(offline_model)
-    run(lambda: lambda request: "called again")
+    for _ in range(2):
+        run(lambda: lambda request: "called again")
+
+    assert totals(spark, output) == {"1": 12, "2": 20, "3": 30, "4": 40}
+    rejected = {row.source_file for row in table("quarantine")(spark, output).collect()}
+    assert rejected == {"s3://bills/raw/invoices/letter.pdf", "s3://bills/raw/invoices/empty.pdf"}
+
+
+def test_notifications_take_their_files_through_the_model(spark, tmp_path, landing):
+    output, locations = f"{tmp_path}/output", [f"{tmp_path}/{name}" for name in ("events", "bills", "configs")]
+
+    def announce_and_run(event_id: int, *names: str, bucket: str = "bills") -> None:
+        entries = [{"s3": {"bucket": {"name": bucket}, "object": {"key": f"raw/invoices/{name}"}}} for name in names]
+        event = {"event_id": event_id, "sent_at": NOON, "payload": json.dumps({"Records": entries})}
+        write_table(tmp_path / f"events/{event_id}.parquet", "arrival_events", [event, event])
+        intake.ingest_announced(spark, *locations, output, offline_model).awaitTermination()
+
+    for number, name in enumerate(["my bill.pdf", "unannounced.pdf", "../outside.pdf"], start=1):
+        (landing / name).write_text(bill(number, 10))
+    missing = ["gone.pdf", "../outside.pdf", "x" * 300 + ".pdf"]
+    announce_and_run(1, "my+bill.pdf", *missing)
+    (landing / "my bill.pdf").write_text(bill(4, 40))
+    announce_and_run(2, "my%20bill.pdf")
+    announce_and_run(3, "unannounced.pdf", bucket="another")
+
+    assert totals(spark, output) == {"1": 10, "4": 40}
+    errors = table("model_responses")(spark, output).dropna(subset="error").select("object_key", "error")
+    assert dict(errors.collect()) == {f"raw/invoices/{name}": "not_found" for name in missing}
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_newest_upload_wins_under_the_configuration_that_read_it(spark, sample_dir, tmp_path, files_per_batch):
+    documents, output = table_rows(sample_dir, "raw_documents"), str(tmp_path / "output")
+    for part in range(3):
+        write_table(tmp_path / f"documents/{part}.parquet", "raw_documents", documents[part::3])
+
+    def connect():
+        fields = {"invoice_date": "1/5/25", "currency": "EUR", "total_amount": 8}
+        return lambda asked: json.dumps(fields | {"vendor": asked.model_id, "invoice_number": len(asked.content or "")})
+
+    locations = f"{tmp_path}/documents", table_path(sample_dir, "config_versions"), output
+    intake.ingest(spark, *locations, connect, pace=Pace(files_per_batch=files_per_batch)).awaitTermination()
+
+    ready = {row["document_id"] for row in BRUTE_FORCE["build_model_requests"](sample_dir) if row["status"] == "ready"}
+    expected = {}
+    for upload in oldest_first([row for row in documents if row["document_id"] in ready], "uploaded_at", "document_id"):
+        config = in_force(sample_dir, upload["uploaded_at"])
+        rate = config["rates"].get("EUR", 0)
+        settings = config["config_id"], config["model_id"], config["model_id"], rate if rate > 0 else None
+        expected[str(len(upload["page_text"] or ""))] = (upload["document_id"], *settings)
+    columns = ("record_key", "write_id", "config_id", "vendor", "bedrock_model_used", "usd_rate")
+    assert {row[0]: row[1:] for row in table("invoices")(spark, output).select(*columns).collect()} == expected
+    assert len(expected) < len(ready) / 2
+
+
+@pytest.mark.parametrize("name", ["stream_stats", "stream_upload_latency"])
+def test_a_small_batch_touches_only_its_own_part_of_a_long_history(spark, sample_dir, tmp_path, name):
+    stream, output = STREAMS[name], str(tmp_path / "output")
 
-    assert [row.total_amount for row in table("invoices")(spark, output).collect()] == [12]
-    [rejected] = table("quarantine")(spark, output).collect()
-    assert rejected.source_file == "s3://bills/raw/invoices/letter.pdf"
+    def deliver_and_run(file: str, part: slice):
+        for source in stream.inputs:
+            write_table(tmp_path / source / file, source, table_rows(sample_dir, source)[part])
+        query = stream.start(spark, *[str(tmp_path / source) for source in stream.inputs], output)
+        query.awaitTermination()
+        return query.lastProgress
+
+    deliver_and_run("history.parquet", slice(3, None))
+    with mock.patch.object(DataFrameReader, "parquet", side_effect=AssertionError("a table was read")):
+        [state] = deliver_and_run("late.parquet", slice(3)).stateOperators
+    assert state.numRowsUpdated < state.numRowsTotal / 100
+    expected = run_sql(sample_dir, sql_statements()[name])
+    assert_same_rows(stream.read(spark, output), expected)
 
 
 def test_stream_and_batch_send_the_same_documents_to_the_model(spark, data_dir):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.jobs import delivery, intake, maintenance
 from wattledger.models import CallPolicy
-from wattledger.operators import browsing
+from wattledger.operators import browsing, configuration, review
 from wattledger.operators.reports import STANDARD_REPORTS
 from wattledger.plans.catalog import named_queries
 from wattledger.session import build_session
@@ -52,6 +52,12 @@ def get_invoice(spark: SparkSession, invoices: str, key: str) -> DataFrame:
     return browsing.get_invoice(read_table(spark, invoices, "invoices"), key)
 
 
+def flag_for_review(spark: SparkSession, invoices: str, configs: str) -> DataFrame:
+    """Show the invoices that pass a business threshold of the newest configuration."""
+    thresholds = configuration.newest_thresholds(read_table(spark, configs, "config_versions"))
+    return review.threshold_flags(read_table(spark, invoices, "invoices"), **thresholds)
+
+
 # A command's options are its function's parameters, and its help is that function's docstring.
 COMMANDS: dict[str, Callable] = {
     "extract": intake.extract,
@@ -69,6 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "export-stats": delivery.export_stats,
     "list-files": delivery.list_files,
     "stream-ingest": intake_streams.ingest,
+    "stream-announced": intake_streams.ingest_announced,
     "stream-curate": intake_streams.curate,
     "stream-outcomes": intake_streams.count_outcomes,
     "stream-arrivals": intake_streams.register_arrivals,
@@ -80,10 +87,12 @@ COMMANDS: dict[str, Callable] = {
     "show": show_table,
     "browse": browse,
     "get": get_invoice,
+    "flag": flag_for_review,
 }
 
 OPTIONS = {
     "documents": {"help": "table of raw documents, or the top of a bucket with a raw/invoices/ folder"},
+    "bucket": {"help": "top of the bucket that the notifications are about"},
     "events": {"help": "table of arrival notifications"},
     "responses": {"help": "table of model answers"},
     "configs": {"help": "table of deployed configurations"},
@@ -99,6 +108,7 @@ OPTIONS = {
     "statement": {"help": "a SQL query on the view 'invoices'"},
     "connect": {"help": "function that returns the model", "metavar": "MODULE:FUNCTION", "type": pkgutil.resolve_name},
     "documents_per_task": {"help": "about how many documents one task sends to the model", "type": int},
+    "documents_per_commit": {"help": "after how many documents the answers are stored", "type": int},
     "concurrency": {"help": "model calls that each task keeps open", "type": int},
     "attempts": {"help": "tries per document", "type": int},
     "first_wait_seconds": {"help": "pause before the second try; it doubles with each further one", "type": float},

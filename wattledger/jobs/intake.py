@@ -1,12 +1,16 @@
 """Jobs that take documents and model answers into the invoice store."""
 
+import math
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.models import CallPolicy, Connect
 from wattledger.operators import answers, curation, intake, model_calls
-from wattledger.scratch import cached, materialize
+from wattledger.operators.ordering import in_shares
+from wattledger.scratch import cached
+from wattledger.sources.documents import fetch_contents, list_documents
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import read_table
 
@@ -19,18 +23,37 @@ class BatchReport(NamedTuple):
     message: str
 
 
+class Extraction(NamedTuple):
+    """Where documents and configurations lie, where the answers go, and how the model is called."""
+
+    documents: str
+    configs: str
+    output: str
+    connect: Connect
+    policy: CallPolicy
+
+    def answer(self, pending: DataFrame, label: str) -> None:
+        """Call the model for all listed documents, committing each share under ``label``, a dot and an id."""
+        spark = pending.sparkSession
+        responses = output_table(spark, self.output, "model_responses")
+        requests = model_calls.build_requests(pending, read_table(spark, self.configs, "config_versions"))
+        for share, count in in_shares(requests, ["file", "document_id"], self.policy.documents_per_commit):
+            tasks = max(math.ceil(count / self.policy.documents_per_task), spark.sparkContext.defaultParallelism)
+            filled = fetch_contents(share, self.documents, min(tasks, count))
+            responses.add(model_calls.call_model(filled, self.connect, self.policy), f"{label}.{uuid.uuid4().hex}")
+
+
 def extract(
     spark: SparkSession, documents: str, configs: str, output: str, connect: Connect, policy: CallPolicy = CallPolicy()
 ) -> None:
     """Send landed documents to a model and keep each raw answer or error in ``model_responses``.
 
-    Documents that already have an answer there are skipped, so a rerun pays only for new and failed ones.
+    The answers are stored share by share. Documents that already have one are skipped, so a rerun, also after a stop
+    halfway, pays only for new, failed and unfinished ones.
     """
-    responses = output_table(spark, output, "model_responses")
-    answered = responses.read().where("error IS NULL").select("document_id")
-    pending = read_table(spark, documents, "raw_documents").join(answered, "document_id", "left_anti")
-    requests = model_calls.build_requests(pending, read_table(spark, configs, "config_versions"))
-    responses.add(model_calls.call_model(requests, connect, policy))
+    answered = output_table(spark, output, "model_responses").read().where("error IS NULL")
+    pending = list_documents(spark, documents).join(answered, "document_id", "left_anti")
+    Extraction(documents, configs, output, connect, policy).answer(pending, "extract")
 
 
 def store_assessed(assessed: DataFrame, output: str) -> None:
@@ -61,9 +84,10 @@ def process_arrivals(
     All files are tried and the successes are stored, however many others fail.
     """
     announced = read_table(spark, events, "arrival_events"), read_table(spark, documents, "raw_documents")
-    answered = read_table(spark, responses, "model_responses"), read_table(spark, configs, "config_versions")
-    with cached(curation.assess(*answered)) as assessed:
-        attempts = materialize(intake.arrival_attempts(*announced, assessed), "attempts")
-        output_table(spark, output, "invoices").add(intake.announced_records(attempts, assessed))
-    output_table(spark, output, "outcomes").add(attempts)
-    return BatchReport(*attempts.agg(*intake.batch_report("error")).first())
+    answered = read_table(spark, responses, "model_responses")
+    with cached(intake.arrival_attempts(*announced, answers.parse_answers(answered))) as attempts:
+        winners = intake.winning_responses(attempts, answered)
+        records = curation.assess(winners, read_table(spark, configs, "config_versions"))
+        output_table(spark, output, "invoices").add(records)
+        output_table(spark, output, "outcomes").add(attempts)
+        return BatchReport(*attempts.agg(*intake.batch_report("error")).first())

@@ -1,8 +1,10 @@
 """Jobs that fill and restate an invoice store from records that already exist."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.operators import curation, itemized, stored_files, versions
+from wattledger.schemas import INVOICE_TIME
 from wattledger.scratch import cached
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import read_table
@@ -16,8 +18,9 @@ def merge_writes(spark: SparkSession, writes: str, output: str, start_from: str
     """
     store = output_table(spark, output, "invoices")
     if start_from and not store.live():
-        store.replace(read_table(spark, start_from, "invoices"))
-    with cached(versions.plan_merge(store.read(), read_table(spark, writes, "invoice_writes"))) as merge:
+        store.add(read_table(spark, start_from, "invoices"))
+    stored = store.read().withColumn("processed_at", F.expr(INVOICE_TIME))
+    with cached(versions.plan_merge(stored, read_table(spark, writes, "invoice_writes"))) as merge:
         output_table(spark, output, "merge_log").replace(merge)
         store.add(merge.where("merge_action <> 'stale'"))
 
@@ -25,10 +28,12 @@ def merge_writes(spark: SparkSession, writes: str, output: str, start_from: str
 def revalue(spark: SparkSession, invoices: str, configs: str, output: str) -> DataFrame:
     """Restate all records at the newest exchange rates in ``invoices``; return them with their old amounts.
 
-    The input may be that very store.
+    The input may be that very store. Records that other writers add to the output meanwhile stay as they are.
     """
+    store = output_table(spark, output, "invoices")
+    before = store.live()
     restated = curation.revalue(read_table(spark, invoices, "invoices"), read_table(spark, configs, "config_versions"))
-    output_table(spark, output, "invoices").replace(restated)
+    store.restate(before, restated)
     return restated
 
 
@@ -41,7 +46,10 @@ def migrate_itemized(spark: SparkSession, extractions: str, configs: str, output
 
 
 def load_stored_files(spark: SparkSession, files: str, output: str) -> None:
-    """Merge a folder of one-record JSON files into ``invoices``, naming the skipped ones in ``unreadable_files``."""
+    """Merge a folder of one-record JSON files into ``invoices``, naming the skipped ones in ``unreadable_files``.
+
+    A record counts as of when its file was written, so a rewritten file replaces what an earlier run read from it.
+    """
     with cached(stored_files.read_files(read_table(spark, files, "stored_files"))) as contents:
         output_table(spark, output, "unreadable_files").replace(stored_files.unreadable(contents))
         output_table(spark, output, "invoices").add(stored_files.typed_records(contents))
@@ -50,6 +58,5 @@ def load_stored_files(spark: SparkSession, files: str, output: str) -> None:
 def compact(spark: SparkSession, output: str, table: str = "invoices") -> list[str]:
     """Rewrite one of an output folder's tables as a single commit; return the sub-folders that may now expire."""
     target = output_table(spark, output, table)
-    if len(target.live()) > 1:
-        target.compact()
+    target.compact()
     return target.superseded()

@@ -30,10 +30,12 @@ class ModelRequest(NamedTuple):
 class CallPolicy(NamedTuple):
     """How the calls are shared out, and how often and how patiently each is tried.
 
-    A call takes seconds and costs money, so a task gets few documents: its loss then wastes few answers.
+    A call takes seconds and costs money. A task therefore gets few documents, and the answers are stored after every
+    ``documents_per_commit``: a lost task or a stopped job then wastes few of them.
     """
 
     documents_per_task: int = 1000
+    documents_per_commit: int = 100_000
     concurrency: int = 4
     attempts: int = 3
     first_wait_seconds: float = 1.0
@@ -106,7 +108,7 @@ _OFFLINE_CAPTIONS = {
 }
 
 # The offline model answers at once and for free.
-OFFLINE_POLICY = CallPolicy(documents_per_task=200_000, concurrency=1)
+OFFLINE_POLICY = CallPolicy(documents_per_task=200_000, documents_per_commit=100_000_000, concurrency=1)
 
 
 def offline_model() -> Model:

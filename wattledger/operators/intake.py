@@ -113,7 +113,7 @@ def arrival_attempts(events: DataFrame, documents: DataFrame, answers: DataFrame
     """
     landed = documents.where(keys.is_landed("object_key"))
     located = asof_join(decode_arrivals(events), landed, FILE_KEYS, "sent_at", "uploaded_at", "document_id")
-    verdicts = latest_per_document(answers).select("document_id", *ANSWER_ORDER, "reason", "invoice_number")
+    narrow = answers.select("document_id", *ANSWER_ORDER, "duration_ms", "reason", "invoice_number")
     error = F.coalesce(
         keys.file_error("object_key"),
         F.when(F.isnull("document_id"), "not_found").when(F.isnull("response_id"), "no_response"),
@@ -122,17 +122,17 @@ def arrival_attempts(events: DataFrame, documents: DataFrame, answers: DataFrame
     success = F.isnull("error")
     output_key = F.when(success, keys.output_key(keys.record_key("invoice_number")))
     return (
-        lookup_join(located, verdicts, "document_id", "left")
+        lookup_join(located, latest_per_document(narrow), "document_id", "left")
         .withColumn("error", error)
         .withColumns({"success": success, "output_key": output_key})
         .drop("reason", "invoice_number")
     )
 
 
-def announced_records(attempts: DataFrame, assessed: DataFrame) -> DataFrame:
-    """The ``assessed`` answers that the store keeps: for each output key, the newest that an attempt succeeded with."""
+def winning_responses(attempts: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses that the store keeps, once each: per output key, the newest that an attempt succeeded with."""
     winners = latest_per_key(attempts.where("success"), ["output_key"], ANSWER_ORDER)
-    return latest_per_key(assessed, ["response_id"], ANSWER_ORDER).join(winners, "response_id", "left_semi")
+    return latest_per_key(responses, ["response_id"], ANSWER_ORDER).join(winners, "response_id", "left_semi")
 
 
 def batch_report(error: str) -> list[Column]:

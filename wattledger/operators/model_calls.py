@@ -1,7 +1,5 @@
 """Preparing extraction requests and sending them to a caller-supplied model from within Spark's tasks."""
 
-import math
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +42,15 @@ PROMPTS = {
 def build_requests(documents: DataFrame, configs: DataFrame) -> DataFrame:
     """The landed, readable documents with their media type and the model settings in force at their upload.
 
-    ``status`` is ready, or no_config or no_model where the configuration doesn't allow a call.
+    ``status`` is ready, no_config or no_model where the configuration doesn't allow a call, or not_found for a file
+    that has no size because it doesn't exist.
     """
-    status = F.when(~holds(F.col("readable")), "no_config").when(F.isnull("model_id"), "no_model").otherwise("ready")
+    status = (
+        F.when(F.isnull("size_bytes"), "not_found")
+        .when(~holds(F.col("readable")), "no_config")
+        .when(F.isnull("model_id"), "no_model")
+        .otherwise("ready")
+    )
     media = media_type("object_key")
     return with_settings(documents.where(is_processable("object_key")), configs, "uploaded_at").select(
         *documents.columns,
@@ -66,16 +70,14 @@ def call_model(
 ) -> DataFrame:
     """Answer each of :func:`build_requests` in the layout of ``model_responses``; a failed call has an ``error``.
 
-    The model gets a document's ``content`` if there is such a column, else its ``page_text``. Every action on the
-    result calls the model again, so write it to a table before using it. The requests are counted at once, to size
-    the tasks.
+    The model gets a document's ``content`` if there is such a column, else its ``page_text``. Each partition is one
+    task with one client. Every action on the result calls the model again, so write it to a table before using it.
     """
-    tasks = math.ceil(requests.count() / policy.documents_per_task)
-    shares = requests.repartition(max(tasks, requests.sparkSession.sparkContext.defaultParallelism), "document_id")
     content = F.col("content" if "content" in requests.columns else "page_text").alias("content")
-    document = F.struct("document_id", "bucket_name", "object_key", "config_id", "model_id", "prompt_version")
+    origin = ("document_id", "bucket_name", "object_key", "uploaded_at")
+    document = F.struct(*origin, "config_id", "model_id", "prompt_version")
     request = F.struct(content, "block_type", "media_subtype", "status", *MODEL_SETTINGS)
-    work = shares.select(document.alias("document"), request.alias("request"))
+    work = requests.select(document.alias("document"), request.alias("request"))
     answers = work.mapInArrow(
         lambda batches: models.answer_batches(batches, connect, prompts, policy),
         "started_at timestamp_ntz, responded_at timestamp_ntz, raw_response string, error string, "

@@ -1,6 +1,6 @@
 """Operators that depend on row order, built so that no key and no table has to pass through a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +65,15 @@ def number_slices(sliced: DataFrame, name: str, total: str | None = None) -> Dat
     return sliced.join(F.broadcast(shifts), SLICE).select(*sliced.drop(SLICE, SERIAL).columns, *added)
 
 
+def in_shares(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> Iterator[tuple[DataFrame, int]]:
+    """All rows in ``order``, ``size`` at a time, each share with its count. A share reads only its own part."""
+    sliced = sorted_slices(rows, order)
+    numbered = number_slices(sliced.select(SLICE, SERIAL, F.col(SERIAL).alias("at")), "position")
+    shares = numbered.groupBy(F.expr(f"(position - 1) DIV {size}")).agg(F.min("at"), F.max("at"), F.count("*"))
+    for _, first, last, count in sorted(shares.collect()):
+        yield sliced.where(F.col(SERIAL).between(first, last)).drop(SLICE, SERIAL), count
+
+
 def with_sum_before(rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` over all rows that come earlier in ``order``."""
     sliced = sorted_slices(rows, order)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import strict_json
 from wattledger.functions.columns import any_of, built_once, evaluated_once, labels_where
-from wattledger.functions.dates import real_date
+from wattledger.functions.dates import iso_time, real_date
 from wattledger.functions.keys import RECORD_SUFFIX, STORE_PREFIX
 from wattledger.functions.text import empty_to_null, strip
 from wattledger.operators.ordering import with_position
@@ -55,11 +55,11 @@ def unreadable(contents: DataFrame) -> DataFrame:
 
 
 def typed_records(contents: DataFrame) -> DataFrame:
-    """The readable files of :func:`read_files` as invoice records, keyed by their file names."""
+    """The readable files of :func:`read_files` as invoice records, keyed by their names and ranked by their times."""
     name_length = F.length("object_key") - len(STORE_PREFIX) - len(RECORD_SUFFIX)
     key = F.substr("object_key", F.lit(len(STORE_PREFIX) + 1), name_length)
     dated = contents.where("readable").withColumn("invoice_date", real_date("invoice_date"))
-    return dated.select(key.alias("record_key"), *RECORD_COLUMNS)
+    return dated.select(key.alias("record_key"), *RECORD_COLUMNS, iso_time("modified_at").alias("version_time"))
 
 
 def as_listed(contents: DataFrame) -> DataFrame:

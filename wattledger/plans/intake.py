@@ -6,6 +6,7 @@ from wattledger.jobs import intake as jobs
 from wattledger.models import OFFLINE_POLICY, offline_model
 from wattledger.operators import answers, captions, intake, model_calls
 from wattledger.scratch import scratch_folder
+from wattledger.sources.documents import list_documents
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import load, table_path
 
@@ -21,7 +22,7 @@ def land_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its media type, or why it cannot be read."""
-    return intake.scan_documents(load(spark, data_dir, "raw_documents"))
+    return intake.scan_documents(list_documents(spark, table_path(data_dir, "raw_documents")))
 
 
 def decode_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "arrivals")
     names = ("arrival_events", "raw_documents", "model_responses", "config_versions")
     jobs.process_arrivals(spark, *[table_path(data_dir, name) for name in names], output)
-    return output_table(spark, output, "outcomes").read()
+    return output_table(spark, output, "outcomes").read().drop("duration_ms")
 
 
 def batch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:

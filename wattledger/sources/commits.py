@@ -1,47 +1,57 @@
 """Output folders that only ever grow.
 
-Every write goes to a new numbered sub-folder and counts once Spark has marked it with ``_SUCCESS``. Readers therefore
-never see half a write, a failed job can simply be run again, and nothing is overwritten or removed. A folder takes one
-writer at a time.
+Every write goes to a new numbered sub-folder and counts once it is marked with ``_SUCCESS``. Readers therefore never
+see half a write, a failed job can simply be run again, and nothing is overwritten or removed.
+
+Several writers may add to a folder at once. Each first makes its own step visible and then looks for those of others,
+so of two that overlap at least one notices. That needs consistent listings, but no lock and no atomic rename.
 """
 
 import logging
+import random
 import re
+import time
+import uuid
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattledger.functions.arithmetic import sum_or_zero
 from wattledger.operators.ordering import latest_per_key
 from wattledger.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
-FULL, ADDED, MERGED = "full", "added", "from"
+FULL, ADDED = "full", "added"
 
 # Every so many commits the newest are merged, back to the oldest one whose successors add up to this share of its
 # size. A table thus has few live commits, and a large one is rewritten only when a comparable amount has been added.
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
-_NAME = re.compile(rf"(\d{{9}})-({FULL}|{ADDED}|{MERGED}\d+)-?(.*)")
+_KIND = rf"{FULL}|{ADDED}|from(?P<first>\d+)(?:to(?P<last>\d+))?"
+_NAME = re.compile(rf"(?P<number>\d{{9}})-(?P<kind>{_KIND})-?(?P<label>.*)")
+
+
+class ConcurrentWrite(RuntimeError):
+    """A write overlapped with a rewrite of the same table. Run the job or stream again."""
 
 
 class Commit(NamedTuple):
-    """One write. An ``added`` one builds on those before it, ``from7`` stands for those from 7 on, ``full`` for all."""
+    """One write, which stands for those numbered ``first`` to ``last``.
+
+    An ``added`` one stands for itself, ``full`` for all up to itself, and ``from3to7`` for what its name says.
+    """
 
     path: str
     number: int
     kind: str
     label: str
-
-    @property
-    def covers_from(self) -> int:
-        """The number of the first commit that this one stands for."""
-        return {FULL: 1, ADDED: self.number}.get(self.kind) or int(self.kind.removeprefix(MERGED))
+    first: int
+    last: int
 
 
 class CommitFolder:
@@ -51,39 +61,61 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def commit(self, writer: DataFrameWriter, kind: str = FULL, label: str = "") -> str:
-        """Save ``writer`` as the next commit and return its path."""
-        number = self._last_number() + 1
-        path = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        log.info("Wrote %s", path)
-        return path
+    def commit(self, writer: DataFrameWriter, kind: str = FULL, label: str = "", parts: Sequence[Commit] = ()) -> str:
+        """Save ``writer`` as the next commit and return its path. With ``parts``, it stands for just those commits."""
+        own = self._claim(f"from{parts[0].first}to{parts[-1].last}" if parts else kind, label)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("append").save(own.path)
+        if parts and list(parts) != [live for live in self.live() if live.last >= own.first and live.first <= own.last]:
+            raise ConcurrentWrite(f"{self.path} changed while {own.path} was written, which is therefore not used.")
+        Location(self.spark, f"{own.path}/_SUCCESS").touch()
+        for later in self._attempts():
+            if later.number <= own.number:
+                break
+            if later.kind != FULL and later.first <= own.last <= later.last:
+                raise ConcurrentWrite(f"{later.path} may have been planned without {own.path}.")
+        log.info("Wrote %s", own.path)
+        return own.path
 
     def live(self) -> list[Commit]:
         """The commits that no later one stands for, oldest first."""
         commits = []
         for attempt in self._attempts():
-            if (not commits or attempt.number < commits[-1].covers_from) and self._is_finished(attempt):
+            if any(commit.first == 1 and attempt.number <= commit.last for commit in commits):
+                break
+            is_covered = any(attempt.last >= commit.first and attempt.first <= commit.last for commit in commits)
+            if not is_covered and self._is_finished(attempt):
                 commits.append(attempt)
-                if attempt.kind == FULL:
-                    break
-        return commits[::-1]
-
-    def last_label(self) -> str | None:
-        """The label of the newest commit that has one."""
-        return next((commit.label for commit in self._newest_first() if commit.label), None)
+        return sorted(commits, key=lambda commit: commit.last)
 
     def superseded(self) -> list[str]:
         """Sub-folders that no new reader needs, for a retention job or storage rule to expire."""
         live = self.live()
-        older = [attempt for attempt in self._attempts() if live and attempt.number < live[-1].number]
-        return sorted({attempt.path for attempt in older} - {commit.path for commit in live})
-
-    def _attempts(self) -> Iterator[Commit]:
+        others = (attempt for attempt in self._attempts() if attempt not in live)
+        return sorted(
+            other.path
+            for other in others
+            if any(commit.first <= other.last <= commit.last and other.number < commit.number for commit in live)
+        )
+
+    def _claim(self, kind: str, label: str) -> Commit:
+        """A new sub-folder whose number no other writer has."""
+        while True:
+            number = f"{self._last_number() + 1:09d}"
+            attempt = self._named(_NAME.fullmatch(f"{number}-{kind}" + (f"-{label}" if label else "")))
+            Location(self.spark, f"{attempt.path}/_writer-{uuid.uuid4().hex}").touch()
+            if len(list(Location(self.spark, self.path).names_descending(f"{number}-*/_writer-*"))) <= 1:
+                return attempt
+            time.sleep(random.random() / 10)
+
+    def _named(self, name: re.Match) -> Commit:
+        number = int(name["number"])
+        first = 1 if name["kind"] == FULL else int(name["first"] or number)
+        return Commit(f"{self.path}/{name[0]}", number, name["kind"], name["label"], first, int(name["last"] or number))
+
+    def _attempts(self, pattern: str = "*") -> Iterator[Commit]:
         """All writes, finished or not, newest first."""
-        for name in Location(self.spark, self.path).names_descending("[0-9]*-*"):
-            if parts := _NAME.fullmatch(name):
-                yield Commit(f"{self.path}/{name}", int(parts[1]), kind=parts[2], label=parts[3])
+        names = Location(self.spark, self.path).names_descending(f"[0-9]*-{pattern}")
+        return map(self._named, filter(None, map(_NAME.fullmatch, names)))
 
     def _last_number(self) -> int:
         return next((attempt.number for attempt in self._attempts()), 0)
@@ -91,8 +123,9 @@ class CommitFolder:
     def _is_finished(self, attempt: Commit) -> bool:
         return Location(self.spark, f"{attempt.path}/_SUCCESS").exists()
 
-    def _newest_first(self) -> Iterator[Commit]:
-        return filter(self._is_finished, self._attempts())
+
+def _last_label(commits: Sequence[Commit]) -> str:
+    return next((commit.label for commit in reversed(commits) if commit.label), "")
 
 
 class Table(CommitFolder):
@@ -106,35 +139,40 @@ class Table(CommitFolder):
         """The table as it is now; later writes don't change the returned rows."""
         return self._content(self.live())
 
-    def read_added(self, label: str) -> DataFrame:
-        """The rows that were added under ``label``."""
-        added = (commit for commit in self._newest_first() if (commit.kind, commit.label) == (ADDED, label))
-        return self._scan(list(islice(added, 1)))
+    def read_added(self, labels: str) -> DataFrame:
+        """The rows that were added under a label, or under any that matches a glob pattern."""
+        return self._scan(list(filter(self._is_finished, self._attempts(f"{ADDED}-{labels}"))))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. A write that repeats the last ``label`` is a replay and is skipped."""
         self._write(rows, FULL, label)
 
+    def restate(self, parts: Sequence[Commit], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the commits that :meth:`live` returned. What was added since then stays."""
+        self.commit(self._conformed(rows).write.format("parquet"), ADDED, _last_label(parts), parts)
+
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` without touching stored ones. A write that repeats the last ``label`` is skipped."""
         self._write(rows, ADDED, label)
-        if self._last_number() % COMPACTION_INTERVAL == 0:
-            self._merge_newest()
+        try:
+            self._merge(self._due(self.live()))
+        except ConcurrentWrite as conflict:
+            log.info("Merging is left to a later write: %s", conflict)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it merges nothing."""
-        self._merge(self.live(), FULL)
+        self._merge(self.live())
 
-    def _merge_newest(self) -> None:
-        live = self.live()
+    def _due(self, live: list[Commit]) -> list[Commit]:
+        return self._outgrown(live) if self._last_number() % COMPACTION_INTERVAL == 0 else []
+
+    def _outgrown(self, live: list[Commit]) -> list[Commit]:
         sizes = [Location(self.spark, commit.path).size_bytes() for commit in live]
-        for index, size in enumerate(sizes):
-            if sum(sizes[index + 1 :]) > COMPACTION_SHARE * size:
-                self._merge(live[index:], f"{MERGED}{live[index].covers_from}" if index else FULL)
-                break
+        return next((live[at:] for at, size in enumerate(sizes) if sum(sizes[at + 1 :]) > COMPACTION_SHARE * size), [])
 
-    def _merge(self, commits: Sequence[Commit], kind: str) -> None:
-        self.commit(self._arranged(self._content(commits)).write.format("parquet"), kind, self.last_label() or "")
+    def _merge(self, parts: Sequence[Commit]) -> None:
+        if len(parts) > 1:
+            self.restate(parts, self._arranged(self._content(parts)))
 
     def _content(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan(commits)
@@ -143,7 +181,7 @@ class Table(CommitFolder):
         return rows.hint("rebalance")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and label == self.last_label():
+        if label and label == _last_label(self.live()):
             log.info("%s already holds %s", self.path, label)
         else:
             self.commit(self._conformed(rows).write.format("parquet"), kind, label)
@@ -160,11 +198,24 @@ class Table(CommitFolder):
         return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
 
 
+class SummedTable(Table):
+    """A table of totals per key, to which :meth:`add` adds differences without reading anything."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def _content(self, commits: Sequence[Commit]) -> DataFrame:
+        totals = [sum_or_zero(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return self._conformed(self._scan(commits).groupBy(*self.keys).agg(*totals))
+
+
 class KeyedTable(Table):
     """A table with one row per key, on which :meth:`add` is an upsert.
 
-    Each write must hold a key at most once. Across writes the row with the greatest ``order`` wins, then the one
-    written last. The choice is made on reading, so an upsert costs only as much as the rows it brings.
+    Each write must hold a key at most once. Across writes the row wins for which the SQL expressions in ``order`` are
+    greatest, then the one written last. The choice is made on reading, in one pass over the files, so an upsert costs
+    only as much as the rows it brings.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
@@ -172,31 +223,25 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.order = list(order)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The winning rows of just the keys in ``wanted``."""
-        commits = self.live()
-        if not commits:
-            return self._scan(commits)
-        keys = wanted.select(*self.keys).distinct()
-        return self._winners(self._numbered(commits).join(keys, self.keys, "left_semi"))
+    def _due(self, live: list[Commit]) -> list[Commit]:
+        # Readers shuffle a ranked table for as long as it has changes, so large ones don't wait for their turn.
+        return live if self.order and self._outgrown(live) == live else super()._due(live)
 
     def _content(self, commits: Sequence[Commit]) -> DataFrame:
-        """The winning row of every key. Only keys written after the first commit are sorted out."""
-        if len(commits) < 2:
-            return self._scan(commits)
-        base, changes = self._numbered(commits[:1]), self._numbered(commits[1:])
-        changed = changes.select(*self.keys).distinct()
-        contested = base.join(changed, self.keys, "left_semi").unionByName(changes)
-        settled = base.join(changed, self.keys, "left_anti").select(*self.schema.names)
-        return settled.unionByName(self._winners(contested))
+        if self.order or len(commits) < 2:
+            return self._winners(commits)
+        # Where the last write always wins, the oldest commit needs only the changed keys, which are often few.
+        unchanged = self._scan(commits[:1]).join(self._scan(commits[1:]), self.keys, "left_anti")
+        return self._winners(commits[1:]).unionByName(unchanged)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Each file then covers its own range of keys, so Parquet's statistics lead a key filter to one row group.
         return rows.orderBy(*self.keys)
 
-    def _numbered(self, commits: Sequence[Commit]) -> DataFrame:
-        # Paths differ first in the zero-padded commit number, so they sort in the order of writing.
-        return self._scan(commits).withColumn("_commit", F.col("_metadata.file_path"))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.order, "_commit"]).select(*self.schema.names)
+    def _winners(self, commits: Sequence[Commit]) -> DataFrame:
+        if len(commits) < 2:
+            return self._scan(commits)
+        number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, 9).cast("int")
+        turn = F.array_position(F.lit([commit.number for commit in commits]), number)
+        rows = self._scan(commits).withColumn("_turn", turn)
+        return latest_per_key(rows, self.keys, [*map(F.expr, self.order), "_turn"]).drop("_turn")

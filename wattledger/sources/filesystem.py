@@ -1,4 +1,4 @@
-"""Read-only questions about a path, answered by the file system that Spark uses for it."""
+"""A path as the file system that Spark uses for it sees it."""
 
 from collections.abc import Iterator
 
@@ -18,9 +18,9 @@ class Location:
     def is_file(self) -> bool:
         return self._filesystem.isFile(self._path)
 
-    def entry_count(self) -> int:
-        """The number of entries directly in the folder; 1 for a file."""
-        return len(self._filesystem.listStatus(self._path))
+    def touch(self) -> None:
+        """Create an empty file, and the folders above it; fail if it exists."""
+        self._filesystem.create(self._path, False).close()
 
     def size_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""

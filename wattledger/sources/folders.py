@@ -1,78 +1,114 @@
-"""Folders of single files as tables: uploaded documents and one-record JSON files.
+"""Folders of single files as tables: uploaded documents and one-record JSON files, whatever their names and sizes.
 
 ``root`` is the top of a bucket, that is, the folder which holds ``raw/invoices/`` and ``processed/invoices/``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from wattledger.functions.dates import utc_time
-from wattledger.functions.keys import LANDING_PREFIX, STORE_PREFIX
-from wattledger.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from wattledger.functions.keys import LANDING_PREFIX, RECORD_SUFFIX, STORE_PREFIX
+from wattledger.schemas import RECORD_SCHEMA
+from wattledger.scratch import materialize
 from wattledger.sources.filesystem import Location
+from wattledger.sources.objects import ENTRY_SCHEMA, Bucket
+
+# What no key of a file in a bucket holds: an empty name, a way out of its folder, or a NUL.
+_IMPOSSIBLE_KEY = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+
+
+def is_bucket(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the top of a bucket rather than a Parquet table."""
+    return any(Location(spark, f"{path}/{prefix}").exists() for prefix in (LANDING_PREFIX, STORE_PREFIX))
+
+
+def _dealt(keys: DataFrame) -> DataFrame:
+    # Keys are tiny beside the work that each stands for, so Spark must not size the tasks by them.
+    return keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), "object_key")
+
+
+def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """``object_key``, ``modified_at`` and ``size_bytes`` of the files below ``prefix``, as they are at this moment.
+
+    Tasks list the folders of each level side by side.
+    """
+    bucket, levels = Bucket(Location(spark, root).address()), []
+    folders = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
+    while True:
+        levels.append(materialize(folders.mapInArrow(bucket.list_folders, ENTRY_SCHEMA), "listing"))
+        if levels[-1].where("is_folder").isEmpty():
+            return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+        folders = _dealt(levels[-1].where("is_folder"))
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 
+def with_content(files: DataFrame, root: str) -> DataFrame:
+    """Add to rows with an ``object_key`` and ``size_bytes`` the file's bytes as ``content``; null if it is gone."""
+    bucket = Bucket(Location(files.sparkSession, root).address())
+    return files.mapInArrow(bucket.read, StructType(list(files.schema.toNullable())).add("content", "binary"))
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that picks up every new file. By default Spark skips those a week older than the newest it has seen."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
+def _as_text(content: str) -> Column:
+    return F.try_validate_utf8(F.col(content).cast("string"))
 
-def _object_key(root: Location) -> Column:
-    return F.substr("path", F.lit(len(root.address()) + 1))
 
+def _bucket_name(spark: SparkSession, root: str) -> str:
+    return Location(spark, root).address().split("/")[-2]
 
-def _as_documents(files: DataFrame, root: Location) -> DataFrame:
+
+def _as_documents(files: DataFrame, root: str) -> DataFrame:
+    """Each version of a file is a document of its own, whose id is a hash of its key, time and size."""
+    bucket_name = F.lit(_bucket_name(files.sparkSession, root))
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("document_id"),
-        F.lit(root.address().split("/")[-2]).alias("bucket_name"),
-        _object_key(root).alias("object_key"),
-        utc_time("modificationTime").alias("uploaded_at"),
-        F.col("length").alias("size_bytes"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("page_text"),
-        "content",
+        F.xxhash64(bucket_name, "object_key", "modified_at", "size_bytes").alias("document_id"),
+        bucket_name.alias("bucket_name"),
+        "object_key",
+        F.col("modified_at").alias("uploaded_at"),
+        "size_bytes",
     )
 
 
-def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landing folder in the layout of ``raw_documents``, with each file's bytes as ``content``.
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landing folder in the layout of ``raw_documents``, without reading any file."""
+    return _as_documents(list_files(spark, root, LANDING_PREFIX), root)
+
+
+def named_files(announced: DataFrame, root: str) -> DataFrame:
+    """Like :func:`landed_files` for the announced files of this bucket alone, without listing anything.
 
-    ``page_text`` is filled for files that are UTF-8 text. A file's id is a hash of its address and time.
+    A file that doesn't exist has the time of its last notification and no size.
     """
-    location = Location(spark, root)
-    files = spark.read.format("binaryFile").options(**_OPTIONS).load(location.address() + LANDING_PREFIX)
-    return _as_documents(files, location)
+    spark = announced.sparkSession
+    own = announced.where(F.col("bucket_name") == _bucket_name(spark, root))
+    keys = materialize(own.groupBy("object_key").agg(F.max("sent_at").alias("sent_at")), "announced")
+    possible = _dealt(keys.where(~F.col("object_key").rlike(_IMPOSSIBLE_KEY)))
+    found = possible.mapInArrow(Bucket(Location(spark, root).address()).describe, ENTRY_SCHEMA).where("NOT is_folder")
+    files = keys.join(found, "object_key", "left").withColumn("modified_at", F.coalesce("modified_at", "sent_at"))
+    return _as_documents(materialize(files, "listing"), root)
 
 
-def stream_landed_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_landed_files`, following the folder. Each file name is picked up once."""
-    location = Location(spark, root)
-    reader = file_stream(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile").options(**_OPTIONS)
-    return _as_documents(reader.load(location.address() + LANDING_PREFIX), location)
+def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The :func:`landed_files` with their bytes as ``content``, and as ``page_text`` where they are UTF-8 text."""
+    return with_content(_dealt(landed_files(spark, root)), root).withColumn("page_text", _as_text("content"))
 
 
 def read_stored_files(spark: SparkSession, root: str) -> DataFrame:
     """The folder of record files in the layout of ``stored_files``; a body that isn't UTF-8 is null."""
-    location = Location(spark, root)
-    files = spark.read.format("binaryFile").options(**_OPTIONS).load(location.address() + STORE_PREFIX)
-    return files.select(
-        _object_key(location).alias("object_key"),
-        utc_time("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    files = with_content(_dealt(list_files(spark, root, STORE_PREFIX)), root)
+    return files.select("object_key", "modified_at", _as_text("content").alias("body"))
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
-    """The folder of record files in the layout of ``invoices``, failing on the first line that doesn't fit it."""
-    records = spark.read.schema(RECORD_SCHEMA).options(**_OPTIONS).json(f"{root}/{STORE_PREFIX}", mode="FAILFAST")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return records.select(F.regexp_replace(name, r"\.json\z", "").alias("record_key"), *RECORD_COLUMNS)
+    """The folder of record files in the layout of ``invoices``, failing on the first line that doesn't fit it.
 
-
-def is_bucket(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is the top of a bucket rather than a Parquet table."""
-    return any(Location(spark, f"{path}/{prefix}").exists() for prefix in (LANDING_PREFIX, STORE_PREFIX))
+    Markers and checksums, whose names begin with a dot or an underscore and don't end in ``.json``, are no records.
+    """
+    name = F.substring_index("object_key", "/", -1)
+    files = list_files(spark, root, STORE_PREFIX).where(name.endswith(RECORD_SUFFIX) | ~name.rlike("^[._]"))
+    lines = with_content(_dealt(files), root).select(
+        F.regexp_replace(name, r"\.json\z", "").alias("record_key"),
+        F.explode(F.split(F.col("content").cast("string"), "[\r\n]+")).alias("line"),
+    )
+    record = F.from_json("line", RECORD_SCHEMA, {"mode": "FAILFAST"})
+    return lines.where(F.trim("line") != "").withColumn("record", record).select("record_key", "record.*")

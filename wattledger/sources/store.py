@@ -4,16 +4,17 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from wattledger.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
-from wattledger.sources.commits import KeyedTable, Table
+from wattledger.schemas import INVOICE_TIME, RECORD_SCHEMA, TABLE_SCHEMAS
+from wattledger.sources.commits import KeyedTable, SummedTable, Table
 
 
 class Layout(NamedTuple):
-    """A table's schema and, if it holds one row per key, the keys and the columns that rank a key's rows."""
+    """A table's schema and, if it holds one row per key, the keys and whether a key's rows are ranked or summed."""
 
     schema: str
     keys: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    summed: bool = False
 
 
 OUTPUT_TABLES = {
@@ -22,9 +23,9 @@ OUTPUT_TABLES = {
     # deployment under which the answer was curated.
     "invoices": Layout(
         f"record_key string, write_id bigint, {RECORD_SCHEMA}, "
-        "invoice_date_text string, extra_fields string, config_id bigint",
+        "invoice_date_text string, extra_fields string, config_id bigint, version_time string",
         keys=("record_key",),
-        order=("processed_at", "write_id"),
+        order=(INVOICE_TIME, "write_id"),
     ),
     # Answers that could not become invoices.
     "quarantine": Layout(
@@ -34,13 +35,14 @@ OUTPUT_TABLES = {
     ),
     # The last call of the extraction model for each document.
     "model_responses": Layout(
-        f"{TABLE_SCHEMAS['model_responses']}, config_id bigint, model_id string, prompt_version string, error string",
+        f"{TABLE_SCHEMAS['model_responses']}, "
+        "config_id bigint, model_id string, prompt_version string, error string, uploaded_at timestamp_ntz",
         keys=("document_id",),
     ),
-    # What came of each announced file.
+    # What came of each announced file, and how long its answer took.
     "outcomes": Layout(
         "event_id bigint, record_index int, object_key string, document_id bigint, success boolean, "
-        "output_key string, error string",
+        "output_key string, error string, duration_ms int",
         keys=("event_id", "record_index"),
     ),
     # What the last merge did with each key that it had a write for.
@@ -71,13 +73,7 @@ OUTPUT_TABLES = {
     "figures": Layout(
         "dimension string, group_value string, invoice_count bigint, total_usd double, total_kwh double",
         keys=("dimension", "group_value"),
-    ),
-    # What each key contributes to those totals, so that it can be taken back.
-    "contributions": Layout(
-        "record_key string, processed_at string, write_id bigint, vendor string, period string, currency string, "
-        "total_amount_usd double, total_volume_kwh double",
-        keys=("record_key",),
-        order=("processed_at", "write_id"),
+        summed=True,
     ),
     # Uploads with their first answer. promptness is the negated wait in microseconds, so the earliest answer wins.
     "first_answers": Layout(
@@ -85,14 +81,14 @@ OUTPUT_TABLES = {
         keys=("document_id",),
         order=("promptness",),
     ),
-    # Answers that arrived ahead of their upload.
-    "early_answers": Layout("document_id bigint, responded_at timestamp_ntz"),
 }
 
 
 def open_table(spark: SparkSession, path: str, name: str) -> Table:
     """The table at ``path``, which has or will get the layout called ``name``."""
-    schema, keys, order = OUTPUT_TABLES[name]
+    schema, keys, order, summed = OUTPUT_TABLES[name]
+    if summed:
+        return SummedTable(spark, path, schema, keys)
     return KeyedTable(spark, path, schema, keys, order) if keys else Table(spark, path, schema)
 
 

@@ -16,16 +16,6 @@ _BUCKET_READERS = {
     "invoices": folders.read_records,
 }
 
-# The tables whose text is costly to parse, with their ids. Grouping by the id reuses the shuffle that spreads them.
-_TEXT_TABLE_IDS = {
-    "arrival_events": "event_id",
-    "model_responses": "response_id",
-    "raw_documents": "document_id",
-    "stored_files": "object_key",
-}
-_SMALL_TABLE_BYTES = 256 * 2**20
-_MOST_SHARES = 64
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -42,15 +32,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         return open_table(spark, path, name).read()
     if name in _BUCKET_READERS and folders.is_bucket(spark, path):
         return _BUCKET_READERS[name](spark, path)
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread(rows, Location(spark, path), _TEXT_TABLE_IDS[name]) if name in _TEXT_TABLE_IDS else rows
-
-
-def _spread(rows: DataFrame, location: Location, id_column: str) -> DataFrame:
-    """Share a small table of few files among all cores. Spark sizes tasks by bytes, not by parsing effort."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = location.exists() and location.entry_count() < cores and location.size_bytes() < _SMALL_TABLE_BYTES
-    return rows.repartition(min(cores, _MOST_SHARES), id_column) if is_narrow else rows
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,4 +45,6 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return folders.file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(path)
+    # By default Spark skips the files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

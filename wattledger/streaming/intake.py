@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.keys import LANDING_PREFIX
-from wattledger.jobs.intake import store_assessed
+from wattledger.jobs.intake import Extraction, store_assessed
 from wattledger.models import CallPolicy, Connect
-from wattledger.operators import answers, curation, intake, model_calls
+from wattledger.operators import answers, curation, intake
 from wattledger.scratch import cached
 from wattledger.sources import folders
+from wattledger.sources.documents import list_documents, without_content
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import read_table
-from wattledger.streaming.runner import Batch, Pace, first_deliveries, open_stream, require_apart, start
-
-
-def _new_responses(spark: SparkSession, responses: str, output: str, pace: Pace) -> DataFrame:
-    stream = open_stream(spark, responses, "model_responses", output, pace)
-    return first_deliveries(stream, "response_id", *stream.drop("response_id").columns)
+from wattledger.streaming.runner import (
+    SALT,
+    Batch,
+    Pace,
+    first_deliveries,
+    open_stream,
+    require_apart,
+    salt,
+    start,
+    ticks,
+)
 
 
 def ingest(
@@ -31,24 +37,58 @@ def ingest(
 ) -> StreamingQuery:
     """Take each new document through the model to ``model_responses``, and on to ``invoices`` or ``quarantine``.
 
-    ``documents`` is a table of documents or the top of a bucket. Answers are stored before they are used, so a
-    replayed batch doesn't pay for its model calls again.
+    ``documents`` is a table of documents or the top of a bucket. A bucket is listed on every trigger, and each version
+    of a file is a new document. The configuration in force at the upload gives both the model and the rates, and the
+    newest upload wins its invoice number. A replayed batch doesn't pay again for the answers that it has stored.
     """
-    if folders.is_bucket(spark, documents):
-        require_apart(spark, f"{documents}/{LANDING_PREFIX}", output)
-        stream = folders.stream_landed_files(spark, documents, pace.files_per_batch)
-    else:
-        stream = open_stream(spark, documents, "raw_documents", output, pace)
-    responses = output_table(spark, output, "model_responses")
+    extraction = Extraction(documents, configs, output, connect, policy)
+    if not folders.is_bucket(spark, documents):
+        stream = without_content(open_stream(spark, documents, "raw_documents", output, pace))
+        return start(stream, lambda batch: _take_in(extraction, batch.rows, batch.label), "ingest", output, pace)
 
     def handle(batch: Batch) -> None:
-        deployments = read_table(spark, configs, "config_versions")
-        requests = model_calls.build_requests(batch.rows, deployments)
-        responses.add(model_calls.call_model(requests, connect, policy), batch.label)
-        with cached(curation.assess(responses.read_added(batch.label), deployments)) as assessed:
-            store_assessed(assessed, output)
+        tried = output_table(spark, output, "model_responses").read()
+        _take_in(extraction, list_documents(spark, documents).join(tried, "document_id", "left_anti"), batch.label)
+
+    require_apart(spark, f"{documents}/{LANDING_PREFIX}", output)
+    return start(ticks(spark), handle, "ingest-bucket", output, pace)
+
+
+def ingest_announced(
+    spark: SparkSession,
+    events: str,
+    bucket: str,
+    configs: str,
+    output: str,
+    connect: Connect,
+    policy: CallPolicy = CallPolicy(),
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Take each file that a notification announces in the bucket through the model to a record.
+
+    The results are those of :func:`ingest`, but nothing is listed, so a batch costs the same however full the bucket
+    is. A file that is gone gets the error not_found.
+    """
+    extraction = Extraction(bucket, configs, output, connect, policy)
+
+    def handle(batch: Batch) -> None:
+        files = folders.named_files(intake.announced_files(batch.rows), bucket)
+        _take_in(extraction, files.withColumn("file", F.col("object_key")), batch.label)
+
+    return start(_new_notifications(spark, events, output, pace), handle, "announced", output, pace)
+
+
+def _take_in(extraction: Extraction, listed: DataFrame, label: str) -> None:
+    spark, shares = listed.sparkSession, f"{label}.*"
+    responses = output_table(spark, extraction.output, "model_responses")
+    extraction.answer(listed.join(responses.read_added(shares), "document_id", "left_anti"), label)
+    if (answered := responses.read_added(shares)).inputFiles():
+        with cached(curation.assess(answered, read_table(spark, extraction.configs, "config_versions"))) as assessed:
+            store_assessed(assessed, extraction.output)
+
 
-    return start(stream, handle, "ingest", output, pace)
+def _new_notifications(spark: SparkSession, events: str, output: str, pace: Pace) -> DataFrame:
+    return first_deliveries(open_stream(spark, events, "arrival_events", output, pace).select("*", salt()), "event_id")
 
 
 def curate(spark: SparkSession, responses: str, configs: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -61,7 +101,8 @@ def curate(spark: SparkSession, responses: str, configs: str, output: str, pace:
             counts = answers.accepted(assessed).groupBy("record_key").agg(F.count("*").alias("versions"))
             version_counts.add(counts, batch.label)
 
-    return start(_new_responses(spark, responses, output, pace), handle, "curate", output, pace)
+    stream = open_stream(spark, responses, "model_responses", output, pace).select("*", salt())
+    return start(first_deliveries(stream, "response_id"), handle, "curate", output, pace)
 
 
 def read_curated(spark: SparkSession, output: str) -> DataFrame:
@@ -76,13 +117,16 @@ def count_outcomes(spark: SparkSession, responses: str, output: str, pace: Pace
     days = output_table(spark, output, "daily_outcomes")
 
     def handle(batch: Batch) -> None:
-        with cached(answers.verdicts(answers.parse_answers(batch.rows))) as verdicts:
+        with cached(batch.rows) as verdicts:
             output_table(spark, output, "quarantine").add(answers.rejected(verdicts))
             report = verdicts.agg(F.lit(batch.number).alias("batch_id"), *intake.batch_report("reason"))
             output_table(spark, output, "batch_reports").add(report, batch.label)
             days.replace(_counted_in(verdicts, days.read()), batch.label)
 
-    return start(_new_responses(spark, responses, output, pace), handle, "outcomes", output, pace)
+    # Answers are judged before their copies meet, so that the text of the accepted ones is never shuffled.
+    stream = open_stream(spark, responses, "model_responses", output, pace).select("*", salt())
+    judged = answers.verdicts(answers.parse_answers(stream), SALT)
+    return start(first_deliveries(judged, "response_id"), handle, "outcomes", output, pace)
 
 
 def _counted_in(verdicts: DataFrame, days: DataFrame) -> DataFrame:
@@ -106,8 +150,7 @@ def _counted_in(verdicts: DataFrame, days: DataFrame) -> DataFrame:
 
 def register_arrivals(spark: SparkSession, events: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep in ``arrival_register`` how often, first and last each landed file was announced."""
-    notifications = open_stream(spark, events, "arrival_events", output, pace)
-    files = intake.announced_files(first_deliveries(notifications, "event_id", "sent_at", "payload"))
+    files = intake.announced_files(_new_notifications(spark, events, output, pace))
     entries = files.groupBy(*intake.FILE_KEYS).agg(
         F.count("*").alias("arrivals"),
         F.min("sent_at").alias("first_sent_at"),

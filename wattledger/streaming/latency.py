@@ -1,7 +1,7 @@
 """Matching the stream of uploads with the stream of answers, to see how long people wait for a result.
 
-An outer join of two streams would need a watermark and so drop late rows. Both streams are therefore read as one, and
-each batch is joined with what the output tables remember of the other side.
+An outer join of two streams would need a watermark and so drop late rows. An inner join needs none. Every upload is
+therefore recorded as unanswered when it arrives, and each match that the join finds later takes its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions.columns import present
 from wattledger.functions.dates import microseconds_between, milliseconds_between
 from wattledger.functions.keys import is_processable
-from wattledger.operators.joins import lookup_join
-from wattledger.scratch import cached
 from wattledger.sources.store import output_table
-from wattledger.streaming.runner import Batch, Pace, open_stream, start
+from wattledger.streaming.runner import SALT, Pace, open_stream, salt, start
+
+# Over how many tasks the answers to one document are spread. The state holds each upload that many times.
+ANSWER_SALTS = 8
 
 # How long the dashboard waits after an upload before it refreshes, and how long processing may take at most.
 REFRESH_WAIT_MS = 8_000
@@ -24,28 +25,18 @@ PROCESSING_LIMIT_MS = 300_000
 def match_answers(
     spark: SparkSession, documents: str, responses: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep in ``first_answers`` when each readable upload first got an answer, whichever of the two arrives first."""
+    """Keep in ``first_answers`` when each readable upload first got an answer, whichever of the two arrives first.
+
+    Ids and times wait in the join's keyed state, so a batch touches only its own documents and reads no table.
+    """
     upload_stream = open_stream(spark, documents, "raw_documents", output, pace).where(is_processable("object_key"))
     answer_stream = open_stream(spark, responses, "model_responses", output, pace).where(present("raw_response"))
-    upload_columns, answer_columns = ["document_id", "uploaded_at"], ["document_id", "responded_at"]
-    both = upload_stream.select(upload_columns).unionByName(
-        answer_stream.select(answer_columns), allowMissingColumns=True
-    )
+    uploads = upload_stream.select("document_id", "uploaded_at")
+    waiting = uploads.withColumn(SALT, F.explode(F.lit(list(range(ANSWER_SALTS))).cast("array<bigint>")))
+    answers = answer_stream.select("document_id", "responded_at", salt(ANSWER_SALTS))
+    news = waiting.join(answers, ["document_id", SALT]).unionByName(uploads, allowMissingColumns=True)
     first_answers = output_table(spark, output, "first_answers")
-    early_answers = output_table(spark, output, "early_answers")
-
-    def handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            new_uploads = rows.where(present("uploaded_at")).select(upload_columns)
-            new_answers = rows.where(present("responded_at")).select(answer_columns)
-            uploads = new_uploads.union(first_answers.lookup(new_answers).select(upload_columns)).distinct()
-            due = early_answers.read().join(new_uploads, "document_id", "left_semi")
-            with cached(lookup_join(new_answers.union(due), uploads, "document_id", "left")) as matched:
-                early_answers.add(matched.where(F.isnull("uploaded_at")).distinct(), batch.label)
-                known = matched.where(present("uploaded_at")).unionByName(new_uploads, allowMissingColumns=True)
-                first_answers.add(_earliest(known))
-
-    return start(both, handle, "latency", output, pace)
+    return start(news, lambda batch: first_answers.add(_earliest(batch.rows)), "latency", output, pace)
 
 
 def _earliest(answers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams over the log of record writes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,8 @@ from wattledger.operators.ordering import latest
 from wattledger.operators.spend import ALL
 from wattledger.scratch import cached
 from wattledger.sources.store import output_table
-from wattledger.streaming.runner import Batch, Pace, first_deliveries, open_stream, start
+from wattledger.streaming.replacements import replacements
+from wattledger.streaming.runner import Batch, Pace, first_deliveries, open_stream, salt, start
 
 TOTAL = "total"
 
@@ -37,7 +38,7 @@ def alert_on_pue(spark: SparkSession, writes: str, output: str, pace: Pace = Pac
     breach = F.col("current_pue") > F.col("pue_cap")
     stream = open_stream(spark, writes, "invoice_writes", output, pace)
     changed = (
-        first_deliveries(stream, *reading, *versions.INVOICE, "processed_at")
+        first_deliveries(stream.select(*reading, *versions.INVOICE, "processed_at", salt()), "write_id")
         .groupBy(*versions.INVOICE)
         .agg(
             F.count_if(breach).alias("breach_writes"),
@@ -55,59 +56,45 @@ def alert_on_pue(spark: SparkSession, writes: str, output: str, pace: Pace = Pac
 def keep_figures(spark: SparkSession, writes: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the dashboard's totals current in ``figures`` while records arrive and overwrite each other.
 
-    A streaming aggregate cannot take back what an overwritten record added. So each batch looks up what its keys
-    contributed before, and moves just the affected groups by the difference.
+    A streaming aggregate cannot take back what an overwritten record added. So keyed state remembers what each key
+    contributes, and a batch stores only the differences of the groups that it affects. It reads no table.
     """
     figures = output_table(spark, output, "figures")
-    contributions = output_table(spark, output, "contributions")
+    records = dashboard.labelled(versions.keyed(open_stream(spark, writes, "invoice_writes", output, pace)))
 
     def handle(batch: Batch) -> None:
-        candidates = dashboard.labelled(versions.latest_per_record_key(batch.rows)).select(contributions.schema.names)
-        counted = contributions.lookup(versions.keyed(batch.rows)).select(
-            "record_key", versions.write_version().alias("old_version"), _signed(-1).alias("old")
-        )
-        newer = F.isnull("old") | (versions.write_version() > F.col("old_version"))
-        with cached(candidates.join(counted, "record_key", "left").where(newer)) as winners:
-            moves = _moves(winners)
-            # The figures go first: until they are stored, a replay must still find the old contributions.
-            figures.add(_added_up(moves.unionByName(figures.lookup(moves))), batch.label)
-            contributions.add(winners, batch.label)
-
-    return start(open_stream(spark, writes, "invoice_writes", output, pace), handle, "figures", output, pace)
-
+        # The state moves on only if the batch is read, which a replay that finds its label stored would not do.
+        with cached(_differences(batch.rows)) as differences:
+            if differences.count():
+                figures.add(differences, batch.label)
 
-def _signed(sign: int) -> Column:
-    return F.struct(F.lit(sign).alias("sign"), *_CONTRIBUTION)
+    changes = replacements(records, "record_key", *versions.WRITE_ORDER, _CONTRIBUTION)
+    return start(changes, handle, "figures", output, pace)
 
 
-def _moves(winners: DataFrame) -> DataFrame:
-    """What each winning write adds to its four groups, and what the write it replaces takes from its own."""
-    records = winners.select(F.inline(F.array(_signed(1), "old"))).where(F.isnotnull("sign"))
+def _differences(changes: DataFrame) -> DataFrame:
+    """What the records that come and go add to and take from each of their four groups."""
     groups = F.map_from_arrays(F.lit([*dashboard.DIMENSIONS, TOTAL]), F.array(*dashboard.DIMENSIONS, F.lit(ALL)))
-    return records.select(
-        F.explode(groups).alias("dimension", "group_value"),
-        F.col("sign").alias("invoice_count"),
-        (F.col("sign") * F.col("total_amount_usd")).alias("total_usd"),
-        (F.col("sign") * F.col("total_volume_kwh")).alias("total_kwh"),
+    return (
+        changes.select("*", F.explode(groups).alias("dimension", "group_value"))
+        .groupBy("dimension", "group_value")
+        .agg(
+            F.sum("sign").alias("invoice_count"),
+            sum_or_zero(F.col("sign") * F.col("total_amount_usd")).alias("total_usd"),
+            sum_or_zero(F.col("sign") * F.col("total_volume_kwh")).alias("total_kwh"),
+        )
     )
 
 
-def _sums() -> list[Column]:
-    return [
-        F.coalesce(F.sum("invoice_count"), F.lit(0)).alias("invoice_count"),
-        sum_or_zero("total_usd").alias("total_usd"),
-        sum_or_zero("total_kwh").alias("total_kwh"),
-    ]
-
-
-def _added_up(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("dimension", "group_value").agg(*_sums())
-
-
 def read_figures(spark: SparkSession, output: str) -> DataFrame:
     """The totals that :func:`keep_figures` keeps, to two decimals: the overall row and each group that isn't empty."""
-    figures = output_table(spark, output, "figures").read()
+    figures, amounts = output_table(spark, output, "figures").read(), ("total_usd", "total_kwh")
     is_total = F.col("dimension") == TOTAL
-    overall = figures.where(is_total).agg(F.lit(TOTAL).alias("dimension"), F.lit(ALL).alias("group_value"), *_sums())
+    overall = figures.where(is_total).agg(
+        F.lit(TOTAL).alias("dimension"),
+        F.lit(ALL).alias("group_value"),
+        F.coalesce(F.sum("invoice_count"), F.lit(0)).alias("invoice_count"),
+        *[sum_or_zero(amount).alias(amount) for amount in amounts],
+    )
     rows = figures.where(~is_total & (F.col("invoice_count") > 0)).unionByName(overall)
-    return rows.withColumns({amount: cents(amount) for amount in ("total_usd", "total_kwh")})
+    return rows.withColumns({amount: cents(amount) for amount in amounts})

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from wattledger.sources.tables import stream_table
 
 # Over how many tasks the copies of one row are spread before they meet.
 COPY_SALTS = 64
+SALT = "copy_salt"
 
 
 class Pace(NamedTuple):
@@ -42,15 +43,23 @@ def open_stream(spark: SparkSession, source: str, name: str, output: str, pace:
     return stream_table(spark, source, name, pace.files_per_batch)
 
 
-def first_deliveries(stream: DataFrame, id_column: str, *columns: str) -> DataFrame:
-    """The id and ``columns`` of each row of a Parquet stream, the first time that its id is seen.
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for a job that finds its input itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
+def salt(count: int = COPY_SALTS) -> Column:
+    """A number below ``count`` for a row of a Parquet stream: from its place in its file, which no retry changes."""
+    return F.pmod("_metadata.row_index", F.lit(count)).alias(SALT)
+
+
+def first_deliveries(salted: DataFrame, id_column: str) -> DataFrame:
+    """Each row of a stream that has a :func:`salt`, the first time that its id is seen.
 
     The state holds ids only. A streaming ``dropDuplicates`` combines nothing before its shuffle, so a row that is
-    redelivered endlessly would load one task; a salted pass thins the copies first. The salt is the row's place in its
-    file, which a retried task finds unchanged.
+    redelivered endlessly would load one task; a salted pass thins the copies first.
     """
-    salted = stream.select(id_column, *columns, F.pmod("_metadata.row_index", F.lit(COPY_SALTS)).alias("_salt"))
-    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
+    return salted.dropDuplicates([id_column, SALT]).drop(SALT).dropDuplicates([id_column])
 
 
 def start(
