@@ -46,6 +46,15 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return nearly[np.argsort(hashes[nearly], kind="stable")]
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct hash, by rising hash, and the number of the hash at each position."""
+    order = hash_order(hashes)
+    is_new = run_starts(hashes[order])
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order[is_new], numbers
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of first appearance, and the place of each value among them."""
     encoded = pa.array(values).dictionary_encode()

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import GOLDEN, hash_order, mix, offsets_of, ranges, run_starts
-from wattledger.llm.blocks import REQUEST_SCHEMA, Block, map_blocks, request, shard_count, tally, word_blocks
+from wattledger.llm.arrays import GOLDEN, distinct_hashes, mix, offsets_of, ranges
+from wattledger.llm.blocks import Block, map_blocks, plan_route, tally, word_blocks
 from wattledger.scratch import materialize, workspace
 
 # The hashes of the two tokens that no text can hold: the one that pads the first history and the one that ends a text.
@@ -78,29 +78,19 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     with workspace(docs.sparkSession, "ngrams") as store:
         blocks = store(word_blocks(texts, "doc_id", "held_out"))
-        shards, replies, censuses = shard_count(blocks), [], []
+        route, replies, censuses = plan_route(blocks), [], []
         for length in range(order, 0, -1):
-            requests = map_blocks(blocks, replies[:1], partial(_ask_counts, order, length, shards), REQUEST_SCHEMA)
-            replies.insert(0, store(tally(requests)))
+            replies.insert(0, store(tally(blocks, replies[:1], partial(_ask_counts, order, length), route)))
             totals = replies[0].agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in Census._fields]).first()
             censuses.insert(0, Census(*totals))
         scores = materialize(map_blocks(blocks, replies, partial(_score_block, censuses), _SCORE_SCHEMA), "scores")
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct key, by rising key, and the number of the key at each position."""
-    order = hash_order(keys)
-    is_new = run_starts(keys[order])
-    numbers = np.empty(len(keys), np.int32)
-    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return order[is_new], numbers
-
-
 def _index(block: Block, order: int, longest: int) -> tuple[list[Grams], list[np.ndarray]]:
     """The block's n-grams of 1 to ``longest`` words, and for each order the n-gram that ends at each token."""
     vocabulary = np.concatenate([block.vocabulary, _MARKERS])
-    firsts, numbers = _distinct(vocabulary)
+    firsts, numbers = distinct_hashes(vocabulary)
     bounds = offsets_of(block.lengths + order)
     stream = np.full(bounds[-1], numbers[-2])
     stream[ranges(bounds[:-1] + order - 1, block.lengths)] = numbers[block.words]
@@ -113,14 +103,16 @@ def _index(block: Block, order: int, longest: int) -> tuple[list[Grams], list[np
     while len(grams) < longest:
         before = np.roll(ending, 1)
         keys = mix(grams[-1].keys[before] * GOLDEN + grams[0].keys[stream])
-        firsts, numbers = _distinct(keys)
+        firsts, numbers = distinct_hashes(keys)
         grams.append(Grams(keys[firsts], before[firsts], ending[firsts], stream[firsts]))
         ending = numbers
         at_tokens.append(ending[is_token])
     return grams, at_tokens
 
 
-def _ask_counts(order: int, length: int, shards: int, block: Block, above: np.ndarray | None = None) -> pa.Table:
+def _ask_counts(
+    order: int, length: int, block: Block, above: np.ndarray | None = None
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Ask for the corpus-wide figures of the block's n-grams of ``length``, given the counts of the order ``above``.
 
     The longest n-grams count their occurrences. A shorter one counts the distinct n-grams that end in it and, as a
@@ -136,7 +128,7 @@ def _ask_counts(order: int, length: int, shards: int, block: Block, above: np.nd
     if length in (1, order):
         is_training = np.repeat(~block.documents.field("held_out").to_numpy(zero_copy_only=False), block.lengths + 1)
         amounts.append(count(at_tokens[length - 1][is_training]))
-    return request(block, grams[length - 1].keys, amounts, shards)
+    return grams[length - 1].keys, amounts
 
 
 def _automaton(

@@ -4,8 +4,13 @@ A shuffle row per word would be several times the size of the corpus. Instead th
 numbered words. Each block sums its own keys and sends them, sorted and compressed, to the shards that own their hash
 ranges, and each shard answers with the totals in the order in which it was asked. A key leaves a block at most once and
 the shards split the hash range evenly, so no word or passage is hot however common it is.
+
+Blocks and shards both grow with the corpus, so the messages between them would grow with its square and shrink to
+single keys. No sender therefore addresses more than ``MOST_RECEIVERS``. Further shards are reached through relays, each
+of which adds up one range of keys for some of the senders and passes it on in narrower ranges.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -18,13 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import factorize, list_array, list_parts, offsets_of, run_starts
+from wattledger.llm.arrays import distinct_hashes, factorize, list_array, list_parts, offsets_of, run_starts
 from wattledger.llm.inputs import prepare
 from wattledger.llm.words import split_words
 
 WORDS_PER_SHARD = 600_000
-REQUEST_SCHEMA = "block bigint, shard bigint, keys binary, amounts binary"
+MOST_RECEIVERS = 2048
 
+_REQUEST_SCHEMA = "block bigint, shard bigint, keys binary, amounts binary"
 _BLOCK_SCHEMA = "block bigint, n_words bigint, lengths array<bigint>, vocabulary binary, words binary"
 _REPLY_SCHEMA = "block bigint, shard bigint, totals binary, mass bigint, seen bigint, once bigint, twice bigint"
 
@@ -54,6 +60,9 @@ class Block(NamedTuple):
 # Work on one block, given the answers to its earlier requests.
 BlockTask = Callable[..., pa.Table]
 
+# Given the same, a block's distinct keys in rising order and the rows of amounts that go with them.
+Question = Callable[..., tuple[np.ndarray, Sequence[np.ndarray]]]
+
 
 def word_blocks(docs: DataFrame, *carried: str) -> DataFrame:
     """The words of all texts, with A-Z lower-cased, as one row per batch. Store the result before using it.
@@ -84,10 +93,12 @@ def word_blocks(docs: DataFrame, *carried: str) -> DataFrame:
     return docs.select(*carried, "text").mapInArrow(blocks, schema)
 
 
-def shard_count(blocks: DataFrame) -> int:
-    """Enough shards for each to fit into a task's memory, and for all cores to have one."""
+def plan_route(blocks: DataFrame) -> list[int]:
+    """Into how many ranges each hop splits its keys, to end with a shard per core or as many as memory calls for."""
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    return max(words // WORDS_PER_SHARD + 1, blocks.sparkSession.sparkContext.defaultParallelism)
+    shards = max(words // WORDS_PER_SHARD + 1, blocks.sparkSession.sparkContext.defaultParallelism)
+    hops = max(math.ceil(math.log(shards, MOST_RECEIVERS)), 1)
+    return [math.ceil(shards ** (1 / hops))] * hops
 
 
 def map_blocks(blocks: DataFrame, replies: Sequence[DataFrame], task: BlockTask, schema: str) -> DataFrame:
@@ -103,9 +114,8 @@ def map_blocks(blocks: DataFrame, replies: Sequence[DataFrame], task: BlockTask,
                 yield from task(_read_block(batch.slice(row, 1))).to_batches()
 
     def answered(block: pa.Table, mail: pa.Table) -> pa.Table:
-        mail = mail.sort_by("shard")
-        parts = [mail["totals"].filter(pc.equal(mail["topic"], topic)).to_pylist() for topic in range(topics)]
-        return task(_read_block(block), *[np.hstack([*map(unpack, own)]) if own else None for own in parts])
+        answers = [_opened(mail.filter(pc.equal(mail["topic"], topic))) for topic in range(topics)]
+        return task(_read_block(block), *answers)
 
     if not (topics := len(replies)):
         return blocks.mapInArrow(alone, schema)
@@ -124,16 +134,43 @@ def _read_block(row: pa.Table | pa.RecordBatch) -> Block:
     )
 
 
-def request(block: Block, keys: np.ndarray, amounts: Sequence[np.ndarray], shards: int) -> pa.Table:
-    """The rows that ask for the totals of ``amounts``, which go with a block's distinct ``keys`` in rising order."""
-    shard_of = ((keys >> 32) * shards >> 32).view(np.int64)
+def tally(blocks: DataFrame, replies: Sequence[DataFrame], ask: Question, route: Sequence[int]) -> DataFrame:
+    """The corpus-wide totals that each block asks for. Store the result before handing it to :func:`map_blocks`.
+
+    Summed over all rows, ``mass`` is the grand total of the first amount, and ``seen``, ``once`` and ``twice`` are the
+    numbers of keys at which it is above 0, exactly 1 and exactly 2.
+    """
+
+    def send(block: Block, *answers: np.ndarray) -> pa.Table:
+        return _requests(block.number, *ask(block, *answers), route[0])
+
+    return _deliver(map_blocks(blocks, replies, send, _REQUEST_SCHEMA), route[0], route[1:])
+
+
+def _deliver(requests: DataFrame, ranges: int, onward: Sequence[int]) -> DataFrame:
+    """The replies to requests that are cut into so many ``ranges``. To the next hop, a relay is just another block."""
+    if not onward:
+        return requests.groupBy("shard").applyInArrow(lambda own: _replies(own, None), _REPLY_SCHEMA)
+
+    def pass_on(own: pa.Table) -> pa.Table:
+        keys, sums, *_ = _summed(own)
+        return _requests(own["relay"][0].as_py(), keys, sums, ranges * onward[0])
+
+    lanes = math.prod(onward)
+    relayed = requests.withColumn("relay", F.col("shard") * lanes + F.pmod(F.xxhash64("block"), F.lit(lanes)))
+    replies = _deliver(relayed.groupBy("relay").applyInArrow(pass_on, _REQUEST_SCHEMA), ranges * onward[0], onward[1:])
+    return relayed.groupBy("relay").cogroup(replies.groupBy("block")).applyInArrow(_replies, _REPLY_SCHEMA)
+
+
+def _requests(sender: int, keys: np.ndarray, amounts: Sequence[np.ndarray], ranges: int) -> pa.Table:
+    shard_of = ((keys >> 32) * ranges >> 32).view(np.int64)
     starts = np.flatnonzero(run_starts(shard_of))
     spans = [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(keys)])]
     gaps = np.diff(keys.view(np.int64), prepend=0)
     gaps[starts] = keys.view(np.int64)[starts]
     return pa.table(
         {
-            "block": np.full(len(starts), block.number),
+            "block": np.full(len(starts), sender),
             "shard": shard_of[starts],
             "keys": pa.array([pack([gaps[span]]) for span in spans], pa.binary()),
             "amounts": pa.array([pack([amount[span] for amount in amounts]) for span in spans], pa.binary()),
@@ -141,22 +178,24 @@ def request(block: Block, keys: np.ndarray, amounts: Sequence[np.ndarray], shard
     )
 
 
-def tally(requests: DataFrame) -> DataFrame:
-    """Answer the rows of :func:`request`. Store the result before handing it to :func:`map_blocks`.
-
-    Summed over all rows, ``mass`` is the grand total of the first amount, and ``seen``, ``once`` and ``twice`` are the
-    numbers of keys at which it is above 0, exactly 1 and exactly 2.
-    """
-    return requests.groupBy("shard").applyInArrow(_answer, _REPLY_SCHEMA)
+def _summed(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys and their sums; where each is first asked for, which is asked where, and the requests' ends."""
+    parts = [np.cumsum(unpack(gaps)[0]) for gaps in requests["keys"].to_pylist()]
+    asked = np.concatenate(parts).view(np.uint64)
+    firsts, places = distinct_hashes(asked)
+    amounts = np.hstack([unpack(own) for own in requests["amounts"].to_pylist()])
+    sums = [np.bincount(places, amount).astype(np.int64) for amount in amounts]
+    return asked[firsts], sums, firsts, places, offsets_of([len(own) for own in parts])
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _replies(requests: pa.Table, from_beyond: pa.Table | None) -> pa.Table:
+    """A shard answers with its own sums, and a relay with the replies to what it passed on."""
     requests = requests.sort_by("block")
-    keys = [np.cumsum(unpack(gaps)[0]) for gaps in requests["keys"].to_pylist()]
-    bounds, places = offsets_of([len(own) for own in keys]), factorize(np.concatenate(keys))[1].astype(np.int64)
-    amounts = np.hstack([unpack(own) for own in requests["amounts"].to_pylist()])
-    is_first = run_starts(np.maximum.accumulate(places))
-    answers = np.stack([is_first, *[np.bincount(places, amount).astype(np.int64)[places] for amount in amounts]])
+    _, sums, firsts, places, bounds = _summed(requests)
+    is_ours, *totals = (1, *sums) if from_beyond is None else _opened(from_beyond)
+    is_first = np.zeros(len(places), np.int64)
+    is_first[firsts] = is_ours
+    answers = np.stack([is_first, *[total[places] for total in totals]])
     counted = answers[1] * is_first
     census = {"mass": counted, "seen": counted > 0, "once": counted == 1, "twice": counted == 2}
     return pa.table(
@@ -167,3 +206,8 @@ def _answer(requests: pa.Table) -> pa.Table:
         }
         | {name: np.add.reduceat(values, bounds[:-1], dtype=np.int64) for name, values in census.items()}
     )
+
+
+def _opened(replies: pa.Table) -> np.ndarray | None:
+    parts = replies.sort_by("shard")["totals"].to_pylist()
+    return np.hstack([unpack(part) for part in parts]) if parts else None

@@ -26,7 +26,7 @@ from wattledger.llm.arrays import (
     ranges,
     run_starts,
 )
-from wattledger.llm.blocks import REQUEST_SCHEMA, Block, map_blocks, request, shard_count, tally, word_blocks
+from wattledger.llm.blocks import Block, map_blocks, plan_route, tally, word_blocks
 from wattledger.llm.inputs import one_row_per_id
 from wattledger.llm.links import FOREST_SCHEMA, Forest, join_forests
 from wattledger.operators.joins import lookup_join
@@ -69,8 +69,7 @@ def near_duplicate_classes(
     with workspace(docs.sparkSession, "matrix") as store:
         with workspace(docs.sparkSession, "shingles") as store_briefly:
             blocks = store_briefly(word_blocks(texts, "doc_id"))
-            ask = partial(_ask_frequencies, shingle_words, shard_count(blocks))
-            frequencies = store_briefly(tally(map_blocks(blocks, [], ask, REQUEST_SCHEMA)))
+            frequencies = store_briefly(tally(blocks, [], partial(_ask_frequencies, shingle_words), plan_route(blocks)))
             sets = store(map_blocks(blocks, [frequencies], partial(_sets, shingle_words, min_percent), _SET_SCHEMA))
 
         # Twins have the same size and the same shared tokens, so they link with the same others; one stands for all.
@@ -113,10 +112,10 @@ def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]
     return keys[is_new], texts[is_new]
 
 
-def _ask_frequencies(shingle_words: int, shards: int, block: Block) -> pa.Table:
+def _ask_frequencies(shingle_words: int, block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
     keys, _ = _shingles(block, shingle_words)
     firsts = np.flatnonzero(run_starts(keys))
-    return request(block, keys[firsts], [np.diff(firsts, append=len(keys))], shards)
+    return keys[firsts], [np.diff(firsts, append=len(keys))]
 
 
 def _sets(shingle_words: int, min_percent: int, block: Block, answer: np.ndarray | None) -> pa.Table:
