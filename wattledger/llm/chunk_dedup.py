@@ -24,7 +24,7 @@ MIN_PASSAGE_WORDS = 50
 CHUNK_WORDS = 16
 
 _GEAR_BYTES = 32
-_GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> 32).astype(np.uint32)
+GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> 32).astype(np.uint32)
 
 # How far a passage can reach beyond its outermost whole chunk: the words under the hash, and those of one chunk.
 _REACH = _GEAR_BYTES // 2 + CHUNK_WORDS
@@ -39,10 +39,12 @@ _CUT_TYPE = pa.struct(
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """Cut from each ``text`` the runs of at least ``min_words`` words that were seen before, in it or at a lower id.
 
-    The first occurrence always stays, and the kind and amount of white space between words doesn't matter. Adds
-    ``removed_words`` and ``removed_spans`` (code points of the old text, from 0), replacing columns of these names; all
-    other columns pass through. Null and empty texts stay as they are. Rows without ``doc_id`` are left out, and of rows
-    that share one, only that with the greatest text counts.
+    The first occurrence always stays, and the kind and amount of white space between words doesn't matter. Repeats of
+    different places that follow each other without a gap count as one run.
+
+    Adds ``removed_words`` and ``removed_spans`` (code points of the old text, from 0), replacing columns of these
+    names; all other columns pass through. Null and empty texts stay as they are. Rows without ``doc_id`` are left out,
+    and of rows that share one, only that with the greatest text counts.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     with workspace(prepare(docs.sparkSession), "chunks") as store:
@@ -89,7 +91,7 @@ def gear_hashes(words: Words) -> np.ndarray:
     spaced = np.full(bounds[-1], 0x20, np.uint8)
     spaced[is_letter] = words.data[~is_blank(words.data)]
 
-    rolled = _GEAR[spaced]
+    rolled = GEAR[spaced]
     for shift in (1, 2, 4, 8, 16):
         rolled[shift:] += rolled[:-shift] << shift
     hashes = rolled[bounds[1:] - 1]

@@ -14,7 +14,6 @@ from functools import partial
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +24,7 @@ from wattledger.llm.inputs import one_row_per_id, prepare
 from wattledger.operators.joins import lookup_join
 from wattledger.scratch import materialize, workspace
 from wattledger.sources.filesystem import Location
+from wattledger.sources.objects import locate
 
 FILE_BYTES = 2**30
 FILE_RECORDS = 100_000
@@ -111,13 +111,6 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return responses.unionByName(lookup_join(revisits, originals, "refers_to", "left"))
 
 
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = address.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -167,7 +160,7 @@ def _info_member(name: str, timestamp: str) -> bytes:
 
 
 def _write_files(folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, path = _locate(folder)
+    filesystem, path = locate(folder)
     pages = chain.from_iterable(batch.to_pylist() for batch in batches)
     for first in pages:
         name, run = f"pages-{uuid.uuid4().hex}.warc.gz", []
@@ -206,7 +199,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, places = 0, zip(*[batch[name].to_pylist() for name in ("file", "offset", "length")])
         for (address, _), nearby in groupby(places, lambda place: (place[0], place[1] // _READ_BYTES)):
             spans = [(offset, offset + length) for _, offset, length in nearby]
-            (filesystem, path), base = _locate(address), spans[0][0]
+            (filesystem, path), base = locate(address), spans[0][0]
             with filesystem.open_input_file(path) as file:
                 data = file.read_at(spans[-1][1] - base, base)
             records = [parse_member(data[start - base : stop - base]) for start, stop in spans]
