@@ -12,7 +12,7 @@ from wattledger.functions.columns import present
 from wattledger.functions.dates import microseconds_between, milliseconds_between
 from wattledger.functions.keys import is_processable
 from wattledger.sources.store import output_table
-from wattledger.streaming.runner import SALT, Pace, open_stream, salt, start
+from wattledger.streaming.runner import Pace, open_stream, start
 
 # Over how many tasks the answers to one document are spread. The state holds each upload that many times.
 ANSWER_SALTS = 8
@@ -32,9 +32,10 @@ def match_answers(
     upload_stream = open_stream(spark, documents, "raw_documents", output, pace).where(is_processable("object_key"))
     answer_stream = open_stream(spark, responses, "model_responses", output, pace).where(present("raw_response"))
     uploads = upload_stream.select("document_id", "uploaded_at")
-    waiting = uploads.withColumn(SALT, F.explode(F.lit(list(range(ANSWER_SALTS))).cast("array<bigint>")))
-    answers = answer_stream.select("document_id", "responded_at", salt(ANSWER_SALTS))
-    news = waiting.join(answers, ["document_id", SALT]).unionByName(uploads, allowMissingColumns=True)
+    waiting = uploads.withColumn("salt", F.explode(F.lit(list(range(ANSWER_SALTS))).cast("array<bigint>")))
+    # An answer's salt comes from its place in its file, which a retried task finds unchanged.
+    answers = answer_stream.selectExpr("document_id", "responded_at", f"_metadata.row_index % {ANSWER_SALTS} AS salt")
+    news = waiting.join(answers, ["document_id", "salt"]).unionByName(uploads, allowMissingColumns=True)
     first_answers = output_table(spark, output, "first_answers")
     return start(news, lambda batch: first_answers.add(_earliest(batch.rows)), "latency", output, pace)
 

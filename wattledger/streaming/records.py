@@ -11,7 +11,7 @@ from wattledger.operators.spend import ALL
 from wattledger.scratch import cached
 from wattledger.sources.store import output_table
 from wattledger.streaming.replacements import replacements
-from wattledger.streaming.runner import Batch, Pace, first_deliveries, open_stream, salt, start
+from wattledger.streaming.runner import Batch, Pace, first_deliveries, open_stream, start
 
 TOTAL = "total"
 
@@ -38,7 +38,7 @@ def alert_on_pue(spark: SparkSession, writes: str, output: str, pace: Pace = Pac
     breach = F.col("current_pue") > F.col("pue_cap")
     stream = open_stream(spark, writes, "invoice_writes", output, pace)
     changed = (
-        first_deliveries(stream.select(*reading, *versions.INVOICE, "processed_at", salt()), "write_id")
+        first_deliveries(stream.select(*reading, *versions.INVOICE, "processed_at"), "write_id")
         .groupBy(*versions.INVOICE)
         .agg(
             F.count_if(breach).alias("breach_writes"),

@@ -1,20 +1,17 @@
 """What all streams share: opening the input, dropping redeliveries, checkpointing and pacing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.session import configure
 from wattledger.sources.filesystem import Location
 from wattledger.sources.tables import stream_table
 
-# Over how many tasks the copies of one row are spread before they meet.
-COPY_SALTS = 64
-SALT = "copy_salt"
-
 
 class Pace(NamedTuple):
     """How a stream runs. Without ``interval_seconds`` it works off what has arrived and then stops."""
@@ -48,18 +45,19 @@ def ticks(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
-def salt(count: int = COPY_SALTS) -> Column:
-    """A number below ``count`` for a row of a Parquet stream: from its place in its file, which no retry changes."""
-    return F.pmod("_metadata.row_index", F.lit(count)).alias(SALT)
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each row of a stream, the first time that its id is seen. The state holds every id once, and nothing else.
 
+    A streaming ``dropDuplicates`` combines nothing before its shuffle, so a row that is redelivered endlessly would
+    load one task. The copies are therefore thinned where they are read.
+    """
 
-def first_deliveries(salted: DataFrame, id_column: str) -> DataFrame:
-    """Each row of a stream that has a :func:`salt`, the first time that its id is seen.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(ids, return_index=True)[1])
 
-    The state holds ids only. A streaming ``dropDuplicates`` combines nothing before its shuffle, so a row that is
-    redelivered endlessly would load one task; a salted pass thins the copies first.
-    """
-    return salted.dropDuplicates([id_column, SALT]).drop(SALT).dropDuplicates([id_column])
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
 
 
 def start(
