@@ -206,6 +206,40 @@ def collect_warnings(data_dir):
     ]
 
 
+def _evidence(row: dict, code: str, rates: dict) -> dict:
+    kind, _, field = code.partition(":")
+    given = row["answer"].get(field)
+    match kind:
+        case "unreadable":
+            return {"found_text": {str: given, bool: "boolean", list: "array", dict: "object"}.get(type(given))}
+        case "negative" | "below_one":
+            return {"found_value": printed_number(given) if type(given) is str else json_number(given)}
+        case "bad_date" | "bad_period":
+            return {"found_text": row["invoice_date_text" if kind == "bad_date" else "period"]}
+        case "usd_unsupported" | "usd_bad_rate":
+            return {"found_text": row["currency"], "found_value": rates.get(row["currency"])}
+        case "period_year":
+            return {"found_text": row["period"], "compared_text": row["invoice_date_text"]}
+        case "tax_exceeds_total":
+            found, compared = exact(row["tax_amount"]), exact(row["total_amount"])
+        case "energy_mismatch":
+            total, tax, kwh, rate, pue = (exact(row[name]) for name in NUMBER_FIELDS[:5])
+            found, compared = exact(rounded(kwh * rate * pue)), total - tax
+        case _:
+            return {}
+    return {"found_value": float(found), "compared_value": float(compared), "gap": rounded(abs(found - compared))}
+
+
+def warning_evidence(data_dir):
+    return [
+        {"response_id": row["response_id"], "position": position, "code": code}
+        | dict.fromkeys(["found_text", "found_value", "compared_text", "compared_value", "gap"])
+        | _evidence(row, code, in_force(data_dir, row["started_at"])["rates"])
+        for row in accepted(data_dir)
+        for position, code in enumerate(row["data_quality_warnings"], start=1)
+    ]
+
+
 def curate_invoices(data_dir):
     winners = map(last_answer, grouped(accepted(data_dir), "record_key").values())
     return [pick(row, "record_key", "response_id", *RECORD_TYPES, "invoice_date_text") for row in winners]

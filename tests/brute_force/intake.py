@@ -5,19 +5,23 @@ import functools
 import unicodedata
 from urllib.parse import unquote_plus
 
-from tests.brute_force.curation import in_force, judged_answers, last_answer
+from tests.brute_force.curation import curate_invoices, in_force, judged_answers, last_answer
+from tests.brute_force.pages import extract_invoices_by_rules
 from tests.brute_force.values import (
+    exact,
     grouped,
     is_readable,
     json_number,
+    key_of,
     newest,
     of_type,
     oldest_first,
     once,
     pick,
+    rounded,
     strict_object,
 )
-from tests.support import table_rows
+from tests.support import MEASURED, table_rows
 
 
 def land_uploads(data_dir):
@@ -147,3 +151,76 @@ def build_model_requests(data_dir):
         row |= {"document_id": document["document_id"], "media_subtype": subtype, "status": status}
         results.append(row | pick(config, "config_id", "model_id"))
     return results
+
+
+def trace_uploads(data_dir):
+    versions = grouped(oldest_first(table_rows(data_dir, "raw_documents"), "uploaded_at", "document_id"), "object_key")
+    answers = grouped(judged_answers(data_dir), "document_id")
+    announced = {outcome["document_id"] for outcome in process_arrivals(data_dir)} - {None}
+    kept = {record["record_key"]: record["response_id"] for record in curate_invoices(data_dir)}
+    times = {request["request_id"]: request["requested_at"] for request in table_rows(data_dir, "api_requests")}
+    results = []
+    for upload in (upload for upload in land_uploads(data_dir) if upload["accepted"]):
+        begin, end = times[upload["request_id"]], upload["expires_at"]
+        landed = [row["document_id"] for row in versions[(upload["object_key"],)] if begin <= row["uploaded_at"] <= end]
+        document_id = landed[0] if landed else None
+        answer = last_answer([row for row in answers[(document_id,)] if not row["reason"]]) or {}
+        row = pick(upload, "request_id", "object_key") | {
+            "document_id": document_id,
+            "announced": document_id in announced,
+            "response_id": answer.get("response_id"),
+            "record_key": answer.get("record_key"),
+            "kept_response_id": kept.get(answer.get("record_key")),
+            "elapsed_ms": (answer["responded_at"] - begin) // datetime.timedelta(milliseconds=1) if answer else None,
+        }
+        fates = {
+            "never_landed": not landed,
+            "stored": answer and row["response_id"] == row["kept_response_id"],
+            "overwritten": answer,
+            "rejected": answers[(document_id,)],
+            "unsupported": not upload["supported"],
+            "unannounced": not row["announced"],
+            "unanswered": True,
+        }
+        results.append(row | {"fate": next(fate for fate, applies in fates.items() if applies)})
+    return results
+
+
+def _flagged_record(read: dict, config: dict) -> dict:
+    rate = config["rates"].get(read["currency"], 0)
+    dollars, pue = rounded(exact(read["total_amount"]) / exact(rate)) if rate > 0 else None, read["current_pue"]
+    thresholds = of_type(config["document"].get("business_thresholds"), dict) or {}
+    high, poor = (json_number(thresholds.get(name)) for name in ("high_value_invoice_usd", "pue_warning_threshold"))
+    return {
+        "record_key": key_of(read["invoice_number"]),
+        "bedrock_model_used": config["model_id"],
+        "total_amount_usd": dollars,
+        "current_pue": pue,
+        "high_value": None not in (dollars, high) and dollars >= high,
+        "pue_warning": None not in (pue, poor) and pue > poor,
+    }
+
+
+def stream_extract_arrivals(data_dir):
+    texts = {row["document_id"]: row["page_text"] or "" for row in table_rows(data_dir, "raw_documents")}
+    by_rules = {row["document_id"]: row for row in extract_invoices_by_rules(data_dir)}
+    times = {event["event_id"]: event["sent_at"] for event in table_rows(data_dir, "arrival_events")}
+    figures = ("record_key", "bedrock_model_used", "total_amount_usd", "current_pue", "high_value", "pue_warning")
+    results, stored = [], {}
+    arrivals = [row | {"sent_at": times[row["event_id"]]} for row in process_arrivals(data_dir)]
+    for arrival in oldest_first(arrivals, "sent_at", "event_id", "record_index"):
+        config, document_id = in_force(data_dir, arrival["sent_at"]), arrival["document_id"]
+        errors = {
+            "no_config": config["document"] is None,
+            **{error: arrival["error"] == error for error in ("no_extension", "unsupported_type", "not_found")},
+            "no_model": config["model_id"] is None,
+            "no_response": not texts.get(document_id, "").strip(),
+            "missing_fields": not by_rules.get(document_id, {}).get("complete"),
+        }
+        row = pick(arrival, "event_id", "record_index", "object_key", "document_id") | pick(config, "config_id")
+        row["error"] = next((error for error, applies in errors.items() if applies), None)
+        row |= dict.fromkeys(figures) if row["error"] else _flagged_record(by_rules[document_id], config)
+        row["duration_ms"] = MEASURED
+        results.append(row)
+        stored[row["record_key"]] = row
+    return [row | {"is_stored": not row["error"] and stored[row["record_key"]] is row} for row in results]

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.schemas import TABLE_SCHEMAS
 from wattledger.sources.commits import CommitFolder
 
+# Stands in an expected row for a duration, which may be any whole number from 0.
+MEASURED = object()
+
 _DUCKDB_TYPES = {
     "timestamp_ntz": "timestamp",
     "array<string>": "string[]",
@@ -78,6 +81,8 @@ def _sort_key(value) -> str:
 
 
 def _same(actual, expected) -> bool:
+    if expected is MEASURED:
+        return type(actual) is int and actual >= 0
     if isinstance(actual, dict) and isinstance(expected, dict):
         return actual.keys() == expected.keys() and all(_same(actual[name], expected[name]) for name in actual)
     if isinstance(actual, list) and isinstance(expected, list):
@@ -90,7 +95,9 @@ def _same(actual, expected) -> bool:
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
     """Both sides hold the same rows equally often, in any order, with doubles equal but for their last digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
-    for actual_row, expected_row in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    unknown = {name: None for row in expected[:1] for name, value in row.items() if value is MEASURED}
+    in_order = functools.partial(sorted, key=lambda row: _sort_key(row | unknown))
+    for actual_row, expected_row in zip(in_order(actual), in_order(expected)):
         assert _same(actual_row, expected_row), f"got      {actual_row}\nexpected {expected_row}"
     assert len(actual) == len(expected)
 

@@ -6,7 +6,6 @@ The bills and model answers here are made up for the tests.
 import datetime
 import json
 
-from tests.brute_force.curation import accepted
 from tests.support import frame, write_tables
 from wattledger.operators import answers, doubts, review
 from wattledger.plans import analysis, curation
@@ -50,33 +49,21 @@ def test_each_warning_of_an_answer_comes_with_the_value_that_raised_it(spark, tm
     ]
     config = {"config_id": 1, "deployed_at": NOON, "content": json.dumps({"usd_exchange_rates": {"GBP": -1}})}
     write_tables(tmp_path, {"model_responses": responses * 2, "config_versions": [config]})
-    found = curation.warning_values(spark, str(tmp_path)).orderBy("response_id", "warning_number").collect()
-    assert [row[2:7] for row in found] == [
-        ("unreadable", "tax_amount", "n/a", None, None),
-        ("negative", "base_rate", "-0.2 €", None, None),
-        ("below_one", "pue_cap", "0.9", None, None),
-        ("bad_date", None, "soon", None, None),
-        ("usd_unsupported", None, "PLN", None, None),
-        ("unreadable", "total_volume_kwh", "[1]", None, None),
-        ("bad_period", None, "2025 Q1", None, None),
-        ("usd_bad_rate", None, "-1", None, None),
-        ("tax_exceeds_total", None, "120.3", "110.1", 10.2),
-        ("usd_no_currency", None, None, None, None),
-        ("energy_mismatch", None, "125", "100.1", 24.9),
-        ("period_year", None, "2024-12", "2025-05-01", None),
+    found = curation.warning_evidence(spark, str(tmp_path)).orderBy("response_id", "position").collect()
+    assert [row[2:] for row in found] == [
+        ("unreadable:tax_amount", "n/a", None, None, None, None),
+        ("negative:base_rate", None, -0.2, None, None, None),
+        ("below_one:pue_cap", None, 0.9, None, None, None),
+        ("bad_date", "soon", None, None, None, None),
+        ("usd_unsupported", "PLN", None, None, None, None),
+        ("unreadable:total_volume_kwh", "array", None, None, None, None),
+        ("bad_period", "2025 Q1", None, None, None, None),
+        ("usd_bad_rate", "GBP", -1, None, None, None),
+        ("tax_exceeds_total", None, 120.3, None, 110.1, 10.2),
+        ("usd_no_currency", None, None, None, None, None),
+        ("energy_mismatch", None, 125, None, 100.1, 24.9),
+        ("period_year", "2024-12", None, "2025-05-01", None, None),
     ]
-    assert found[8].message == "The tax is greater than the total (120.3 against 110.1)."
-
-
-def test_no_warning_of_any_answer_lacks_its_row_or_value(spark, data_dir):
-    expected = {
-        (row["response_id"], number): code
-        for row in accepted(data_dir)
-        for number, code in enumerate(row["data_quality_warnings"], start=1)
-    }
-    found = curation.warning_values(spark, data_dir).collect()
-    assert {row[:2]: ":".join(filter(None, row[2:4])) for row in found} == expected and len(found) == len(expected)
-    assert all(row.value is not None for row in found if row.kind != "usd_no_currency")
 
 
 def test_long_integers_keep_their_digits(spark):

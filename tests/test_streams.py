@@ -16,15 +16,16 @@ from pyspark.sql import DataFrameReader
 
 from tests.brute_force import BRUTE_FORCE
 from tests.brute_force.curation import in_force
-from tests.brute_force.values import oldest_first
+from tests.brute_force.values import oldest_first, pick
 from tests.support import assert_same_rows, crash_after_writes, rows_of, run_sql, table_rows, write_table
+from wattledger.jobs.intake import stand_in
 from wattledger.models import offline_model
 from wattledger.plans import intake as intake_queries
 from wattledger.plans import streams
 from wattledger.plans.catalog import sql_statements
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import table_path
-from wattledger.streaming import intake, latency, records
+from wattledger.streaming import extraction, intake, latency, records
 from wattledger.streaming.runner import Pace
 
 PARTS = 4
@@ -167,7 +168,7 @@ def test_notifications_take_their_files_through_the_model(spark, tmp_path, landi
         entries = [{"s3": {"bucket": {"name": bucket}, "object": {"key": f"raw/invoices/{name}"}}} for name in names]
         event = {"event_id": event_id, "sent_at": NOON, "payload": json.dumps({"Records": entries})}
         write_table(tmp_path / f"events/{event_id}.parquet", "arrival_events", [event, event])
-        intake.ingest_announced(spark, *locations, output, offline_model).awaitTermination()
+        extraction.extract_arrivals(spark, *locations, output, offline_model).awaitTermination()
 
     for number, name in enumerate(["my bill.pdf", "unannounced.pdf", "../outside.pdf"], start=1):
         (landing / name).write_text(bill(number, 10))
@@ -178,8 +179,36 @@ def test_notifications_take_their_files_through_the_model(spark, tmp_path, landi
     announce_and_run(3, "unannounced.pdf", bucket="another")
 
     assert totals(spark, output) == {"1": 10, "4": 40}
-    errors = table("model_responses")(spark, output).dropna(subset="error").select("object_key", "error")
-    assert dict(errors.collect()) == {f"raw/invoices/{name}": "not_found" for name in missing}
+    errors = extraction.read_outcomes(spark, output).dropna(subset="error").select("object_key", "error")
+    assert dict(errors.collect()) == {f"raw/invoices/{name}": "not_found" for name in [*missing, "unannounced.pdf"]}
+    assert dict(table("notification_reports")(spark, output).select("event_id", "message").collect()) == {
+        1: "3 of 4 record(s) failed",
+        2: "Successfully processed 1 invoice(s)",
+        3: "1 of 1 record(s) failed",
+    }
+
+
+def test_extraction_by_notifications_resumes_without_calling_the_model_again(spark, sample_dir, tmp_path):
+    events, output = table_rows(sample_dir, "arrival_events"), str(tmp_path / "output")
+    locations = f"{tmp_path}/events", *[table_path(sample_dir, name) for name in ("raw_documents", "config_versions")]
+
+    def run(connect) -> None:
+        extraction.extract_arrivals(spark, *locations, output, connect).awaitTermination()
+
+    write_table(tmp_path / "events/0.parquet", "arrival_events", events[::2])
+    with crash_after_writes(2), pytest.raises(StreamingQueryException, match="simulated crash"):
+        run(stand_in(spark, sample_dir))
+    run(lambda: lambda request: "called again")
+    forget_last_batch(output)
+    write_table(tmp_path / "events/1.parquet", "arrival_events", events[1::2])
+    run(stand_in(spark, sample_dir))
+
+    outcomes, expected = extraction.read_outcomes(spark, output), BRUTE_FORCE["stream_extract_arrivals"](sample_dir)
+    assert_same_rows(outcomes, expected)
+    figures = ("record_key", "bedrock_model_used", "total_amount_usd")
+    stored = [pick(row, *figures, write_id="event_id") for row in expected if row["is_stored"]]
+    assert_same_rows(table("invoices")(spark, output).select(*figures, "write_id"), stored)
+    assert table("notification_reports")(spark, output).count() == len({event["event_id"] for event in events})
 
 
 @pytest.mark.parametrize("files_per_batch", [None, 1])
@@ -226,6 +255,15 @@ def test_a_small_batch_touches_only_its_own_part_of_a_long_history(spark, sample
     assert_same_rows(stream.read(spark, output), expected)
 
 
+def test_an_endlessly_redelivered_row_is_thinned_before_the_shuffle_and_remembered_once(spark, tmp_path):
+    events = [{"event_id": min(number, 9), "sent_at": NOON, "payload": "{}"} for number in range(5000)]
+    source = write_table(tmp_path / "events.parquet", "arrival_events", events)
+    query = intake.register_arrivals(spark, source, str(tmp_path / "output"))
+    query.awaitTermination()
+    [state] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (10, 0)
+
+
 def test_stream_and_batch_send_the_same_documents_to_the_model(spark, data_dir):
     batch = rows_of(intake_queries.extract_with_model(spark, data_dir).select("document_id", "model_id", "error"))
     requests = BRUTE_FORCE["build_model_requests"](data_dir)

@@ -17,8 +17,8 @@ from wattledger.plans.catalog import named_queries
 from wattledger.session import build_session
 from wattledger.sources.store import OUTPUT_TABLES, output_table
 from wattledger.sources.tables import read_table
+from wattledger.streaming import extraction, latency, records
 from wattledger.streaming import intake as intake_streams
-from wattledger.streaming import latency, records
 from wattledger.streaming.runner import Pace
 
 SHOWN_ROWS = 20
@@ -75,7 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "export-stats": delivery.export_stats,
     "list-files": delivery.list_files,
     "stream-ingest": intake_streams.ingest,
-    "stream-announced": intake_streams.ingest_announced,
+    "stream-extract": extraction.extract_arrivals,
     "stream-curate": intake_streams.curate,
     "stream-outcomes": intake_streams.count_outcomes,
     "stream-arrivals": intake_streams.register_arrivals,
@@ -92,7 +92,6 @@ COMMANDS: dict[str, Callable] = {
 
 OPTIONS = {
     "documents": {"help": "table of raw documents, or the top of a bucket with a raw/invoices/ folder"},
-    "bucket": {"help": "top of the bucket that the notifications are about"},
     "events": {"help": "table of arrival notifications"},
     "responses": {"help": "table of model answers"},
     "configs": {"help": "table of deployed configurations"},

@@ -2,17 +2,20 @@
 
 import math
 import uuid
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattledger.models import CallPolicy, Connect
+from wattledger.models import CallPolicy, Connect, caption_model
 from wattledger.operators import answers, curation, intake, model_calls
 from wattledger.operators.ordering import in_shares
 from wattledger.scratch import cached
+from wattledger.sources.commits import Table
 from wattledger.sources.documents import fetch_contents, list_documents
 from wattledger.sources.store import output_table
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import load, read_table
 
 
 class BatchReport(NamedTuple):
@@ -24,23 +27,32 @@ class BatchReport(NamedTuple):
 
 
 class Extraction(NamedTuple):
-    """Where documents and configurations lie, where the answers go, and how the model is called."""
+    """Where the documents lie, which table the answers go to, and how the model is called."""
 
     documents: str
-    configs: str
-    output: str
+    answers: Table
     connect: Connect
     policy: CallPolicy
 
-    def answer(self, pending: DataFrame, label: str) -> None:
-        """Call the model for all listed documents, committing each share under ``label``, a dot and an id."""
-        spark = pending.sparkSession
-        responses = output_table(spark, self.output, "model_responses")
-        requests = model_calls.build_requests(pending, read_table(spark, self.configs, "config_versions"))
-        for share, count in in_shares(requests, ["file", "document_id"], self.policy.documents_per_commit):
-            tasks = max(math.ceil(count / self.policy.documents_per_task), spark.sparkContext.defaultParallelism)
-            filled = fetch_contents(share, self.documents, min(tasks, count))
-            responses.add(model_calls.call_model(filled, self.connect, self.policy), f"{label}.{uuid.uuid4().hex}")
+    def answer(self, requests: DataFrame, label: str) -> None:
+        """Call the model for all requests, committing each share of them under ``label``, a dot and an id."""
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        by_file = ["file", "document_id", F.xxhash64(*requests.columns)]
+        for share, count in in_shares(requests, by_file, self.policy.documents_per_commit):
+            tasks = max(math.ceil(count / self.policy.documents_per_task), min(cores, count))
+            answered = model_calls.call_model(fetch_contents(share, self.documents, tasks), self.connect, self.policy)
+            self.answers.add(answered, f"{label}.{uuid.uuid4().hex}")
+
+    def answer_batch(self, requests: DataFrame, keys: list[str], label: str) -> DataFrame:
+        """The stored answers to a micro-batch. A replay calls the model only for the requests that have none yet."""
+        self.answer(requests.join(self.answers.read_added(f"{label}.*"), keys, "left_anti"), label)
+        return self.answers.read_added(f"{label}.*")
+
+
+def stand_in(spark: SparkSession, data_dir: str) -> Connect:
+    """The caption model for a folder's ``field_labels`` and ``country_names``, two short lists kept by hand."""
+    lists = [list(map(tuple, load(spark, data_dir, name).collect())) for name in ("field_labels", "country_names")]
+    return partial(caption_model, *lists)
 
 
 def extract(
@@ -51,9 +63,10 @@ def extract(
     The answers are stored share by share. Documents that already have one are skipped, so a rerun, also after a stop
     halfway, pays only for new, failed and unfinished ones.
     """
-    answered = output_table(spark, output, "model_responses").read().where("error IS NULL")
-    pending = list_documents(spark, documents).join(answered, "document_id", "left_anti")
-    Extraction(documents, configs, output, connect, policy).answer(pending, "extract")
+    responses = output_table(spark, output, "model_responses")
+    pending = list_documents(spark, documents).join(responses.read().where("error IS NULL"), "document_id", "left_anti")
+    requests = model_calls.build_requests(pending, read_table(spark, configs, "config_versions"))
+    Extraction(documents, responses, connect, policy).answer(requests, "extract")
 
 
 def store_assessed(assessed: DataFrame, output: str) -> None:

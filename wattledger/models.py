@@ -8,7 +8,8 @@ import datetime
 import json
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -66,7 +67,7 @@ def answer_batches(
         outcome = {"error": status}
         if status == "ready":
             outcome = _call(model, ModelRequest(prompt=prompt, **request), policy)
-        return {"started_at": started_at, "responded_at": _now(), **outcome}
+        return {"started_at": started_at, "responded_at": max(_now(), started_at), **outcome}
 
     with ThreadPoolExecutor(policy.concurrency) as pool:
         for batch in batches:
@@ -98,30 +99,62 @@ def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
 
 
-# The captions that the offline model knows, as regular expressions.
-_OFFLINE_CAPTIONS = {
-    "vendor": "supplier|from|billed by",
-    "invoice_number": "invoice (?:number|no|#)|rechnungsnummer|facture n°|factuurnummer",
-    "invoice_date": "(?:invoice |billing )?date|issued|ausgestellt am|émise le",
-    "period": "(?:billing |service )?period|zeitraum|période|month",
-    "total_amount": "(?:grand )?total(?: due| ttc)?|amount due|gesamtbetrag|te betalen",
-}
-
-# The offline model answers at once and for free.
+# The stand-ins answer at once and for free.
 OFFLINE_POLICY = CallPolicy(documents_per_task=200_000, documents_per_commit=100_000_000, concurrency=1)
 
+# Printed currency markers and the currency each stands for. Words count only where no letter touches them.
+CURRENCY_SYMBOLS = {"€": "EUR", "$": "USD", "£": "GBP", "¥": "JPY"}
+CURRENCY_WORDS = {"CHF": "CHF", "Fr": "CHF"}
+
+_ENGLISH_CAPTIONS = {
+    "vendor": ("supplier", "from", "billed by"),
+    "invoice_number": ("invoice number", "invoice no", "invoice #"),
+    "invoice_date": ("invoice date", "billing date", "date", "issued"),
+    "period": ("billing period", "service period", "period", "month"),
+    "total_amount": ("grand total", "total due", "amount due", "total"),
+}
+
 
 def offline_model() -> Model:
-    """A stand-in that needs no service: it quotes a few captioned lines of page text. For trial runs and tests."""
-    choices = "|".join(f"(?P<{field}>{captions})" for field, captions in _OFFLINE_CAPTIONS.items())
-    captioned_line = re.compile(rf"^(?:{choices})\s?:.*", re.IGNORECASE | re.MULTILINE)
+    """A :func:`caption_model` that knows a few English captions."""
+    labels = [(caption, field, rank) for field, own in _ENGLISH_CAPTIONS.items() for rank, caption in enumerate(own)]
+    return caption_model(labels, countries=[])
+
+
+def caption_model(labels: Sequence[tuple], countries: Sequence[tuple]) -> Model:
+    """A stand-in for trial runs and tests that needs no service: it quotes a page's captioned values and letterhead.
+
+    ``labels`` and ``countries`` are the rows of ``field_labels`` and ``country_names``.
+    """
+    meanings = defaultdict(list)
+    for caption, field, priority in labels:
+        meanings[caption.lower()].append((priority, field))
+    places = {printed.lower(): place for printed, *place in sorted(countries, reverse=True)}
+    marker = re.compile(rf"[{''.join(CURRENCY_SYMBOLS)}]|(?<![^\W\d_])(?:{'|'.join(CURRENCY_WORDS)})(?![^\W\d_])")
+
+    def letterhead(text: str) -> dict:
+        vendor, address, *_ = [*re.split(r"[\r\n]\s*", text.strip(), maxsplit=2), ""]
+        *_, town, country = ["", *address.split(",")]
+        place = places.get(country.strip().lower())
+        values = [vendor, re.sub("[0-9]", "", town), *place] if place else [vendor]
+        return dict(zip(("vendor", "city", "country", "country_code", "currency"), values))
+
+    def captioned(text: str) -> dict:
+        found = []
+        for position, segment in enumerate(re.split(r"[\r\n|]", text)):
+            caption, _, value = segment.partition(":")
+            if value := value.strip():
+                known = meanings.get(caption.partition("(")[0].strip().lower(), ())
+                found += [(priority, position, field, value) for priority, field in known]
+        return {field: value for _, _, field, value in sorted(found, reverse=True)}
 
     def answer(request: ModelRequest) -> str:
         text = request.content.decode() if isinstance(request.content, bytes) else request.content
         if not text or text.isspace():
             raise ValueError("the document has no text")
-        fields = {"vendor": text.lstrip().partition("\n")[0]}
-        fields.update((line.lastgroup, line[0].partition(":")[2]) for line in captioned_line.finditer(text))
-        return json.dumps({field: value.strip() for field, value in fields.items()})
+        fields = letterhead(text) | captioned(text)
+        if marked := marker.search(text):
+            fields["currency"] = (CURRENCY_SYMBOLS | CURRENCY_WORDS)[marked[0]]
+        return json.dumps(fields)
 
     return answer

@@ -8,14 +8,11 @@ from wattledger.functions.arithmetic import exact_add
 from wattledger.functions.columns import built_once, evaluated_once, mapped, present
 from wattledger.functions.dates import month_of, read_date, read_period, real_date
 from wattledger.functions.text import SPACE, clean, strip, whole_phrase
+from wattledger.models import CURRENCY_SYMBOLS, CURRENCY_WORDS
 from wattledger.operators.answers import accepted, latest_per_document
 from wattledger.operators.joins import lookup_join
 from wattledger.schemas import NUMBER_FIELDS
 
-# Printed currency markers and the currency each stands for. Words count only where no letter touches them.
-CURRENCY_SYMBOLS = {"€": "EUR", "$": "USD", "£": "GBP", "¥": "JPY"}
-CURRENCY_WORDS = {"CHF": "CHF", "Fr": "CHF"}
-
 # What stands between the two ends of a billed range of days.
 RANGE_SEPARATOR = " – | (?i:to) "
 

@@ -29,7 +29,7 @@ def timeline(configs: DataFrame) -> DataFrame:
 
 
 def read_settings(configs: DataFrame) -> DataFrame:
-    """Each deployment's model settings, and its ``rates`` as a map from currency to units per dollar.
+    """Each deployment's model settings, its thresholds, and its ``rates`` as a map from currency to units per dollar.
 
     A document that isn't one strict JSON object is not ``readable`` and has neither a model nor rates.
     """
@@ -51,6 +51,8 @@ def _settings() -> list[Column]:
         F.coalesce(strict_json.as_int(setting("max_tokens")), F.lit(DEFAULT_MAX_TOKENS)).alias("max_tokens"),
         F.when(prompt.isin(*PROMPT_VERSIONS), prompt).otherwise(DEFAULT_PROMPT_VERSION).alias("prompt_version"),
         F.map_filter(rates, lambda _, rate: F.isnotnull(rate)).alias("rates"),
+        strict_json.as_number(setting("business_thresholds.high_value_invoice_usd")).alias("high_value_usd"),
+        strict_json.as_number(setting("business_thresholds.pue_warning_threshold")).alias("pue_threshold"),
     ]
 
 
@@ -71,11 +73,8 @@ def newest_rates(configs: DataFrame) -> DataFrame:
 
 def newest_thresholds(configs: DataFrame) -> dict[str, float]:
     """``high_value_usd`` and ``pue_threshold``, as far as the last deployment states them as numbers."""
-    settings = {"high_value_usd": "high_value_invoice_usd", "pue_threshold": "pue_warning_threshold"}
-    values = [strict_json.member("document", f"business_thresholds.{setting}") for setting in settings.values()]
-    document = strict_json.with_parsed(_newest(configs), "document", "content")
-    stated = document.select(*map(strict_json.as_number, values)).first() or ()
-    return {name: value for name, value in zip(settings, stated) if value is not None}
+    stated = read_settings(_newest(configs)).select("high_value_usd", "pue_threshold").collect()
+    return {name: value for row in stated for name, value in row.asDict().items() if value is not None}
 
 
 def _newest(configs: DataFrame) -> DataFrame:

@@ -112,11 +112,11 @@ def _provenance() -> dict[str, Column]:
     }
 
 
-def assess(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """Every response with the record it gives and the ``reason`` for which it is rejected, if it is."""
+def assess(responses: DataFrame, configs: DataFrame, *kept: str) -> DataFrame:
+    """Every response with the record it gives, the ``reason`` if it is rejected, and the ``kept`` columns."""
     records = stamp(collect_warnings(convert_to_usd(parse_answers(responses), configs)))
     notes = ("invoice_date_text", "extra_fields", "config_id", "version_time")
-    return verdicts(records, "record_key", "write_id", *RECORD_COLUMNS, *notes)
+    return verdicts(records, "record_key", "write_id", *RECORD_COLUMNS, *notes, *kept)
 
 
 def current_records(assessed: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import strict_json
-from wattledger.functions.amounts import plain_decimal
-from wattledger.functions.arithmetic import exact_add
+from wattledger.functions.amounts import read_amount
+from wattledger.functions.arithmetic import cents, exact_add
 from wattledger.functions.columns import mapped, present
 from wattledger.functions.text import clean
 from wattledger.operators.configuration import configured_rate
@@ -37,22 +37,18 @@ def _one_row_per_warning(rows: DataFrame) -> DataFrame:
     return entries.where(present("warning")).withColumns(parts)
 
 
-def _sentence(details: Column) -> Column:
-    """The message of a known kind, with the details in brackets if there are any."""
-    message = F.replace(mapped("kind", WARNING_MESSAGES), F.lit("{}"), F.coalesce("field_name", F.lit("a field")))
-    return F.concat(message, F.coalesce(F.concat(F.lit(" ("), details, F.lit(")")), F.lit("")), F.lit("."))
-
-
 def explain_warnings(invoices: DataFrame) -> DataFrame:
     """One row per stored warning with its kind, its field, the ``details`` behind its code, and a sentence with them.
 
     A warning of an unknown kind is repeated as stored.
     """
     details = clean(F.regexp_extract("warning", "(?s) (.*)", 1))
+    message = F.replace(mapped("kind", WARNING_MESSAGES), F.lit("{}"), F.coalesce("field_name", F.lit("a field")))
+    sentence = F.concat(message, F.coalesce(F.concat(F.lit(" ("), details, F.lit(").")), F.lit(".")))
     return _one_row_per_warning(invoices).select(
         *("record_key", "warning_number", "kind", "field_name"),
         details.alias("details"),
-        F.coalesce(_sentence(details), "warning").alias("message"),
+        F.coalesce(sentence, "warning").alias("message"),
     )
 
 
@@ -60,30 +56,36 @@ def _case(column: str, choices: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col(column) == name, choice) for name, choice in choices.items()])
 
 
-def warning_values(checked: DataFrame) -> DataFrame:
-    """One row per warning of the answers of :func:`~wattledger.operators.curation.collect_warnings`.
+def evidence(checked: DataFrame) -> DataFrame:
+    """One row per warning of the answers of :func:`~wattledger.operators.curation.collect_warnings`, with its values.
 
-    ``value`` is what raised it, even if the record dropped that. A cross-check also has what the value was
-    ``compared_with`` and, between amounts, the ``gap`` from that to the value.
+    ``found_text`` or ``found_value`` is what raised it, even if the record dropped that. A cross-check also has what
+    it was compared with and, between amounts, the ``gap``.
     """
-    checked_amounts = {"tax_exceeds_total": F.col("tax_amount"), "energy_mismatch": energy_charge()}
-    figures = {
-        "_value": _case("kind", checked_amounts | {"usd_bad_rate": configured_rate()}),
-        "_other": _case("kind", {"tax_exceeds_total": F.col("total_amount"), "energy_mismatch": net_amount()}),
-        "_date": _case("kind", {"period_year": F.col("invoice_date_text")}),
-    }
-    answered = {field: strict_json.member("answer", field).try_cast("string") for field in NUMBER_FIELDS}
+    answered = _case("field_name", {field: strict_json.member("answer", field) for field in NUMBER_FIELDS})
+    printed = strict_json.as_string("_answered")
+    json_kind = F.lower(F.regexp_substr(strict_json.json_type("_answered"), F.lit("^(BOOLEAN|ARRAY|OBJECT)")))
     texts = {
+        "unreadable": F.coalesce(printed, json_kind),
         "bad_date": F.col("invoice_date_text"),
         **dict.fromkeys(["bad_period", "period_year"], F.col("period")),
-        **dict.fromkeys(["usd_no_rates", "usd_unsupported"], F.col("currency")),
+        **dict.fromkeys(["usd_unsupported", "usd_bad_rate"], F.col("currency")),
     }
-    values = {
-        "value": F.coalesce(_case("field_name", answered), _case("kind", texts), plain_decimal("_value")),
-        "compared_with": F.coalesce("_date", plain_decimal("_other")),
-        "gap": exact_add("_value", -F.col("_other")),
+    numbers = {
+        **dict.fromkeys(["negative", "below_one"], F.nvl(strict_json.as_number("_answered"), read_amount(printed))),
+        "usd_bad_rate": configured_rate(),
+        "tax_exceeds_total": F.col("tax_amount"),
+        "energy_mismatch": energy_charge(),
     }
-    found = _one_row_per_warning(checked).withColumns(figures).withColumns(values)
-    details = F.coalesce(F.concat("value", F.lit(" against "), "compared_with"), "value")
-    once = found.select("response_id", "warning_number", "kind", "field_name", *values).distinct()
-    return once.withColumn("message", _sentence(details))
+    expected = {"tax_exceeds_total": F.col("total_amount"), "energy_mismatch": net_amount()}
+    warnings = _one_row_per_warning(checked).withColumn("_answered", answered)
+    found = warnings.select(
+        "response_id",
+        F.col("warning_number").alias("position"),
+        F.col("warning").alias("code"),
+        _case("kind", texts).alias("found_text"),
+        _case("kind", numbers).alias("found_value"),
+        _case("kind", {"period_year": F.col("invoice_date_text")}).alias("compared_text"),
+        _case("kind", expected).alias("compared_value"),
+    )
+    return found.distinct().withColumn("gap", cents(F.abs(exact_add("found_value", -F.col("compared_value")))))

@@ -105,14 +105,19 @@ def unannounced_documents(documents: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def with_announced_version(arrivals: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to announced files the ``document_id`` of the version that was current when the notification was sent."""
+    landed = documents.where(keys.is_landed("object_key"))
+    return asof_join(arrivals, landed, FILE_KEYS, "sent_at", "uploaded_at", "document_id")
+
+
 def arrival_attempts(events: DataFrame, documents: DataFrame, answers: DataFrame) -> DataFrame:
     """Follow each announced file to the version it meant and to that version's newest answer.
 
     ``error`` names the first step that failed. A ``success`` has none, but the ``output_key`` of its record. Of the
     parsed ``answers`` only ids, times, numbers and verdicts are shuffled.
     """
-    landed = documents.where(keys.is_landed("object_key"))
-    located = asof_join(decode_arrivals(events), landed, FILE_KEYS, "sent_at", "uploaded_at", "document_id")
+    located = with_announced_version(decode_arrivals(events), documents)
     narrow = answers.select("document_id", *ANSWER_ORDER, "duration_ms", "reason", "invoice_number")
     error = F.coalesce(
         keys.file_error("object_key"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wattledger import models
 from wattledger.functions.columns import holds
 from wattledger.functions.dates import milliseconds_between
-from wattledger.functions.keys import is_processable, media_type
+from wattledger.functions.keys import file_error, is_processable, media_type
 from wattledger.operators.configuration import with_settings
 from wattledger.schemas import EXTRACTED_FIELDS, RECORD_LAYOUT
 
@@ -40,20 +40,24 @@ PROMPTS = {
 
 
 def build_requests(documents: DataFrame, configs: DataFrame) -> DataFrame:
-    """The landed, readable documents with their media type and the model settings in force at their upload.
+    """The :func:`as_requests` for all landed, readable documents, under the settings in force at their upload."""
+    return as_requests(documents.where(is_processable("object_key")), configs, "uploaded_at")
 
-    ``status`` is ready, no_config or no_model where the configuration doesn't allow a call, or not_found for a file
-    that has no size because it doesn't exist.
+
+def as_requests(files: DataFrame, configs: DataFrame, at: str) -> DataFrame:
+    """Add each file's media type, the model settings in force at its time ``at``, and a ``status``.
+
+    That is ready, or the first obstacle to a call: no_config, no_extension, unsupported_type, not_found for a file
+    without a ``document_id``, or no_model.
     """
-    status = (
-        F.when(F.isnull("size_bytes"), "not_found")
-        .when(~holds(F.col("readable")), "no_config")
-        .when(F.isnull("model_id"), "no_model")
-        .otherwise("ready")
+    status = F.coalesce(
+        F.when(~holds(F.col("readable")), "no_config"),
+        file_error("object_key"),
+        F.when(F.isnull("document_id"), "not_found").when(F.isnull("model_id"), "no_model").otherwise("ready"),
     )
     media = media_type("object_key")
-    return with_settings(documents.where(is_processable("object_key")), configs, "uploaded_at").select(
-        *documents.columns,
+    return with_settings(files, configs, at).select(
+        *files.columns,
         media["block_type"].alias("block_type"),
         media["media_subtype"].alias("media_subtype"),
         "config_id",
@@ -68,14 +72,13 @@ def call_model(
     policy: models.CallPolicy = models.CallPolicy(),
     prompts: dict[str, str] = PROMPTS,
 ) -> DataFrame:
-    """Answer each of :func:`build_requests` in the layout of ``model_responses``; a failed call has an ``error``.
+    """Add to each of :func:`as_requests` the columns of ``model_responses``; a failed call has an ``error``.
 
     The model gets a document's ``content`` if there is such a column, else its ``page_text``. Each partition is one
     task with one client. Every action on the result calls the model again, so write it to a table before using it.
     """
     content = F.col("content" if "content" in requests.columns else "page_text").alias("content")
-    origin = ("document_id", "bucket_name", "object_key", "uploaded_at")
-    document = F.struct(*origin, "config_id", "model_id", "prompt_version")
+    document = F.struct(*requests.drop("content", "page_text", "file").columns)
     request = F.struct(content, "block_type", "media_subtype", "status", *MODEL_SETTINGS)
     work = requests.select(document.alias("document"), request.alias("request"))
     answers = work.mapInArrow(

@@ -19,16 +19,20 @@ PUE_WARNING_THRESHOLD = 1.5
 CHARGE = ["vendor", "period", "currency", "total_amount"]
 
 
+def flags(high_value_usd: Column | float, pue_threshold: Column | float) -> dict[str, Column]:
+    """The columns ``high_value`` and ``pue_warning``; a missing figure or threshold makes its flag false."""
+    return {
+        "high_value": holds(F.col("total_amount_usd") >= high_value_usd),
+        "pue_warning": holds(F.col("current_pue") > pue_threshold),
+    }
+
+
 def threshold_flags(
     invoices: DataFrame, high_value_usd: float = HIGH_VALUE_USD, pue_threshold: float = PUE_WARNING_THRESHOLD
 ) -> DataFrame:
     """The invoices of high value or poor PUE, with a flag for each."""
-    high_value, poor_pue = F.col("total_amount_usd") >= high_value_usd, F.col("current_pue") > pue_threshold
-    return (
-        invoices.where(high_value | poor_pue)
-        .select("record_key", "vendor", "invoice_number", "total_amount_usd", "current_pue")
-        .withColumns({"high_value": holds(high_value), "pue_warning": holds(poor_pue)})
-    )
+    figures = invoices.select("record_key", "vendor", "invoice_number", "total_amount_usd", "current_pue")
+    return figures.withColumns(flags(high_value_usd, pue_threshold)).where("high_value OR pue_warning")
 
 
 def warning_counts(invoices: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.arithmetic import cents, exact_sum, sum_or_zero
-from wattledger.functions.columns import evaluated_once, present
+from wattledger.functions.columns import all_of, evaluated_once, present
 from wattledger.functions.dates import month_number, period_of, year_of
 from wattledger.functions.text import or_unknown
 
@@ -53,6 +53,29 @@ def monthly_change(invoices: DataFrame) -> DataFrame:
     )
 
 
+def change_factors(invoices: DataFrame) -> DataFrame:
+    """Split the change of each vendor's bill in a currency, from one calendar month to the next, into five causes.
+
+    They are the energy used, the PUE, the price, fees and tax, and the exchange rate. The factors multiply to the ratio
+    of the two dollar totals, and 1 means that a cause changed nothing. Only invoices with all figures above 0 count.
+    """
+    figures = ("total_volume_kwh", "current_pue", "base_rate", "total_amount", "total_amount_usd")
+    kwh, pue, price, billed, usd = map(F.col, figures)
+    # Each sum is the one before it with one more cause taken into account.
+    sums = {"volume": kwh, "pue": kwh * pue, "price": kwh * pue * price, "fees_tax": billed, "exchange": usd}
+    usable = invoices.where(present("vendor", "currency") & all_of(F.col(figure) > 0 for figure in figures))
+    months = by_month(usable, ["vendor", "currency"], *[F.sum(value).alias(cause) for cause, value in sums.items()])
+
+    month_before = Window.partitionBy("vendor", "currency").orderBy("month").rangeBetween(-1, -1)
+    levels = {cause: F.try_divide(cause, earlier) for cause, earlier in zip(sums, [F.lit(1.0), *sums])}
+    return months.select(
+        *("vendor", "currency", "period"),
+        F.col("exchange").alias("total_usd"),
+        F.max("exchange").over(month_before).alias("prev_usd"),
+        *[F.try_divide(own, F.max(own).over(month_before)).alias(f"{cause}_factor") for cause, own in levels.items()],
+    ).where(present("prev_usd"))
+
+
 def missing_months(invoices: DataFrame) -> DataFrame:
     """Runs of months between two of a site's bills for which there is no invoice."""
     billed = by_month(invoices.where(present(*SITE)), SITE, F.count("*"))

@@ -56,6 +56,11 @@ def vendor_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.monthly_change(load(spark, data_dir, "invoices"))
 
 
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each vendor's monthly bill changed: consumption, PUE, energy price, fees and tax, or the exchange rate."""
+    return spend.change_factors(load(spark, data_dir, "invoices"))
+
+
 def missing_billing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each site's monthly bills."""
     return spend.missing_months(load(spark, data_dir, "invoices"))

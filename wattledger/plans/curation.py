@@ -80,9 +80,9 @@ def collect_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_answer(checked, "data_quality_warnings", F.size("data_quality_warnings").alias("warning_count"))
 
 
-def warning_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def warning_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warning of every accepted answer with the value that raised it and, for a cross-check, the gap."""
-    return doubts.warning_values(curation.collect_warnings(_converted(spark, data_dir)))
+    return doubts.evidence(curation.collect_warnings(_converted(spark, data_dir)))
 
 
 def curate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

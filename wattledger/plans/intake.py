@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import intake as jobs
-from wattledger.models import OFFLINE_POLICY, offline_model
-from wattledger.operators import answers, captions, intake, model_calls
+from wattledger.models import OFFLINE_POLICY
+from wattledger.operators import answers, captions, intake, model_calls, tracing
 from wattledger.scratch import scratch_folder
 from wattledger.sources.documents import list_documents
 from wattledger.sources.store import output_table
@@ -46,7 +46,7 @@ def extract_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every readable document to the offline stand-in for a model, and return the stored answers."""
     output = scratch_folder(spark, "extracted")
     inputs = [table_path(data_dir, name) for name in ("raw_documents", "config_versions")]
-    jobs.extract(spark, *inputs, output, offline_model, OFFLINE_POLICY)
+    jobs.extract(spark, *inputs, output, jobs.stand_in(spark, data_dir), OFFLINE_POLICY)
     responses = output_table(spark, output, "model_responses").read()
     settings = ("config_id", "model_id", "prompt_version")
     return responses.select("document_id", "object_key", *settings, "raw_response", "error")
@@ -72,6 +72,12 @@ def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.retry_backlog(load(spark, data_dir, "raw_documents"), _answers(spark, data_dir))
 
 
+def trace_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each accepted upload request ended on its way through landing, notification and extraction to the store."""
+    logs = [load(spark, data_dir, name) for name in ("api_requests", "raw_documents", "arrival_events")]
+    return tracing.trace_uploads(*logs, _answers(spark, data_dir))
+
+
 def extract_labelled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text printed behind each field's caption, per document."""
     return captions.labelled_fields(load(spark, data_dir, "raw_documents"), load(spark, data_dir, "field_labels"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.models import OFFLINE_POLICY, offline_model
+from wattledger.jobs.intake import stand_in
+from wattledger.models import OFFLINE_POLICY
 from wattledger.schemas import RECORD_COLUMNS
 from wattledger.scratch import scratch_folder
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import table_path
-from wattledger.streaming import intake, latency, records
+from wattledger.streaming import extraction, intake, latency, records
 
 
 def _drain(spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQuery], *tables: str, **options) -> str:
@@ -24,13 +25,20 @@ def _drain(spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQu
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream documents through the offline stand-in for a model into the store; return each one's outcome."""
     tables = ("raw_documents", "config_versions")
-    output = _drain(spark, data_dir, intake.ingest, *tables, connect=offline_model, policy=OFFLINE_POLICY)
+    output = _drain(spark, data_dir, intake.ingest, *tables, connect=stand_in(spark, data_dir), policy=OFFLINE_POLICY)
     reasons = output_table(spark, output, "quarantine").read().select("response_id", "reason")
     calls = output_table(spark, output, "model_responses").read().join(reasons, "response_id", "left")
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
     return calls.select("document_id", "object_key", "model_id", outcome, "error")
 
 
+def stream_extract_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream notifications, read each announced file with the stand-in and store its record; return every outcome."""
+    tables, connect = ("arrival_events", "raw_documents", "config_versions"), stand_in(spark, data_dir)
+    output = _drain(spark, data_dir, extraction.extract_arrivals, *tables, connect=connect, policy=OFFLINE_POLICY)
+    return extraction.read_outcomes(spark, output)
+
+
 def stream_curate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that curating the stream of answers leaves, with how many versions each key had."""
     output = _drain(spark, data_dir, intake.curate, "model_responses", "config_versions")

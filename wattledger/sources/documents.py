@@ -6,6 +6,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators.intake import FILE_KEYS, with_announced_version
+from wattledger.scratch import materialize
 from wattledger.sources import folders
 from wattledger.sources.tables import read_table
 
@@ -22,15 +24,33 @@ def list_documents(spark: SparkSession, path: str) -> DataFrame:
     return without_content(read_table(spark, path, "raw_documents"))
 
 
+def find_announced(arrivals: DataFrame, path: str) -> DataFrame:
+    """Add to announced files their ``document_id``, ``size_bytes`` and ``file``; nulls where there is no such file.
+
+    A bucket is asked for just these files, as they are now. A table, which also has the versions that were meant at
+    the time, has no index by key: its short columns are scanned.
+    """
+    spark, found = arrivals.sparkSession, ["document_id", "size_bytes", "file"]
+    if folders.is_bucket(spark, path):
+        files = folders.named_files(arrivals, path).withColumn("file", F.col("object_key"))
+        return arrivals.join(files.select(*FILE_KEYS, *found), list(FILE_KEYS), "left")
+    named = arrivals.select(*FILE_KEYS).distinct().hint("rebalance")
+    versions = materialize(list_documents(spark, path).join(named, list(FILE_KEYS), "left_semi"), "versions")
+    return with_announced_version(arrivals, versions).join(versions.select(found), "document_id", "left")
+
+
 def fetch_contents(share: DataFrame, path: str, tasks: int) -> DataFrame:
-    """Deal listed documents to ``tasks`` and add their ``content``.
+    """Deal listed documents to ``tasks`` and add their ``content``, which is null for rows without a ``file``.
 
     Of a table, only the files from the share's first to its last are read. A bucket's files are read by the task that
     gets them, so their bytes are never shuffled.
     """
-    spark = share.sparkSession
+    spark, is_known = share.sparkSession, F.isnotnull("file")
     if folders.is_bucket(spark, path):
-        return folders.with_content(share.repartition(tasks, "document_id"), path)
-    is_near = F.col("_metadata.file_path").between(*share.agg(F.min("file"), F.max("file")).first())
-    texts = read_table(spark, path, "raw_documents").where(is_near).selectExpr("document_id", "page_text AS content")
-    return texts.join(share, "document_id").repartition(tasks, "document_id")
+        filled = folders.with_content(share.where(is_known).repartition(tasks, *share.columns), path)
+    else:
+        is_near = F.col("_metadata.file_path").between(*share.agg(F.min("file"), F.max("file")).first())
+        texts = read_table(spark, path, "raw_documents").where(is_near)
+        texts = texts.select("document_id", F.col("page_text").alias("content"))
+        filled = texts.join(share, "document_id").repartition(tasks, *share.columns)
+    return filled.unionByName(share.where(~is_known), allowMissingColumns=True)

@@ -75,17 +75,11 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def named_files(announced: DataFrame, root: str) -> DataFrame:
-    """Like :func:`landed_files` for the announced files of this bucket alone, without listing anything.
-
-    A file that doesn't exist has the time of its last notification and no size.
-    """
-    spark = announced.sparkSession
-    own = announced.where(F.col("bucket_name") == _bucket_name(spark, root))
-    keys = materialize(own.groupBy("object_key").agg(F.max("sent_at").alias("sent_at")), "announced")
-    possible = _dealt(keys.where(~F.col("object_key").rlike(_IMPOSSIBLE_KEY)))
-    found = possible.mapInArrow(Bucket(Location(spark, root).address()).describe, ENTRY_SCHEMA).where("NOT is_folder")
-    files = keys.join(found, "object_key", "left").withColumn("modified_at", F.coalesce("modified_at", "sent_at"))
-    return _as_documents(materialize(files, "listing"), root)
+    """Those of the :func:`landed_files` that are announced by their ``object_key``, found without listing anything."""
+    bucket = Bucket(Location(announced.sparkSession, root).address())
+    keys = announced.select("object_key").where(~F.col("object_key").rlike(_IMPOSSIBLE_KEY)).distinct()
+    found = materialize(_dealt(keys).mapInArrow(bucket.describe, ENTRY_SCHEMA), "listing")
+    return _as_documents(found.where("NOT is_folder"), root)
 
 
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:

@@ -64,12 +64,10 @@ class Bucket:
                 yield from _entries(list(pool.map(entry, batch["object_key"].to_pylist())), top)
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows with their files' ``content``, which is null without a ``size_bytes`` or if the file has gone."""
+        """The rows with their files' ``content``, which is null if the file has gone. They need ``size_bytes`` too."""
         filesystem, top = self._open()
 
-        def content(key: str, size: int | None) -> bytes | None:
-            if size is None:
-                return None
+        def content(key: str) -> bytes | None:
             try:
                 with filesystem.open_input_stream(top + key, compression=None) as file:
                     return file.readall()
@@ -78,7 +76,7 @@ class Bucket:
 
         with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
             for portion in (portion for batch in batches for portion in _portions(batch)):
-                contents = pool.map(content, portion["object_key"].to_pylist(), portion["size_bytes"].to_pylist())
+                contents = pool.map(content, portion["object_key"].to_pylist())
                 yield portion.append_column("content", pa.array(list(contents), pa.binary()))
 
     def _open(self) -> tuple[fs.FileSystem, str]:
@@ -99,7 +97,7 @@ def _entries(found: list[fs.FileInfo], top: str) -> Iterator[pa.RecordBatch]:
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut rows so that the files of each portion fit into memory together."""
     start = held = 0
-    for stop, size in enumerate(batch["size_bytes"].fill_null(0).to_pylist(), start=1):
+    for stop, size in enumerate(batch["size_bytes"].to_pylist(), start=1):
         if (held := held + size) >= _BYTES_AT_ONCE or stop == len(batch):
             yield batch[start:stop]
             start, held = stop, 0

@@ -18,9 +18,9 @@ class Layout(NamedTuple):
 
 
 OUTPUT_TABLES = {
-    # The invoice store. write_id names the write, answer or extraction that supplied the record, invoice_date_text
-    # keeps a date that could not be typed, extra_fields holds an answer's other keys as JSON, and config_id names the
-    # deployment under which the answer was curated.
+    # The invoice store. write_id names the write, answer, notification or extraction that supplied the record,
+    # invoice_date_text keeps a date that could not be typed, extra_fields holds an answer's other keys as JSON, and
+    # config_id names the deployment under which the answer was curated.
     "invoices": Layout(
         f"record_key string, write_id bigint, {RECORD_SCHEMA}, "
         "invoice_date_text string, extra_fields string, config_id bigint, version_time string",
@@ -45,6 +45,22 @@ OUTPUT_TABLES = {
         "output_key string, error string, duration_ms int",
         keys=("event_id", "record_index"),
     ),
+    # The call of the extraction model for each announced file, or the status that kept it from being made.
+    "arrival_answers": Layout(
+        "event_id bigint, record_index int, sent_at timestamp_ntz, document_id bigint, bucket_name string, "
+        "object_key string, config_id bigint, model_id string, prompt_version string, status string, "
+        "responded_at timestamp_ntz, duration_ms int, raw_response string, error string"
+    ),
+    # What came of those calls, with the business thresholds that the record passed.
+    "arrival_outcomes": Layout(
+        "event_id bigint, record_index int, sent_at timestamp_ntz, object_key string, document_id bigint, "
+        "config_id bigint, error string, duration_ms int, record_key string, bedrock_model_used string, "
+        "total_amount_usd double, current_pue double, high_value boolean, pue_warning boolean"
+    ),
+    # Per notification, how many of its files failed and why.
+    "notification_reports": Layout(
+        "event_id bigint, record_count bigint, failed_count bigint, status string, message string, errors array<string>"
+    ),
     # What the last merge did with each key that it had a write for.
     "merge_log": Layout("record_key string, merge_action string, write_id bigint"),
     # Record files that the last scan of a folder had to skip.

@@ -7,23 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions.keys import LANDING_PREFIX
 from wattledger.jobs.intake import Extraction, store_assessed
 from wattledger.models import CallPolicy, Connect
-from wattledger.operators import answers, curation, intake
+from wattledger.operators import answers, curation, intake, model_calls
 from wattledger.scratch import cached
 from wattledger.sources import folders
 from wattledger.sources.documents import list_documents, without_content
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import read_table
-from wattledger.streaming.runner import (
-    SALT,
-    Batch,
-    Pace,
-    first_deliveries,
-    open_stream,
-    require_apart,
-    salt,
-    start,
-    ticks,
-)
+from wattledger.streaming.runner import Batch, Pace, first_deliveries, open_stream, require_apart, start, ticks
 
 
 def ingest(
@@ -41,54 +31,24 @@ def ingest(
     of a file is a new document. The configuration in force at the upload gives both the model and the rates, and the
     newest upload wins its invoice number. A replayed batch doesn't pay again for the answers that it has stored.
     """
-    extraction = Extraction(documents, configs, output, connect, policy)
-    if not folders.is_bucket(spark, documents):
-        stream = without_content(open_stream(spark, documents, "raw_documents", output, pace))
-        return start(stream, lambda batch: _take_in(extraction, batch.rows, batch.label), "ingest", output, pace)
+    extraction = Extraction(documents, output_table(spark, output, "model_responses"), connect, policy)
 
-    def handle(batch: Batch) -> None:
-        tried = output_table(spark, output, "model_responses").read()
-        _take_in(extraction, list_documents(spark, documents).join(tried, "document_id", "left_anti"), batch.label)
-
-    require_apart(spark, f"{documents}/{LANDING_PREFIX}", output)
-    return start(ticks(spark), handle, "ingest-bucket", output, pace)
-
-
-def ingest_announced(
-    spark: SparkSession,
-    events: str,
-    bucket: str,
-    configs: str,
-    output: str,
-    connect: Connect,
-    policy: CallPolicy = CallPolicy(),
-    pace: Pace = Pace(),
-) -> StreamingQuery:
-    """Take each file that a notification announces in the bucket through the model to a record.
-
-    The results are those of :func:`ingest`, but nothing is listed, so a batch costs the same however full the bucket
-    is. A file that is gone gets the error not_found.
-    """
-    extraction = Extraction(bucket, configs, output, connect, policy)
-
-    def handle(batch: Batch) -> None:
-        files = folders.named_files(intake.announced_files(batch.rows), bucket)
-        _take_in(extraction, files.withColumn("file", F.col("object_key")), batch.label)
-
-    return start(_new_notifications(spark, events, output, pace), handle, "announced", output, pace)
-
-
-def _take_in(extraction: Extraction, listed: DataFrame, label: str) -> None:
-    spark, shares = listed.sparkSession, f"{label}.*"
-    responses = output_table(spark, extraction.output, "model_responses")
-    extraction.answer(listed.join(responses.read_added(shares), "document_id", "left_anti"), label)
-    if (answered := responses.read_added(shares)).inputFiles():
-        with cached(curation.assess(answered, read_table(spark, extraction.configs, "config_versions"))) as assessed:
-            store_assessed(assessed, extraction.output)
+    def take_in(listed: DataFrame, label: str) -> None:
+        deployments = read_table(spark, configs, "config_versions")
+        answered = extraction.answer_batch(model_calls.build_requests(listed, deployments), ["document_id"], label)
+        if answered.inputFiles():
+            with cached(curation.assess(answered, deployments)) as assessed:
+                store_assessed(assessed, output)
 
+    def look_for_new_versions(tick: Batch) -> None:
+        tried = extraction.answers.read()
+        take_in(list_documents(spark, documents).join(tried, "document_id", "left_anti"), tick.label)
 
-def _new_notifications(spark: SparkSession, events: str, output: str, pace: Pace) -> DataFrame:
-    return first_deliveries(open_stream(spark, events, "arrival_events", output, pace).select("*", salt()), "event_id")
+    if folders.is_bucket(spark, documents):
+        require_apart(spark, f"{documents}/{LANDING_PREFIX}", output)
+        return start(ticks(spark), look_for_new_versions, "ingest-bucket", output, pace)
+    stream = without_content(open_stream(spark, documents, "raw_documents", output, pace))
+    return start(stream, lambda batch: take_in(batch.rows, batch.label), "ingest", output, pace)
 
 
 def curate(spark: SparkSession, responses: str, configs: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -101,7 +61,7 @@ def curate(spark: SparkSession, responses: str, configs: str, output: str, pace:
             counts = answers.accepted(assessed).groupBy("record_key").agg(F.count("*").alias("versions"))
             version_counts.add(counts, batch.label)
 
-    stream = open_stream(spark, responses, "model_responses", output, pace).select("*", salt())
+    stream = open_stream(spark, responses, "model_responses", output, pace)
     return start(first_deliveries(stream, "response_id"), handle, "curate", output, pace)
 
 
@@ -124,8 +84,8 @@ def count_outcomes(spark: SparkSession, responses: str, output: str, pace: Pace
             days.replace(_counted_in(verdicts, days.read()), batch.label)
 
     # Answers are judged before their copies meet, so that the text of the accepted ones is never shuffled.
-    stream = open_stream(spark, responses, "model_responses", output, pace).select("*", salt())
-    judged = answers.verdicts(answers.parse_answers(stream), SALT)
+    stream = open_stream(spark, responses, "model_responses", output, pace)
+    judged = answers.verdicts(answers.parse_answers(stream))
     return start(first_deliveries(judged, "response_id"), handle, "outcomes", output, pace)
 
 
@@ -150,7 +110,8 @@ def _counted_in(verdicts: DataFrame, days: DataFrame) -> DataFrame:
 
 def register_arrivals(spark: SparkSession, events: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep in ``arrival_register`` how often, first and last each landed file was announced."""
-    files = intake.announced_files(_new_notifications(spark, events, output, pace))
+    notifications = open_stream(spark, events, "arrival_events", output, pace)
+    files = intake.announced_files(first_deliveries(notifications, "event_id"))
     entries = files.groupBy(*intake.FILE_KEYS).agg(
         F.count("*").alias("arrivals"),
         F.min("sent_at").alias("first_sent_at"),
