@@ -13,6 +13,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,6 +33,9 @@ FULL, ADDED = "full", "added"
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
+# For so long an unfinished write is taken to be running, and those merges don't reach back past it.
+LONGEST_WRITE_SECONDS = 6 * 3600
+
 _KIND = rf"{FULL}|{ADDED}|from(?P<first>\d+)(?:to(?P<last>\d+))?"
 _NAME = re.compile(rf"(?P<number>\d{{9}})-(?P<kind>{_KIND})-?(?P<label>.*)")
 
@@ -53,6 +57,10 @@ class Commit(NamedTuple):
     first: int
     last: int
 
+    def overlaps(self, other: "Commit") -> bool:
+        """Whether both stand for some of the same writes."""
+        return self.first <= other.last and other.first <= self.last
+
 
 class CommitFolder:
     """The numbered writes in one output folder, in any file format."""
@@ -65,13 +73,11 @@ class CommitFolder:
         """Save ``writer`` as the next commit and return its path. With ``parts``, it stands for just those commits."""
         own = self._claim(f"from{parts[0].first}to{parts[-1].last}" if parts else kind, label)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("append").save(own.path)
-        if parts and list(parts) != [live for live in self.live() if live.last >= own.first and live.first <= own.last]:
+        if parts and list(parts) != [live for live in self.live() if live.overlaps(own)]:
             raise ConcurrentWrite(f"{self.path} changed while {own.path} was written, which is therefore not used.")
         Location(self.spark, f"{own.path}/_SUCCESS").touch()
-        for later in self._attempts():
-            if later.number <= own.number:
-                break
-            if later.kind != FULL and later.first <= own.last <= later.last:
+        for later in self._attempts_after(own.number):
+            if later.kind != FULL and later.overlaps(own):
                 raise ConcurrentWrite(f"{later.path} may have been planned without {own.path}.")
         log.info("Wrote %s", own.path)
         return own.path
@@ -82,8 +88,7 @@ class CommitFolder:
         for attempt in self._attempts():
             if any(commit.first == 1 and attempt.number <= commit.last for commit in commits):
                 break
-            is_covered = any(attempt.last >= commit.first and attempt.first <= commit.last for commit in commits)
-            if not is_covered and self._is_finished(attempt):
+            if not any(map(attempt.overlaps, commits)) and self._is_finished(attempt):
                 commits.append(attempt)
         return sorted(commits, key=lambda commit: commit.last)
 
@@ -117,6 +122,9 @@ class CommitFolder:
         names = Location(self.spark, self.path).names_descending(f"[0-9]*-{pattern}")
         return map(self._named, filter(None, map(_NAME.fullmatch, names)))
 
+    def _attempts_after(self, number: int) -> Iterator[Commit]:
+        return takewhile(lambda attempt: attempt.number > number, self._attempts())
+
     def _last_number(self) -> int:
         return next((attempt.number for attempt in self._attempts()), 0)
 
@@ -155,7 +163,7 @@ class Table(CommitFolder):
         """Add ``rows`` without touching stored ones. A write that repeats the last ``label`` is skipped."""
         self._write(rows, ADDED, label)
         try:
-            self._merge(self._due(self.live()))
+            self._merge(self._due(self._after_running_writes(self.live())))
         except ConcurrentWrite as conflict:
             log.info("Merging is left to a later write: %s", conflict)
 
@@ -163,6 +171,13 @@ class Table(CommitFolder):
         """Rewrite the table as one commit, so that reading it merges nothing."""
         self._merge(self.live())
 
+    def _after_running_writes(self, live: list[Commit]) -> list[Commit]:
+        for attempt in self._attempts_after(live[0].last):
+            is_open = attempt.kind == ADDED and attempt.number < live[-1].last and not any(map(attempt.overlaps, live))
+            if is_open and Location(self.spark, attempt.path).age_seconds() < LONGEST_WRITE_SECONDS:
+                return [commit for commit in live if commit.first > attempt.number]
+        return live
+
     def _due(self, live: list[Commit]) -> list[Commit]:
         return self._outgrown(live) if self._last_number() % COMPACTION_INTERVAL == 0 else []
 

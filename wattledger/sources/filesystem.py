@@ -1,5 +1,6 @@
 """A path as the file system that Spark uses for it sees it."""
 
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ class Location:
         """Create an empty file, and the folders above it; fail if it exists."""
         self._filesystem.create(self._path, False).close()
 
+    def age_seconds(self) -> float:
+        """How long ago the folder's newest file was written. Object stores keep no time for a folder itself."""
+        written = [entry.getModificationTime() for entry in self._filesystem.listStatus(self._path) if entry.isFile()]
+        return time.time() - max(written, default=0) / 1000
+
     def size_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""
         return self._filesystem.getContentSummary(self._path).getLength()
