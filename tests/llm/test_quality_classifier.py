@@ -52,7 +52,7 @@ def test_the_optimiser_follows_the_published_update(spark):
     def read(batch):
         return SparseRows(np.array([0, 3]), np.arange(3), np.array(vector)), np.ones((1, 1))
 
-    [learnt] = fit(spark.range(1, numPartitions=1), read, 1, 3, training)
+    [learnt] = fit(documents(spark, [(1, "one")], partitions=1), read, 1, 3, training)
     assert learnt.tolist() == pytest.approx(weights(), rel=1e-4)
     assert learnt[2] == 0
 

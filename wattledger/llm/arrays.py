@@ -38,6 +38,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs_of_size(lengths: np.ndarray, size: int) -> list[slice]:
+    """Consecutive parts of these lengths in runs of about ``size`` elements; no part is cut."""
+    starts = np.flatnonzero(run_starts(offsets_of(lengths)[:-1] // size)).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(lengths)])]
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of well-mixed hashes. Sorting with the index in the low bits leaves it almost no work."""
     bits = len(hashes).bit_length()
@@ -66,6 +72,12 @@ def list_array(offsets: np.ndarray | list[int], values: np.ndarray | pa.Array) -
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """An Arrow column of the bytes of ``values``, cut at ``offsets``."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The lengths of an Arrow column's lists, a null counting as empty, and all their elements."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

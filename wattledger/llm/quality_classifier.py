@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import GOLDEN, mix, owners
 from wattledger.llm.ftrl import SparseRows, Training, fit, hashed_rows, labelled_sample, sigmoid
-from wattledger.llm.words import split_words
+from wattledger.llm.words import portions, split_words
 
 MIN_QUALITY = 0.3
 
@@ -55,7 +55,8 @@ class QualityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(ngram_vectors(texts, self.order, self.bits).dot(self.weights.value)))
+            vectors = (ngram_vectors(texts[part], self.order, self.bits) for part in portions(texts))
+            return pa.array(sigmoid(np.concatenate([rows.dot(self.weights.value) for rows in vectors])))
 
         # Marked so that the optimiser never copies the call into several expressions.
         return quality.asNondeterministic()(text)

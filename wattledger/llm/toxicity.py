@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import owners
-from wattledger.llm.ftrl import SparseRows, Training, fit, hashed_rows, labelled_sample, sigmoid
+from wattledger.llm.ftrl import SparseRows, Training, fit, hashed_rows, labelled_sample, sigmoid, sum_over_shards
 from wattledger.llm.inputs import fold
-from wattledger.llm.words import hash_spans, split_words
+from wattledger.llm.words import hash_spans, in_portions, portions, split_words
 from wattledger.scratch import cached
 
 MAX_TOXICITY = 0.5
@@ -53,15 +53,18 @@ class ToxicityChain(NamedTuple):
 
         @F.arrow_udf(", ".join(f"`{name}` double" for name in self.categories))
         def toxicity(texts: pa.Array) -> pa.Array:
-            ratios, weights = self.tables.value
-            terms = _term_vectors(texts, self.bits, len(self.categories))
-            rows = _weighted(terms, ratios[terms.features])
-            found = [_feed(rows, link, sigmoid(rows.dot(own))) for link, own in enumerate(weights)]
-            return pa.StructArray.from_arrays(found, self.categories)
+            return pa.concat_arrays([self._follow(texts[part]) for part in portions(texts)])
 
         # Marked so that the optimiser never copies the call into several expressions.
         return toxicity.asNondeterministic()(text)
 
+    def _follow(self, texts: pa.Array) -> pa.StructArray:
+        ratios, weights = self.tables.value
+        terms = _term_vectors(texts, self.bits, len(self.categories))
+        rows = _weighted(terms, ratios[terms.features])
+        found = [_feed(rows, link, sigmoid(rows.dot(own))) for link, own in enumerate(weights)]
+        return pa.StructArray.from_arrays(found, self.categories)
+
 
 def train_toxicity_chain(
     docs: DataFrame,
@@ -142,22 +145,22 @@ def _log_odds_ratios(examples: DataFrame, folds: int, bits: int, links: int) ->
     """How much each term raises the odds of the verdict: one row without each fold, then one over all examples."""
     shape = (folds, 2, 1 << bits)
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int32)
-        for batch in batches:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(shape, np.float32)
+        for batch in in_portions(batches):
             terms = _term_vectors(batch["text"], bits, links)
             group = 2 * batch["fold"].to_numpy() + (_labels(batch)[-1] == 1)
-            cells = np.repeat(group << bits, np.diff(terms.offsets)) | terms.features
-            counts += np.bincount(cells, minlength=counts.size).reshape(shape)
-        yield pa.record_batch({"counts": [counts.tobytes()]})
-
-    shards = examples.mapInArrow(count_terms, "counts binary").collect()
-    counts = sum((np.frombuffer(row.counts, np.int32).reshape(shape) for row in shards), np.zeros(shape))
-    clean, toxic = np.concatenate([counts.sum(0) - counts, counts.sum(0, keepdims=True)]).swapaxes(0, 1)
-    share = (toxic[:, [_BIAS]] + 1) / (toxic[:, [_BIAS]] + clean[:, [_BIAS]] + 2)
-    ratios = np.log1p(toxic / (_PRIOR_EXAMPLES * share)) - np.log1p(clean / (_PRIOR_EXAMPLES * (1 - share)))
+            np.add.at(counts.ravel(), np.repeat(group << bits, np.diff(terms.offsets)) | terms.features, np.float32(1))
+        return counts
+
+    def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        share = (toxic[_BIAS] + 1) / (toxic[_BIAS] + clean[_BIAS] + 2)
+        return np.log1p(toxic / (_PRIOR_EXAMPLES * share)) - np.log1p(clean / (_PRIOR_EXAMPLES * (1 - share)))
+
+    counts = sum_over_shards(examples, count_terms, *shape)
+    ratios = np.stack([log_odds(*(counts.sum(axis=0) - left_out)) for left_out in [*counts, 0]])
     ratios[:, : _FIRST_CATEGORY + links] = 0
-    return ratios.astype(np.float32)
+    return ratios
 
 
 def _weighted(terms: SparseRows, ratios: np.ndarray) -> SparseRows:

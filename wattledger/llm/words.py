@@ -1,13 +1,14 @@
 """Finding and hashing the words of a whole Arrow batch of texts at once, without making a string of any word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wattledger.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from wattledger.llm.arrays import GOLDEN, mix, offsets_of, ranges, runs_of_size
 
+_PORTION_BYTES = 2**20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -37,6 +38,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def portions(texts: pa.Array) -> list[slice]:
+    """Runs of whole texts of about a megabyte. Array code needs some thirty times its input, which then stays small."""
+    return runs_of_size(np.diff(text_bytes(texts)[1]), _PORTION_BYTES)
+
+
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows, cut into the :func:`portions` of their ``text``."""
+    return (batch[part] for batch in batches for part in portions(batch["text"]))
+
+
 def split_words(texts: pa.Array, is_separator: Callable[[np.ndarray], np.ndarray] = is_blank) -> Words:
     """The longest runs of bytes within each text that are no separators."""
     data, bounds = text_bytes(texts)
