@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
+from wattledger.llm.arrays import GOLDEN, binary_array, mix, offsets_of, owners, ranges
 from wattledger.llm.inputs import one_row_per_id, prepare
-from wattledger.llm.words import Words, is_blank, split_words
+from wattledger.llm.words import Words, in_portions, is_blank, split_words
 from wattledger.operators.joins import lookup_join
 from wattledger.scratch import materialize, workspace
 
@@ -28,7 +28,10 @@ GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> 32).astype(np.uint32
 
 # How far a passage can reach beyond its outermost whole chunk: the words under the hash, and those of one chunk.
 _REACH = _GEAR_BYTES // 2 + CHUNK_WORDS
+
+# Words are compared by short hashes, their marks. These travel in pages, so a long text is not copied for each repeat.
 _MARK = np.dtype("<u4")
+_PAGE_WORDS = 1024
 
 _CUT_SCHEMA = "text string, words bigint, spans array<struct<start: bigint, stop: bigint>>"
 _CUT_TYPE = pa.struct(
@@ -104,7 +107,7 @@ def gear_hashes(words: Words) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_portions(batches):
         words = split_words(batch["text"])
         gear, text_of, firsts = gear_hashes(words).astype(np.uint64), owners(words.counts), offsets_of(words.counts)
         least = gear << 32 | np.arange(len(gear), dtype=np.uint64)
@@ -143,19 +146,27 @@ def _run_edges(repeats: DataFrame) -> DataFrame:
 
 def _with_contexts(edges: DataFrame, docs: DataFrame) -> DataFrame:
     """Per document its ``edges`` in order, each with the marks of the words that lie beyond it in the origin."""
-
-    @F.arrow_udf("binary")
-    def word_marks(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        marks = np.split(words.hashes().astype(_MARK), offsets_of(words.counts)[1:-1])
-        return pa.array([part.tobytes() for part in marks], pa.binary())
-
-    origins = docs.select(F.col("doc_id").alias("origin_id"), word_marks("text").alias("marks"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    pages = texts.mapInArrow(_pages_of_marks, "origin_id bigint, page bigint, marks_from bigint, marks binary")
+    located = edges.withColumn("page", F.expr(f"origin_at DIV {_PAGE_WORDS}")).join(pages, ["origin_id", "page"])
     first = F.when(F.col("opens"), F.greatest(F.col("origin_at") - _REACH, F.lit(0))).otherwise(F.col("origin_at"))
     count = F.when(F.col("opens"), F.col("origin_at") - first).otherwise(_REACH)
-    context = F.substr("marks", first * _MARK.itemsize + 1, count * _MARK.itemsize).alias("context")
-    in_order = F.sort_array(F.collect_list(F.struct("at", context)))
-    return edges.join(origins, "origin_id").groupBy("doc_id").agg(in_order.alias("edges"))
+    within = (first - F.col("marks_from")).cast("int")
+    context = F.substr("marks", within * _MARK.itemsize + 1, count * _MARK.itemsize).alias("context")
+    return located.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", context))).alias("edges"))
+
+
+def _pages_of_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page holds the marks within reach of its own words as well."""
+    for batch in in_portions(batches):
+        words = split_words(batch["text"])
+        page_counts = words.counts // _PAGE_WORDS + 1
+        texts, pages = owners(page_counts), ranges(0, page_counts)
+        firsts = np.maximum(pages * _PAGE_WORDS - _REACH, 0)
+        sizes = np.minimum((pages + 1) * _PAGE_WORDS + _REACH, words.counts[texts]) - firsts
+        marks = words.hashes().astype(_MARK)[ranges(offsets_of(words.counts)[texts] + firsts, sizes)]
+        columns = [batch["doc_id"].take(texts), pages, firsts, binary_array(offsets_of(sizes), marks)]
+        yield pa.record_batch(columns, ["origin_id", "page", "marks_from", "marks"])
 
 
 def _agreement(own: np.ndarray, other: np.ndarray) -> int:

@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattledger.llm.arrays import list_array, list_parts, offsets_of, owners, ranges, run_starts
+from wattledger.llm.arrays import binary_array, list_array, list_parts, offsets_of, owners, ranges, run_starts
 from wattledger.llm.inputs import one_row_per_id, prepare
 from wattledger.llm.segments import SegmentMemo
 from wattledger.operators.joins import lookup_join
@@ -49,33 +49,40 @@ def pack_documents(
     further columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "source", "text"), "doc_id", "text")
-    tokens = materialize(tokenize(docs, tokenizer_json, end_id), "tokens")
-    plan = plan_pieces(tokens.drop("ids"), weights, window)
+    tokens = materialize(tokenize(docs, tokenizer_json, end_id, window), "tokens")
+    plan = plan_pieces(tokens.drop("pages"), weights, window)
     cuts = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.columns[1:])).alias("cuts"))
 
-    def with_ids(cut):
-        first, size = (cut[name] * ID.itemsize for name in ("start", "length"))
-        return cut.withField("ids", F.substr("ids", (first + 1).cast("int"), size.cast("int")))
+    def with_ids(cut: Column) -> Column:
+        page = (cut["start"] / window).cast("int")
+        near = F.coalesce(F.concat(F.get("pages", page), F.get("pages", page + 1)), F.get("pages", page))
+        first, size = cut["start"] % window * ID.itemsize + 1, cut["length"] * ID.itemsize
+        return cut.withField("ids", F.substr(near, first.cast("int"), size.cast("int")))
 
     # A document is cut before it becomes several rows, so that its ids are not copied for each piece.
     return tokens.join(cuts, "doc_id").select("doc_id", "source", "doc_tokens", F.inline(F.transform("cuts", with_ids)))
 
 
-def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``source``, ``ids`` and ``doc_tokens``, by a tokenizer whose tokens don't reach past a word's end."""
+def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, page_tokens: int) -> DataFrame:
+    """``doc_id``, ``source``, ``doc_tokens`` and the ids, by a tokenizer whose tokens don't reach past a word's end.
+
+    The ids come as ``pages`` of ``page_tokens``, so that cutting a piece out of a long document doesn't copy it all.
+    """
     shared = prepare(docs.sparkSession).sparkContext.broadcast({"json": tokenizer_json})
 
-    @F.arrow_udf("binary")
-    def token_bytes(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("doc_tokens bigint, pages array<binary>")
+    def paged_ids(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and the memo with it.
         if "memo" not in (held := shared.value):
             held["memo"] = _library_memo(held["json"])
         lengths, ids = list_parts(held["memo"].encode(texts))
-        ended = np.insert(ids.astype(ID), offsets_of(lengths)[1:], end_id)
-        return pa.array([part.tobytes() for part in np.split(ended, offsets_of(lengths + 1)[1:-1])], pa.binary())
+        ended, pages = np.insert(ids.view(ID), offsets_of(lengths)[1:], end_id), lengths // page_tokens + 1
+        starts = np.repeat(offsets_of(lengths + 1)[:-1], pages) + ranges(0, pages) * page_tokens
+        paged = list_array(offsets_of(pages), binary_array(np.append(starts, len(ended)), ended))
+        return pa.StructArray.from_arrays([pa.array(lengths + 1, pa.int64()), paged], ["doc_tokens", "pages"])
 
-    tokens = docs.select("doc_id", "source", token_bytes.asNondeterministic()("text").alias("ids"))
-    return tokens.withColumn("doc_tokens", F.expr(f"length(ids) DIV {ID.itemsize}"))
+    tokens = docs.select("doc_id", "source", paged_ids.asNondeterministic()("text").alias("tokens"))
+    return tokens.select("doc_id", "source", "tokens.*")
 
 
 def _library_memo(tokenizer_json: str) -> SegmentMemo:
