@@ -63,8 +63,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement)).to_pylist()
 
 

@@ -23,6 +23,7 @@ from wattledger.models import offline_model
 from wattledger.plans import intake as intake_queries
 from wattledger.plans import streams
 from wattledger.plans.catalog import sql_statements
+from wattledger.scratch import shared_folder
 from wattledger.sources.store import output_table
 from wattledger.sources.tables import table_path
 from wattledger.streaming import extraction, intake, latency, records
@@ -153,8 +154,10 @@ def test_every_upload_is_ingested_and_a_replay_calls_no_model(spark, tmp_path, l
     (landing / "invoice.pdf").write_text(bill(4, 40))
     with crash_after_writes(1), pytest.raises(StreamingQueryException, match="simulated crash"):
         run(offline_model)
+    scratch = set(Path(shared_folder(spark)).glob("*/*"))
     for _ in range(2):
         run(lambda: lambda request: "called again")
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch
 
     assert totals(spark, output) == {"1": 12, "2": 20, "3": 30, "4": 40}
     rejected = {row.source_file for row in table("quarantine")(spark, output).collect()}

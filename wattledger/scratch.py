@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from wattledger.session import is_local
 Store = Callable[[DataFrame], DataFrame]
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_transient_store: ContextVar[Store | None] = ContextVar("transient_store", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +43,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts lineage and fixes generated values."""
-    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+    store = _transient_store.get()
+    return store(rows) if store else _stored(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -55,16 +58,32 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    # Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
-    spark = rows.sparkSession
+@contextmanager
+def transient_scratch(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Within the block, :func:`materialize` writes to a :func:`workspace`, so none of its results may be used later."""
+    with workspace(spark, purpose) as store:
+        token = _transient_store.set(store)
+        try:
+            yield
+        finally:
+            _transient_store.reset(token)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the disk of a query's shuffles as soon as it ends, for queries that are run only once."""
     setting = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

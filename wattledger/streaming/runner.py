@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.scratch import transient_scratch
 from wattledger.session import configure
 from wattledger.sources.filesystem import Location
 from wattledger.sources.tables import stream_table
@@ -68,7 +69,8 @@ def start(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{stream_id or name}-{number}"))
+        with transient_scratch(rows.sparkSession, name):
+            handle(Batch(rows, number, f"{stream_id or name}-{number}"))
 
     interval = pace.interval_seconds
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
