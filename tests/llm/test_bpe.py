@@ -76,6 +76,8 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, codec, library):
     assert len(result) == len(rows)
     assert [row.ids for row in result] == ids_by(library, [row.text for row in result])
     assert [row.decoded for row in result] == [row.text or "" for row in result]
+    at_once = documents(spark, rows).select(codec.round_trip("text")).collect()
+    assert sorted(trip for (trip,) in at_once) == sorted((row.ids, row.decoded) for row in result)
     assert decode_ids(encode_texts(documents(spark, []), codec), codec).collect() == []
 
 

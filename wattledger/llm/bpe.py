@@ -7,16 +7,17 @@ when none does. No match is tried twice, so its time is linear in the length of
 
 import json
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wattledger.llm.arrays import list_parts, offsets_of
+from wattledger.llm.arrays import list_parts, offsets_of, runs_of_size
 from wattledger.llm.inputs import prepare
 from wattledger.llm.segments import SegmentMemo
 from wattledger.llm.words import text_bytes
@@ -26,6 +27,7 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE)), start=0x100))
 
 _PAIR_TABLE_SIZE = 2**17
+_IDS_AT_ONCE = 2**18
 
 
 class BacktrackingEncoder:
@@ -34,20 +36,20 @@ class BacktrackingEncoder:
     def __init__(self, spec: dict):
         vocabulary = spec["model"]["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-        self._merge_times = {(vocabulary[a], vocabulary[b]): time for time, (a, b) in enumerate(pairs)}
-        self._births = {vocabulary[a + b]: (time, vocabulary[a], vocabulary[b]) for time, (a, b) in enumerate(pairs)}
-        if len(self._births) < len(pairs):
+        merge_times = {(vocabulary[a], vocabulary[b]): time for time, (a, b) in enumerate(pairs)}
+        births = {vocabulary[a + b]: (time, vocabulary[a], vocabulary[b]) for time, (a, b) in enumerate(pairs)}
+        if len(births) < len(pairs):
             raise ValueError("Two merges give the same token, which the backtracking encoder cannot follow.")
         # The table of compatible pairs would have billions of cells, so only those in use are filled in.
-        self._compatible = lru_cache(_PAIR_TABLE_SIZE)(self._stay_apart)
+        self._compatible = lru_cache(_PAIR_TABLE_SIZE)(partial(_stay_apart, merge_times, births))
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._split_pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
         reachable = {token for text, token in vocabulary.items() if len(text) == 1}
-        for token, (time, left, right) in self._births.items():
-            if left in reachable and right in reachable and self._stay_apart(left, right, time):
+        for token, (time, left, right) in births.items():
+            if left in reachable and right in reachable and _stay_apart(merge_times, births, left, right, time):
                 reachable.add(token)
         self._matcher = ahocorasick.Automaton()
         for text, token in vocabulary.items():
@@ -86,22 +88,23 @@ class BacktrackingEncoder:
                 position = starts.pop()
         return tokens
 
-    def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
-        """Whether no merge before time ``until`` joins across the seam of two tokens while they are being built.
-
-        The merges that built them are undone, youngest first, to visit every pair that ever met at the seam.
-        """
-        while self._merge_times.get((left, right), until) >= until:
-            left_time, _, left_end = self._births.get(left, (-1, left, left))
-            right_time, right_start, _ = self._births.get(right, (-1, right, right))
-            if left_time > right_time:
-                left, until = left_end, left_time
-            elif right_time >= 0:
-                # One merge is applied from left to right, so at its own time the seam comes before the right token.
-                right, until = right_start, right_time + 1
-            else:
-                return True
-        return False
+
+def _stay_apart(merge_times: dict, births: dict, left: int, right: int, until: float = float("inf")) -> bool:
+    """Whether no merge before time ``until`` joins across the seam of two tokens while they are being built.
+
+    The merges that built them are undone, youngest first, to visit every pair that ever met at the seam.
+    """
+    while merge_times.get((left, right), until) >= until:
+        left_time, _, left_end = births.get(left, (-1, left, left))
+        right_time, right_start, _ = births.get(right, (-1, right, right))
+        if left_time > right_time:
+            left, until = left_end, left_time
+        elif right_time >= 0:
+            # One merge is applied from left to right, so at its own time the seam comes before the right token.
+            right, until = right_start, right_time + 1
+        else:
+            return True
+    return False
 
 
 def _spellings(spec: dict) -> pa.Array:
@@ -111,6 +114,24 @@ def _spellings(spec: dict) -> pa.Array:
     return pa.array([known.get(token, b"") for token in range(max(known) + 2)], pa.large_binary())
 
 
+def _encode(shared: Broadcast, texts: pa.Array) -> pa.ListArray:
+    # A worker keeps a broadcast value from task to task, and the encoder with it.
+    if "memo" not in (held := shared.value):
+        held["memo"] = SegmentMemo(BacktrackingEncoder(json.loads(held["json"])).encode_segments)
+    return held["memo"].encode(texts)
+
+
+def _decode(spellings: Broadcast, id_lists: pa.Array) -> pa.Array:
+    unknown, decoded = len(spellings.value) - 1, []
+    for part in runs_of_size(id_lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+        lengths, tokens = list_parts(id_lists[part])
+        tokens = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown).astype(np.int32)
+        data, token_bounds = text_bytes(spellings.value.take(tokens))
+        texts = np.split(data, token_bounds[offsets_of(lengths)[1:-1]])
+        decoded.append(pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string()))
+    return pa.concat_arrays(decoded)
+
+
 class BytePairCodec:
     """Column functions for the JSON of a byte-level BPE tokenizer, giving what the ``tokenizers`` library gives."""
 
@@ -129,33 +150,33 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without special tokens around it. Null and empty texts have none."""
-        shared = self._encoder
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            # A worker keeps a broadcast value from task to task, and the encoder with it.
-            if "memo" not in (held := shared.value):
-                held["memo"] = SegmentMemo(BacktrackingEncoder(json.loads(held["json"])).encode_segments)
-            return held["memo"].encode(texts)
+            return _encode(self._encoder, texts)
 
         # Marked so that the optimiser never copies the call into several expressions.
         return encode.asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids. Null lists, null ids and unknown ids give no text; broken UTF-8 gives U+FFFD."""
-        shared = self._spellings
 
         @F.arrow_udf("string")
         def decode(id_lists: pa.Array) -> pa.Array:
-            lengths, tokens = list_parts(id_lists)
-            unknown = len(shared.value) - 1
-            tokens = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown).astype(np.int32)
-            data, token_bounds = text_bytes(shared.value.take(tokens))
-            texts = np.split(data, token_bounds[offsets_of(lengths)[1:-1]])
-            return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
+            return _decode(self._spellings, id_lists)
 
         return decode.asNondeterministic()(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and of those ``decoded``. Separate calls would take two workers per task."""
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = _encode(self._encoder, texts)
+            return pa.StructArray.from_arrays([ids, _decode(self._spellings, ids)], ["ids", "decoded"])
+
+        return round_trip.asNondeterministic()(text)
+
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add or replace ``ids``, the encoding of ``text``. Every row stays, repeated or not, and none is shuffled."""

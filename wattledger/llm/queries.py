@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.backoff_lm import score_documents
-from wattledger.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from wattledger.llm.bpe import BytePairCodec
 from wattledger.llm.capture_index import capture_histories, merge_runs
 from wattledger.llm.chunk_dedup import remove_repeated_passages
 from wattledger.llm.embedding_dedup import near_duplicate_vectors
@@ -65,8 +65,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = BytePairCodec(spark, read_tokenizer(spark, BYTE_TOKENIZER))
-    encoded = encode_texts(read_corpus(spark, data_dir, "documents"), codec).select("doc_id", "ids")
-    return decode_ids(encoded, codec).select(
+    trips = read_corpus(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -60,7 +60,10 @@ class SegmentMemo:
         """The token ids of every text; a null text has none."""
         segments, firsts = split_segments(texts)
         encoded = segments.dictionary_encode()
-        ids = self._recall(encoded.dictionary.cast(pa.binary())).take(encoded.indices)
+        known = self._recall(encoded.dictionary.cast(pa.binary()))
+        # Arrow would keep the memory of its hash tables and of the outgrown memo, several times the memo's own.
+        pa.default_memory_pool().release_unused()
+        ids = known.take(encoded.indices)
         return list_array(offsets_of(ids.value_lengths().to_numpy())[firsts], ids.flatten())
 
     def _recall(self, wanted: pa.Array) -> pa.ListArray:
