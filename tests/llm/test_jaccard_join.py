@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, classes_of, documents, edited, lower_words, prose, with_columns
 from tests.support import table_rows
-from wattledger.llm import queries
+from wattledger.llm import jaccard_join, queries
 from wattledger.llm.jaccard_join import keep_one_per_class, near_duplicate_classes
 
 
@@ -16,7 +16,7 @@ def shingles(text: str | None) -> set[tuple]:
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
 
 
-def assert_classes_match(result, texts: dict[int, str | None], percent: int = 75) -> None:
+def assert_classes_match(result, texts: dict[int, str | None], percent: int = 75, count_links: bool = True) -> None:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
 
     def is_link(left: set, right: set) -> bool:
@@ -24,8 +24,9 @@ def assert_classes_match(result, texts: dict[int, str | None], percent: int = 75
         return overlap > 0 and 100 * overlap >= percent * (len(left) + len(right) - overlap)
 
     classes = classes_of(sets, [(a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])])
-    assert result.dtypes == [(name, "bigint") for name in ("doc_id", "n_shingles", "component_id", "n_links")]
-    assert by_id(result) == {doc_id: (doc_id, len(own), *classes[doc_id]) for doc_id, own in sets.items()}
+    names = ["doc_id", "n_shingles", "component_id"] + ["n_links"] * count_links
+    assert result.dtypes == [(name, "bigint") for name in names]
+    assert by_id(result) == {doc_id: (doc_id, len(own), *classes[doc_id])[: len(names)] for doc_id, own in sets.items()}
 
 
 @pytest.mark.parametrize("percent, group_size", [(75, 256), (75, 4), (40, 16), (100, 8)])
@@ -41,6 +42,22 @@ def test_families_chains_and_boilerplate_match_all_pairs(spark, percent, group_s
     assert_classes_match(result, numbered, percent)
 
 
+@pytest.mark.parametrize("edits, count_links", [(1, True), (2, False)])
+def test_a_crowd_of_near_copies_is_not_compared_within_itself(spark, monkeypatch, edits, count_links):
+    meetings, counts = jaccard_join._meetings, []
+
+    def counted(*arguments):
+        counts.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counted)
+    texts = {seed: edited(prose("crowd", 100), seed, own) for seed, own in enumerate([0, *[edits] * 800, 3, 3, 4])}
+    result = near_duplicate_classes(documents(spark, texts.items()), group_size=4, count_links=count_links)
+    assert_classes_match(result, texts, count_links=count_links)
+    # Only the last three texts have to meet the groups of the crowd, whose members differ in 100 or 800 ways.
+    assert counts[0] <= 3 * min(100**edits, 800) / 4 + 6
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def first(name: str, n_shingles: int) -> str:
         return " ".join(f"{name}{number}" for number in range(n_shingles + 4))

@@ -27,6 +27,7 @@ from wattledger.llm.arrays import (
     run_starts,
 )
 from wattledger.llm.blocks import Block, map_blocks, plan_route, tally, word_blocks
+from wattledger.llm.crowds import clique_forests, with_cliques
 from wattledger.llm.inputs import one_row_per_id
 from wattledger.llm.links import FOREST_SCHEMA, Forest, join_forests
 from wattledger.operators.joins import lookup_join
@@ -38,9 +39,12 @@ GROUP_SIZE = 256
 
 _GROUP_TOKENS = 2**20
 _COLUMNS_AT_ONCE = 8192
-_SET_SCHEMA = "doc_id bigint, n_shingles bigint, n_shared bigint, twins bigint, family bigint, tokens array<bigint>"
+_SET_SCHEMA = (
+    "doc_id bigint, twins bigint, n_shingles bigint, n_shared bigint, family bigint, centrality bigint, "
+    "tokens array<bigint>"
+)
 _MATRIX_SCHEMA = (
-    "group bigint, smallest bigint, largest bigint, as_larger array<bigint>, as_smaller array<bigint>, "
+    "group bigint, clique bigint, smallest bigint, largest bigint, as_larger array<bigint>, as_smaller array<bigint>, "
     "content array<binary>"
 )
 
@@ -56,7 +60,11 @@ class Group(NamedTuple):
 
 
 def near_duplicate_classes(
-    docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS, group_size: int = GROUP_SIZE
+    docs: DataFrame,
+    min_percent: int = MIN_PERCENT,
+    shingle_words: int = SHINGLE_WORDS,
+    group_size: int = GROUP_SIZE,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document ``n_shingles``, ``component_id`` (the least id reachable by links) and its ``n_links``.
 
@@ -64,6 +72,9 @@ def near_duplicate_classes(
     or more. A text shorter than a shingle is one shingle; a null or blank one has none and links with nothing. Shingles
     are compared by 64-bit hashes. Rows without ``doc_id`` are left out, of rows that share one only that with the
     greatest text counts, and further columns are ignored.
+
+    Without ``count_links`` there is no ``n_links``. The classes are the same, but a crowd of loose near copies, which
+    resemble their original more than each other, then needn't be compared within itself.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     with workspace(docs.sparkSession, "matrix") as store:
@@ -73,11 +84,13 @@ def near_duplicate_classes(
             sets = store(map_blocks(blocks, [frequencies], partial(_sets, shingle_words, min_percent), _SET_SCHEMA))
 
         # Twins have the same size and the same shared tokens, so they link with the same others; one stands for all.
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "n_shared", "family", "tokens")]
+        alike = [F.first(name).alias(name) for name in sets.drop("doc_id", "twins").columns]
         heads = sets.dropna(subset="twins").groupBy("twins")
         heads = store(heads.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike))
+        heads = store(with_cliques(heads, min_percent, group_size, count_links, store))
         matrix = store(_token_group_matrix(heads, min_percent, group_size))
-        forests = _meetings(matrix, min_percent).mapInArrow(partial(_open_groups, min_percent), FOREST_SCHEMA)
+        opened = _meetings(matrix, min_percent).mapInArrow(partial(_open_groups, min_percent), FOREST_SCHEMA)
+        forests = opened.union(clique_forests(heads))
         classes = heads.select("twins", "node", "copies").join(join_forests(forests, store), "node", "left")
 
         twins_link = f"{100 + min_percent} * n_shared >= {2 * min_percent} * n_shingles"
@@ -88,13 +101,14 @@ def near_duplicate_classes(
             f"coalesce(n_links, 0) + IF({twins_link}, copies - 1, 0) AS n_links",
         )
         alone = sets.where("twins IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-        return materialize(linked.union(alone), "classes")
+        everyone = linked.union(alone)
+        return materialize(everyone if count_links else everyone.drop("n_links"), "classes")
 
 
 def keep_one_per_class(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The rows, with all their columns, that have the least id of their :func:`near_duplicate_classes`."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    copies = near_duplicate_classes(docs, min_percent).where("doc_id <> component_id")
+    copies = near_duplicate_classes(docs, min_percent, count_links=False).where("doc_id <> component_id")
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -122,7 +136,8 @@ def _sets(shingle_words: int, min_percent: int, block: Block, answer: np.ndarray
     """Each document's size and, if enough of them occur in other documents too, those tokens, rarest first.
 
     Its ``family`` is the least token among those about as common as its median one. Near copies mostly agree on it,
-    while an edit, which is rarer, and a boilerplate line, which is commoner, have no say.
+    while an edit, which is rarer, and a boilerplate line, which is commoner, have no say. ``centrality`` counts the
+    tokens that are at least that common against those that aren't, so it is greatest for the unedited text.
     """
     keys, texts = _shingles(block, shingle_words)
     frequency = np.zeros(0, np.int64) if answer is None else answer[1][np.cumsum(run_starts(keys)) - 1]
@@ -135,23 +150,25 @@ def _sets(shingle_words: int, min_percent: int, block: Block, answer: np.ndarray
     starts, counts = offsets[:-1][may_link], shared[may_link]
     median = np.repeat(frequency[starts + counts // 2], counts)
     typical = np.where((2 * frequency >= median) & (frequency <= 2 * median), keys, np.iinfo(np.uint64).max)
-    twins, family = np.zeros((2, len(sizes)), np.uint64)
+    twins, family, common = np.zeros((3, len(sizes)), np.uint64)
+    common[may_link] = np.add.reduceat(2 * frequency >= median, starts, dtype=np.uint64)
     twins[may_link] = np.add.reduceat(keys, starts) + mix(sizes[may_link].view(np.uint64))
     family[may_link] = np.minimum.reduceat(typical, starts)
     return pa.table(
         {
             "doc_id": block.documents.field("doc_id"),
+            "twins": pa.array(twins.view(np.int64), mask=~may_link),
             "n_shingles": sizes,
             "n_shared": shared,
-            "twins": pa.array(twins.view(np.int64), mask=~may_link),
             "family": family.view(np.int64),
+            "centrality": 2 * common.view(np.int64) - sizes,
             "tokens": list_array(offsets, keys.view(np.int64)),
         }
     )
 
 
 def _token_group_matrix(heads: DataFrame, min_percent: int, group_size: int) -> DataFrame:
-    """One row per group. A family with too many members or tokens for one is dealt over several by hash."""
+    """One row per group. A clique or family with too many members or tokens for one is dealt over several by hash."""
 
     def build(members: pa.Table) -> pa.Table:
         sizes, (shared, tokens) = members["n_shingles"].to_numpy(), list_parts(members["tokens"])
@@ -167,6 +184,7 @@ def _token_group_matrix(heads: DataFrame, min_percent: int, group_size: int) ->
         return pa.table(
             {
                 "group": members["group"][:1],
+                "clique": members["clique"][:1],
                 "smallest": [sizes.min()],
                 "largest": [sizes.max()],
                 "as_larger": list_array([0, len(as_larger)], as_larger),
@@ -175,6 +193,7 @@ def _token_group_matrix(heads: DataFrame, min_percent: int, group_size: int) ->
             }
         )
 
+    heads = heads.withColumn("family", F.nvl2("clique", F.xxhash64("clique"), "family"))
     parts = F.ceil(F.greatest(F.count("*") / group_size, F.sum("n_shared") / _GROUP_TOKENS))
     large = heads.groupBy("family").agg(parts.alias("parts")).where("parts > 1")
     group_id = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
@@ -183,14 +202,19 @@ def _token_group_matrix(heads: DataFrame, min_percent: int, group_size: int) ->
 
 
 def _meetings(matrix: DataFrame, min_percent: int) -> DataFrame:
-    """The contents of every two groups that share a rare token and fit in size; ``other`` is null for one alone."""
-
-    def columns(role: str) -> DataFrame:
-        return matrix.select(F.explode(f"as_{role}").alias("token"), "group", "smallest", "largest").alias(role)
+    """The contents of the groups that share a rare token and fit in size; ``other`` is null for one that meets itself.
 
+    A token is looked up once among the loose groups and once in each other clique, so no clique is joined with itself.
+    """
+    larger, smaller = (
+        matrix.select(F.explode(role).alias("token"), "group", "clique", "smallest", "largest")
+        for role in ("as_larger", "as_smaller")
+    )
+    cliques = smaller.selectExpr("token", "clique AS target").dropna().distinct()
+    abroad = lookup_join(larger, cliques, "token").where("NOT clique <=> target")
+    probes = larger.unionByName(abroad, allowMissingColumns=True).alias("larger")
     pairs = (
-        columns("larger")
-        .join(columns("smaller"), "token")
+        probes.join(smaller.alias("smaller"), F.expr("larger.token = smaller.token AND target <=> smaller.clique"))
         .where(f"smaller.smallest <= larger.largest AND 100 * smaller.largest >= {min_percent} * larger.smallest")
         .selectExpr("least(larger.group, smaller.group) AS low", "greatest(larger.group, smaller.group) AS high")
         .distinct()
