@@ -2,20 +2,26 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. The two filters
 learn from the labelled documents of that folder, so their verdicts don't depend on what earlier stages removed.
+
+Run it as ``spark-submit corpus_pipeline.py --data <folder of tables> --output <new folder>``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.chunk_dedup import remove_repeated_passages
 from wattledger.llm.inputs import read_corpus
 from wattledger.llm.jaccard_join import keep_one_per_class
-from wattledger.llm.packing import pack_documents
+from wattledger.llm.packing import assemble_sequences, pack_documents
 from wattledger.llm.quality_classifier import keep_good, train_quality_model
 from wattledger.llm.queries import WORD_TOKENIZER
 from wattledger.llm.segments import read_tokenizer
 from wattledger.llm.toxicity import keep_civil, train_toxicity_chain
 from wattledger.scratch import materialize, workspace
+from wattledger.session import build_session
 
 
 def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -76,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "packed")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate and pack a corpus, and write one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    given = parser.parse_args(argv)
+    assemble_sequences(run(build_session(given.master), given.data)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

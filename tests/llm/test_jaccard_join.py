@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, classes_of, documents, edited, lower_words, prose, with_columns
@@ -86,3 +87,10 @@ def test_a_table_without_pairs(spark, texts):
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     assert_classes_match(queries.near_duplicate_documents(spark, sample_dir), texts)
+
+
+def test_the_sample_matches_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.NEAR_DUPLICATE_DOCUMENTS_SQL).fetchall()
+    assert sorted(queries.near_duplicate_documents(spark, sample_dir).collect()) == sorted(expected)

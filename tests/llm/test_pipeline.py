@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_columns
 from wattledger.llm.inputs import read_corpus
+from wattledger.llm.packing import assemble_sequences
 from wattledger.scratch import materialize
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -34,7 +35,7 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables, tmp_path):
     docs = read_corpus(spark, tables, "documents")
     expected = {
         "toxicity": CLEAN | JUNK | COPIES | QUOTING,
@@ -48,9 +49,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
         assert kept.dtypes == docs.dtypes
         assert by_id(kept) == {id: (id, text, "en", f"site{id % 3}", len(text)) for id, text in texts.items()}
         docs = kept
-    pieces = sorted(STAGES["packing"](spark, docs, tables).collect())
-    assert {piece.doc_id for piece in pieces} == {*CLEAN, *QUOTING}
-    assert sorted(corpus_pipeline.run(spark, tables).collect()) == pieces
+    sequences = by_id(assemble_sequences(STAGES["packing"](spark, docs, tables)))
+    assert {doc_id for row in sequences.values() for doc_id in row.doc_ids} == {*CLEAN, *QUOTING}
+    corpus_pipeline.main(["--data", tables, "--output", f"{tmp_path}/sequences"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/sequences")) == sequences
 
 
 @pytest.mark.parametrize("name", STAGES)

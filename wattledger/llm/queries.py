@@ -21,6 +21,45 @@ from wattledger.scratch import materialize, scratch_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# What near_duplicate_documents returns, for DuckDB and without regard for scale.
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE
+texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[start:start + 4], ' ') FOR start IN generate_series(1, greatest(len(words) - 4, 1))]
+    ) AS shingle
+    FROM texts
+    WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS MATERIALIZED (
+    SELECT own.doc_id, other.doc_id AS other_id
+    FROM shingles AS own
+    JOIN shingles AS other ON own.shingle = other.shingle AND own.doc_id <> other.doc_id
+    JOIN sizes AS own_size ON own_size.doc_id = own.doc_id
+    JOIN sizes AS other_size ON other_size.doc_id = other.doc_id
+    GROUP BY own.doc_id, other.doc_id, own_size.n_shingles, other_size.n_shingles
+    HAVING 100 * count(*) >= 75 * (own_size.n_shingles + other_size.n_shingles - count(*))
+),
+reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT
+    doc_id,
+    n_shingles,
+    (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
 
 def _has_hidden_label() -> Column:
     """A fifth of the labels is never learnt from, so that the classifiers can be measured on it."""
