@@ -41,10 +41,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wattledger-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts lineage and fixes generated values."""
     store = _transient_store.get()
-    return store(rows) if store else _stored(rows, scratch_folder(rows.sparkSession, purpose))
+    return store(rows) if store else _stored(rows, scratch_folder(rows.sparkSession, purpose), compression)
 
 
 @contextmanager
@@ -80,9 +80,9 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLE_FILES, setting)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     with freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
