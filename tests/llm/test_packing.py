@@ -1,5 +1,6 @@
 """Packing: an exact round trip, the mixture of every window, and one sequential deficit round-robin as the model."""
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -115,6 +116,21 @@ def test_odd_long_and_repeated_rows_come_back_from_the_sequences(spark, spec, id
     assert found == {doc_id: ids_of(text) for doc_id, text in texts.items()}
 
 
+def test_random_strings_of_awkward_characters_get_the_ids_of_the_library(spark, spec, ids_of):
+    chance, parts = random.Random(8), [*" \t\n\x0b\x85\xa0\u2003aeΣİ1'.,-\u0301\u0338<", "'s", "<|endoftext|>", "語"]
+    texts = ["".join(chance.choices(parts, k=number % 20)) for number in range(5000)]
+    tokens = packing.tokenize(documents(spark, enumerate(texts)), spec, packing.END_ID, page_tokens=4).orderBy("doc_id")
+    found = [np.frombuffer(b"".join(row.pages), packing.ID).tolist() for row in tokens.collect()]
+    assert found == list(map(ids_of, texts))
+
+
+def test_a_tokenizer_that_looks_beyond_the_word_is_refused(spark):
+    spec = json.loads(read_tokenizer(spark, queries.BYTE_TOKENIZER))
+    spec["pre_tokenizer"]["add_prefix_space"] = True
+    with pytest.raises(Exception, match="other ids word by word"):
+        packing.tokenize(documents(spark, [(1, "a")]), json.dumps(spec), packing.END_ID, packing.WINDOW).collect()
+
+
 @pytest.mark.parametrize("tokens, padded", [(0, []), (8, [8]), (9, [64]), (65, [64, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, spec, tokens, padded):
     pieces = packing.pack_documents(documents(spark, [(number, "") for number in range(tokens)]), spec, window=64)

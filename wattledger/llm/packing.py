@@ -34,6 +34,7 @@ ID = np.dtype("<u4")
 # Credit is counted in whole fractions of a token, so that every task computes exactly the same deficits.
 CREDIT_PER_TOKEN = 2**16
 
+_PROBE = "One word, e.g. this.\n\n  It's  not 1,000 (or so) \t words.\r\n"
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, sequence_id bigint, offset bigint"
 
 Weights = Mapping[str | None, float]
@@ -49,7 +50,7 @@ def pack_documents(
     further columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "source", "text"), "doc_id", "text")
-    tokens = materialize(tokenize(docs, tokenizer_json, end_id, window), "tokens")
+    tokens = materialize(tokenize(docs, tokenizer_json, end_id, window), "tokens", compression="zstd")
     plan = plan_pieces(tokens.drop("pages"), weights, window)
     cuts = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.columns[1:])).alias("cuts"))
 
@@ -91,7 +92,14 @@ def _library_memo(tokenizer_json: str) -> SegmentMemo:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return SegmentMemo(lambda texts: [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    memo = SegmentMemo(encode)
+    if memo.encode(pa.array([_PROBE])).to_pylist() != encode([_PROBE]):
+        raise ValueError("The tokenizer gives other ids word by word than for a whole text.")
+    return memo
 
 
 def plan_pieces(

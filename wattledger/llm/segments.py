@@ -34,8 +34,9 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words with the white space before them; also return where each text's segments begin.
 
-    No token reaches across such a cut. No cut is made after a character that might be white space beyond ASCII, all of
-    which begin with the bytes C2, E1, E2 or E3.
+    A full stop or comma after a letter starts a segment too, so that a word is the same with and without it. No token
+    reaches across such a cut. No cut is made after a character that might be white space beyond ASCII, all of which
+    begin with the bytes C2, E1, E2 or E3.
     """
     data, bounds = text_bytes(texts)
     blank = is_blank(data)
@@ -43,6 +44,8 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] = blank[1:] & ~blank[:-1]
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[marks + 1] = (data[marks] >= ord("a")) & (data[marks] <= ord("z"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
