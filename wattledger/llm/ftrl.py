@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import factorize, run_starts
 from wattledger.llm.inputs import prepare
 from wattledger.llm.words import in_portions
-from wattledger.scratch import cached, workspace
+from wattledger.scratch import cached, freeing_shuffles, workspace
 
 _STEP_EXAMPLES = 16
 _SLICE_VALUES = 2**16
@@ -128,7 +128,9 @@ def sum_over_shards(sample: DataFrame, work: Callable[..., np.ndarray], *shape:
 
     slices = sample.mapInArrow(cut, "start bigint, shard bigint, values binary")
     total = np.zeros(shape, np.float32)
-    for start, values in slices.groupBy("start").applyInArrow(add, "start bigint, values binary").collect():
+    with freeing_shuffles(sample.sparkSession):
+        added = slices.groupBy("start").applyInArrow(add, "start bigint, values binary").collect()
+    for start, values in added:
         total.ravel()[start : start + _SLICE_VALUES] = np.frombuffer(values, np.float32)
     return total
 
