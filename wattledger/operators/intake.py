@@ -24,8 +24,8 @@ VERSION_ORDER = ("uploaded_at", "document_id")
 NOTIFICATION_ENTRIES = "array<struct<s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>>"
 
 
-def land_uploads(requests: DataFrame) -> DataFrame:
-    """Give each well-formed upload request its landing key, and say whether an earlier request had that key."""
+def requested_uploads(requests: DataFrame) -> DataFrame:
+    """Every upload request; those that are well-formed and so ``accepted`` get a landing key and a time limit."""
 
     def string_or_default(name: str, default: str) -> Column:
         value = strict_json.member("request", name)
@@ -34,22 +34,28 @@ def land_uploads(requests: DataFrame) -> DataFrame:
     posts = requests.where("http_method = 'POST' AND url_path = '/upload'")
     parsed = strict_json.with_parsed(posts, "request", F.coalesce(empty_to_null("body"), F.lit("{}")))
     key = F.when(strict_json.is_object("request"), keys.landing_key(string_or_default("filename", DEFAULT_FILENAME)))
-    uploads = parsed.withColumn("object_key", key)
-    # Joining on the first request's id instead of the key spreads a file name that everybody uses.
-    firsts = uploads.groupBy("object_key").agg(F.min(F.struct("requested_at", "request_id")).alias("first"))
-    firsts = firsts.select("first.request_id", F.lit(True).alias("is_first"))
     is_accepted = F.isnotnull("object_key")
-    return uploads.join(firsts, "request_id", "left").select(
+    return parsed.withColumn("object_key", key).select(
         "request_id",
+        "requested_at",
         is_accepted.alias("accepted"),
         "object_key",
         F.when(is_accepted, string_or_default("content_type", DEFAULT_CONTENT_TYPE)).alias("content_type"),
         F.when(is_accepted, F.col("requested_at") + F.lit(UPLOAD_LINK_LIFETIME)).alias("expires_at"),
         keys.is_supported("object_key").alias("supported"),
-        F.when(is_accepted, F.isnull("is_first")).alias("reuses_key"),
     )
 
 
+def land_uploads(requests: DataFrame) -> DataFrame:
+    """The :func:`requested_uploads`, with whether an earlier request had the same key."""
+    uploads = requested_uploads(requests)
+    # Joining on the first request's id instead of the key spreads a file name that everybody uses.
+    firsts = uploads.groupBy("object_key").agg(F.min(F.struct("requested_at", "request_id")).alias("first"))
+    marked = uploads.join(firsts.select("first.request_id", F.lit(True).alias("is_first")), "request_id", "left")
+    reuses_key = F.when(F.col("accepted"), F.isnull("is_first"))
+    return marked.withColumn("reuses_key", reuses_key).drop("requested_at", "is_first")
+
+
 def current_documents(documents: DataFrame) -> DataFrame:
     """The newest version of each file."""
     return latest_per_key(documents, FILE_KEYS, VERSION_ORDER)

@@ -20,7 +20,7 @@ def trace_uploads(requests: DataFrame, documents: DataFrame, events: DataFrame,
     """
     arrivals = intake.with_announced_version(intake.decode_arrivals(events), documents)
     announced = arrivals.select("document_id", F.lit(True).alias("announced")).distinct()
-    traced = _with_landed_document(intake.land_uploads(requests).where("accepted"), documents)
+    traced = _with_landed_document(intake.requested_uploads(requests).where("accepted"), documents)
     for facts in (announced, _answer_per_document(answers)):
         traced = lookup_join(traced, facts, "document_id", "left")
     fate = (
@@ -45,8 +45,7 @@ def _with_landed_document(uploads: DataFrame, documents: DataFrame) -> DataFrame
     """Add the first document that landed under each upload's key while its link was valid, the least id among ties."""
     # The first version from a moment on is the last one up to that moment when times and ids run backwards.
     origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    requested_at = (F.col("expires_at") - F.lit(intake.UPLOAD_LINK_LIFETIME)).alias("requested_at")
-    asked = uploads.select("request_id", "object_key", "supported", "expires_at", requested_at)
+    asked = uploads.select("request_id", "object_key", "supported", "requested_at", "expires_at")
     versions = documents.withColumns(
         {"countdown": microseconds_between("uploaded_at", origin), "reversed_id": F.bitwise_not("document_id")}
     )

@@ -42,15 +42,15 @@ def find_announced(arrivals: DataFrame, path: str) -> DataFrame:
 def fetch_contents(share: DataFrame, path: str, tasks: int) -> DataFrame:
     """Deal listed documents to ``tasks`` and add their ``content``, which is null for rows without a ``file``.
 
-    Of a table, only the files from the share's first to its last are read. A bucket's files are read by the task that
-    gets them, so their bytes are never shuffled.
+    Of a table, only the few files that hold the share are read. A bucket's files are read by the task that gets them,
+    so their bytes are never shuffled.
     """
     spark, is_known = share.sparkSession, F.isnotnull("file")
     if folders.is_bucket(spark, path):
         filled = folders.with_content(share.where(is_known).repartition(tasks, *share.columns), path)
     else:
-        is_near = F.col("_metadata.file_path").between(*share.agg(F.min("file"), F.max("file")).first())
-        texts = read_table(spark, path, "raw_documents").where(is_near)
-        texts = texts.select("document_id", F.col("page_text").alias("content"))
+        files, *id_range = share.agg(F.collect_set("file"), F.min("document_id"), F.max("document_id")).first()
+        texts = read_table(spark, path, "raw_documents").where(F.col("_metadata.file_path").isin(files))
+        texts = texts.where(F.col("document_id").between(*id_range)).selectExpr("document_id", "page_text AS content")
         filled = texts.join(share, "document_id").repartition(tasks, *share.columns)
     return filled.unionByName(share.where(~is_known), allowMissingColumns=True)

@@ -20,8 +20,8 @@ class Location:
         return self._filesystem.isFile(self._path)
 
     def touch(self) -> None:
-        """Create an empty file, and the folders above it; fail if it exists."""
-        self._filesystem.create(self._path, False).close()
+        """Create an empty file, and the folders above it, unless it exists."""
+        self._filesystem.createNewFile(self._path)
 
     def age_seconds(self) -> float:
         """How long ago the folder's newest file was written. Object stores keep no time for a folder itself."""
