@@ -103,8 +103,7 @@ def _concentrate(points: DataFrame, measure: Measure, store: Store, support: flo
 
 def _starts(points: DataFrame) -> DataFrame:
     """Two starting estimates per group (Olive and Hawkins, 2010): the classical one, and a ball around the medians."""
-    medians = F.array(*[F.percentile_approx(f"x{axis}", 0.5, 1000) for axis in _AXES]).alias("medians")
-    classical = _estimates(points.groupBy("cohort").agg(medians, *_sums()), coverage=1.0)
+    classical = _estimates(points.groupBy("cohort").agg(*_sums()).join(_medians(points), "cohort"), coverage=1.0)
     ball = F.lit([(row == column) / STATISTICS[row][1] ** 2 for row in _AXES for column in _AXES])
     starts = F.array(
         F.struct(F.lit(0).alias("start"), "centre", "inverse"),
@@ -113,6 +112,17 @@ def _starts(points: DataFrame) -> DataFrame:
     return classical.select("cohort", F.inline(starts), F.lit(None).cast("double").alias("log_determinant"))
 
 
+def _medians(points: DataFrame) -> DataFrame:
+    """Each group's median of every statistic to a hundredth, from counts per value, which add up across tasks."""
+    values = F.posexplode(F.array(*[F.rint(F.col(f"x{axis}") * 100) / 100 for axis in _AXES])).alias("axis", "value")
+    counts = points.select("cohort", values).groupBy("cohort", "axis", "value").count()
+    statistic = Window.partitionBy("cohort", "axis")
+    is_upper = 2 * F.sum("count").over(statistic.orderBy("value")) >= F.sum("count").over(statistic)
+    upper_halves = counts.withColumn("is_upper", is_upper).where("is_upper")
+    medians = F.array(*[F.min(F.when(F.col("axis") == axis, F.col("value"))) for axis in _AXES])
+    return upper_halves.groupBy("cohort").agg(medians.alias("medians"))
+
+
 def _sums() -> list[Column]:
     return [F.expr(f"sum({value})").alias(name) for name, value in _SUMMANDS.items()]
 
