@@ -65,7 +65,7 @@ def test_clusters_pairs_and_chains_are_found_across_shards(spark):
     vectors = np.vstack([centres, crowd, partners, arc, [centres[1]] * 300, 7 * centres[600:650]])
     ids = chance.permutation(len(vectors)).tolist()
 
-    found = found_classes(near_duplicate_vectors(embeddings(spark, zip(ids, vectors.tolist())), Search(shard_size=700)))
+    found = found_classes(near_duplicate_vectors(embeddings(spark, zip(ids, vectors.tolist())), Search(shard_size=450)))
     exact = exact_classes(ids, vectors)
     assert all(found[vec_id][1] <= exact[vec_id][1] for vec_id in ids)
     assert all(exact[found[vec_id][0]][0] == exact[vec_id][0] for vec_id in ids)

@@ -2,10 +2,14 @@
 
 Vectors are dealt to shards by hash, so a large cluster burdens all shards alike. One task takes each pair of shards and
 searches both ways. It verifies the finds in double precision and hands on only link counts and a spanning forest.
+
+Every vector visits every shard, so the time grows with the vectors times the shards. The disk doesn't: the shards meet
+in the turns of a tournament, and only a few turns are shuffled at a time.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +22,11 @@ from wattledger.llm.hnsw import build, within
 from wattledger.llm.inputs import one_row_per_id, prepare
 from wattledger.llm.links import FOREST_SCHEMA, Forest, join_forests
 from wattledger.operators.joins import lookup_join
-from wattledger.scratch import materialize, workspace
+from wattledger.scratch import Store, materialize, workspace
 
 # Searching is done in single precision, so it goes this far below the threshold.
 _ROUNDING = 1e-4
+_TURNS_AT_ONCE = 3
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -61,7 +66,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     always link. Rows without an id are left out, of rows that share one only that with the greatest vector counts, and
     other columns are ignored.
     """
-    rows = embeddings.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>) AS vector")
+    # Single precision is widened only where cosines are computed, which halves what is stored and shuffled.
+    kind = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = embeddings.selectExpr("CAST(vec_id AS bigint)", f"CAST(embedding AS array<{kind}>) AS vector")
     rows = one_row_per_id(rows, "vec_id", "vector")
     is_usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
     twins = F.when(F.expr(is_usable), F.struct(F.xxhash64("vector"), F.hash("vector")))
@@ -71,7 +78,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         heads = store(
             heads.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         )
-        forests = search_graphs(store(build_graphs(heads.drop("twins"), search)), search)
+        forests = search_graphs(store(build_graphs(heads.drop("twins"), search)), search, store)
         classes = heads.drop("vector").join(join_forests(forests, store), "node", "left")
         linked = lookup_join(keyed.drop("vector"), classes, "twins").selectExpr(
             "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS component_id"
@@ -101,7 +108,7 @@ def build_graphs(nodes: DataFrame, search: Search) -> DataFrame:
     return _task_per_number(dealt, F.col("shard"), tasks).applyInArrow(index, schema)
 
 
-def search_graphs(graphs: DataFrame, search: Search) -> DataFrame:
+def search_graphs(graphs: DataFrame, search: Search, store: Store) -> DataFrame:
     """The link counts and spanning forests of all pairs of shards, with the widest beam and least recall of each."""
 
     def meet(nodes: pa.Table) -> pa.Table:
@@ -111,11 +118,16 @@ def search_graphs(graphs: DataFrame, search: Search) -> DataFrame:
         return _meet([_read_shard(nodes.filter(shard_of == number)) for number in np.unique(shard_of)], search)
 
     shards = graphs.agg(F.max("shards")).first()[0] or 1
-    copies = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    later = F.greatest("shard", "partner")
-    pair = F.shiftright(later * (later + 1), 1) + F.least("shard", "partner")
-    pairs = _task_per_number(copies, pair, math.comb(shards + 1, 2))
-    return pairs.applyInArrow(meet, f"{FOREST_SCHEMA}, beam bigint, recall double")
+    cores = graphs.sparkSession.sparkContext.defaultParallelism
+    at_once, forests = min(max(_TURNS_AT_ONCE, math.ceil(2 * cores / shards)), shards), []
+    for first in range(0, shards, at_once):
+        # In turn t the shards meet whose numbers add up to t, so that over all turns every two meet once.
+        turns = graphs.withColumn("turn", F.explode(F.lit(list(range(first, first + at_once))))).where("turn < shards")
+        paired = turns.withColumn("partner", F.pmod(F.col("turn") - F.col("shard"), "shards"))
+        meeting = (F.col("turn") - first) * shards + F.least("shard", "partner")
+        pairs = _task_per_number(paired, meeting, at_once * shards)
+        forests.append(store(pairs.applyInArrow(meet, f"{FOREST_SCHEMA}, beam bigint, recall double")))
+    return reduce(DataFrame.union, forests)
 
 
 def _task_per_number(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
@@ -124,7 +136,7 @@ def _task_per_number(rows: DataFrame, number: Column, tasks: int) -> GroupedData
 
 
 def _unit_vectors(nodes: pa.Table) -> np.ndarray:
-    vectors = list_parts(nodes["vector"])[1].reshape(len(nodes), -1)
+    vectors = list_parts(nodes["vector"])[1].reshape(len(nodes), -1).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
