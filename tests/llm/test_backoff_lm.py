@@ -64,7 +64,7 @@ def test_the_model_gives_every_history_a_distribution():
 
 @pytest.mark.parametrize("order, partitions, receivers", [(2, 1, 100), (3, 7, 4), (4, 3, 100)])
 def test_odd_long_and_repeated_rows_score_as_in_the_textbook(spark, monkeypatch, order, partitions, receivers):
-    monkeypatch.setattr(blocks, "WORDS_PER_SHARD", 3000)
+    monkeypatch.setattr(blocks, "TERMS_PER_SHARD", 3000)
     monkeypatch.setattr(blocks, "MOST_RECEIVERS", receivers)
     near_copies = [edited(prose("shared", 100), seed, 5) for seed in range(20)]
     rows = list(enumerate([*ODD_TEXTS, *near_copies, prose(1, 30_000), *(prose(seed, seed) for seed in range(60))]))

@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_columns, words_of
 from tests.support import table_rows
 from wattledger.llm import chunk_dedup, queries
-from wattledger.llm.chunk_dedup import CHUNK_WORDS, chunk_texts, gear_hashes, remove_repeated_passages
+from wattledger.llm.chunk_dedup import CHUNK_WORDS, cut_chunks, gear_hashes, remove_repeated_passages
 from wattledger.llm.words import split_words
 
 
@@ -45,13 +45,12 @@ def test_the_gear_hash_is_the_rolling_one():
     assert gear_hashes(split_words(pa.array(texts))).tolist() == expected
 
 
-def test_chunks_vary_cover_the_text_and_resist_an_insertion(spark):
+def test_chunks_vary_cover_the_text_and_resist_an_insertion():
     head, tail = prose(1, 500), prose(2, 1500)
-    chunks = chunk_texts(documents(spark, [(1, f"{head} {tail}"), (2, f"{head} put in between {tail}")])).collect()
-    old, new = (sorted(row[1:] for row in chunks if row.doc_id == doc_id) for doc_id in (1, 2))
-    assert [start for start, _, _ in old] + [2000] == [0] + [stop for _, stop, _ in old]
-    assert {stop - start for start, stop, _ in old} == set(range(1, CHUNK_WORDS + 1))
-    assert len({digest for _, _, digest in old} - {digest for _, _, digest in new}) <= 4
+    (old, none, new), sizes, digests = cut_chunks(pa.array([f"{head} {tail}", None, f"{head} put in between {tail}"]))
+    assert (sizes[:old].sum(), none, sizes[-new:].sum()) == (2000, 0, 2003)
+    assert set(sizes) == set(range(1, CHUNK_WORDS + 1))
+    assert len(set(digests[:old]) - set(digests[old:])) <= 4
 
 
 def test_planted_passages_go_to_the_word_and_first_occurrences_stay(spark):

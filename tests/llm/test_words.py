@@ -54,7 +54,7 @@ def test_blocks_learn_the_corpus_wide_totals_of_their_keys_by_any_route(spark, r
 
     def ask(block):
         order = np.argsort(block.vocabulary)
-        return block.vocabulary[order], [np.bincount(block.words)[order]]
+        return block.vocabulary[order], [np.bincount(block.terms)[order]]
 
     def report(block, answer):
         return pa.table({"word": np.sort(block.vocabulary).view(np.int64), "is_first": answer[0], "total": answer[1]})
@@ -69,9 +69,9 @@ def test_blocks_learn_the_corpus_wide_totals_of_their_keys_by_any_route(spark, r
 
 @pytest.mark.parametrize("words, hops", [(0, 1), (10**9, 1), (10**11, 2), (2 * 10**13, 3)])
 def test_no_sender_has_more_receivers_as_the_corpus_grows(spark, words, hops):
-    route = blocks.plan_route(spark.createDataFrame([(words,)], "n_words bigint"))
+    route = blocks.plan_route(spark.createDataFrame([(words,)], "n_terms bigint"))
     assert len(route) == hops and max(route) <= blocks.MOST_RECEIVERS
-    assert np.prod(route) * blocks.WORDS_PER_SHARD >= words
+    assert np.prod(route) * blocks.TERMS_PER_SHARD >= words
 
 
 def test_of_repeated_ids_the_greatest_text_stays(spark):

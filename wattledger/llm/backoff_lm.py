@@ -93,7 +93,7 @@ def _index(block: Block, order: int, longest: int) -> tuple[list[Grams], list[np
     firsts, numbers = distinct_hashes(vocabulary)
     bounds = offsets_of(block.lengths + order)
     stream = np.full(bounds[-1], numbers[-2])
-    stream[ranges(bounds[:-1] + order - 1, block.lengths)] = numbers[block.words]
+    stream[ranges(bounds[:-1] + order - 1, block.lengths)] = numbers[block.terms]
     stream[bounds[1:] - 1] = numbers[-1]
     is_token = stream != numbers[-2]
 

@@ -1,7 +1,7 @@
-"""Corpus-wide sums for keys that are as many as the words of the corpus, such as n-grams and shingles.
+"""Corpus-wide sums for keys that are as many as the words of the corpus, such as n-grams, shingles and chunks.
 
 A shuffle row per word would be several times the size of the corpus. Instead the texts are stored once as blocks of
-numbered words. Each block sums its own keys and sends them, sorted and compressed, to the shards that own their hash
+numbered terms. Each block sums its own keys and sends them, sorted and compressed, to the shards that own their hash
 ranges, and each shard answers with the totals in the order in which it was asked. A key leaves a block at most once and
 the shards split the hash range evenly, so no word or passage is hot however common it is.
 
@@ -27,11 +27,11 @@ from wattledger.llm.arrays import distinct_hashes, factorize, list_array, list_p
 from wattledger.llm.inputs import prepare
 from wattledger.llm.words import split_words
 
-WORDS_PER_SHARD = 600_000
+TERMS_PER_SHARD = 600_000
 MOST_RECEIVERS = 2048
 
 _REQUEST_SCHEMA = "block bigint, shard bigint, keys binary, amounts binary"
-_BLOCK_SCHEMA = "block bigint, n_words bigint, lengths array<bigint>, vocabulary binary, words binary"
+_BLOCK_SCHEMA = "block bigint, n_terms bigint, lengths array<bigint>, vocabulary binary, terms binary"
 _REPLY_SCHEMA = "block bigint, shard bigint, totals binary, mass bigint, seen bigint, once bigint, twice bigint"
 
 
@@ -48,13 +48,13 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 class Block(NamedTuple):
-    """Consecutive documents: ``lengths[i]`` of the ``words`` are the next one's, each a place in ``vocabulary``."""
+    """Consecutive documents: ``lengths[i]`` of the ``terms`` are the next one's, each a place in ``vocabulary``."""
 
     number: int
     documents: pa.StructArray
     lengths: np.ndarray
     vocabulary: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
 
 
 # Work on one block, given the answers to its earlier requests.
@@ -63,40 +63,62 @@ BlockTask = Callable[..., pa.Table]
 # Given the same, a block's distinct keys in rising order and the rows of amounts that go with them.
 Question = Callable[..., tuple[np.ndarray, Sequence[np.ndarray]]]
 
+# From a batch of documents, what to keep of each, how many terms each has, and the hashes of all those terms.
+Splitter = Callable[[pa.RecordBatch], tuple[pa.StructArray, np.ndarray, np.ndarray]]
 
-def word_blocks(docs: DataFrame, *carried: str) -> DataFrame:
-    """The words of all texts, with A-Z lower-cased, as one row per batch. Store the result before using it.
+# Reduces the columns of amounts to one per key, given the number of each column's key.
+Combiner = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 
-    The ``carried`` columns become the block's ``documents``.
-    """
+
+def term_blocks(docs: DataFrame, split: Splitter, document_type: str) -> DataFrame:
+    """The terms of all texts as one row per batch. Store the result before using it."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches, start=TaskContext.get().partitionId() << 32):
-            words = split_words(pc.ascii_lower(batch["text"]))
-            vocabulary, places = factorize(words.hashes())
-            # Common words get small numbers, which compress well.
+            documents, counts, hashes = split(batch)
+            vocabulary, places = factorize(hashes)
+            # Common terms get small numbers, which compress well.
             commonest = np.argsort(-np.bincount(places), kind="stable")
-            documents = pa.StructArray.from_arrays(batch.select(carried).columns, carried)
             yield pa.record_batch(
                 {
                     "block": [number],
-                    "n_words": [len(places) + len(batch)],
-                    "lengths": list_array([0, len(batch)], words.counts),
+                    "n_terms": [len(places) + len(batch)],
+                    "lengths": list_array([0, len(batch)], counts),
                     "vocabulary": [vocabulary[commonest].tobytes()],
-                    "words": [pack([np.argsort(commonest)[places]])],
+                    "terms": [pack([np.argsort(commonest)[places]])],
                     "documents": list_array([0, len(batch)], documents),
                 }
             )
 
     prepare(docs.sparkSession)
-    schema = f"{_BLOCK_SCHEMA}, documents array<{docs.select(*carried).schema.simpleString()}>"
-    return docs.select(*carried, "text").mapInArrow(blocks, schema)
+    return docs.mapInArrow(blocks, f"{_BLOCK_SCHEMA}, documents array<{document_type}>")
+
+
+def word_blocks(docs: DataFrame, *carried: str) -> DataFrame:
+    """The :func:`term_blocks` of the words, with A-Z lower-cased; the ``carried`` columns are their ``documents``."""
+
+    def split(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+        words = split_words(pc.ascii_lower(batch["text"]))
+        return pa.StructArray.from_arrays(batch.select(carried).columns, carried), words.counts, words.hashes()
+
+    return term_blocks(docs.select(*carried, "text"), split, docs.select(*carried).schema.simpleString())
+
+
+def sums(places: np.ndarray, amounts: np.ndarray) -> list[np.ndarray]:
+    """A ``Combiner`` that adds up each row."""
+    return [np.bincount(places, amount).astype(np.int64) for amount in amounts]
+
+
+def least(places: np.ndarray, amounts: np.ndarray) -> list[np.ndarray]:
+    """A ``Combiner`` that keeps the column which is least in the first row, then in the second, and so on."""
+    order = np.lexsort((*amounts[::-1], places))
+    return list(amounts[:, order[run_starts(places[order])]])
 
 
 def plan_route(blocks: DataFrame) -> list[int]:
     """Into how many ranges each hop splits its keys, to end with a shard per core or as many as memory calls for."""
-    words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = max(words // WORDS_PER_SHARD + 1, blocks.sparkSession.sparkContext.defaultParallelism)
+    terms = blocks.agg(F.sum("n_terms")).first()[0] or 0
+    shards = max(terms // TERMS_PER_SHARD + 1, blocks.sparkSession.sparkContext.defaultParallelism)
     hops = max(math.ceil(math.log(shards, MOST_RECEIVERS)), 1)
     return [math.ceil(shards ** (1 / hops))] * hops
 
@@ -130,11 +152,13 @@ def _read_block(row: pa.Table | pa.RecordBatch) -> Block:
         documents=row["documents"][0].values,
         lengths=list_parts(row["lengths"])[1],
         vocabulary=np.frombuffer(row["vocabulary"][0].as_py(), np.uint64),
-        words=unpack(row["words"][0].as_py())[0].astype(np.int32),
+        terms=unpack(row["terms"][0].as_py())[0].astype(np.int32),
     )
 
 
-def tally(blocks: DataFrame, replies: Sequence[DataFrame], ask: Question, route: Sequence[int]) -> DataFrame:
+def tally(
+    blocks: DataFrame, replies: Sequence[DataFrame], ask: Question, route: Sequence[int], combine: Combiner = sums
+) -> DataFrame:
     """The corpus-wide totals that each block asks for. Store the result before handing it to :func:`map_blocks`.
 
     Summed over all rows, ``mass`` is the grand total of the first amount, and ``seen``, ``once`` and ``twice`` are the
@@ -144,22 +168,26 @@ def tally(blocks: DataFrame, replies: Sequence[DataFrame], ask: Question, route:
     def send(block: Block, *answers: np.ndarray) -> pa.Table:
         return _requests(block.number, *ask(block, *answers), route[0])
 
-    return _deliver(map_blocks(blocks, replies, send, _REQUEST_SCHEMA), route[0], route[1:])
+    return _deliver(map_blocks(blocks, replies, send, _REQUEST_SCHEMA), combine, route[0], route[1:])
 
 
-def _deliver(requests: DataFrame, ranges: int, onward: Sequence[int]) -> DataFrame:
+def _deliver(requests: DataFrame, combine: Combiner, ranges: int, onward: Sequence[int]) -> DataFrame:
     """The replies to requests that are cut into so many ``ranges``. To the next hop, a relay is just another block."""
     if not onward:
-        return requests.groupBy("shard").applyInArrow(lambda own: _replies(own, None), _REPLY_SCHEMA)
+        return requests.groupBy("shard").applyInArrow(lambda own: _replies(own, combine), _REPLY_SCHEMA)
 
     def pass_on(own: pa.Table) -> pa.Table:
-        keys, sums, *_ = _summed(own)
-        return _requests(own["relay"][0].as_py(), keys, sums, ranges * onward[0])
+        keys, totals, *_ = _combined(own, combine)
+        return _requests(own["relay"][0].as_py(), keys, totals, ranges * onward[0])
+
+    def pass_back(own: pa.Table, from_beyond: pa.Table) -> pa.Table:
+        return _replies(own, combine, from_beyond)
 
     lanes = math.prod(onward)
     relayed = requests.withColumn("relay", F.col("shard") * lanes + F.pmod(F.xxhash64("block"), F.lit(lanes)))
-    replies = _deliver(relayed.groupBy("relay").applyInArrow(pass_on, _REQUEST_SCHEMA), ranges * onward[0], onward[1:])
-    return relayed.groupBy("relay").cogroup(replies.groupBy("block")).applyInArrow(_replies, _REPLY_SCHEMA)
+    passed_on = relayed.groupBy("relay").applyInArrow(pass_on, _REQUEST_SCHEMA)
+    replies = _deliver(passed_on, combine, ranges * onward[0], onward[1:])
+    return relayed.groupBy("relay").cogroup(replies.groupBy("block")).applyInArrow(pass_back, _REPLY_SCHEMA)
 
 
 def _requests(sender: int, keys: np.ndarray, amounts: Sequence[np.ndarray], ranges: int) -> pa.Table:
@@ -178,21 +206,20 @@ def _requests(sender: int, keys: np.ndarray, amounts: Sequence[np.ndarray], rang
     )
 
 
-def _summed(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys and their sums; where each is first asked for, which is asked where, and the requests' ends."""
+def _combined(requests: pa.Table, combine: Combiner) -> tuple[np.ndarray, list, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys and their totals; where each is first asked, which is asked where, and the requests' ends."""
     parts = [np.cumsum(unpack(gaps)[0]) for gaps in requests["keys"].to_pylist()]
     asked = np.concatenate(parts).view(np.uint64)
     firsts, places = distinct_hashes(asked)
     amounts = np.hstack([unpack(own) for own in requests["amounts"].to_pylist()])
-    sums = [np.bincount(places, amount).astype(np.int64) for amount in amounts]
-    return asked[firsts], sums, firsts, places, offsets_of([len(own) for own in parts])
+    return asked[firsts], combine(places, amounts), firsts, places, offsets_of([len(own) for own in parts])
 
 
-def _replies(requests: pa.Table, from_beyond: pa.Table | None) -> pa.Table:
-    """A shard answers with its own sums, and a relay with the replies to what it passed on."""
+def _replies(requests: pa.Table, combine: Combiner, from_beyond: pa.Table | None = None) -> pa.Table:
+    """A shard answers with its own totals, and a relay with the replies to what it passed on."""
     requests = requests.sort_by("block")
-    _, sums, firsts, places, bounds = _summed(requests)
-    is_ours, *totals = (1, *sums) if from_beyond is None else _opened(from_beyond)
+    _, own, firsts, places, bounds = _combined(requests, combine)
+    is_ours, *totals = (1, *own) if from_beyond is None else _opened(from_beyond)
     is_first = np.zeros(len(places), np.int64)
     is_first[firsts] = is_ours
     answers = np.stack([is_first, *[total[places] for total in totals]])

@@ -7,17 +7,16 @@ Each run of repeated chunks is then widened, word by word, to where the text sto
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import GOLDEN, binary_array, mix, offsets_of, owners, ranges
+from wattledger.llm.arrays import GOLDEN, binary_array, list_array, list_parts, mix, offsets_of, owners, ranges
+from wattledger.llm.blocks import Block, least, map_blocks, plan_route, tally, term_blocks
 from wattledger.llm.inputs import one_row_per_id, prepare
-from wattledger.llm.words import Words, in_portions, is_blank, split_words
-from wattledger.operators.joins import lookup_join
+from wattledger.llm.words import Words, in_portions, is_blank, portions, split_words
 from wattledger.scratch import materialize, workspace
 
 MIN_PASSAGE_WORDS = 50
@@ -33,6 +32,7 @@ _REACH = _GEAR_BYTES // 2 + CHUNK_WORDS
 _MARK = np.dtype("<u4")
 _PAGE_WORDS = 1024
 
+_EDGE_SCHEMA = "doc_id bigint, at bigint, opens boolean, origin_id bigint, origin_at bigint"
 _CUT_SCHEMA = "text string, words bigint, spans array<struct<start: bigint, stop: bigint>>"
 _CUT_TYPE = pa.struct(
     {"text": pa.string(), "words": pa.int64(), "spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))}
@@ -50,13 +50,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS
     and of rows that share one, only that with the greatest text counts.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with workspace(prepare(docs.sparkSession), "chunks") as store:
-        edges = store(_run_edges(repeated_chunks(store(chunk_texts(docs, min_words)))))
-        runs = materialize(_with_contexts(edges, docs), "repeats")
+        blocks = store(term_blocks(texts, _chunks, "struct<doc_id: bigint, sizes: array<tinyint>>"))
+        origins = store(tally(blocks, [], _ask_origins, plan_route(blocks), least))
+        edges = store(map_blocks(blocks, [origins], _run_edges, _EDGE_SCHEMA))
+        runs = materialize(_with_contexts(edges, texts), "repeats")
 
     @F.arrow_udf(_CUT_SCHEMA)
     def cut_out(texts: pa.Array, edge_lists: pa.Array) -> pa.Array:
-        return pa.array(_cut_texts(texts, edge_lists, min_words), _CUT_TYPE)
+        parts = (_cut_texts(texts[part], edge_lists[part], min_words) for part in portions(texts))
+        return pa.concat_arrays([pa.array(part, _CUT_TYPE) for part in parts])
 
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
     cut = cut_out.asNondeterministic()(F.when(F.isnotnull("edges"), F.col("row.text")), "edges")
@@ -70,19 +74,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS
     return rows.select("row", cut.alias("cut")).select(*columns.values())
 
 
-def chunk_texts(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """The chunks of all texts that have ``min_words``: ``doc_id``, ``start`` and ``stop`` in words, and ``digest``."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(partial(_chunks, min_words=min_words), "doc_id bigint, start int, stop int, digest bigint")
-
-
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """All but the first chunk of each digest, with the ``doc_id`` and ``start`` of that one as ``origin``."""
-    place = F.struct("doc_id", "start")
-    origins = chunks.groupBy("digest").agg(F.min(place).alias("origin"), F.count("*").alias("copies"))
-    return lookup_join(chunks, origins.where("copies > 1").drop("copies"), "digest").where(place != F.col("origin"))
-
-
 def gear_hashes(words: Words) -> np.ndarray:
     """The value of ``hash = (hash << 1) + GEAR[byte]`` after each word, as if single blanks closed the words.
 
@@ -106,53 +97,67 @@ def gear_hashes(words: Words) -> np.ndarray:
     return hashes
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches):
-        words = split_words(batch["text"])
-        gear, text_of, firsts = gear_hashes(words).astype(np.uint64), owners(words.counts), offsets_of(words.counts)
-        least = gear << 32 | np.arange(len(gear), dtype=np.uint64)
-        for step in range(CHUNK_WORDS.bit_length() - 1):
-            least = np.minimum(least[: -(1 << step)], least[1 << step :])
-        in_one_text = text_of[: len(least)] == text_of[CHUNK_WORDS - 1 :]
-        is_cut = np.zeros(len(gear) + 1, bool)
-        is_cut[(least[in_one_text] & 0xFFFFFFFF) + 1] = is_cut[firsts] = True
-
-        cuts = np.flatnonzero(is_cut)
-        starts, sizes = cuts[:-1], np.diff(cuts)
-        texts = text_of[starts]
-        places = starts - firsts[texts]
-        # The digest also covers the hash at the opening cut, or a chunk of one common word would match by chance.
-        digests = np.add.reduceat(mix(words.hashes() + ranges(1, sizes).view(np.uint64) * GOLDEN), starts)
-        digests += mix(gear[starts - 1] * (places > 0))
-        columns = {
-            "doc_id": batch["doc_id"].take(texts),
-            "start": places.astype(np.int32),
-            "stop": (places + sizes).astype(np.int32),
-            "digest": digests.view(np.int64),
-        }
-        yield pa.record_batch(columns).filter(words.counts[texts] >= min_words)
-
-
-def _run_edges(repeats: DataFrame) -> DataFrame:
-    """Both ends of each run of repeated chunks, as a word position ``at`` and the matching one in the origin."""
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    opening = F.when(~F.lag("stop").over(in_text).eqNullSafe(F.col("start")), F.col("start"))
-    closing = F.when(~F.lead("start").over(in_text).eqNullSafe(F.col("stop")), F.col("stop"))
-    ends = repeats.withColumn("ends", F.array(opening, closing)).withColumn("at", F.explode("ends")).dropna(subset="at")
-    return ends.selectExpr(
-        "doc_id", "at", "at = start AS opens", "origin.doc_id AS origin_id", "origin.start + at - start AS origin_at"
-    )
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many chunks each text has, and of all chunks their sizes in words and their digests."""
+    words = split_words(texts)
+    gear, text_of, firsts = gear_hashes(words).astype(np.uint64), owners(words.counts), offsets_of(words.counts)
+    lowest = gear << 32 | np.arange(len(gear), dtype=np.uint64)
+    for step in range(CHUNK_WORDS.bit_length() - 1):
+        lowest = np.minimum(lowest[: -(1 << step)], lowest[1 << step :])
+    in_one_text = text_of[: len(lowest)] == text_of[CHUNK_WORDS - 1 :]
+    is_cut = np.zeros(len(gear) + 1, bool)
+    is_cut[(lowest[in_one_text] & 0xFFFFFFFF) + 1] = is_cut[firsts] = True
 
+    cuts = np.flatnonzero(is_cut)
+    starts, sizes = cuts[:-1], np.diff(cuts)
+    digests = np.add.reduceat(mix(words.hashes() + ranges(1, sizes).view(np.uint64) * GOLDEN), starts)
+    # The digest also covers the hash at the opening cut, or a chunk of one common word would match by chance.
+    digests += mix(gear[starts - 1] * (starts > firsts[text_of[starts]]))
+    return np.diff(np.searchsorted(starts, firsts)), sizes, digests
 
-def _with_contexts(edges: DataFrame, docs: DataFrame) -> DataFrame:
+
+def _chunks(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    parts = [cut_chunks(batch["text"][part]) for part in portions(batch["text"])]
+    counts, sizes, digests = map(np.concatenate, zip(*parts))
+    columns = [batch["doc_id"], list_array(offsets_of(counts), sizes.astype(np.int8))]
+    return pa.StructArray.from_arrays(columns, ["doc_id", "sizes"]), counts, digests
+
+
+def _spans(block: Block) -> np.ndarray:
+    """Three rows: each chunk's document, and the word positions at which it starts and stops there."""
+    sizes, texts = list_parts(block.documents.field("sizes"))[1], owners(block.lengths)
+    bounds = offsets_of(sizes)
+    starts = bounds[:-1] - bounds[offsets_of(block.lengths)[texts]]
+    return np.stack([block.documents.field("doc_id").to_numpy()[texts], starts, starts + sizes])
+
+
+def _ask_origins(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Offer each digest's first place in the block, to learn its first place in the corpus."""
+    order = np.argsort(block.vocabulary)
+    return block.vocabulary[order], [row[order] for row in least(block.terms, _spans(block)[:2])]
+
+
+def _run_edges(block: Block, answer: np.ndarray | None) -> pa.Table:
+    """Both ends of each run of repeated chunks, as a word position ``at`` and the matching one in the origin."""
+    answer = np.zeros((3, 0), np.int64) if answer is None else answer
+    doc_ids, starts, stops = _spans(block)
+    _, origin_ids, origin_starts = answer[:, np.argsort(np.argsort(block.vocabulary))[block.terms]]
+    is_repeat = (origin_ids != doc_ids) | (origin_starts != starts)
+    goes_on = is_repeat & np.roll(is_repeat, 1) & (starts > 0)
+    opening, closing = np.flatnonzero(is_repeat & ~goes_on), np.flatnonzero(is_repeat & ~np.roll(goes_on, -1))
+    ends, at = np.append(opening, closing), np.append(starts[opening], stops[closing])
+    columns = [doc_ids[ends], at, at == starts[ends], origin_ids[ends], origin_starts[ends] + at - starts[ends]]
+    return pa.table(columns, ["doc_id", "at", "opens", "origin_id", "origin_at"])
+
+
+def _with_contexts(edges: DataFrame, texts: DataFrame) -> DataFrame:
     """Per document its ``edges`` in order, each with the marks of the words that lie beyond it in the origin."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     pages = texts.mapInArrow(_pages_of_marks, "origin_id bigint, page bigint, marks_from bigint, marks binary")
     located = edges.withColumn("page", F.expr(f"origin_at DIV {_PAGE_WORDS}")).join(pages, ["origin_id", "page"])
     first = F.when(F.col("opens"), F.greatest(F.col("origin_at") - _REACH, F.lit(0))).otherwise(F.col("origin_at"))
     count = F.when(F.col("opens"), F.col("origin_at") - first).otherwise(_REACH)
     within = (first - F.col("marks_from")).cast("int")
-    context = F.substr("marks", within * _MARK.itemsize + 1, count * _MARK.itemsize).alias("context")
+    context = F.substr("marks", within * _MARK.itemsize + 1, count.cast("int") * _MARK.itemsize).alias("context")
     return located.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", context))).alias("edges"))
 
 

@@ -116,7 +116,7 @@ def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]
     """The distinct pairs of a shingle's hash and a document's place in the block, sorted in this order."""
     counts = np.where(block.lengths >= shingle_words, block.lengths - shingle_words + 1, block.lengths > 0)
     firsts, texts = ranges(offsets_of(block.lengths)[:-1], counts), owners(counts).astype(np.int32)
-    words, lengths = block.vocabulary[block.words], block.lengths[texts]
+    words, lengths = block.vocabulary[block.terms], block.lengths[texts]
     keys = np.zeros(len(firsts), np.uint64)
     for place in range(shingle_words):
         keys = np.where(place < lengths, keys * GOLDEN + words.take(firsts + place, mode="clip"), keys)
