@@ -1,7 +1,7 @@
 """Sparse logistic regression by FTRL-Proximal (McMahan et al., KDD 2013), trained on several shards at once.
 
 In every epoch each shard streams its examples through the optimiser, starting from the shared state, and tasks then add
-up what the shards learnt. Only that sum leaves the executors, and its size is fixed by the number of features.
+up what the shards learnt. Only the new state leaves the executors, and its size is fixed by the number of features.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,17 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import factorize, run_starts
 from wattledger.llm.inputs import prepare
+from wattledger.llm.slices import cut_slices, join_slices, sum_slices
 from wattledger.llm.words import in_portions
-from wattledger.scratch import cached, freeing_shuffles, workspace
+from wattledger.scratch import cached, workspace
 
 _STEP_EXAMPLES = 16
-_SLICE_VALUES = 2**16
 
 
 class Training(NamedTuple):
@@ -113,47 +113,27 @@ def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         last = ids[-1]
 
 
-def sum_over_shards(sample: DataFrame, work: Callable[..., np.ndarray], *shape: int) -> np.ndarray:
-    """The sum of the arrays that ``work`` makes of each partition's batches. Tasks add them up slice by slice."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, shard = work(batches).astype(np.float32, copy=False).ravel(), TaskContext.get().partitionId()
-        for start in range(0, len(values), _SLICE_VALUES):
-            if (own := values[start : start + _SLICE_VALUES]).any():
-                yield pa.record_batch({"start": [start], "shard": [shard], "values": [own.tobytes()]})
-
-    def add(slices: pa.Table) -> pa.Table:
-        values = sum(np.frombuffer(own, np.float32) for own in slices.sort_by("shard")["values"].to_pylist())
-        return pa.table({"start": slices["start"][:1], "values": [values.tobytes()]})
-
-    slices = sample.mapInArrow(cut, "start bigint, shard bigint, values binary")
-    total = np.zeros(shape, np.float32)
-    with freeing_shuffles(sample.sparkSession):
-        added = slices.groupBy("start").applyInArrow(add, "start bigint, values binary").collect()
-    for start, values in added:
-        total.ravel()[start : start + _SLICE_VALUES] = np.frombuffer(values, np.float32)
-    return total
-
-
 def fit(sample: DataFrame, read: Reader, models: int, features: int, training: Training) -> np.ndarray:
     """Train several models on the same vectors and return their weights, one row each; all zero without examples."""
-    state = np.zeros((2, models, features), np.float32)
+    state = cut_slices(np.zeros((2, models, features), np.float32))
     for _ in range(training.epochs):
         shared = sample.sparkSession.sparkContext.broadcast(state)
-        _absorb(state, sum_over_shards(sample, partial(_learn, shared, read, training), 3, models, features), training)
+        learn, absorb = partial(_learn, shared, read, training), partial(_absorb, shared, training)
+        state = sum_slices(sample, learn, features, absorb)
         shared.destroy()
-    return _weights(*state, training)
+    return np.hstack([_weights(*join_slices([part]), training) for part in state])
 
 
 def _learn(shared: Broadcast, read: Reader, training: Training, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """What one shard's examples add to ``z``, to ``n`` and to the curvature of the objective."""
-    state = shared.value.copy()
+    before = join_slices(shared.value)
+    state = before.copy()
     for batch in batches:
         for rows, labels in [read(part) for part in in_portions([batch])] * training.passes:
             for start in range(0, labels.shape[1], _STEP_EXAMPLES):
                 stop = start + _STEP_EXAMPLES
                 _step(state, rows.part(start, stop), labels[:, start:stop], training)
-    return np.stack([*(state - shared.value), _curvature(state[1], training) - _curvature(shared.value[1], training)])
+    return np.stack([*(state - before), _curvature(state[1], training) - _curvature(before[1], training)])
 
 
 def _step(state: np.ndarray, rows: SparseRows, labels: np.ndarray, training: Training) -> None:
@@ -178,12 +158,12 @@ def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
     return (np.clip(z, -training.l1, training.l1) - z) / _curvature(n, training)
 
 
-def _absorb(state: np.ndarray, added: np.ndarray, training: Training) -> None:
-    """Move the state to the leader of the objective with all that the shards added to it.
+def _absorb(shared: Broadcast, training: Training, number: int, added: np.ndarray) -> np.ndarray:
+    """One slice of the state, moved to the leader of the objective with all that the shards added to it.
 
     A rare feature so keeps all that its one shard learnt; a common one gets a weighted mean of the shards' weights.
     """
-    curvature = _curvature(state[1], training) + added[2]
-    state += added[:2]
-    within_penalty = np.clip(state[0], -training.l1, training.l1)
-    state[0] = within_penalty + (state[0] - within_penalty) * _curvature(state[1], training) / curvature
+    before = join_slices([shared.value[number]])
+    (z, n), curvature = before + added[:2], _curvature(before[1], training) + added[2]
+    within_penalty = np.clip(z, -training.l1, training.l1)
+    return np.stack([within_penalty + (z - within_penalty) * _curvature(n, training) / curvature, n])

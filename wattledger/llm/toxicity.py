@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import owners
-from wattledger.llm.ftrl import SparseRows, Training, fit, hashed_rows, labelled_sample, sigmoid, sum_over_shards
+from wattledger.llm.ftrl import SparseRows, Training, fit, hashed_rows, labelled_sample, sigmoid
 from wattledger.llm.inputs import fold
+from wattledger.llm.slices import join_slices, sum_slices
 from wattledger.llm.words import hash_spans, in_portions, portions, split_words
 from wattledger.scratch import cached
 
@@ -157,7 +158,7 @@ def _log_odds_ratios(examples: DataFrame, folds: int, bits: int, links: int) ->
         share = (toxic[_BIAS] + 1) / (toxic[_BIAS] + clean[_BIAS] + 2)
         return np.log1p(toxic / (_PRIOR_EXAMPLES * share)) - np.log1p(clean / (_PRIOR_EXAMPLES * (1 - share)))
 
-    counts = sum_over_shards(examples, count_terms, *shape)
+    counts = join_slices(sum_slices(examples, count_terms, 1 << bits))
     ratios = np.stack([log_odds(*(counts.sum(axis=0) - left_out)) for left_out in [*counts, 0]])
     ratios[:, : _FIRST_CATEGORY + links] = 0
     return ratios
