@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, classes_of, documents, lower_words, prose, words_of
 from wattledger.llm import blocks
-from wattledger.llm.arrays import hash_order
+from wattledger.llm.arrays import sort_hashes
 from wattledger.llm.inputs import one_row_per_id
 from wattledger.llm.links import Forest
 from wattledger.llm.words import split_words
@@ -28,7 +28,8 @@ def test_words_are_found_and_hash_alike_only_if_equal(texts):
 
 @given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
 def test_hashes_are_sorted_stably(values):
-    assert hash_order(np.array(values, np.uint64)).tolist() == sorted(range(len(values)), key=values.__getitem__)
+    rising, order = sort_hashes(np.array(values, np.uint64))
+    assert list(zip(rising.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
 
 
 @given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1))

@@ -10,9 +10,11 @@ _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit of the result depends on every bit of the value."""
-    values = (values ^ (values >> 30)) * _FIRST
-    values = (values ^ (values >> 27)) * _SECOND
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    for factor, shift in ((_FIRST, 27), (_SECOND, 31)):
+        mixed *= factor
+        mixed ^= mixed >> shift
+    return mixed
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -44,21 +46,30 @@ def runs_of_size(lengths: np.ndarray, size: int) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(lengths)])]
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of well-mixed hashes. Sorting with the index in the low bits leaves it almost no work."""
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Well-mixed hashes in rising order, and the stable ``argsort`` that gives it.
+
+    A plain sort with the index in the low bits is several times faster than ``argsort`` and leaves it little to do.
+    """
     bits = len(hashes).bit_length()
-    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-    nearly = (tagged & ((1 << bits) - 1)).view(np.int64)
-    return nearly[np.argsort(hashes[nearly], kind="stable")]
+    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    order = tagged.view(np.int64)
+    rising = hashes.take(order)
+    if (rising[1:] < rising[:-1]).any():
+        mending = np.argsort(rising, kind="stable")
+        return rising.take(mending), order.take(mending)
+    return rising, order
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first position of each distinct hash, by rising hash, and the number of the hash at each position."""
-    order = hash_order(hashes)
-    is_new = run_starts(hashes[order])
+    rising, order = sort_hashes(hashes)
+    is_new = run_starts(rising)
     numbers = np.empty(len(hashes), np.int32)
     numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return order[is_new], numbers
+    return order.take(np.flatnonzero(is_new)), numbers
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -100,9 +100,10 @@ def _index(block: Block, order: int, longest: int) -> tuple[list[Grams], list[np
     root = np.full(len(firsts), _ROOT, np.int32)
     grams = [Grams(vocabulary[firsts], root, root, np.arange(len(firsts), dtype=np.int32))]
     ending, at_tokens = stream, [stream[is_token]]
+    keys = word_keys = grams[0].keys.take(stream)
     while len(grams) < longest:
         before = np.roll(ending, 1)
-        keys = mix(grams[-1].keys[before] * GOLDEN + grams[0].keys[stream])
+        keys = mix(np.roll(keys, 1) * GOLDEN + word_keys)
         firsts, numbers = distinct_hashes(keys)
         grams.append(Grams(keys[firsts], before[firsts], ending[firsts], stream[firsts]))
         ending = numbers
@@ -135,32 +136,42 @@ def _automaton(
     grams: Sequence[Grams], answers: Sequence[np.ndarray], censuses: Sequence[Census], opening: int, end: int
 ) -> Automaton:
     """The part of the model that a block can reach. ``opening`` is the longest n-gram at the first token of a text."""
-    order, words = len(grams), len(grams[0].keys)
-    first_state = offsets_of([1, *[len(own.keys) for own in grams]]).tolist()
+    order, words = len(grams), len(grams[0].word)
+    first_state = offsets_of([1, *[len(own.word) for own in grams]]).tolist()
     start = first_state[order - 1] + int(grams[-1].history[opening])
-    arcs, weights, targets, failure_weights, failure_targets = [], [], [], [], [np.array([_ROOT], np.int32)]
+    # The root has an arc for every word, known or not, so failure arcs always come to an end.
+    has_arc = [np.ones(words, bool), *[answer[1] > 0 for answer in answers[1:]]]
+    first_arc = offsets_of([own.sum() for own in has_arc])
+    model = Automaton(
+        words,
+        start,
+        *[np.empty(first_arc[-1], kind) for kind in (np.int64, np.float64, np.int32)],
+        failure_weights=np.empty(first_state[order]),
+        failure_targets=np.full(first_state[order], _ROOT, np.int32),
+    )
+
+    def add_arcs(length: int, own: Grams, probability: np.ndarray) -> None:
+        kept, span = np.flatnonzero(has_arc[length - 1]), slice(*first_arc[length - 1 : length + 1])
+        model.arcs[span] = (own.history[kept] + np.int64(first_state[length - 1])) * words + own.word[kept]
+        kept = kept[np.argsort(model.arcs[span])]
+        model.arcs[span].sort()
+        np.log10(probability[kept], out=model.weights[span])
+        onward = kept + first_state[length] if length < order else own.shortened[kept] + first_state[length - 1]
+        model.targets[span] = np.where(own.word[kept] == end, start, onward)
 
-    lower = np.array([1 / (censuses[0].seen + 1)])
+    probability = np.array([1 / (censuses[0].seen + 1)])
     followers, mass = np.array([censuses[0].seen]), np.array([censuses[0].mass])
     for length, (own, answer, census) in enumerate(zip(grams, answers, censuses), start=1):
         reserve = np.where(mass > 0, census.discount * followers / np.maximum(mass, 1), 1)
-        probability = np.maximum(answer[1] - census.discount, 0) / np.maximum(mass, 1)[own.history]
-        probability += reserve[own.history] * lower[own.shortened]
-        failure_weights.append(np.log10(reserve))
-
-        # The root has an arc for every word, known or not, so failure arcs always come to an end.
-        labels = (own.history.astype(np.int64) + first_state[length - 1]) * words + own.word
-        kept = np.flatnonzero((answer[1] > 0) | (length == 1))
-        kept = kept[np.argsort(labels[kept])]
-        shorter = own.shortened + first_state[length - 1]
-        onward = kept + first_state[length] if length < order else shorter[kept]
-        arcs.append(labels[kept])
-        weights.append(np.log10(probability[kept]))
-        targets.append(np.where(own.word[kept] == end, start, onward).astype(np.int32))
+        model.failure_weights[first_state[length - 1] : first_state[length]] = np.log10(reserve)
+        probability = reserve[own.history] * probability[own.shortened]
+        probability += np.maximum(answer[1] - census.discount, 0) / np.maximum(mass, 1)[own.history]
+        add_arcs(length, own, probability)
         if length < order:
-            failure_targets.append(shorter)
-            lower, followers, mass = probability, answer[2], answer[3]
-    return Automaton(words, start, *map(np.concatenate, (arcs, weights, targets, failure_weights, failure_targets)))
+            states = slice(*first_state[length : length + 2])
+            model.failure_targets[states] = own.shortened + first_state[length - 1]
+            followers, mass = answer[2], answer[3]
+    return model
 
 
 def traverse(model: Automaton, tokens: np.ndarray, memory: int) -> np.ndarray:
@@ -174,6 +185,8 @@ def traverse(model: Automaton, tokens: np.ndarray, memory: int) -> np.ndarray:
     for step, score in enumerate(scores, start=-memory):
         words, walking = tokens.take(lanes + step, mode="wrap"), np.arange(len(lanes))
         while len(walking):
+            # Looked up in order, the arcs are found along one sweep through memory.
+            walking = walking[np.argsort(states[walking] * model.words + words[walking])]
             wanted = states[walking] * model.words + words[walking]
             arcs = np.searchsorted(model.arcs, wanted, side="right") - 1
             exists = model.arcs[arcs] == wanted
@@ -187,8 +200,11 @@ def traverse(model: Automaton, tokens: np.ndarray, memory: int) -> np.ndarray:
 
 def _score_block(censuses: Sequence[Census], block: Block, *answers: np.ndarray) -> pa.Table:
     order, train_tokens = len(censuses), censuses[-1].mass
-    grams, (tokens, *_, longest) = _index(block, order, order)
-    model = _automaton(grams, answers, censuses, opening=longest[0], end=tokens[-1])
+    grams, at_tokens = _index(block, order, order)
+    # The keys and the longer n-grams at the tokens have served, and make room for the automaton.
+    grams, tokens, opening = [own._replace(keys=None) for own in grams], at_tokens[0], at_tokens[-1][0]
+    at_tokens.clear()
+    model = _automaton(grams, answers, censuses, opening, end=tokens[-1])
     per_text = partial(np.add.reduceat, indices=offsets_of(block.lengths + 1)[:-1])
     occurrences = answers[0][-1]
     add_one = np.log10((occurrences + 1) / (train_tokens + censuses[0].seen + 1))

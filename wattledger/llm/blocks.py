@@ -89,6 +89,8 @@ def term_blocks(docs: DataFrame, split: Splitter, document_type: str) -> DataFra
                     "documents": list_array([0, len(batch)], documents),
                 }
             )
+        # Arrow would keep the memory of its hash tables while the worker goes on to the larger steps.
+        pa.default_memory_pool().release_unused()
 
     prepare(docs.sparkSession)
     return docs.mapInArrow(blocks, f"{_BLOCK_SCHEMA}, documents array<{document_type}>")

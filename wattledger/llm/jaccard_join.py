@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import (
     GOLDEN,
-    hash_order,
     list_array,
     list_parts,
     mix,
@@ -25,6 +24,7 @@ from wattledger.llm.arrays import (
     owners,
     ranges,
     run_starts,
+    sort_hashes,
 )
 from wattledger.llm.blocks import Block, map_blocks, plan_route, tally, word_blocks
 from wattledger.llm.crowds import clique_forests, with_cliques
@@ -120,8 +120,8 @@ def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]
     keys = np.zeros(len(firsts), np.uint64)
     for place in range(shingle_words):
         keys = np.where(place < lengths, keys * GOLDEN + words.take(firsts + place, mode="clip"), keys)
-    order = hash_order(keys := mix(keys))
-    keys, texts = keys[order], texts[order]
+    keys, order = sort_hashes(mix(keys))
+    texts = texts[order]
     is_new = run_starts(keys) | run_starts(texts)
     return keys[is_new], texts[is_new]
 
