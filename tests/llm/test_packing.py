@@ -118,7 +118,7 @@ def test_odd_long_and_repeated_rows_come_back_from_the_sequences(spark, spec, id
 
 def test_random_strings_of_awkward_characters_get_the_ids_of_the_library(spark, spec, ids_of):
     chance, parts = random.Random(8), [*" \t\n\x0b\x85\xa0\u2003aeΣİ1'.,-\u0301\u0338<", "'s", "<|endoftext|>", "語"]
-    texts = ["".join(chance.choices(parts, k=number % 20)) for number in range(5000)]
+    texts = ["".join(chance.choices(parts, k=number % 20)) for number in range(5000)] + ["a<|startoftext|>b"]
     tokens = packing.tokenize(documents(spark, enumerate(texts)), spec, packing.END_ID, page_tokens=4).orderBy("doc_id")
     found = [np.frombuffer(b"".join(row.pages), packing.ID).tolist() for row in tokens.collect()]
     assert found == list(map(ids_of, texts))

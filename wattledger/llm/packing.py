@@ -50,7 +50,7 @@ def pack_documents(
     further columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "source", "text"), "doc_id", "text")
-    tokens = materialize(tokenize(docs, tokenizer_json, end_id, window), "tokens", compression="zstd")
+    tokens = materialize(tokenize(docs, tokenizer_json, end_id, window), "tokens")
     plan = plan_pieces(tokens.drop("pages"), weights, window)
     cuts = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.columns[1:])).alias("cuts"))
 
@@ -96,7 +96,23 @@ def _library_memo(tokenizer_json: str) -> SegmentMemo:
     def encode(texts: list[str]) -> list[list[int]]:
         return [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    memo = SegmentMemo(encode)
+    added = tokenizer.get_added_tokens_decoder().items()
+    dividers = [
+        (number, token.content)
+        for number, token in added
+        if not (token.normalized or token.single_word or token.lstrip or token.rstrip)
+    ]
+
+    def encode_together(texts: list[str]) -> list | pa.ListArray:
+        # The library encodes what lies between added tokens separately, and one text is cheaper than many short ones.
+        number, content = dividers[0]
+        ids = np.array(encode([content.join([*texts, ""])])[0], np.int32)
+        ends = np.flatnonzero(ids == number)
+        if len(ends) != len(texts):
+            return encode(texts)
+        return list_array(np.append(0, ends - np.arange(len(ends))), ids[ids != number])
+
+    memo = SegmentMemo(encode_together if dividers else encode)
     if memo.encode(pa.array([_PROBE])).to_pylist() != encode([_PROBE]):
         raise ValueError("The tokenizer gives other ids word by word than for a whole text.")
     return memo

@@ -14,7 +14,7 @@ from wattledger.llm.words import is_blank, text_bytes
 MEMO_BYTES = 48 * 2**20
 
 _IDS = pa.list_(pa.int32())
-_SEGMENTS_PER_CALL = 1024
+_SEGMENTS_PER_CALL = 256
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -55,7 +55,7 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class SegmentMemo:
     """Encodes batches of texts through a function on segments, remembering its answers within ``max_bytes``."""
 
-    def __init__(self, encode_segments: Callable[[list[str]], list[list[int]]], max_bytes: int = MEMO_BYTES):
+    def __init__(self, encode_segments: Callable[[list[str]], list | pa.ListArray], max_bytes: int = MEMO_BYTES):
         self._encode_segments, self._max_bytes = encode_segments, max_bytes
         self._segments, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
@@ -82,7 +82,8 @@ class SegmentMemo:
         places[places < 0] = len(self._segments) + np.arange(len(new))
         ids = [self._ids]
         for start in range(0, len(new), _SEGMENTS_PER_CALL):
-            part = [segment.decode(errors="replace") for segment in new.slice(start, _SEGMENTS_PER_CALL).to_pylist()]
-            ids.append(pa.array(self._encode_segments(part), _IDS))
+            part = new.slice(start, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
+            encoded = self._encode_segments([segment.decode(errors="replace") for segment in part])
+            ids.append(encoded if isinstance(encoded, pa.Array) else pa.array(encoded, _IDS))
         self._segments, self._ids = pa.concat_arrays([self._segments, new]), pa.concat_arrays(ids)
         return self._ids.take(places)
