@@ -119,7 +119,7 @@ def fit(sample: DataFrame, read: Reader, models: int, features: int, training: T
     for _ in range(training.epochs):
         shared = sample.sparkSession.sparkContext.broadcast(state)
         learn, absorb = partial(_learn, shared, read, training), partial(_absorb, shared, training)
-        state = sum_slices(sample, learn, features, absorb)
+        state = sum_slices(sample, learn, features, absorb) or state
         shared.destroy()
     return np.hstack([_weights(*join_slices([part]), training) for part in state])
 

@@ -42,7 +42,7 @@ def sum_slices(
 ) -> list[bytes]:
     """The slices of the sum of the arrays that ``work`` makes of the partitions, which are added in a fixed order.
 
-    With ``finish``, each slice is instead what that makes of its number and its sum.
+    With ``finish``, each slice is instead what that makes of its number and its sum. No rows give no slices.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

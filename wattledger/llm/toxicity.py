@@ -158,7 +158,8 @@ def _log_odds_ratios(examples: DataFrame, folds: int, bits: int, links: int) ->
         share = (toxic[_BIAS] + 1) / (toxic[_BIAS] + clean[_BIAS] + 2)
         return np.log1p(toxic / (_PRIOR_EXAMPLES * share)) - np.log1p(clean / (_PRIOR_EXAMPLES * (1 - share)))
 
-    counts = join_slices(sum_slices(examples, count_terms, 1 << bits))
+    slices = sum_slices(examples, count_terms, 1 << bits)
+    counts = join_slices(slices) if slices else np.zeros(shape, np.float32)
     ratios = np.stack([log_odds(*(counts.sum(axis=0) - left_out)) for left_out in [*counts, 0]])
     ratios[:, : _FIRST_CATEGORY + links] = 0
     return ratios
